@@ -1,0 +1,89 @@
+"""A join and a running total that stay balanced when one key holds much of the table.
+
+Both first find the hot keys with a fixed-size sketch, in one pass that shuffles no rows. The sketch only decides how
+the work is divided; results are exact whichever keys it reports.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import functions as F
+
+from tabvote.sources.files import checkpoint
+
+# A group of up to this many rows is left to a single task. The setting overrides the default.
+GROUP_LIMIT_SETTING = "spark.tabvote.maxRowsPerGroup"
+DEFAULT_GROUP_LIMIT = 200_000
+
+MIN_HOT_KEYS = 256
+MAX_HOT_KEYS = 100_000
+COUNTERS_PER_HOT_KEY = 10
+
+
+def _shuffle_partitions(df: DataFrame) -> int:
+    return int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+
+
+def hot_keys(df: DataFrame, keys: Sequence[str]) -> Column | None:
+    """A predicate for the keys that have too many rows for one task, or None if there are none.
+
+    The sketch has room for at least one key per shuffle partition, so a key that it misses is no larger than the
+    average partition.
+    """
+    limit = int(df.sparkSession.conf.get(GROUP_LIMIT_SETTING, str(DEFAULT_GROUP_LIMIT)))
+    room = min(max(_shuffle_partitions(df), MIN_HOT_KEYS), MAX_HOT_KEYS)
+    key_hash = F.xxhash64(*keys)
+    sketch = F.call_function("approx_top_k", key_hash, F.lit(room), F.lit(room * COUNTERS_PER_HOT_KEY))
+    hot = [item for item, rows in df.agg(sketch).first()[0] if rows > limit]
+    return key_hash.isin(hot) if hot else None
+
+
+def lookup_join(rows: DataFrame, lookup: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Left-joins a table of any size that has one row per key.
+
+    Rows with a hot key, null included, are salted by their content, and only the hot entries of ``lookup`` are
+    repeated. No broadcast is forced: Spark still chooses one where it measures ``lookup`` to be small.
+    """
+    is_hot = None if rows.isStreaming else hot_keys(rows, keys)
+    if is_hot is None:
+        return rows.join(lookup, list(keys), "left")
+    salts = 2 * _shuffle_partitions(rows)
+    row_salt = F.when(is_hot, F.pmod(F.hash(*rows.columns), F.lit(salts))).otherwise(0)
+    all_salts = F.sequence(F.lit(0), F.when(is_hot, salts - 1).otherwise(0))
+    salted = rows.withColumn("_salt", row_salt)
+    return salted.join(lookup.withColumn("_salt", F.explode(all_salts)), [*keys, "_salt"], "left").drop("_salt")
+
+
+def running_totals(df: DataFrame, keys: Sequence[str], order: Sequence[str], weight: Column) -> DataFrame:
+    """Adds ``before``, the weight of the group's earlier rows, and ``total``, the weight of the whole group.
+
+    ``order`` must be unique within a group, and ``df`` cheap to read more than once. A hot group is cut into ranges
+    that are summed separately, and each range is then shifted by the weight of the ranges before it.
+    """
+    is_hot = hot_keys(df, keys)
+    if is_hot is None:
+        return _within_groups(df, keys, order, weight)
+    # Range bounds come from a sample, so the assignment is stored before two branches read it.
+    ranged = checkpoint(df.where(is_hot).repartitionByRange(*keys, *order).withColumn("_range", F.spark_partition_id()))
+    range_weights = ranged.groupBy(*keys, "_range").agg(F.sum(weight).alias("_weight"))
+    range_id = F.struct(*keys, "_range").alias("_range_id")
+    offsets = _within_groups(range_weights, keys, ["_range"], F.col("_weight")).select(
+        range_id, F.col("before").alias("_offset"), "total"
+    )
+    # There is at most one offset per shuffle partition plus one per hot key, whatever the size of the data.
+    hot = (
+        _within_groups(ranged, [*keys, "_range"], order, weight)
+        .select(*df.columns, "before", range_id)
+        .join(F.broadcast(offsets), "_range_id")
+        .select(*df.columns, (F.col("before") + F.col("_offset")).alias("before"), "total")
+    )
+    return _within_groups(df.where(~is_hot), keys, order, weight).unionByName(hot)
+
+
+def _within_groups(df: DataFrame, keys: Sequence[str], order: Sequence[str], weight: Column) -> DataFrame:
+    group = Window.partitionBy(*keys).orderBy(*order)
+    so_far = F.sum(weight).over(group.rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    total = F.sum(weight).over(group.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing))
+    return df.select("*", (so_far - weight).alias("before"), total.alias("total"))

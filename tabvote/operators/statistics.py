@@ -1,0 +1,155 @@
+"""Exact medians, modes and dictionaries, all computed from value counts.
+
+One scan counts how often each value occurs, for any number of columns and groupings at once. Counting happens before
+the shuffle, so a value or group that fills the table costs one row per task. Everything after that works on distinct
+values, and counts of separate batches can simply be added.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Sequence
+from dataclasses import dataclass
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
+
+from tabvote.functions.columns import constant, observed, usable
+from tabvote.operators.frames import sum_per_key
+from tabvote.operators.skew import running_totals
+from tabvote.sources.files import checkpoint
+
+_VALUE = ("number_value", "text_value")
+
+
+@dataclass(frozen=True)
+class Tally:
+    """A column whose values are counted within the groups of ``keys``. Empty text is missing unless it is kept."""
+
+    column: str
+    keys: tuple[str, ...] = ()
+    keep_empty: bool = False
+
+    @property
+    def name(self) -> str:
+        return f"{self.column} by {', '.join(self.keys)}" if self.keys else self.column
+
+
+def value_counts(df: DataFrame, tallies: Sequence[Tally]) -> DataFrame:
+    """Rows of (tally, all keys, number_value, text_value, value_rows). A key is null where a tally doesn't use it.
+
+    Sorting by number_value, then text_value, gives each column's own order. Missing values are counted too, with both
+    null, so that a group without any observed value still appears.
+    """
+    keys = list(dict.fromkeys(key for tally in tallies for key in tally.keys))
+    cells = [
+        F.struct(
+            F.lit(index).alias("tally"),
+            *((F.col(key) if key in tally.keys else F.lit(None)).alias(key) for key in keys),
+            *_as_number_and_text(df, tally),
+        )
+        for index, tally in enumerate(tallies)
+    ]
+    counts = df.select(F.inline(F.array(*cells))).groupBy("tally", *keys, *_VALUE).agg(F.count("*").alias("value_rows"))
+    return counts.withColumn("tally", F.get(constant([tally.name for tally in tallies], "array<string>"), "tally"))
+
+
+def _as_number_and_text(df: DataFrame, tally: Tally) -> tuple[Column, Column]:
+    data_type, nothing = df.schema[tally.column].dataType, F.lit(None)
+    value = usable(df, tally.column) if tally.keep_empty else observed(df, tally.column)
+    number = value if isinstance(data_type, T.NumericType) else nothing
+    text = nothing if isinstance(data_type, (T.FloatType, T.DoubleType)) else value
+    return number.cast("double").alias("number_value"), text.cast("string").alias("text_value")
+
+
+def _groups(counts: DataFrame) -> list[str]:
+    return [name for name in counts.columns if name not in (*_VALUE, "value_rows")]
+
+
+def _is_observed() -> Column:
+    return F.col("number_value").isNotNull() | F.col("text_value").isNotNull()
+
+
+def _observed_rows() -> Column:
+    return F.when(_is_observed(), F.col("value_rows")).otherwise(0)
+
+
+def _value_as_text() -> Column:
+    return F.coalesce("text_value", F.col("number_value").cast("string"))
+
+
+def add_counts(counts: DataFrame) -> DataFrame:
+    """Merges the stacked value counts of several batches."""
+    return sum_per_key(counts, [*_groups(counts), *_VALUE])
+
+
+def medians_of(counts: DataFrame) -> DataFrame:
+    """Per group of stored value counts: group_rows, observed and median_value, the mean of the middle pair."""
+    groups, weight = _groups(counts), _observed_rows()
+
+    def value_at(position: Column) -> Column:
+        return F.max(F.when(position.between(F.col("before"), F.col("before") + weight - 1), F.col("number_value")))
+
+    lower, upper = value_at(F.shiftright(F.col("total") - 1, 1)), value_at(F.shiftright("total", 1))
+    return (
+        running_totals(counts, groups, _VALUE, weight)
+        .groupBy(*groups)
+        .agg(
+            F.sum("value_rows").alias("group_rows"),
+            F.sum(weight).alias("observed"),
+            (lower / 2 + upper / 2).alias("median_value"),
+        )
+    )
+
+
+def modes_of(counts: DataFrame) -> DataFrame:
+    """Per group of value counts: mode_value as text, mode_rows and observed. A tie goes to the smallest value."""
+    groups = _groups(counts)
+    rank = F.when(_is_observed(), F.struct((-F.col("value_rows")).alias("rarity"), *_VALUE))
+    return (
+        counts.groupBy(*groups)
+        .agg(F.min(rank).alias("commonest"), F.sum(_observed_rows()).alias("observed"))
+        .select(*groups, "commonest.*", "observed")
+        .select(
+            *groups,
+            _value_as_text().alias("mode_value"),
+            F.coalesce(-F.col("rarity"), F.lit(0)).alias("mode_rows"),
+            "observed",
+        )
+    )
+
+
+def group_median(df: DataFrame, keys: Sequence[str], column: str) -> DataFrame:
+    """The exact median per group, as (keys, group_rows, observed, median_value); null where nothing is observed."""
+    return medians_of(checkpoint(value_counts(df, [Tally(column, tuple(keys))]).drop("tally")))
+
+
+def global_median(df: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """The exact medians of whole columns, as (column_name, observed, median_value)."""
+    medians = medians_of(checkpoint(_column_counts(df, columns)))
+    return medians.select("column_name", "observed", "median_value")
+
+
+def column_mode(df: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """The commonest observed value of each column, as (column_name, mode_value, mode_rows, observed)."""
+    return modes_of(_column_counts(df, columns))
+
+
+def _column_counts(df: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """Value counts of whole columns. A row of count zero keeps each column in the result for an empty table."""
+    counts = value_counts(df, [Tally(name) for name in columns])
+    names = F.explode(constant(list(columns), "array<string>")).alias("tally")
+    zeros = df.sparkSession.range(1, numPartitions=1).select(names, F.lit(0).alias("value_rows"))
+    return counts.unionByName(zeros, allowMissingColumns=True).withColumnRenamed("tally", "column_name")
+
+
+def category_vocabulary(df: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """The sorted dictionary of each column as a table of (feature, category, code, cardinality), of any size."""
+    counts = value_counts(df, [Tally(name, keep_empty=True) for name in columns])
+    values = checkpoint(counts.where(_is_observed()).drop("value_rows"))
+    return running_totals(values, ["tally"], _VALUE, F.lit(1)).select(
+        F.col("tally").alias("feature"),
+        _value_as_text().alias("category"),
+        F.col("before").alias("code"),
+        F.col("total").alias("cardinality"),
+    )
