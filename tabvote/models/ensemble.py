@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Mapping
+from functools import partial
 
 from pyspark.ml import Model
 from pyspark.sql import DataFrame, SparkSession
@@ -25,6 +26,7 @@ from tabvote.spec import (
     BOOSTED_TREES,
     DEFAULT_SEED,
     ENSEMBLE,
+    FAMILIES,
     FT_TRANSFORMER,
     LABEL_COLUMNS,
     LOGISTIC_REGRESSION,
@@ -63,6 +65,12 @@ def fit_classifier(train: Examples, params: Params, seed: int = DEFAULT_SEED, fo
     return model
 
 
+def load_classifier(spark: SparkSession, folder: str, family: str) -> Classifier:
+    """Loads a model from the subfolder of its family or, without one, from tables that all families share."""
+    own_folder = files.join(folder, family)
+    return MODEL_CLASSES[family].load(spark, own_folder if files.exists(spark, own_folder) else folder)
+
+
 class Ensemble(Model):
     """``transform`` adds each member's logit and label, and their vote as ``predicted``, without any join."""
 
@@ -83,13 +91,7 @@ class Ensemble(Model):
 
     @classmethod
     def load(cls, spark: SparkSession, folder: str) -> Ensemble:
-        """Loads each member from the subfolder of its family or, without one, from tables that all three share."""
-
-        def load_member(family: str) -> Classifier:
-            own_folder = files.join(folder, family)
-            return MODEL_CLASSES[family].load(spark, own_folder if files.exists(spark, own_folder) else folder)
-
-        return cls(dict(zip(MODEL_CLASSES, run_all(spark, load_member, list(MODEL_CLASSES)))))
+        return cls(dict(zip(FAMILIES, run_all(spark, partial(load_classifier, spark, folder), FAMILIES))))
 
     def evaluate(self, dataset: DataFrame, label: str) -> DataFrame:
         """Rows of (model, scored_rows, correct, accuracy, log_loss) for each member and the vote, which has no loss."""

@@ -40,6 +40,8 @@ class TreeModel(Classifier):
         return TreeModel(self.encoding, dict(islice(self.trees.items(), rounds)))
 
     def logit(self) -> Column:
+        if all(root.feature is None for root, *_ in self.trees.values()):
+            return F.lit(sum(root.leaf_value for root, *_ in self.trees.values()))
         index, layout, rows = self._index(), layout_of(self.encoding), self._block_rows
 
         def sum_of_trees(*columns: pa.Array) -> pa.Array:

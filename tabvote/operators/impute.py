@@ -100,12 +100,14 @@ class Imputer(Model):
         return cls(rules, files.checkpoint(fill_table(counts, rules)))
 
     def save(self, path: str) -> None:
-        self.table.write.mode("overwrite").parquet(files.join(path, "fill_values.parquet"))
+        self.table.write.parquet(path, "overwrite")
+        files.mark_complete(self.table.sparkSession, path)
 
     @classmethod
     def load(cls, spark: SparkSession, path: str, rules: Sequence[FillRule]) -> Imputer:
-        location = files.require(spark, files.join(path, "fill_values.parquet"), "saved fill values")
-        return cls(rules, spark.read.parquet(location))
+        if not files.is_complete(spark, path):
+            raise FileNotFoundError(f"saved fill values not found: {path}")
+        return cls(rules, spark.read.parquet(path))
 
     def groups(self, rule: MedianRule) -> DataFrame:
         """The rule's lookup: (keys, group_rows, observed, median_value) for every group that was seen."""

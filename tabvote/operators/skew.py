@@ -74,7 +74,7 @@ def running_totals(df: DataFrame, keys: Sequence[str], order: Sequence[str], wei
     )
     # There is at most one offset per shuffle partition plus one per hot key, whatever the size of the data.
     hot = (
-        _within_groups(ranged, [*keys, "_range"], order, weight)
+        _within_groups(ranged.repartitionById(_shuffle_partitions(df), "_range"), [*keys, "_range"], order, weight)
         .select(*df.columns, "before", range_id)
         .join(F.broadcast(offsets), "_range_id")
         .select(*df.columns, (F.col("before") + F.col("_offset")).alias("before"), "total")

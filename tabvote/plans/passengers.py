@@ -34,6 +34,7 @@ AGE_RULE = MedianRule("age", ("pclass", "title"), fallback=True)
 FARE_RULE = MedianRule("fare", ("pclass",))
 PORT_RULE = ModeRule("embarked")
 FILL_RULES = (AGE_RULE, FARE_RULE, PORT_RULE)
+FILL_VALUES_TABLE = "fill_values.parquet"
 
 # The columns of a passenger CSV file, in file order.
 CSV_FIELDS = (
@@ -83,6 +84,7 @@ def load_csv_lines(lines: DataFrame, output: str | None) -> DataFrame:
 
 
 def raw_passengers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The labelled and the scoring passengers as one table, told apart by ``is_train``."""
     return Inputs.in_folder(data_dir).read(spark)
 
 
@@ -110,6 +112,16 @@ def learn_fill_values(records: DataFrame) -> Imputer:
     return Imputer.fit(with_derived(records), FILL_RULES)
 
 
+def frozen_fill_values(labelled: DataFrame, output: str) -> Imputer:
+    """Fill values that are learned on a job's first start and reloaded on every later one, even if the rows change."""
+    path = files.join(output, FILL_VALUES_TABLE)
+    if files.is_complete(labelled.sparkSession, path):
+        return Imputer.load(labelled.sparkSession, path, FILL_RULES)
+    imputer = learn_fill_values(labelled)
+    imputer.save(path)
+    return imputer
+
+
 def build_features(raw: DataFrame, imputer: Imputer | None = None) -> DataFrame:
     """The nine features of every raw row; raises if one stays missing. By default, all rows supply the fill values."""
     filled = (imputer or learn_fill_values(raw)).transform(with_derived(raw))

@@ -2,69 +2,59 @@
 
 from __future__ import annotations
 
-from functools import partial
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tabvote.models.base import Classifier
 from tabvote.models.linear import LinearModel
-from tabvote.operators.frames import distinct, latest_per_key
-from tabvote.operators.impute import Imputer
+from tabvote.operators.frames import distinct, latest_per_key, split_by_origin
 from tabvote.plans.passengers import (
     SPEC,
+    Inputs,
     build_features,
     complete_messages,
+    frozen_fill_values,
     incomplete_messages,
-    learn_fill_values,
     message_features,
 )
 from tabvote.sources import files
 from tabvote.sources.incremental import IncrementalTable
-from tabvote.sources.tables import PASSENGER_FEED, PASSENGERS_SCORE, PASSENGERS_TRAIN
+from tabvote.sources.tables import PASSENGER_FEED
 
 PREDICTIONS_SCHEMA = "passenger_id bigint, sent_at timestamp, message_id bigint, logit double, survived int"
 
-latest_per_passenger = partial(latest_per_key, keys=[SPEC.id], order=["sent_at", "message_id"])
-
 
-class PredictionsTable:
-    """One prediction per passenger, stored under ``output`` beside the quarantined messages.
+def latest_per_passenger(rows: DataFrame) -> DataFrame:
+    return latest_per_key(rows, [SPEC.id], ["sent_at", "message_id"])
 
-    A row remembers when its message was sent, so messages may be merged in any order and more than once.
-    """
 
-    def __init__(self, spark: SparkSession, output: str, imputer: Imputer, model: Classifier):
-        self.spark = spark
-        self.output = output
-        self.imputer = imputer
-        self.model = model
-        self.table = IncrementalTable(spark, files.join(output, "predictions"), PREDICTIONS_SCHEMA, latest_per_passenger)
+def run_rescoring(spark: SparkSession, inputs: Inputs, feed_path: str, model: Classifier, output: str) -> DataFrame:
+    """The rescoring job: merges messages into the predictions table under ``output`` and returns that table.
 
-    def initialise(self, passengers: DataFrame) -> None:
-        """Scores the passengers that are known before any message, unless the table already exists."""
+    The first run scores all scoring passengers. After that, only each passenger's latest complete message is scored,
+    and incomplete messages are quarantined. A row remembers when its message was sent, so messages may be merged in
+    any order and more than once.
+    """
+    labelled, unlabelled = split_by_origin(inputs.read(spark, output))
+    imputer = frozen_fill_values(labelled, output)
+    predictions = IncrementalTable(spark, files.join(output, "predictions"), PREDICTIONS_SCHEMA, latest_per_passenger)
+    if not predictions.exists():
         no_message = {"sent_at": F.lit(None).cast("timestamp"), "message_id": F.lit(None).cast("bigint")}
-        self.table.commit(self._score(build_features(passengers, self.imputer).withColumns(no_message)), number=0)
+        predictions.commit(_score(model, build_features(unlabelled, imputer).withColumns(no_message)))
 
-    def merge(self, messages: DataFrame) -> None:
-        """Scores each passenger's latest complete message and upserts it. No other passenger is read or scored."""
-        features = message_features(messages, self.imputer)
-        quarantine = IncrementalTable(self.spark, files.join(self.output, "quarantine"), features.schema, distinct)
-        quarantine.commit(incomplete_messages(features).distinct())
-        self.table.commit(self._score(latest_per_passenger(complete_messages(features))))
-
-    def read(self) -> DataFrame:
-        return self.table.read().drop("sent_at")
-
-    def _score(self, features: DataFrame) -> DataFrame:
-        scored = self.model.transform(features)
-        return scored.select(SPEC.id, "sent_at", "message_id", "logit", F.col("predicted").alias(SPEC.label))
+    changes = message_features(PASSENGER_FEED.read(spark, feed_path), imputer)
+    quarantine = IncrementalTable(spark, files.join(output, "quarantine"), changes.schema, distinct)
+    quarantine.commit(incomplete_messages(changes).distinct())
+    predictions.commit(_score(model, latest_per_passenger(complete_messages(changes))))
+    return predictions.read().drop("sent_at")
 
 
 def rescore_changed_passengers(spark: SparkSession, data_dir: str) -> DataFrame:
     """The saved logistic regression's predictions for the scoring passengers, after the feed has been merged in."""
-    imputer = learn_fill_values(PASSENGERS_TRAIN.load(spark, data_dir))
-    predictions = PredictionsTable(spark, files.scratch_path(spark, "rescoring"), imputer, LinearModel.load(spark, data_dir))
-    predictions.initialise(PASSENGERS_SCORE.load(spark, data_dir))
-    predictions.merge(PASSENGER_FEED.load(spark, data_dir))
-    return predictions.read()
+    model, output = LinearModel.load(spark, data_dir), files.scratch_path(spark, "rescoring")
+    return run_rescoring(spark, Inputs.in_folder(data_dir), PASSENGER_FEED.path(data_dir), model, output)
+
+
+def _score(model: Classifier, features: DataFrame) -> DataFrame:
+    scored = model.transform(features)
+    return scored.select(SPEC.id, "sent_at", "message_id", "logit", F.col("predicted").alias(SPEC.label))

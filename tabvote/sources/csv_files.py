@@ -15,6 +15,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tabvote.sources import files
+from tabvote.sources.tables import BYTES_PER_BATCH
 
 # The field texts that mean "missing", quoted or not. They are the defaults of pandas.
 NULL_TOKENS = (
@@ -50,11 +51,16 @@ class Field:
 
 def read_lines(spark: SparkSession, path: str) -> DataFrame:
     """The (file_name, line_text) of a file, folder or pattern. Large files are split between tasks."""
-    return name_lines(spark.read.text(files.require(spark, path, "CSV input")))
+    return _named(spark.read.text(files.require(spark, path, "CSV input")))
 
 
-def name_lines(text: DataFrame) -> DataFrame:
-    """Turns the rows of a text source, batch or streaming, into (file_name, line_text)."""
+def stream_lines(spark: SparkSession, path: str, bytes_per_batch: int = BYTES_PER_BATCH) -> DataFrame:
+    """As ``read_lines``, for present and future files."""
+    reader = spark.readStream.option("maxBytesPerTrigger", bytes_per_batch)
+    return _named(reader.text(files.stream_path(spark, files.require(spark, path, "CSV input"))))
+
+
+def _named(text: DataFrame) -> DataFrame:
     return text.select(F.col("_metadata.file_path").alias("file_name"), F.col("value").alias("line_text"))
 
 

@@ -9,6 +9,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
+COMPLETE_MARKER = "_COMPLETE"
 
 
 def join(folder: str, *names: str) -> str:
@@ -17,7 +18,9 @@ def join(folder: str, *names: str) -> str:
 
 def _locate(spark: SparkSession, path: str):
     location = spark._jvm.org.apache.hadoop.fs.Path(str(path))
-    return location.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf()), location
+    file_system = location.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf())
+    # Hadoop keeps a checksum beside each local file, and would refuse a parameter file that was edited by hand.
+    return file_system.getRawFileSystem() if file_system.getScheme() == "file" else file_system, location
 
 
 def glob(spark: SparkSession, pattern: str) -> list[str]:
@@ -66,6 +69,15 @@ def write_bytes(spark: SparkSession, path: str, content: bytes) -> None:
         stream.close()
 
 
+def mark_complete(spark: SparkSession, folder: str) -> None:
+    """Says that a folder is fully written. Spark's own marker can't serve, since a cluster may switch it off."""
+    write_bytes(spark, join(folder, COMPLETE_MARKER), b"")
+
+
+def is_complete(spark: SparkSession, folder: str) -> bool:
+    return exists(spark, join(folder, COMPLETE_MARKER))
+
+
 def shared_folder(spark: SparkSession) -> str:
     """The application's folder under ``spark.checkpoint.dir``. Only a local session may leave that unset."""
     context = spark.sparkContext

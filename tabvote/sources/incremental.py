@@ -18,7 +18,6 @@ from pyspark.sql import types as T
 
 from tabvote.sources import files
 
-MARKER = "_COMMITTED"
 COMMITS_PER_SNAPSHOT = 32
 
 
@@ -49,6 +48,9 @@ class IncrementalTable:
         self.merge = merge
         self.commits_per_snapshot = commits_per_snapshot
 
+    def exists(self) -> bool:
+        return bool(self._parts())
+
     def read(self) -> DataFrame:
         """The rows as of now; later commits don't change the returned DataFrame."""
         return self._read(self._live_parts())
@@ -87,11 +89,11 @@ class IncrementalTable:
     def _write(self, rows: DataFrame, number: int, kind: str) -> None:
         folder = files.join(self.path, f"{number:010d}-{kind}-{uuid.uuid4().hex}")
         rows.write.parquet(folder)
-        files.write_bytes(self.spark, files.join(folder, MARKER), b"")
+        files.mark_complete(self.spark, folder)
 
     def _parts(self) -> list[_Part]:
         parts = []
-        for folder in map(posixpath.dirname, files.glob(self.spark, files.join(self.path, "*", MARKER))):
+        for folder in map(posixpath.dirname, files.glob(self.spark, files.join(self.path, "*", files.COMPLETE_MARKER))):
             number, kind, _ = posixpath.basename(folder).split("-")
             parts.append(_Part(int(number), kind == "snapshot", folder))
         return sorted(parts)

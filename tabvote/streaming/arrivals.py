@@ -6,14 +6,13 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tabvote.models.ensemble import Ensemble
 from tabvote.operators.frames import distinct
-from tabvote.operators.impute import Imputer
 from tabvote.plans.passengers import (
     CSV_FIELDS,
     RAW_COLUMNS,
     SPEC,
     complete_messages,
+    frozen_fill_values,
     incomplete_messages,
-    learn_fill_values,
     message_features,
 )
 from tabvote.plans.rescoring import latest_per_passenger
@@ -33,8 +32,9 @@ def ingest_job(lines: DataFrame, output: str) -> StreamJob:
     )
 
 
-def feature_job(messages: DataFrame, imputer: Imputer, output: str) -> StreamJob:
+def feature_job(messages: DataFrame, labelled: DataFrame, output: str) -> StreamJob:
     """Appends each message once: to ``features`` if frozen fill values complete it, else to ``quarantine``."""
+    imputer = frozen_fill_values(labelled, output)
     return (
         StreamJob(message_features(messages, imputer).dropDuplicates(["message_id"]), output)
         .append_to("quarantine", incomplete_messages)
@@ -42,7 +42,7 @@ def feature_job(messages: DataFrame, imputer: Imputer, output: str) -> StreamJob
     )
 
 
-def prediction_job(messages: DataFrame, imputer: Imputer, ensemble: Ensemble, output: str) -> StreamJob:
+def prediction_job(messages: DataFrame, labelled: DataFrame, ensemble: Ensemble, output: str) -> StreamJob:
     """Keeps the vote on each passenger's latest complete message in ``predictions``, and the others in ``quarantine``.
 
     The tables themselves settle copies and late messages, so the stream keeps no state.
@@ -51,6 +51,7 @@ def prediction_job(messages: DataFrame, imputer: Imputer, ensemble: Ensemble, ou
     def score_latest(features: DataFrame) -> DataFrame:
         return vote(ensemble, latest_per_passenger(complete_messages(features)), [SPEC.id, "message_id", "sent_at"])
 
+    imputer = frozen_fill_values(labelled, output)
     return (
         StreamJob(message_features(messages, imputer), output)
         .merge_into("quarantine", distinct, lambda features: incomplete_messages(features).distinct())
@@ -66,17 +67,16 @@ def stream_csv_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_prepare_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """The feature table after all messages have arrived, filled from the labelled passengers."""
-    job = feature_job(*_feed_and_fill_values(spark, data_dir), files.scratch_path(spark, "stream"))
+    job = feature_job(*_feed_and_labelled(spark, data_dir), files.scratch_path(spark, "stream"))
     return job.catch_up().read("features")
 
 
 def stream_ensemble_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each passenger's latest labels and vote from the saved models, after all messages have arrived."""
     ensemble = Ensemble.load(spark, data_dir)
-    job = prediction_job(*_feed_and_fill_values(spark, data_dir), ensemble, files.scratch_path(spark, "stream"))
+    job = prediction_job(*_feed_and_labelled(spark, data_dir), ensemble, files.scratch_path(spark, "stream"))
     return job.catch_up().read("predictions").drop("sent_at")
 
 
-def _feed_and_fill_values(spark: SparkSession, data_dir: str) -> tuple[DataFrame, Imputer]:
-    messages = PASSENGER_FEED.stream(spark, PASSENGER_FEED.path(data_dir))
-    return messages, learn_fill_values(PASSENGERS_TRAIN.load(spark, data_dir))
+def _feed_and_labelled(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
+    return PASSENGER_FEED.stream(spark, PASSENGER_FEED.path(data_dir)), PASSENGERS_TRAIN.load(spark, data_dir)

@@ -2,7 +2,7 @@
 
 Spark replays a batch under the same number after a stop, and every table skips the numbers that it has committed, so
 a restart neither loses nor doubles rows. No job sets a watermark: a row counts however late it is. State therefore
-grows with the number of keys, and belongs in RocksDB (see ``tabvote.session``).
+grows with the number of keys, so it is kept in RocksDB unless the session names a state store of its own.
 """
 
 from __future__ import annotations
@@ -24,6 +24,12 @@ Transform = Callable[[DataFrame], DataFrame]
 
 BATCH_NO = "batch_no"
 
+_STATE_STORE = "spark.sql.streaming.stateStore"
+STATE_SETTINGS = {
+    f"{_STATE_STORE}.providerClass": "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+    f"{_STATE_STORE}.rocksdb.changelogCheckpointing.enabled": "true",
+}
+
 
 class _Sink(NamedTuple):
     table: IncrementalTable
@@ -66,7 +72,15 @@ class StreamJob:
         """Looks for new input every ``interval``, such as "1 minute". Without one, stops when it has caught up."""
         trigger = {"processingTime": interval} if interval else {"availableNow": True}
         writer = self.stream.writeStream.outputMode("update").foreachBatch(self._write_batch).trigger(**trigger)
-        return writer.option("checkpointLocation", files.join(self.output, "stream_checkpoint")).start()
+        # A query copies the session's settings when it starts, so the caller's session can be left as it was.
+        unset = [name for name in STATE_SETTINGS if self.spark.conf.get(name, None) is None]
+        try:
+            for name in unset:
+                self.spark.conf.set(name, STATE_SETTINGS[name])
+            return writer.option("checkpointLocation", files.join(self.output, "stream_checkpoint")).start()
+        finally:
+            for name in unset:
+                self.spark.conf.unset(name)
 
     def catch_up(self) -> StreamJob:
         """Processes everything that has arrived since the last start."""

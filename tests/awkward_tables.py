@@ -132,7 +132,7 @@ def manifest_lines() -> list[tuple]:
     return [(index, name, name.startswith("train"), number, text) for index, (name, number, text) in enumerate(lines)]
 
 
-def write_awkward_tables(folder: Path, template: Path, **replacements: list[tuple]) -> str:
+def write_awkward_tables(folder: Path, template: str, **replacements: list[tuple]) -> str:
     """Writes the tables with the schemas of the data folder ``template``, and copies its fixed tables."""
     tables = {
         "passengers_train": TRAIN,
@@ -145,9 +145,9 @@ def write_awkward_tables(folder: Path, template: Path, **replacements: list[tupl
     }
     folder.mkdir(exist_ok=True)
     for name in FIXED_TABLES:
-        shutil.copyfile(template / f"{name}.parquet", folder / f"{name}.parquet")
+        shutil.copyfile(Path(template) / f"{name}.parquet", folder / f"{name}.parquet")
     for name, rows in (tables | replacements).items():
-        schema = pq.read_schema(template / f"{name}.parquet")
+        schema = pq.read_schema(Path(template) / f"{name}.parquet")
         records = [dict(zip(schema.names, row, strict=True)) for row in rows]
         pq.write_table(pa.Table.from_pylist(records, schema), folder / f"{name}.parquet")
     return str(folder)

@@ -43,10 +43,22 @@ def small(data_root) -> str:
     return str(data_root / "sf0.01")
 
 
+@pytest.fixture(scope="session")
+def medium(data_root) -> str:
+    """100,000 labelled passengers."""
+    return str(data_root / "sf0.1")
+
+
 @pytest.fixture(scope="session")
 def awkward(tmp_path_factory, tiny) -> str:
     """A few hand-made rows per table, each of them a corner case."""
-    return write_awkward_tables(tmp_path_factory.mktemp("awkward"), Path(tiny))
+    return write_awkward_tables(tmp_path_factory.mktemp("awkward"), tiny)
+
+
+@pytest.fixture
+def data_dir(request) -> str:
+    """The data folder that a test is parametrised with, by name."""
+    return request.getfixturevalue(request.param)
 
 
 @pytest.fixture

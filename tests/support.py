@@ -1,12 +1,20 @@
 """Helpers for building tables and comparing results."""
 
+import json
 import math
 from pathlib import Path
 
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
+
+from tabvote.sources.small import local_frame
+
+
+def frame(spark: SparkSession, schema: str, *rows) -> DataFrame:
+    """A DataFrame of tuples, or of bare values for a single column."""
+    return local_frame(spark, [row if isinstance(row, tuple) else (row,) for row in rows], schema)
 
 
 def duck(data_dir: str, sql: str) -> pa.Table:
@@ -22,6 +30,10 @@ def read_table(data_dir: str, name: str) -> pa.Table:
     return pq.read_table(Path(data_dir) / f"{name}.parquet")
 
 
+def saved_params(data_dir: str) -> dict:
+    return json.loads(read_table(data_dir, "param_file")["json_text"][0].as_py())
+
+
 def rows_of(result: DataFrame | pa.Table) -> list[tuple]:
     table = result.toArrow() if isinstance(result, DataFrame) else result
     return list(zip(*(column.to_pylist() for column in table.columns)))

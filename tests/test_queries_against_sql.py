@@ -11,6 +11,7 @@ from tabvote.plans import (
     imputation_sql,
     ingest,
     ingest_sql,
+    passengers,
     passengers_sql,
     preparation,
     preparation_sql,
@@ -22,6 +23,8 @@ from tabvote.plans import (
     score_log_sql,
     scoring,
     scoring_sql,
+    steps,
+    steps_sql,
     trial_log,
     trial_log_sql,
 )
@@ -29,6 +32,20 @@ from tabvote.streaming import arrivals, monitors, monitors_sql
 from tests.support import assert_matches_sql
 
 SQL = {
+    passengers.raw_passengers: passengers_sql.RAW_PASSENGERS,
+    steps.unfilled_features: steps_sql.UNFILLED_FEATURES,
+    steps.scoring_features: steps_sql.SCORING_FEATURES,
+    steps.raw_titles: steps_sql.RAW_TITLES,
+    steps.titles: steps_sql.TITLES,
+    steps.family_sizes: steps_sql.FAMILY_SIZES,
+    steps.travelling_alone: steps_sql.TRAVELLING_ALONE,
+    steps.decks: steps_sql.DECKS,
+    steps.filled_ports: steps_sql.FILLED_PORTS,
+    steps.filled_ages: steps_sql.FILLED_AGES,
+    steps.filled_fares: steps_sql.FILLED_FARES,
+    steps.first_passengers: steps_sql.FIRST_PASSENGERS,
+    steps.segment_accuracy: steps_sql.SEGMENT_ACCURACY,
+    steps.segment_log_loss: steps_sql.SEGMENT_LOG_LOSS,
     preparation.prepare_features: preparation_sql.FEATURES,
     preparation.prepare_features_train_only: preparation_sql.LEAK_FREE_FEATURES,
     preparation.prepare_features_from_csv: preparation_sql.CSV_FEATURES,
@@ -87,10 +104,9 @@ WITH_HOT_KEYS = [
 ]
 
 
-@pytest.mark.parametrize("tables", ["small", "awkward"])
+@pytest.mark.parametrize("data_dir", ["small", "awkward"], indirect=True)
 @pytest.mark.parametrize("query", SQL, ids=lambda query: query.__name__)
-def test_query_matches_its_sql(spark, request, query, tables):
-    data_dir = request.getfixturevalue(tables)
+def test_query_matches_its_sql(spark, query, data_dir):
     assert_matches_sql(query(spark, data_dir), data_dir, SQL[query])
 
 
