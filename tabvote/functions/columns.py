@@ -15,7 +15,7 @@ def as_column(column: Column | str) -> Column:
     return F.col(column) if isinstance(column, str) else column
 
 
-def constant(value: list | tuple | dict, data_type: str) -> Column:
+def constant(value: list | tuple | dict, data_type: T.DataType | str) -> Column:
     """A nested literal, handed to the JVM in one piece instead of element by element."""
     return F.from_json(F.lit(json.dumps(value)), data_type)
 
@@ -42,15 +42,6 @@ def is_missing(df: DataFrame, name: str) -> Column:
     return observed(df, name).isNull()
 
 
-def reproducible_sum(column: Column | str) -> Column:
-    """A sum of doubles that doesn't depend on the order of the rows, so that equal inputs give equal sums.
-
-    Values are added as decimals with 18 places; a group that is too large for those is added as it comes.
-    """
-    decimal = as_column(column).try_cast("decimal(38, 18)")
-    return F.coalesce(F.when(F.count(decimal) == F.count(column), F.try_sum(decimal).cast("double")), F.sum(column))
-
-
 def utc_date(timestamp: Column | str) -> Column:
     """The calendar day in UTC, whatever the session's time zone is."""
     return F.date_from_unix_date(F.floor(F.unix_seconds(timestamp) / SECONDS_PER_DAY).cast("int"))

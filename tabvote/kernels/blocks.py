@@ -2,12 +2,14 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Iterator, Sequence
+from collections.abc import Iterable, Iterator
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 
+HEAP_BYTES = 30 << 20
+
 
 class Layout(NamedTuple):
     """What a task has to know about an encoding. Each array has one row per feature."""
@@ -22,14 +24,27 @@ class Layout(NamedTuple):
         """Where each feature's categories start when all dictionaries are laid end to end."""
         return self.sizes.cumsum(axis=0) - self.sizes
 
-    def block(self, columns: Sequence[pa.Array], key: tuple[int, ...] = ()) -> Block:
-        """Reads columns in the order: numeric features, category codes, label (if any)."""
-        numeric, features = len(self.centers), len(self.centers) + len(self.sizes)
-        values = np.array([column.to_numpy(zero_copy_only=False) for column in columns], dtype=np.float64)
+    def records(self, column: pa.Array) -> np.ndarray:
+        """Compact records from lists of numbers, codes and label, or from the bytes of earlier records."""
+        numeric, categorical = len(self.centers), len(self.sizes)
+        record = np.dtype([("numbers", "<f8", (numeric,)), ("codes", "<i2", (categorical,)), ("label", "i1")])
+        if pa.types.is_binary(column.type) or pa.types.is_large_binary(column.type):
+            return np.frombuffer(b"".join(column.to_pylist()), record)
+        values = column.flatten().to_numpy(zero_copy_only=False).reshape(-1, numeric + categorical + 1)
         if not np.isfinite(values).all():
             raise ValueError("a numeric feature is missing or infinite; fill it before training or scoring")
-        labels = values[features] if len(values) > features else None
-        return Block(self, values[:numeric], values[numeric:features].astype(np.intp), labels, key)
+        records = np.empty(len(values), record)
+        records["numbers"], records["codes"] = values[:, :numeric], values[:, numeric:-1]
+        records["label"] = values[:, -1]
+        return records
+
+    def block(self, column: pa.Array, key: tuple[int, ...] = ()) -> Block:
+        # Freeing one large array makes the C allocator keep that much at hand. Otherwise it fetches fresh pages from
+        # the system for every temporary array, which takes as long as the arithmetic.
+        np.empty(HEAP_BYTES, np.uint8)
+        records = self.records(column)
+        numbers, codes = records["numbers"].T.copy(), records["codes"].T.astype(np.intp, order="C")
+        return Block(self, numbers, codes, records["label"].astype(float), key)
 
 
 class Block(NamedTuple):
@@ -38,34 +53,31 @@ class Block(NamedTuple):
     layout: Layout
     numbers: np.ndarray
     codes: np.ndarray
-    labels: np.ndarray | None
+    labels: np.ndarray
     key: tuple[int, ...]
 
     @property
     def rows(self) -> int:
-        return self.numbers.shape[1]
+        return len(self.labels)
 
     def scaled_numbers(self) -> np.ndarray:
         return (self.numbers - self.layout.centers) / self.layout.spreads
 
     def cut(self, rows: int) -> Iterator[Block]:
-        for start in range(0, max(self.rows, 1), rows):
-            part = slice(start, start + rows)
-            labels = None if self.labels is None else self.labels[part]
-            yield self._replace(numbers=self.numbers[:, part], codes=self.codes[:, part], labels=labels)
+        for part in (slice(start, start + rows) for start in range(0, self.rows, rows)):
+            yield self._replace(numbers=self.numbers[:, part], codes=self.codes[:, part], labels=self.labels[part])
 
 
-def rebatch(batches: Iterable[pa.RecordBatch], rows: int) -> Iterator[pa.Table]:
-    """Cuts a stream of batches into tables of ``rows`` rows and a remainder, whatever sizes it arrives in."""
+def rebatch(batches: Iterable[pa.RecordBatch], size: int) -> Iterator[pa.Array]:
+    """Cuts a stream of one-column batches into arrays of ``size`` entries and a remainder, however it arrives."""
     held = []
     for batch in batches:
-        table = pa.Table.from_batches([*held, batch])
-        while len(table) >= rows:
-            yield table.slice(0, rows)
-            table = table.slice(rows)
-        held = table.to_batches() if len(table) else []
-    if held:
-        yield pa.Table.from_batches(held)
+        column = pa.concat_arrays([*held, batch.column(0)])
+        while len(column) >= size:
+            yield column[:size]
+            column = column[size:]
+        held = [column] if len(column) else []
+    yield from held
 
 
 def sigmoid(logits: np.ndarray) -> np.ndarray:
@@ -78,4 +90,4 @@ def cross_entropy(labels: np.ndarray, logits: np.ndarray) -> np.ndarray:
 
 def loss_and_hits(labels: np.ndarray, logits: np.ndarray) -> np.ndarray:
     """The summed loss and the number of correct predictions. Rows run along the last axis of ``logits``."""
-    return np.stack([cross_entropy(labels, logits).sum(-1), ((logits > 0) == labels).sum(-1)])
+    return np.stack([cross_entropy(labels, logits).sum(-1), ((logits > 0) == (labels > 0)).sum(-1)])

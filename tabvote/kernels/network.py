@@ -1,8 +1,8 @@
 """The feature-tokenizer transformer (Gorishniy et al., 2021) with post-norm blocks, for one block of rows.
 
-Activations are [channel, token, row] arrays: with rows last, every reduction runs over long contiguous stretches even
-when the network is narrow. Each layer returns its output and a function that takes the output's gradient, stores the
-gradients of the layer's own weights and returns the input's.
+Activations are [copy, channel, token, row] arrays. A mini-batch of a narrow network is too little work for one NumPy
+call, so several independent copies of the network take their steps side by side. Each layer returns its output and a
+function that takes the output's gradient, stores the gradients of the layer's own weights and returns the input's.
 """
 
 from __future__ import annotations
@@ -17,7 +17,8 @@ from tabvote.kernels.blocks import Block, cross_entropy, sigmoid
 NORM_EPSILON = 1e-5
 ADAM_BETAS = (0.9, 0.999)
 ADAM_EPSILON = 1e-8
-SCORING_ROWS = 128
+# Rows are scored in parts of about this many inner activations per token, which stay in the cache.
+SCORING_ENTRIES = 8_192
 # NumPy has no error function. GELU expands the normal distribution around these grid points, to within 1e-9.
 GRID_LIMIT, GRID_STEPS_PER_UNIT = 8, 256
 
@@ -43,84 +44,91 @@ class Architecture(NamedTuple):
         return shapes
 
     def tensors(self, flat: np.ndarray) -> dict[str, np.ndarray]:
-        """Named views of a flat weight vector."""
+        """Named views of the flat weight vectors along the last axis."""
         shapes = self.shapes()
-        pieces = np.split(flat, np.cumsum([math.prod(shape) for shape in shapes.values()]))
-        return {name: piece.reshape(shape) for (name, shape), piece in zip(shapes.items(), pieces)}
+        pieces = np.split(flat, np.cumsum([math.prod(shape) for shape in shapes.values()]), axis=-1)
+        return {name: piece.reshape(*flat.shape[:-1], *shape) for (name, shape), piece in zip(shapes.items(), pieces)}
 
 
 class Network:
-    """Computes with ``weights`` in place and in their precision."""
+    """Computes with [copy, weight] ``weights`` in place and in their precision."""
 
     def __init__(self, architecture: Architecture, weights: np.ndarray, dropout: float = 0.0, random=None):
         self.architecture, self.dropout, self.random = architecture, dropout, random
-        self.gradient = np.zeros_like(weights)
-        self._w, self._g = architecture.tensors(weights), architecture.tensors(self.gradient)
-        embedded = sum(architecture.categories.values()) * architecture.width
-        self._w["cat"], self._g["cat"] = (v[:embedded].reshape(-1, architecture.width) for v in (weights, self.gradient))
+        self.weights = np.atleast_2d(weights)
+        self.gradient = np.zeros_like(self.weights)
+        self._w, self._g = architecture.tensors(self.weights), architecture.tensors(self.gradient)
         grid = np.linspace(-GRID_LIMIT, GRID_LIMIT, 2 * GRID_LIMIT * GRID_STEPS_PER_UNIT + 1)
         self._below = np.array([math.erfc(point) / 2 for point in -grid / math.sqrt(2)], weights.dtype)
         self._density = (np.exp(-grid * grid / 2) / math.sqrt(2 * math.pi)).astype(weights.dtype)
 
     def predict(self, block: Block) -> np.ndarray:
-        return np.concatenate([self.logits(*self.inputs(part))[0] for part in block.cut(SCORING_ROWS)])
+        return np.concatenate([self.logits(*inputs)[0][0] for inputs in self._in_order(block)])
 
     def embed(self, block: Block) -> np.ndarray:
         """The [row, channel] summary tokens."""
-        return np.concatenate([self._encode(*self.inputs(part))[0][:, 0].T for part in block.cut(SCORING_ROWS)])
+        return np.concatenate([self._encode(*inputs)[0][0, :, 0].T for inputs in self._in_order(block)])
 
-    def inputs(self, block: Block) -> tuple[np.ndarray, np.ndarray]:
-        """Scaled numbers, and each category's row in the joint embedding table."""
-        codes = np.where(block.codes < 0, block.layout.default_codes, block.codes)
-        return block.scaled_numbers().astype(self.gradient.dtype), codes + block.layout.offsets
+    def inputs(self, block: Block, rows: np.ndarray) -> list[np.ndarray]:
+        """For [copy, row] positions: the scaled numbers, and each category's place among all the embeddings."""
+        codes = np.where(block.codes < 0, block.layout.default_codes, block.codes) + block.layout.offsets
+        numbers = block.scaled_numbers().astype(self.weights.dtype)
+        return [values.take(rows, axis=1).swapaxes(0, 1) for values in (numbers, codes)]
 
-    def _encode(self, numbers: np.ndarray, categories: np.ndarray):
+    def logits(self, numbers: np.ndarray, categories: np.ndarray):
+        """The [copy, row] logits, and a function that fills ``gradient`` from the logits' gradient."""
+        summary, tape = self._encode(numbers, categories)
+        normed, norm = self._norm("head.norm", summary)
+        logits, output = self._dense("head.out", np.maximum(normed, 0))
+
+        def backward(d_logits):
+            self.gradient[:] = 0
+            d = norm(output(d_logits) * (normed > 0))
+            for step in reversed(tape):
+                d = step(d)
+
+        return logits[:, 0, 0], backward
+
+    def _in_order(self, block):
+        parts = block.cut(max(SCORING_ENTRIES // self.architecture.inner_width, 32))
+        return (self.inputs(part, np.arange(part.rows)[None]) for part in parts)
+
+    def _encode(self, numbers, categories):
         """The final state of the summary token, and the backward functions that lead to it."""
         x, backward = self._tokenize(numbers, categories)
         tape = [backward]
         for number in range(self.architecture.blocks):
             name, is_last = f"block{number}", number == self.architecture.blocks - 1
             # Only the summary token is read in the end, so the last block updates no other.
-            x, attend = self._attend(name, x, 1 if is_last else x.shape[1])
+            x, attend = self._attend(name, x, 1 if is_last else x.shape[2])
             x, first_norm = self._norm(f"{name}.norm1", x)
             x, feed_forward = self._feed_forward(name, x)
             x, second_norm = self._norm(f"{name}.norm2", x)
             tape += [attend, first_norm, feed_forward, second_norm]
         return x, tape
 
-    def logits(self, numbers: np.ndarray, categories: np.ndarray):
-        """One logit per row, and a function that fills ``gradient`` from the logits' gradient."""
-        summary, tape = self._encode(numbers, categories)
-        normed, norm = self._norm("head.norm", summary)
-        logits, output = self._dense("head.out", np.maximum(normed, 0))
-
-        def backward(d_logits):
-            d = norm(output(d_logits.reshape(logits.shape)) * (normed > 0))
-            for step in reversed(tape):
-                d = step(d)
-
-        return logits.ravel(), backward
-
     def _tokenize(self, numbers, categories):
-        w, g, first_category = self._w, self._g, 1 + len(numbers)
-        x = np.empty((len(w["cls"]), first_category + len(categories), numbers.shape[1]), numbers.dtype)
-        x[:, 0] = w["cls"][:, None]
-        x[:, 1:first_category] = w["num.weight"].T[..., None] * numbers + w["num.bias"].T[..., None]
-        x[:, first_category:] = w["cat"][categories].transpose(2, 0, 1)
+        w, g, (copies, width), first_category = self._w, self._g, self._w["cls"].shape, 1 + numbers.shape[1]
+        # The embeddings lie at the start of each copy's weights.
+        channels = np.arange(copies)[:, None] * self.weights.shape[1] + np.arange(width)
+        embedded = channels[..., None, None] + categories[:, None] * width
+        x = np.empty((copies, width, first_category + categories.shape[1], numbers.shape[2]), numbers.dtype)
+        x[:, :, 0] = w["cls"][..., None]
+        x[:, :, 1:first_category] = np.einsum("mtc,mtr->mctr", w["num.weight"], numbers) + w["num.bias"].mT[..., None]
+        x[:, :, first_category:] = self.weights.take(embedded)
 
         def backward(d):
-            g["cls"][:] = d[:, 0].sum(-1)
-            g["num.weight"][:] = np.einsum("ctr,tr->tc", d[:, 1:first_category], numbers)
-            g["num.bias"][:] = np.einsum("ctr->tc", d[:, 1:first_category])
-            cells = categories * len(d) + np.arange(len(d))[:, None, None]
-            g["cat"].flat = np.bincount(cells.ravel(), d[:, first_category:].ravel(), g["cat"].size)
+            np.einsum("mcr->mc", d[:, :, 0], out=g["cls"])
+            np.einsum("mctr,mtr->mtc", d[:, :, 1:first_category], numbers, out=g["num.weight"])
+            np.einsum("mctr->mtc", d[:, :, 1:first_category], out=g["num.bias"])
+            np.add.at(self.gradient.ravel(), embedded.ravel(), d[:, :, first_category:].ravel())
 
         return x, backward
 
     def _attend(self, name, x, updated_tokens):
         """The first tokens plus what they gather by attending to all tokens of their row."""
-        own = x[:, :updated_tokens]
-        by_head = (self.architecture.heads, len(x) // self.architecture.heads, -1, x.shape[-1])
+        own, heads = x[:, :, :updated_tokens], self.architecture.heads
+        by_head = (len(x) * heads, x.shape[1] // heads, -1, x.shape[3])
         scale = by_head[1] ** -0.5
         q, query = self._dense(f"{name}.q", own)
         k, key = self._dense(f"{name}.k", x)
@@ -129,9 +137,10 @@ class Network:
         scores = np.einsum("hcqr,hckr->hqkr", q, k)
         shares = np.exp(scores - scores.max(2, keepdims=True))
         shares /= shares.sum(2, keepdims=True)
-        kept_shares = shares * self._keep(shares)
-        gathered, output = self._dense(f"{name}.out", np.einsum("hqkr,hckr->hcqr", kept_shares, v).reshape(own.shape))
-        keep = self._keep(gathered)
+        kept_shares, _ = self._drop(shares)
+        mixed = np.einsum("hqkr,hckr->hcqr", kept_shares, v).reshape(own.shape)
+        gathered, output = self._dense(f"{name}.out", mixed)
+        gathered, keep = self._drop(gathered)
 
         def backward(d):
             d_mixed = output(d * keep).reshape(by_head)
@@ -139,80 +148,84 @@ class Network:
             d_scores -= shares * d_scores.sum(2, keepdims=True)
             d_x = value(np.einsum("hqkr,hcqr->hckr", kept_shares, d_mixed))
             d_x += key(np.einsum("hqkr,hcqr->hckr", d_scores, q))
-            d_x[:, :updated_tokens] += d + query(np.einsum("hqkr,hckr->hcqr", d_scores, k) * scale)
+            d_x[:, :, :updated_tokens] += d + query(np.einsum("hqkr,hckr->hcqr", d_scores, k) * scale)
             return d_x
 
-        return own + gathered * keep, backward
+        return own + gathered, backward
 
     def _feed_forward(self, name, x):
         inner, widen = self._dense(f"{name}.ff1", x)
         below, density = self._normal(inner)
-        keep_inner = self._keep(inner)
-        result, narrow = self._dense(f"{name}.ff2", inner * below * keep_inner)
-        keep = self._keep(result)
-        return x + result * keep, lambda d: d + widen(narrow(d * keep) * keep_inner * (below + inner * density))
+        activated, keep_inner = self._drop(inner * below)
+        result, narrow = self._dense(f"{name}.ff2", activated)
+        result, keep = self._drop(result)
+        return x + result, lambda d: d + widen(narrow(d * keep) * keep_inner * (below + inner * density))
 
     def _dense(self, name, x):
-        weight, inputs = self._w[f"{name}.weight"], x.reshape(len(x), -1)
+        weight, inputs = self._w[f"{name}.weight"], x.reshape(*x.shape[:2], -1)
         y = weight @ inputs
-        y += self._w[f"{name}.bias"][:, None]
+        y += self._w[f"{name}.bias"][..., None]
 
         def backward(d):
             d = d.reshape(y.shape)
-            np.matmul(d, inputs.T, out=self._g[f"{name}.weight"])
-            d.sum(1, out=self._g[f"{name}.bias"])
-            return (weight.T @ d).reshape(x.shape)
+            np.matmul(d, inputs.mT, out=self._g[f"{name}.weight"])
+            np.einsum("mcn->mc", d, out=self._g[f"{name}.bias"])
+            return (weight.mT @ d).reshape(x.shape)
 
-        return y.reshape(-1, *x.shape[1:]), backward
+        return y.reshape(len(x), -1, *x.shape[2:]), backward
 
     def _norm(self, name, x):
-        weight, width = self._w[f"{name}.weight"][:, None, None], len(x)
-        centered = x - x.sum(0) / width
-        deviation = np.sqrt((centered * centered).sum(0) / width + NORM_EPSILON)
+        weight, width = self._w[f"{name}.weight"][..., None, None], x.shape[1]
+        centered = x - np.einsum("mctr->mtr", x)[:, None] / width
+        deviation = np.sqrt(np.einsum("mctr,mctr->mtr", centered, centered)[:, None] / width + NORM_EPSILON)
         unit = centered / deviation
 
         def backward(d):
-            (d * unit).sum((1, 2), out=self._g[f"{name}.weight"])
-            d.sum((1, 2), out=self._g[f"{name}.bias"])
+            np.einsum("mctr,mctr->mc", d, unit, out=self._g[f"{name}.weight"])
+            np.einsum("mctr->mc", d, out=self._g[f"{name}.bias"])
             d = d * weight
-            return (d - (d.sum(0) + unit * (d * unit).sum(0)) / width) / deviation
+            shift = np.einsum("mctr->mtr", d)[:, None] + unit * np.einsum("mctr,mctr->mtr", d, unit)[:, None]
+            return (d - shift / width) / deviation
 
-        return unit * weight + self._w[f"{name}.bias"][:, None, None], backward
+        return unit * weight + self._w[f"{name}.bias"][..., None, None], backward
 
     def _normal(self, x):
         """The standard normal probability below ``x``, and the density at ``x``."""
-        x = np.minimum(np.maximum(x, -GRID_LIMIT), GRID_LIMIT)
+        x = x.clip(-GRID_LIMIT, GRID_LIMIT)
         steps = np.rint(x * GRID_STEPS_PER_UNIT)
-        point, index = steps / GRID_STEPS_PER_UNIT, steps.astype(np.intp) + GRID_LIMIT * GRID_STEPS_PER_UNIT
+        point, index = steps / GRID_STEPS_PER_UNIT, (steps + GRID_LIMIT * GRID_STEPS_PER_UNIT).astype(np.intp)
         gap, density = x - point, self._density.take(index, mode="clip")
         fall = density * point * gap
-        return self._below.take(index, mode="clip") + gap * (density - fall / 2), density - fall
+        return self._below.take(index, mode="clip") + gap * (density - 0.5 * fall), density - fall
 
-    def _keep(self, x):
-        """Dropout's factors: 0, or the inverse of the share that is kept."""
+    def _drop(self, x):
+        """Dropout's result and its factors, which are 0 or the inverse of the share that is kept."""
         if not self.dropout:
-            return 1
-        return (self.random.random(x.shape, np.float32) >= self.dropout) * x.dtype.type(1 / (1 - self.dropout))
+            return x, 1
+        keep = (self.random.random(x.shape, np.float32) >= self.dropout) * x.dtype.type(1 / (1 - self.dropout))
+        return x * keep, keep
 
 
 def train_block(
-    network: Network, state: np.ndarray, steps: float, block: Block, batch_size: int, rate: float, decay: float
+    network: Network, moments: np.ndarray, steps: float, block: Block, batch_size: int, rate: float, decay: float
 ) -> tuple[float, float]:
-    """One shuffled pass of AdamW. Returns the mean loss during the pass and the number of steps taken so far.
+    """Deals the shuffled rows out to the network's copies, each of which makes one pass of AdamW over its share.
 
-    ``state`` has three rows, the network's weights and their two moments, and is updated in place.
+    The weights and their two ``moments`` are updated in place. Returns the mean loss during the pass and the number
+    of steps taken so far.
     """
-    (weights, mean, square), (beta1, beta2) = state, ADAM_BETAS
-    order = network.random.permutation(block.rows)
-    numbers, categories = (values.take(order, axis=1) for values in network.inputs(block))
-    labels, logits = block.labels[order].astype(state.dtype), np.empty(block.rows, state.dtype)
-    for start in range(0, block.rows, batch_size):
-        batch = slice(start, start + batch_size)
-        logits[batch], backward = network.logits(numbers[:, batch], categories[:, batch])
-        backward((sigmoid(logits[batch]) - labels[batch]) / len(labels[batch]))
+    weights, gradient, (mean, square), (beta1, beta2) = network.weights, network.gradient, moments, ADAM_BETAS
+    # Where the rows don't come out even, the last places are padding that counts for nothing.
+    places = np.arange(block.rows + -block.rows % len(weights)).reshape(-1, len(weights)).T
+    rows, counts = network.random.permutation(block.rows)[places % block.rows], (places < block.rows).astype(mean.dtype)
+    numbers, categories = network.inputs(block, rows)
+    labels, logits = block.labels[rows].astype(mean.dtype), np.empty(rows.shape, mean.dtype)
+    for batch in (np.s_[..., start : start + batch_size] for start in range(0, rows.shape[1], batch_size)):
+        logits[batch], backward = network.logits(numbers[batch], categories[batch])
+        backward((sigmoid(logits[batch]) - labels[batch]) * counts[batch] / counts[batch].sum(1, keepdims=True).clip(1))
         steps += 1
-        mean += (1 - beta1) * (network.gradient - mean)
-        square += (1 - beta2) * (network.gradient**2 - square)
+        mean += (1 - beta1) * (gradient - mean)
+        square += (1 - beta2) * (gradient**2 - square)
         weights *= 1 - rate * decay
         weights -= rate / (1 - beta1**steps) * mean / (np.sqrt(square / (1 - beta2**steps)) + ADAM_EPSILON)
-    return float(cross_entropy(labels, logits).mean()), steps
+    return float(np.average(cross_entropy(labels, logits), weights=counts)), steps

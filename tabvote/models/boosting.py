@@ -21,9 +21,9 @@ from pyspark.sql import functions as F
 
 from tabvote.kernels.leaves import Node
 from tabvote.models.base import require_valid
-from tabvote.models.examples import LABEL, Examples, Split
+from tabvote.models.examples import Examples, Split
 from tabvote.models.trees import MAX_TREES, TreeModel
-from tabvote.operators.metrics import stopping_point
+from tabvote.operators.metrics import early_stop
 from tabvote.sources import files
 from tabvote.spec import DEFAULT_SEED
 
@@ -86,7 +86,7 @@ class Booster:
         self.train = train
         numeric = [scale.column for scale in train.encoding.scales]
         shares = [edge / bins for edge in range(1, bins)]
-        quantiles = train.rows.approxQuantile(numeric, shares, EDGE_ERROR / bins) if numeric else []
+        quantiles = train.source.approxQuantile(numeric, shares, EDGE_ERROR / bins) if numeric else []
         self.edges = {name: sorted(set(edges)) for name, edges in zip(numeric, quantiles)}
         self.cells = files.checkpoint(self._count_cells())
 
@@ -98,7 +98,6 @@ class Booster:
         can_split = leaf_share < 0.5
         sizes = [len(edges) + 1 for edges in self.edges.values()] + list(map(len, self.train.encoding.dictionaries))
         classifier = GBTClassifier(
-            labelCol=LABEL,
             weightCol="count",
             maxIter=params.n_estimators,
             stepSize=params.learning_rate,
@@ -123,15 +122,15 @@ class Booster:
         while True:
             rounds = params.n_estimators if 2 * rounds > params.n_estimators else rounds
             model = self.fit(replace(params, n_estimators=rounds), seed)
-            scores = sorted(RoundScore(*row) for row in model.staged_metrics(holdout.rows).collect())
-            stop = stopping_point([score.log_loss for score in scores], patience)
-            if stop or rounds == params.n_estimators:
-                best = min(scores[:stop], key=lambda score: score.log_loss)
-                return model.first(best.tree_no), scores[:stop]
+            scores = sorted(RoundScore(*row) for row in model.staged_metrics(holdout.packs).collect())
+            stop = early_stop([score.log_loss for score in scores], patience)
+            if stop.step or rounds == params.n_estimators:
+                return model.first(stop.best), scores[: stop.step]
             rounds *= 2
 
     def _count_cells(self) -> DataFrame:
-        rows, dictionaries = self.train.rows, self.train.encoding.dictionaries
+        dictionaries = self.train.encoding.dictionaries
+        rows = self.train.source.withColumns({known.column: known.code() for known in dictionaries})
         bins = [f"_{name}_bin" for name in self.edges]
         if bins:
             # A bucket excludes its upper bound and a split includes it, so bounds lie just above the edges.
@@ -142,7 +141,8 @@ class Booster:
         nominal = [{"idx": index, "num_vals": len(known)} for index, known in enumerate(dictionaries, len(bins))]
         metadata = {"ml_attr": {"num_attrs": len(inputs), "attrs": {"nominal": nominal} if nominal else {}}}
         features = array_to_vector(F.array(*inputs).cast("array<double>")).alias("features", metadata=metadata)
-        return rows.groupBy(*inputs, LABEL).count().select(features, LABEL, "count")
+        label = F.col(self.train.spec.label)
+        return rows.groupBy(*inputs, label).count().select(features, label.cast("double").alias("label"), "count")
 
     def _export(self, model: GBTClassificationModel) -> TreeModel:
         """Reads the trees from MLlib's saved form, the only place where Python can see their nodes."""

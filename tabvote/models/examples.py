@@ -19,12 +19,11 @@ from tabvote.operators.encoding import FeatureEncoding
 from tabvote.operators.split import HOLDOUT, SPLIT, TRAIN, stratified_split
 from tabvote.spec import DEFAULT_SEED, FeatureSpec
 
-LABEL = "_label"
-
 # Every core gets a partition unless that would make them tiny, and there are more once they would get too large.
 MIN_PARTITION_ROWS = 2_048
 MAX_PARTITION_ROWS = 4_000_000
-BLOCK_ROWS = 2_048
+BLOCK_ROWS = 4_096
+PACK_ROWS = 128
 
 # Partial sums are added up by executors, a few dozen chunks to a group, until what is left is small enough to fetch.
 CHUNK_VALUES = 65_536
@@ -45,28 +44,24 @@ def layout_of(encoding: FeatureEncoding) -> Layout:
     )
 
 
-def encoded_columns(encoding: FeatureEncoding) -> dict[str, Column]:
-    """The features as tasks receive them. Categories are coded in the JVM, so no text crosses into Python."""
-    numbers = {scale.column: F.col(scale.column).cast("double") for scale in encoding.scales}
-    return numbers | {known.column: known.code() for known in encoding.dictionaries}
-
-
-def encode_labelled(df: DataFrame, encoding: FeatureEncoding, label: str, *more: Column) -> DataFrame:
-    features = (column.alias(name) for name, column in encoded_columns(encoding).items())
-    return df.select(*features, F.col(label).cast("tinyint").alias(LABEL), *more)
+def encoded_row(encoding: FeatureEncoding, label: str | None = None) -> Column:
+    """A row as tasks receive it: one list of its numbers, its category codes and its label, or 0 without one."""
+    values = [F.col(scale.column) for scale in encoding.scales] + [known.code() for known in encoding.dictionaries]
+    return F.array(*values, F.col(label).cast("double") if label else F.lit(0.0)).alias("row")
 
 
 class Examples:
     """Use as a context manager, which releases the cache.
 
     Rows are dealt to partitions and ordered within them by a hash of their id. So every block is a fair sample, even
-    of a sorted table, and a partition that is lost with its executor is rebuilt exactly as it was.
+    of a sorted table, and a partition that is lost with its executor is rebuilt exactly as it was. They are cached as
+    packs of binary records, because handing single rows to Python would cost more than most passes themselves.
     """
 
     def __init__(self, df: DataFrame, spec: FeatureSpec, encoding: FeatureEncoding | None = None):
         label = F.col(spec.label).cast("double")
-        self.size, self.positives, negatives = df.agg(F.count("*"), F.count_if(label == 1), F.count_if(label == 0)).first()
-        if self.size == 0 or self.positives + negatives < self.size:
+        self.size, zeros, self.positives = df.agg(F.count("*"), F.count_if(label == 0), F.count_if(label == 1)).first()
+        if self.size == 0 or zeros + self.positives < self.size:
             raise ValueError(f"there must be labelled rows, and {spec.label} must be 0 or 1 in all of them")
         self.spark = df.sparkSession
         self.source = df
@@ -74,11 +69,19 @@ class Examples:
         self.encoding = encoding or FeatureEncoding.fit(df, spec.numeric, spec.categorical)
         wanted = max(self.spark.sparkContext.defaultParallelism, math.ceil(self.size / MAX_PARTITION_ROWS))
         self.partitions = min(wanted, math.ceil(self.size / MIN_PARTITION_ROWS))
-        self.rows = (
-            encode_labelled(df, self.encoding, spec.label, F.xxhash64(spec.id).alias("_draw"))
-            .repartition(self.partitions, "_draw")
-            .sortWithinPartitions("_draw")
-            .drop("_draw")
+        layout = layout_of(self.encoding)
+
+        def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for records in map(layout.records, rebatch(batches, BLOCK_ROWS)):
+                packs = np.split(records, range(PACK_ROWS, len(records), PACK_ROWS))
+                yield pa.record_batch({"records": [part.tobytes() for part in packs]})
+
+        self.packs = (
+            df.select(F.xxhash64(spec.id).alias("draw"), encoded_row(self.encoding, spec.label))
+            .repartition(self.partitions, "draw")
+            .sortWithinPartitions("draw")
+            .select("row")
+            .mapInArrow(pack, "records binary")
             .persist()
         )
 
@@ -86,7 +89,7 @@ class Examples:
         return self
 
     def __exit__(self, *error) -> None:
-        self.rows.unpersist()
+        self.packs.unpersist()
 
     @cached_property
     def fingerprint(self) -> str:
@@ -107,8 +110,8 @@ class Examples:
 
         def sum_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             partition, sums = TaskContext.get().partitionId(), np.zeros(size)
-            for number, table in enumerate(rebatch(batches, block_rows)):
-                sums += measure(layout.block(table.columns, (partition, number))).ravel()
+            for number, packs in enumerate(rebatch(batches, block_rows // PACK_ROWS)):
+                sums += measure(layout.block(packs, (partition, number))).ravel()
             for start in chunks:
                 chunk = sums[start : start + chunks.step].tobytes()
                 yield pa.record_batch({"chunk": [start], "slot": [partition], "sums": [chunk]})
@@ -117,7 +120,7 @@ class Examples:
             sums = sum(np.frombuffer(chunk) for chunk in group.sort_by("slot")["sums"].to_pylist())
             return pa.table({"chunk": [key[0].as_py()], "slot": [key[1].as_py()], "sums": [sums.tobytes()]})
 
-        partials, slots = self.rows.mapInArrow(sum_partition, _PARTIAL_SUMS), self.partitions
+        partials, slots = self.packs.mapInArrow(sum_partition, _PARTIAL_SUMS), self.partitions
         while slots > 1 and slots * size > MAX_FETCHED_VALUES:
             slots = math.ceil(slots / CHUNKS_PER_GROUP)
             groups = partials.withColumn("target", F.col("slot") % slots).groupBy("chunk", "target")

@@ -21,7 +21,7 @@ from tabvote.functions.columns import constant
 from tabvote.kernels.blocks import loss_and_hits
 from tabvote.kernels.linear import linear_logits, newton_sums
 from tabvote.models.base import Classifier, flatten_tensors, load_tensors, require_valid, save_tensors
-from tabvote.models.examples import LABEL, Examples
+from tabvote.models.examples import Examples
 from tabvote.operators.encoding import FeatureEncoding
 
 MAX_NEWTON_TERMS = 256
@@ -130,9 +130,10 @@ def _solve_by_lbfgs(train: Examples, candidates: Sequence[LogisticParams]) -> li
     if indicators:
         # With "keep", the position that is dropped is the extra one for unknown codes.
         stages.insert(0, OneHotEncoder(inputCols=[*indicators], outputCols=[*indicators.values()], handleInvalid="keep"))
-    rows = train.rows.withColumns(scaled)
+    codes = {known.column: known.code() for known in train.encoding.dictionaries}
+    rows = train.source.withColumns(scaled | codes | {"_label": train.source[train.spec.label].cast("double")})
     design = Pipeline(stages=stages).fit(rows).transform(rows)
-    solver = LogisticRegression(featuresCol="_features", labelCol=LABEL, standardization=False, tol=OBJECTIVE_NOISE)
+    solver = LogisticRegression(featuresCol="_features", labelCol="_label", standardization=False, tol=OBJECTIVE_NOISE)
     fits = (
         solver.fit(design, {solver.regParam: 1 / (params.C * train.size), solver.maxIter: params.max_iter})
         for params in candidates

@@ -11,7 +11,7 @@ from tabvote.functions.columns import constant
 from tabvote.kernels.blocks import Block, loss_and_hits
 from tabvote.kernels.network import Architecture, Network
 from tabvote.models.base import Classifier, flatten_tensors, load_tensors, require_tensors, save_tensors
-from tabvote.models.examples import Examples, encoded_columns, layout_of
+from tabvote.models.examples import Examples, encoded_row, layout_of
 from tabvote.operators.encoding import FeatureEncoding
 
 # The head count cannot be told from the weights. It is saved beside them, and this one applies where it wasn't.
@@ -48,19 +48,19 @@ class TransformerModel(Classifier):
         """The row as one vector: the summary token after the last block."""
         architecture, weights, layout = self.architecture, self.weights, layout_of(self.encoding)
 
-        def embed_rows(*columns: pa.Array) -> pa.Array:
-            vectors = Network(architecture, weights).embed(layout.block(columns))
+        def embed_rows(rows: pa.Array) -> pa.Array:
+            vectors = Network(architecture, weights).embed(layout.block(rows))
             return pa.FixedSizeListArray.from_arrays(vectors.ravel(), architecture.width).cast(pa.list_(pa.float64()))
 
-        return F.arrow_udf(embed_rows, "array<double>")(*encoded_columns(self.encoding).values())
+        return F.arrow_udf(embed_rows, "array<double>")(encoded_row(self.encoding))
 
     def logit(self) -> Column:
         architecture, weights, layout = self.architecture, self.weights, layout_of(self.encoding)
 
-        def network_logit(*columns: pa.Array) -> pa.Array:
-            return pa.array(Network(architecture, weights).predict(layout.block(columns)))
+        def network_logit(rows: pa.Array) -> pa.Array:
+            return pa.array(Network(architecture, weights).predict(layout.block(rows)))
 
-        return F.arrow_udf(network_logit, "double")(*encoded_columns(self.encoding).values())
+        return F.arrow_udf(network_logit, "double")(encoded_row(self.encoding))
 
     def evaluate(self, examples: Examples) -> tuple[float, float]:
         """Mean log loss and accuracy on examples that share the model's encoding."""

@@ -25,7 +25,7 @@ from tabvote.kernels.network import Architecture, Network, train_block
 from tabvote.models.base import require_valid
 from tabvote.models.examples import Examples, Split
 from tabvote.models.transformer import TransformerModel, architecture_for
-from tabvote.operators.metrics import stopping_point
+from tabvote.operators.metrics import early_stop
 from tabvote.sources import files
 from tabvote.sources.small import TooLargeError
 from tabvote.spec import DEFAULT_SEED
@@ -35,6 +35,10 @@ logger = logging.getLogger(__name__)
 EPOCHS = 30
 PATIENCE = 5
 TRAINING_BLOCK_ROWS = 65_536
+# A block is shared between several copies of a narrow network, until a step has about this many activations per token,
+# as long as each copy still takes a fair number of steps.
+ENTRIES_PER_STEP = 8_192
+MIN_STEPS_PER_COPY = 96
 # Every task receives the weights and both of their moments.
 MAX_WEIGHTS = 50_000_000
 
@@ -132,7 +136,7 @@ def _train(
     attempt = progress.history[-1].attempt + 1 if progress.history else 1
 
     for epoch_no in range(len(progress.history) + 1, epochs + 1):
-        if holdout and stopping_point([epoch.val_loss for epoch in progress.history], patience):
+        if holdout and early_stop([epoch.val_loss for epoch in progress.history], patience).step:
             break
         state, steps, rows, loss = _run_epoch(train, architecture, params, progress, (seed, epoch_no))
         validation = TransformerModel(train.encoding, architecture, state[0]).evaluate(holdout) if holdout else ()
@@ -147,14 +151,16 @@ def _run_epoch(
     train: Examples, architecture: Architecture, params: TransformerParams, progress: _Progress, seed: tuple[int, ...]
 ) -> tuple[np.ndarray, float, int, float]:
     """Returns the averaged state and step count, the rows visited and their mean loss."""
-    start, start_steps, dropout = progress.state, progress.steps, params.dropout
-    settings = (params.batch_size, params.lr, params.weight_decay)
+    start, start_steps, dropout, batch_size = progress.state, progress.steps, params.dropout, params.batch_size
+    rate, decay = params.lr, params.weight_decay
+    most_copies = ENTRIES_PER_STEP // (batch_size * architecture.width)
 
     def train_locally(block: Block) -> np.ndarray:
-        state = start.copy()
+        copies = max(min(most_copies, block.rows // (batch_size * MIN_STEPS_PER_COPY)), 1)
+        state = np.repeat(start[:, None], copies, axis=1)
         network = Network(architecture, state[0], dropout, np.random.default_rng([*seed, *block.key]))
-        loss, steps = train_block(network, state, start_steps, block, *settings)
-        return block.rows * np.concatenate([[1, loss, steps], state.ravel()])
+        loss, steps = train_block(network, state[1:], start_steps, block, batch_size, rate, decay)
+        return block.rows * np.concatenate([[1, loss, steps], state.mean(axis=1).ravel()])
 
     sums = train.total(train_locally, (3 + start.size,), TRAINING_BLOCK_ROWS)
     if not np.isfinite(sums).all():

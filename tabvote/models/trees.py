@@ -11,11 +11,10 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tabvote.functions.columns import reproducible_sum
 from tabvote.kernels.blocks import loss_and_hits
 from tabvote.kernels.leaves import LeafIndex, Node
 from tabvote.models.base import Classifier, ModelNotFoundError
-from tabvote.models.examples import encoded_columns, layout_of
+from tabvote.models.examples import encoded_row, layout_of
 from tabvote.operators.encoding import Dictionary, FeatureEncoding, Scale
 from tabvote.sources.small import collect_bounded, save_rows
 from tabvote.sources.tables import SAVED_TREES
@@ -40,38 +39,31 @@ class TreeModel(Classifier):
         return TreeModel(self.encoding, dict(islice(self.trees.items(), rounds)))
 
     def logit(self) -> Column:
-        if all(root.feature is None for root, *_ in self.trees.values()):
-            return F.lit(sum(root.leaf_value for root, *_ in self.trees.values()))
-        index, layout, rows = self._index(), layout_of(self.encoding), self._block_rows
+        index, layout, size = self._index(), layout_of(self.encoding), self._block_rows
 
-        def sum_of_trees(*columns: pa.Array) -> pa.Array:
-            return pa.array(np.concatenate([index.tree_outputs(part).sum(1) for part in layout.block(columns).cut(rows)]))
+        def sum_of_trees(rows: pa.Array) -> pa.Array:
+            return pa.array(np.concatenate([index.tree_outputs(part).sum(1) for part in layout.block(rows).cut(size)]))
 
-        return F.arrow_udf(sum_of_trees, "double")(*encoded_columns(self.encoding).values())
+        return F.arrow_udf(sum_of_trees, "double")(encoded_row(self.encoding))
 
     def staged_metrics(self, encoded: DataFrame) -> DataFrame:
-        """Rows of (tree_no, log_loss, accuracy) for the trees up to each round, from one pass over encoded rows.
+        """Rows of (tree_no, log_loss, accuracy) for the trees up to each round, from one pass.
 
-        A task emits one row of sums per tree, so rows times trees is never materialised.
+        ``encoded`` has one column, of labelled rows in the model's encoding or of packs of them. A task emits one row
+        of sums per tree, so rows times trees is never materialised.
         """
-        index, layout, rows, numbers = self._index(), layout_of(self.encoding), self._block_rows, list(self.trees)
+        index, layout, size, numbers = self._index(), layout_of(self.encoding), self._block_rows, list(self.trees)
 
         def sum_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             sums = np.zeros((3, len(numbers)))
-            for part in (part for batch in batches for part in layout.block(batch.columns).cut(rows)):
+            for part in (part for batch in batches for part in layout.block(batch.column(0)).cut(size)):
                 sums[0] += part.rows
                 sums[1:] += loss_and_hits(part.labels, index.tree_outputs(part).cumsum(1).T)
             yield pa.record_batch([numbers, *sums], ["tree_no", "examples", "loss", "hits"])
 
-        examples = F.sum("examples")
-        return (
-            encoded.mapInArrow(sum_partition, "tree_no bigint, examples double, loss double, hits double")
-            .groupBy("tree_no")
-            .agg(
-                F.try_divide(reproducible_sum("loss"), examples).alias("log_loss"),
-                F.try_divide(F.sum("hits"), examples).alias("accuracy"),
-            )
-        )
+        loss, accuracy = (F.try_divide(F.sum(name), F.sum("examples")) for name in ("loss", "hits"))
+        sums = encoded.mapInArrow(sum_partition, "tree_no bigint, examples double, loss double, hits double")
+        return sums.groupBy("tree_no").agg(loss.alias("log_loss"), accuracy.alias("accuracy"))
 
     def save(self, spark: SparkSession, folder: str) -> None:
         self.encoding.save(spark, folder)

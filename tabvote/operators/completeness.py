@@ -49,9 +49,14 @@ def completeness_report(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     )
 
 
-def require_complete(df: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """Returns ``df`` unchanged, or raises ``IncompleteDataError`` if a value is null or NaN. It never drops a row."""
-    checked_rows, *missing = df.agg(F.count("*"), *(_unusable_rows(df, name) for name in columns)).first()
+def require_complete(df: DataFrame, columns: Sequence[str], may_hold_nan: bool = True) -> DataFrame:
+    """Returns ``df`` unchanged, or raises ``IncompleteDataError`` if a value is null or NaN. It never drops a row.
+
+    Where NaN is ruled out, Spark doesn't even read the columns that it knows can't be null.
+    """
+    present = (F.count(usable(df, name) if may_hold_nan else name) for name in columns)
+    checked_rows, *counts = df.agg(F.count("*"), *present).first()
+    missing = [checked_rows - count for count in counts]
     if any(missing):
         raise IncompleteDataError(dict(zip(columns, missing)), checked_rows)
     return df

@@ -1,7 +1,7 @@
 """Scalers and category dictionaries: fitted on training rows, then applied unchanged to any rows.
 
 ``FeatureEncoding`` holds what is learned. Its dictionaries size the models, so they are bounded and are written into
-queries as literals. For a domain of any size, use ``statistics.category_vocabulary`` with ``encode_with_vocabulary``.
+queries as literals. For a domain of any size, use ``categories.category_vocabulary`` with ``encode_with_vocabulary``.
 """
 
 from __future__ import annotations
@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from tabvote.functions.columns import constant, usable
-from tabvote.operators.skew import lookup_join
+from tabvote.operators.lookup import lookup_join
 from tabvote.sources.small import collect_bounded, save_rows
 from tabvote.sources.tables import SAVED_INPUTS
 from tabvote.spec import FeatureSpec

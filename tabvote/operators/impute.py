@@ -1,27 +1,23 @@
-"""Filling missing values with exact medians and modes. Observed values never change.
-
-All rules are learned in one scan. A small table of fill values is written into the query as a literal, so filling is a
-plain projection that also works on streams. A large one stays a table and is joined.
-"""
+"""Filling missing values with exact medians and modes. Observed values never change."""
 
 from __future__ import annotations
 
-import json
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
-from functools import reduce
+from functools import partial, reduce
 
 from pyspark.ml import Model
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
-from tabvote.functions.columns import constant, observed
-from tabvote.operators.skew import lookup_join
-from tabvote.operators.statistics import Tally, medians_of, modes_of, value_counts
+from tabvote.concurrency import run_all
+from tabvote.functions.columns import observed
+from tabvote.operators.categories import modes_of
+from tabvote.operators.lookup import Lookup, lookup_of, stack_lookups
+from tabvote.operators.medians import select_medians
+from tabvote.operators.tallies import Tally, cells_of
 from tabvote.sources import files
 
-MAX_INLINE_GROUPS = 256
 UNFILLED = "unfilled"
 
 
@@ -38,7 +34,7 @@ class MedianRule:
 
     @property
     def sources(self) -> dict[str, Tally]:
-        grouped = {"group_median": Tally(self.column, self.keys)} if self.keys else {}
+        grouped = {"group_median": Tally(self.column, self.keys, needs_keys=True)} if self.keys else {}
         overall = {"global_median": Tally(self.column)} if self.fallback or not self.keys else {}
         return grouped | overall
 
@@ -61,100 +57,82 @@ def _tallies(rules: Sequence[FillRule], kind: type = object) -> list[Tally]:
     return [tally for rule in rules if isinstance(rule, kind) for tally in rule.sources.values()]
 
 
-def fill_counts(df: DataFrame, rules: Sequence[FillRule]) -> DataFrame:
-    """The value counts that the rules are learned from."""
+def fill_cells(df: DataFrame, rules: Sequence[FillRule], only: Sequence[str] | None = None) -> DataFrame:
+    """The cells that the rules are learned from."""
     if len({rule.column for rule in rules}) < len(rules):
         raise ValueError("a column can have only one fill rule")
-    tallies = _tallies(rules)
-    return value_counts(df.withColumns({key: observed(df, key) for tally in tallies for key in tally.keys}), tallies)
-
-
-def fill_table(counts: DataFrame, rules: Sequence[FillRule]) -> DataFrame:
-    """One row per tally and group of stored ``fill_counts``, with its median_value or mode_value."""
-    parts = []
-    for kind, summarise in ((MedianRule, medians_of), (ModeRule, modes_of)):
-        if names := [tally.name for tally in _tallies(rules, kind)]:
-            parts.append(summarise(counts.where(F.col("tally").isin(names))))
-    return reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), parts)
+    return cells_of(df, _tallies(rules), only)
 
 
 class Imputer(Model):
-    """Learned fill values. ``table`` is a stored ``fill_table``."""
+    """Learned fill values. ``values`` has an entry per tally and group, with its median_value or mode_value."""
 
-    def __init__(self, rules: Sequence[FillRule], table: DataFrame):
+    def __init__(self, rules: Sequence[FillRule], values: Lookup):
         super().__init__()
         self.rules = tuple(rules)
-        self.table = table
-        self._entries = _first_entries(table)
-        self._is_small = len(self._entries) <= MAX_INLINE_GROUPS
-        if not self._is_small:
-            ungrouped = [tally.name for tally in _tallies(rules) if not tally.keys]
-            self._entries = _first_entries(table.where(F.col("tally").isin(ungrouped)))
+        self.values = values
 
     @classmethod
     def fit(cls, df: DataFrame, rules: Sequence[FillRule]) -> Imputer:
-        return cls.from_counts(files.checkpoint(fill_counts(df, rules)), rules)
+        return cls._learn(df.sparkSession, partial(fill_cells, df, rules), rules)
 
     @classmethod
     def from_counts(cls, counts: DataFrame, rules: Sequence[FillRule]) -> Imputer:
-        return cls(rules, files.checkpoint(fill_table(counts, rules)))
+        """Learns from counted ``fill_cells``, for when the rows themselves are no longer at hand."""
+        return cls._learn(counts.sparkSession, lambda names: counts.where(F.col("tally").isin(names)), rules)
+
+    @classmethod
+    def _learn(cls, spark: SparkSession, cells_for: Callable[[list[str]], DataFrame], rules: Sequence[FillRule]) -> Imputer:
+        def learn(kind: type) -> Lookup:
+            names = [tally.name for tally in _tallies(rules, kind)]
+            return select_medians(cells_for, names) if kind is MedianRule else lookup_of(modes_of(cells_for(names)))
+
+        kinds = [kind for kind in (MedianRule, ModeRule) if _tallies(rules, kind)]
+        return cls(rules, reduce(stack_lookups, run_all(spark, learn, kinds)))
 
     def save(self, path: str) -> None:
-        self.table.write.parquet(path, "overwrite")
-        files.mark_complete(self.table.sparkSession, path)
+        table = self.values.table.drop("is_settled", "bounds")
+        table.write.parquet(path, "overwrite")
+        files.mark_complete(table.sparkSession, path)
 
     @classmethod
     def load(cls, spark: SparkSession, path: str, rules: Sequence[FillRule]) -> Imputer:
         if not files.is_complete(spark, path):
             raise FileNotFoundError(f"saved fill values not found: {path}")
-        return cls(rules, spark.read.parquet(path))
+        return cls(rules, lookup_of(spark.read.parquet(path)))
 
     def groups(self, rule: MedianRule) -> DataFrame:
         """The rule's lookup: (keys, group_rows, observed, median_value) for every group that was seen."""
-        entries = self.table.where(F.col("tally") == Tally(rule.column, rule.keys).name)
+        entries = self.values.table.where(F.col("tally") == rule.sources["group_median"].name)
         return entries.select(*rule.keys, "group_rows", "observed", "median_value")
 
     def with_fills(self, df: DataFrame) -> DataFrame:
         """Adds COLUMN_fill, the value that a missing cell would get, and COLUMN_filled_by, the statistic behind it."""
-        joined, added = df, {}
+        rows, offers = self._offers(df)
+        added = []
+        for column, values in offers.items():
+            sources = (F.when(value.isNotNull(), source) for source, value in values.items())
+            added.append(F.coalesce(*values.values()).alias(f"{column}_fill"))
+            added.append(F.coalesce(*sources, F.lit(UNFILLED)).alias(f"{column}_filled_by"))
+        return rows.select(*df.columns, *added)
+
+    def _transform(self, dataset: DataFrame) -> DataFrame:
+        rows, offers = self._offers(dataset)
+        filled = {name: F.coalesce(observed(dataset, name), *values.values()) for name, values in offers.items()}
+        return rows.select(*(filled[name].alias(name) if name in filled else name for name in dataset.columns))
+
+    def _offers(self, df: DataFrame) -> tuple[DataFrame, dict]:
+        """The same rows, and per column what each of its sources offers them, in order of preference."""
+        offers = {rule.column: {} for rule in self.rules}
         for rule in self.rules:
-            offers = {}
             for source, tally in rule.sources.items():
+                entries = self.values.where("tally", tally.name)
                 if isinstance(rule, ModeRule):
-                    joined, mode = self._look_up(joined, tally, "mode_value")
-                    offers[source] = mode.cast(df.schema[rule.column].dataType)
+                    df, text = entries.find(df, tally.keys, "mode_value")
+                    offers[rule.column][source] = text.cast(df.schema[rule.column].dataType)
                 else:
-                    joined, offers[source] = self._look_up(joined, tally, "median_value")
-            sources = (F.when(offer.isNotNull(), source) for source, offer in offers.items())
-            added[f"{rule.column}_fill"] = F.coalesce(*offers.values())
-            added[f"{rule.column}_filled_by"] = F.coalesce(*sources, F.lit(UNFILLED))
-        return joined.select(*df.columns, *(column.alias(name) for name, column in added.items()))
-
-    def _transform(self, dataset: DataFrame) -> DataFrame:
-        filled = {rule.column: F.coalesce(observed(dataset, rule.column), f"{rule.column}_fill") for rule in self.rules}
-        return self.with_fills(dataset).withColumns(filled).select(*dataset.columns)
-
-    def _look_up(self, df: DataFrame, tally: Tally, field: str) -> tuple[DataFrame, Column]:
-        """A DataFrame with the rows of ``df``, and the statistic of each row's group as a column of it."""
-        if tally.keys and not self._is_small:
-            name = f"_{tally.column}_{field}"
-            groups = self.table.where(F.col("tally") == tally.name).select(*tally.keys, F.col(field).alias(name))
-            return lookup_join(df, groups.dropna(), tally.keys), F.col(name)
-        needed = {field, *tally.keys}
-        entries = [entry for entry in self._entries if entry["tally"] == tally.name and needed <= entry.keys()]
-        value_type = self.table.schema[field].dataType.simpleString()
-        if not tally.keys:
-            return df, F.lit(entries[0][field] if entries else None).cast(value_type)
-        key_type = T.StructType([self.table.schema[key] for key in tally.keys]).simpleString()
-        pairs = [{"key": {key: entry[key] for key in tally.keys}, "value": entry[field]} for entry in entries]
-        by_group = F.map_from_entries(constant(pairs, f"array<struct<key: {key_type}, value: {value_type}>>"))
-        return df, F.try_element_at(by_group, F.struct(*tally.keys))
-
-
-def _first_entries(table: DataFrame) -> list[dict]:
-    """Enough rows to tell whether the table is small, as JSON objects without their null fields."""
-    as_json = F.to_json(F.struct("*"), {"ignoreNullFields": "true"})
-    return [json.loads(text) for (text,) in table.select(as_json).take(MAX_INLINE_GROUPS + 1)]
+                    df, offers[rule.column][source] = entries.find(df, tally.keys, "median_value")
+        return df, offers
 
 
 def impute_mode(df: DataFrame, column: str, fit_on: DataFrame | None = None) -> DataFrame:

@@ -2,13 +2,18 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
+from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tabvote.functions.columns import null_if_nan
-from tabvote.functions.logits import cross_entropy, logit_to_label
+from tabvote.functions.logits import cross_entropy
+
+# Equal losses can differ by this share when they are added up in different orders. That is no improvement.
+SUMMATION_NOISE = 1e-13
 
 
 def accuracy(df: DataFrame, label: str, predicted: str, by: Sequence[str] = (), logit: str | None = None) -> DataFrame:
@@ -33,39 +38,27 @@ def log_loss(df: DataFrame, label: str, logit: str, by: Sequence[str] = ()) -> D
     )
 
 
-def batch_totals(labels: str, logits: str) -> Column:
-    """A struct of (examples, loss, correct) summed over two lists that pair up by position.
-
-    A pair with a null or NaN in it is left out.
-    """
-
-    def add(totals: Column, pair: Column) -> Column:
-        label, logit = pair[labels], pair[logits]
-        is_correct = logit_to_label(logit) == label
-        added = F.struct(
-            (totals.examples + 1).alias("examples"),
-            (totals.loss + cross_entropy(label, logit)).alias("loss"),
-            (totals.correct + is_correct.cast("int")).alias("correct"),
-        )
-        return F.when(is_correct.isNull(), totals).otherwise(added)
+class Stop(NamedTuple):
+    """Steps count from 1. ``step`` is where patience runs out, or None; ``best`` is the last improvement until then."""
 
-    nothing = F.struct(F.lit(0).alias("examples"), F.lit(0.0).alias("loss"), F.lit(0).alias("correct"))
-    return F.aggregate(F.arrays_zip(labels, logits), nothing, add)
+    step: int | None
+    best: int
 
 
-def stopping_point(losses: Sequence[float], patience: int) -> int | None:
-    """How many steps run until ``patience`` in a row fail to go strictly below the lowest loss; None if never."""
-    best = 0
-    for step, loss in enumerate(losses):
-        if loss < losses[best]:
+def early_stop(losses: Sequence[float], patience: int) -> Stop:
+    """Follows a loss curve until ``patience`` steps in a row have failed to go below the lowest loss before them."""
+    best, lowest = 0, math.inf
+    for step, loss in enumerate(losses, 1):
+        if loss < lowest * (1 - SUMMATION_NOISE):
             best = step
+        lowest = min(lowest, loss)
         if step - best >= patience:
-            return step + 1
-    return None
+            return Stop(step, best)
+    return Stop(None, best)
 
 
 def mark_early_stop(curves: DataFrame, by: Sequence[str], step: str, loss: str, patience: int) -> DataFrame:
-    """Applies the rule of ``stopping_point`` to many loss curves at once.
+    """Applies the rule of ``early_stop`` to many loss curves at once.
 
     Adds ``reached`` (the step is run), ``stops`` (patience runs out there) and ``is_best`` (the earliest lowest loss
     among the steps that are run). A curve has one row per epoch or tree, so its size doesn't depend on the data's.
@@ -74,7 +67,8 @@ def mark_early_stop(curves: DataFrame, by: Sequence[str], step: str, loss: str,
     earlier = curve.rowsBetween(Window.unboundedPreceding, -1)
     so_far = curve.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     whole = curve.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    position, improves = F.col("_position"), F.coalesce(F.col(loss) < F.min(loss).over(earlier), F.lit(True))
+    improves = F.coalesce(F.col(loss) < F.min(loss).over(earlier) * (1 - SUMMATION_NOISE), F.lit(True))
+    position = F.col("_position")
     improved_at = F.when(F.col("_improves"), position)
     return (
         curves.withColumns({"_position": F.row_number().over(curve), "_improves": improves})

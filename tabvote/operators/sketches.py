@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tabvote.functions.columns import observed
-from tabvote.operators.statistics import Tally
+from tabvote.operators.tallies import Tally
 
 # 2^14 registers give a standard error of 0.8%.
 HLL_LOG2_REGISTERS = 14

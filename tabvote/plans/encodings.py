@@ -7,7 +7,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tabvote.operators import encoding, statistics
+from tabvote.operators import categories, encoding
 from tabvote.operators.frames import ORIGIN
 from tabvote.operators.split import SPLIT, TRAIN, stratified_split
 from tabvote.plans.passengers import SPEC, Inputs, build_features, raw_passengers, with_categories, with_derived
@@ -19,7 +19,7 @@ CODE_COLUMNS = tuple(f"{name}_code" for name in SPEC.categorical)
 def category_vocabulary(spark: SparkSession, data_dir: str) -> DataFrame:
     """The sorted training dictionary of every categorical feature, and of the ticket, whose domain is very large."""
     train = _categories(spark, data_dir).where(ORIGIN)
-    return statistics.category_vocabulary(train, [*SPEC.categorical, "ticket"])
+    return categories.category_vocabulary(train, [*SPEC.categorical, "ticket"])
 
 
 def unseen_categories(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -36,7 +36,7 @@ def ordinal_encode(spark: SparkSession, data_dir: str) -> DataFrame:
     train = passengers.where(ORIGIN)
     coded = encoding.ordinal_encode(train, SPEC.categorical).transform(passengers)
     rows = coded.select(ORIGIN, SPEC.id, *CODE_COLUMNS, "ticket")
-    tickets = statistics.category_vocabulary(train, ["ticket"])
+    tickets = categories.category_vocabulary(train, ["ticket"])
     return encoding.encode_with_vocabulary(rows, "ticket", tickets).drop("ticket")
 
 

@@ -5,9 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tabvote.functions.columns import reproducible_sum
+from tabvote.functions.columns import null_if_nan
+from tabvote.functions.logits import cross_entropy, logit_to_label
 from tabvote.models.transformer_training import PATIENCE
-from tabvote.operators.metrics import batch_totals, mark_early_stop
+from tabvote.operators.metrics import mark_early_stop
 from tabvote.sources.tables import EPOCH_BATCHES
 
 EPOCH_KEY = ("fit_id", "epoch_no", "phase")
@@ -16,20 +17,29 @@ EPOCH_KEY = ("fit_id", "epoch_no", "phase")
 def epoch_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Log loss and accuracy over all examples of every fit, epoch and phase.
 
-    Each batch is reduced to three numbers before its copies are removed, so the lists are never shuffled.
+    Examples are summed per batch before the shuffle, so the lists are never shuffled. Copies of a batch end up in the
+    same sums, which are divided by their number.
     """
-    examples = F.sum("totals.examples")
+    label, logit = F.col("example.targets"), null_if_nan("example.logits")
+    is_correct = logit_to_label(logit) == label
+    totals = {
+        "examples": F.count(is_correct),
+        "loss": F.sum(cross_entropy(label, logit)),
+        "correct": F.count_if(is_correct),
+    }
+    copies = F.count_if(F.col("position") == 0)
     return (
         EPOCH_BATCHES.load(spark, data_dir)
-        .select("batch_id", *EPOCH_KEY, batch_totals("targets", "logits").alias("totals"))
-        .distinct()
+        .select("batch_id", *EPOCH_KEY, F.posexplode(F.arrays_zip("targets", "logits")).alias("position", "example"))
+        .groupBy("batch_id", *EPOCH_KEY)
+        .agg(*((total / copies).alias(name) for name, total in totals.items()))
+        .where(F.col("examples") > 0)
         .groupBy(*EPOCH_KEY)
         .agg(
-            examples.alias("examples"),
-            F.try_divide(reproducible_sum("totals.loss"), examples).alias("log_loss"),
-            F.try_divide(F.sum("totals.correct"), examples).alias("accuracy"),
+            F.sum("examples").cast("bigint").alias("examples"),
+            (F.sum("loss") / F.sum("examples")).alias("log_loss"),
+            (F.sum("correct") / F.sum("examples")).alias("accuracy"),
         )
-        .where(F.col("examples") > 0)
     )
 
 

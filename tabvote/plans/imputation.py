@@ -11,10 +11,8 @@ from pyspark.sql import functions as F
 from tabvote.concurrency import run_all
 from tabvote.functions.columns import is_missing, observed
 from tabvote.operators.frames import ORIGIN, split_by_origin
-from tabvote.operators.impute import FillRule, Imputer, MedianRule, fill_counts
-from tabvote.operators.statistics import add_counts
+from tabvote.operators.impute import FillRule, Imputer, MedianRule
 from tabvote.plans.passengers import FILL_RULES, SPEC, learn_fill_values, raw_passengers, with_derived
-from tabvote.sources.files import checkpoint
 from tabvote.sources.small import local_frame
 
 # Two numeric fill values that are no further apart than this count as the same.
@@ -55,10 +53,7 @@ def impute_fare_by_ticket(spark: SparkSession, data_dir: str) -> DataFrame:
 def leakage_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """How much the filled values change when scoring rows are let into the statistics, per feature and table."""
     raw = raw_passengers(spark, data_dir)
-    tables = split_by_origin(with_derived(raw))
-    train_counts, score_counts = run_all(spark, lambda table: checkpoint(fill_counts(table, FILL_RULES)), tables)
-    all_counts = checkpoint(add_counts(train_counts.unionByName(score_counts)))
-    leak_free, shared = run_all(spark, lambda counts: Imputer.from_counts(counts, FILL_RULES), [train_counts, all_counts])
+    leak_free, shared = run_all(spark, learn_fill_values, [split_by_origin(raw)[0], raw])
 
     def cell(rule: FillRule) -> Column:
         first, second = F.col(f"{rule.column}_leak_free"), F.col(f"{rule.column}_fill")

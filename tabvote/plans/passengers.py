@@ -125,7 +125,7 @@ def frozen_fill_values(labelled: DataFrame, output: str) -> Imputer:
 def build_features(raw: DataFrame, imputer: Imputer | None = None) -> DataFrame:
     """The nine features of every raw row; raises if one stays missing. By default, all rows supply the fill values."""
     filled = (imputer or learn_fill_values(raw)).transform(with_derived(raw))
-    return require_complete(select_features(filled, SPEC), SPEC.features)
+    return require_complete(select_features(filled, SPEC), SPEC.features, may_hold_nan=False)
 
 
 def message_features(messages: DataFrame, imputer: Imputer) -> DataFrame:

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tabvote.functions.derive import collapse_categories
-from tabvote.operators import completeness, sketches, statistics
+from tabvote.operators import categories, completeness, medians, sketches
 from tabvote.operators.frames import ORIGIN
 from tabvote.operators.impute import Imputer
 from tabvote.plans.passengers import AGE_RULE, COMMON_TITLES, FARE_RULE, OTHER_TITLE, raw_passengers, with_derived
@@ -40,7 +40,7 @@ def title_census(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def column_mode(spark: SparkSession, data_dir: str) -> DataFrame:
     """The commonest value of six columns, from three-valued to nearly unique ones, over both tables."""
-    return statistics.column_mode(raw_passengers(spark, data_dir), RAW_CATEGORIES)
+    return categories.column_mode(raw_passengers(spark, data_dir), RAW_CATEGORIES)
 
 
 def group_median(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -62,8 +62,8 @@ def global_median(spark: SparkSession, data_dir: str) -> DataFrame:
         [F.when(rows, F.col(name)).alias(f"{name} {origin}") for name in ("age", "fare") for origin, rows in origins.items()]
     )
     words = F.split("column_name", " ")
-    medians = statistics.global_median(columns, columns.columns)
-    return medians.select(words[0].alias("column_name"), words[1].alias("origin"), "observed", "median_value")
+    found = medians.global_median(columns, columns.columns)
+    return found.select(words[0].alias("column_name"), words[1].alias("origin"), "observed", "median_value")
 
 
 def approx_fill_medians(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from tabvote.models.base import Classifier
 from tabvote.models.boosting import PATIENCE
 from tabvote.models.ensemble import Ensemble
-from tabvote.models.examples import encode_labelled
+from tabvote.models.examples import encoded_row
 from tabvote.models.linear import LinearModel
 from tabvote.models.transformer import TransformerModel
 from tabvote.models.trees import TreeModel
@@ -91,7 +91,7 @@ def gbt_staged_loss(spark: SparkSession, data_dir: str) -> DataFrame:
     """The saved trees' loss and accuracy on the labelled rows after every round, and where early stopping cuts them."""
     model = TreeModel.load(spark, data_dir)
     labelled, _ = Inputs.in_folder(data_dir).features(spark)
-    curve = model.staged_metrics(encode_labelled(use_all_cores(labelled, SPEC.id), model.encoding, SPEC.label))
+    curve = model.staged_metrics(use_all_cores(labelled, SPEC.id).select(encoded_row(model.encoding, SPEC.label)))
     return mark_early_stop(curve, [], "tree_no", "log_loss", PATIENCE).drop("stops")
 
 

@@ -172,19 +172,22 @@ def load_lines(lines: DataFrame, fields: Sequence[Field], quarantine: str | None
 
 def _with_texts(lines: DataFrame, fields: Sequence[Field]) -> DataFrame:
     """Adds ``_well_formed`` and every field's unquoted text, which is null for a null token."""
-    found = F.regexp_extract_all(F.concat(F.lit(","), "line_text"), F.lit(_FIELD))
-    # A generator keeps the optimiser from copying the regular expression into every later filter.
-    cut = lines.withColumn("_raw", F.explode(F.array(found)))
-    texts, position = {}, F.lit(0)
+
+    def unquote(raw: Column) -> Column:
+        inside = F.replace(F.regexp_extract(raw, rf'"({_QUOTED_TEXT})', 1), F.lit('""'), F.lit('"'))
+        return F.when(raw.startswith('"'), inside).otherwise(raw)
+
+    # Looping over the fields keeps the generated code small enough for the JVM to compile; spelled out, it isn't.
+    raw_fields = F.regexp_extract_all(F.concat(F.lit(","), "line_text"), F.lit(_FIELD))
+    cleaned = F.transform(F.transform(raw_fields, unquote), lambda text: F.when(~text.isin(*NULL_TOKENS), text))
+    # A generator keeps the optimiser from copying all of that into every later filter.
+    cut = lines.withColumn("_texts", F.explode(F.array(cleaned)))
+    texts, position = {}, 0
     for field in fields:
-        raw = F.get("_raw", position)
-        quoted = F.replace(F.regexp_extract(raw, rf'"({_QUOTED_TEXT})', 1), F.lit('""'), F.lit('"'))
-        text = F.when(raw.startswith('"'), quoted).otherwise(raw)
+        text = F.get("_texts", position)
         texts[_text_name(field)] = F.when(F.col(field.only_if), text) if field.only_if else text
         position += F.col(field.only_if).cast("int") if field.only_if else 1
-    unquoted = cut.withColumns(texts | {"_well_formed": F.size("_raw") == position})
-    tokens = [F.lit(token) for token in NULL_TOKENS]
-    return unquoted.withColumns({name: F.when(~F.col(name).isin(tokens), F.col(name)) for name in texts})
+    return cut.withColumns(texts | {"_well_formed": F.size("_texts") == position})
 
 
 def _text_name(field: Field) -> str:

@@ -8,8 +8,8 @@ from pyspark.sql import functions as F
 from tabvote.functions.columns import null_if_nan, utc_date
 from tabvote.functions.logits import cross_entropy, logit_to_label
 from tabvote.operators.completeness import null_profile
-from tabvote.operators.impute import Imputer, fill_counts
-from tabvote.operators.statistics import add_counts
+from tabvote.operators.impute import Imputer, fill_cells
+from tabvote.operators.tallies import count_values
 from tabvote.plans.passengers import AGE_RULE, FILL_RULES, PORT_RULE, SPEC, with_derived
 from tabvote.plans.score_log import BALLOT_KEY, current_votes
 from tabvote.plans.splits import labels
@@ -45,7 +45,7 @@ def fill_values_job(labelled: DataFrame, output: str) -> StreamJob:
 
     return (
         StreamJob(with_derived(labelled).select(*AGE_RULE.keys, *(rule.column for rule in FILL_RULES)), output)
-        .merge_into("value_counts", add_counts, lambda batch: fill_counts(batch, FILL_RULES))
+        .merge_into("value_counts", count_values, lambda batch: count_values(fill_cells(batch, FILL_RULES)))
         .refresh("fill_values", FILL_VALUES_SCHEMA, "value_counts", fill_values)
     )
 

@@ -4,7 +4,7 @@ from pathlib import Path
 import pytest
 from pyspark.sql import SparkSession
 
-from tabvote.operators.skew import GROUP_LIMIT_SETTING
+from tabvote.operators import lookup
 from tests.awkward_tables import write_awkward_tables
 
 
@@ -77,7 +77,8 @@ def settings(spark):
 
 
 @pytest.fixture
-def as_if_large(settings):
-    """Makes small tables take the paths of large ones: modest groups count as hot, and nothing is broadcast unasked."""
-    settings({GROUP_LIMIT_SETTING: 20, "spark.sql.autoBroadcastJoinThreshold": -1})
+def as_if_large(settings, monkeypatch):
+    """Makes small tables take the paths of large ones: lookups are shuffled joins, and modest keys count as hot."""
+    monkeypatch.setattr(lookup, "MAX_INLINE_ENTRIES", 1)
+    settings({lookup.KEY_LIMIT_SETTING: 20, "spark.sql.autoBroadcastJoinThreshold": -1})
     settings({"spark.sql.adaptive.coalescePartitions.enabled": "false"})

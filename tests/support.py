@@ -51,7 +51,8 @@ def _is_close(actual, expected, tolerance: float) -> bool:
     if isinstance(expected, (list, tuple)) and actual is not None:
         return len(actual) == len(expected) and all(_is_close(a, e, tolerance) for a, e in zip(actual, expected))
     if isinstance(actual, float) and isinstance(expected, (float, int)):
-        return math.isclose(actual, expected, rel_tol=tolerance, abs_tol=tolerance)
+        both_nan = math.isnan(actual) and math.isnan(expected)
+        return both_nan or math.isclose(actual, expected, rel_tol=tolerance, abs_tol=tolerance)
     return actual == expected
 
 

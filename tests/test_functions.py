@@ -1,9 +1,5 @@
 import math
 
-import pytest
-from pyspark.sql import functions as F
-
-from tabvote.functions.columns import reproducible_sum
 from tabvote.functions.logits import logit_to_label, logit_to_probability
 from tabvote.plans.passengers import with_derived
 from tests.support import frame, rows_of
@@ -27,13 +23,3 @@ def test_logits_of_any_size_give_probabilities_and_labels(spark):
     logits = frame(spark, "z double", -1000.0, 0.0, 1e-300, 1000.0, math.nan, None)
     result = rows_of(logits.select(logit_to_probability("z"), logit_to_label("z")))
     assert result == [(0.0, 0), (0.5, 0), (0.5, 1), (1.0, 1), (None, None), (None, None)]
-
-
-def test_a_reproducible_sum_ignores_the_order_and_survives_huge_values(spark):
-    groups = {1: [0.1, 0.2, 0.3], 2: [0.3, 0.2, 0.1], 3: [1e300, 1.0], 4: [9e19, 9e19], 5: [None]}
-    values = frame(spark, "g int, v double", *((group, v) for group, vs in groups.items() for v in vs)).coalesce(1)
-    plain = dict(rows_of(values.groupBy("g").agg(F.sum("v"))))
-    assert plain[1] != plain[2]
-    sums = dict(rows_of(values.groupBy("g").agg(reproducible_sum("v"))))
-    assert sums[1] == sums[2]
-    assert sums == pytest.approx(plain)

@@ -3,7 +3,6 @@ from datetime import date
 
 import pytest
 
-from tabvote.operators import impute
 from tabvote.operators.completeness import IncompleteDataError, completeness_report, require_complete
 from tabvote.operators.impute import Imputer, MedianRule, ModeRule, impute_group_median, impute_median_fallback, impute_mode
 from tests.support import assert_same_rows, frame, physical_plan, rows_of
@@ -23,9 +22,9 @@ ROWS = [
 
 
 @pytest.fixture(params=["inlined", "joined"])
-def df(request, spark, monkeypatch):
+def df(request, spark):
     if request.param == "joined":
-        monkeypatch.setattr(impute, "MAX_INLINE_GROUPS", 2)
+        request.getfixturevalue("as_if_large")
     return frame(spark, SCHEMA, *ROWS)
 
 

@@ -4,7 +4,7 @@ import random
 import pytest
 
 from tabvote.functions.logits import logit_to_label
-from tabvote.operators.metrics import accuracy, log_loss, mark_early_stop, stopping_point
+from tabvote.operators.metrics import accuracy, early_stop, log_loss, mark_early_stop
 from tabvote.operators.voting import align_predictions, majority_vote
 from tests.support import assert_same_rows, frame, rows_of
 
@@ -16,15 +16,15 @@ def test_metrics_are_unclipped_and_skip_unusable_rows(spark):
 
 
 def test_a_tie_is_no_improvement():
-    assert stopping_point([0.6, 0.5, 0.5, 0.55, 0.52, 0.51, 0.53, 0.4], patience=5) == 7
-    assert stopping_point([0.6, 0.5, 0.5, 0.55, 0.52, 0.51, 0.49, 0.6], patience=5) is None
+    assert early_stop([0.6, 0.5, 0.5, 0.55, 0.52, 0.51, 0.53, 0.4], patience=5) == (7, 2)
+    assert early_stop([0.6, 0.5, 0.5, 0.55, 0.52, 0.51, 0.49, 0.6], patience=5) == (None, 7)
 
 
 def test_marking_many_curves_agrees_with_the_rule_for_one(spark):
     draw, expected = random.Random(3), []
     for fit in range(200):
         losses = [float(draw.randrange(8)) for _ in range(draw.randint(1, 12))]
-        stop = stopping_point(losses, patience=3)
+        stop = early_stop(losses, patience=3).step
         reached = losses[:stop]
         best = reached.index(min(reached))
         expected += [(fit, 10 * i, loss, i < len(reached), i + 1 == stop, i == best) for i, loss in enumerate(losses)]

@@ -16,6 +16,7 @@ from tests import brute_force
         (training.gbt_fit, "small", 1.05),
         (training.ft_fit, "tiny", 1.15),
         (training.ft_fit, "small", 1.05),
+        (training.ft_fit, "medium", 1.05),
     ],
     indirect=["data_dir"],
 )

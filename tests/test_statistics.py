@@ -6,14 +6,16 @@ from collections import Counter
 import pytest
 from pyspark.sql import functions as F
 
-from tabvote.operators.skew import hot_keys, lookup_join, running_totals
-from tabvote.operators.statistics import category_vocabulary, column_mode, global_median, group_median
+from tabvote.operators import medians
+from tabvote.operators.categories import category_vocabulary, column_mode
+from tabvote.operators.lookup import lookup_join, salts_by_key
+from tabvote.operators.medians import global_median, group_median
 from tests.support import assert_same_rows, frame, rows_of
 
 
-@pytest.fixture(params=["small groups", "hot groups"])
+@pytest.fixture(params=["inlined", "joined"])
 def either_path(request):
-    if request.param == "hot groups":
+    if request.param == "joined":
         request.getfixturevalue("as_if_large")
 
 
@@ -35,6 +37,10 @@ def test_group_medians_match_python(spark, either_path):
         "with gaps": [1.0, 2.0, math.nan, None],
         "all missing": [None, math.nan],
         "huge": [1.7e308, 1.7e308],
+        "infinite": [-math.inf, 3.0, math.inf, math.inf, math.inf],
+        "zeros": [-1.0, -0.0, 0.0, 0.0, 1e-300],
+        "neighbouring doubles": [1 + n * 2**-52 for n in range(101)] + [0.999, 1.001, 1 - 1e-9, 1 + 1e-9],
+        "narrow and negative": [-1e9 - draw.random() for _ in range(1000)],
         "distinct": [draw.gauss(0, 1) for _ in range(2000)],
         "one common value": [7.0] * 900 + [draw.uniform(0, 100) for _ in range(1001)],
         "two far halves": [sign * draw.uniform(50, 60) for sign in (1, -1) for _ in range(300)],
@@ -66,9 +72,16 @@ def test_vocabulary_codes_are_sorted_positions(spark, either_path):
     assert_same_rows(category_vocabulary(df, ["n", "s"]), expected)
 
 
-def test_hot_keys_are_found(skewed, as_if_large):
-    assert_same_rows(skewed.where(hot_keys(skewed, ["key"])).select("key").distinct(), [(0,), (None,)])
-    assert hot_keys(skewed, ["id"]) is None
+def test_a_median_of_a_million_distinct_values_takes_two_passes(spark, monkeypatch):
+    passes, find_middles = [], medians._find_middles
+    monkeypatch.setattr(medians, "_find_middles", lambda *args: passes.append(1) or find_middles(*args))
+    assert rows_of(global_median(spark.range(1_000_000), ["id"])) == [("id", 1_000_000, 499_999.5)]
+    assert len(passes) == 2
+
+
+def test_only_hot_keys_are_salted(skewed, as_if_large):
+    assert_same_rows(skewed.where(salts_by_key(skewed, ["key"]) > 1).select("key").distinct(), [(0,), (None,)])
+    assert salts_by_key(skewed, ["id"]) is None
 
 
 def test_a_lookup_spreads_its_hot_keys(spark, skewed, as_if_large):
@@ -78,7 +91,7 @@ def test_a_lookup_spreads_its_hot_keys(spark, skewed, as_if_large):
     assert largest_partition_share(joined) < 0.2 < 1 / 3 < largest_partition_share(plain)
 
 
-def test_a_running_total_spreads_a_group_that_holds_every_row(spark, as_if_large):
-    totals = running_totals(spark.range(30_000).withColumn("g", F.lit("all")), ["g"], ["id"], F.col("id"))
-    assert totals.where("before <> id * (id - 1) / 2 OR total <> 30000 * 29999 / 2").isEmpty()
-    assert largest_partition_share(totals) < 0.3
+def test_a_large_vocabulary_is_spread_over_all_tasks(spark, as_if_large):
+    vocabulary = category_vocabulary(spark.range(30_000), ["id"])
+    assert vocabulary.where("code <> bigint(category) OR cardinality <> 30000").isEmpty()
+    assert largest_partition_share(vocabulary) < 0.3

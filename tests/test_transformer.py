@@ -1,4 +1,5 @@
 import math
+from types import SimpleNamespace
 
 import numpy as np
 import pytest
@@ -38,9 +39,9 @@ def weights():
 
 def loss_and_gradient(weights: np.ndarray, block: Block, dropout: float = 0.0) -> tuple[float, np.ndarray]:
     network = Network(ARCHITECTURE, weights, dropout, np.random.default_rng(2))
-    logits, backward = network.logits(*network.inputs(block))
+    logits, backward = network.logits(*network.inputs(block, np.arange(block.rows)[None]))
     backward((sigmoid(logits) - block.labels) / block.rows)
-    return cross_entropy(block.labels, logits).mean(), network.gradient
+    return cross_entropy(block.labels, logits).mean(), network.gradient[0]
 
 
 @pytest.mark.parametrize("dropout", [0.0, 0.3])
@@ -61,10 +62,25 @@ def test_steps_follow_adamw(weights, block):
         mean, square = 0.9 * mean + 0.1 * gradient, 0.999 * square + 0.001 * gradient**2
         direction = mean / (1 - 0.9**step) / (np.sqrt(square / (1 - 0.999**step)) + 1e-8)
         expected = expected - 0.01 * (direction + 0.5 * expected)
-        assert train_block(network, state, step - 1, block, block.rows, 0.01, 0.5) == pytest.approx((loss, step))
+        assert train_block(network, state[1:, None], step - 1, block, block.rows, 0.01, 0.5) == pytest.approx((loss, step))
     assert state[0] == pytest.approx(expected, abs=1e-8)
 
 
+def test_copies_train_as_if_each_were_alone_with_its_share(weights, block):
+    def train(rows: Block, copies: int) -> tuple[float, np.ndarray]:
+        state = np.zeros((3, copies, len(weights)))
+        state[0] = weights
+        network = Network(ARCHITECTURE, state[0], 0.0, SimpleNamespace(permutation=np.arange))
+        return train_block(network, state[1:], 0, rows, 3, 0.01, 0.5)[0], state
+
+    five_rows = next(block.cut(5))
+    loss, state = train(five_rows, copies=2)
+    shares = [Block(block.layout, *(values[..., copy::2] for values in five_rows[1:4]), ()) for copy in (0, 1)]
+    losses, states = zip(*(train(share, copies=1) for share in shares))
+    assert loss == pytest.approx(np.average(losses, weights=[3, 2]))
+    assert state == pytest.approx(np.concatenate(states, axis=1), abs=1e-8)
+
+
 def test_a_trained_network_is_saved_in_the_documented_layout(spark, tiny, labelled, tmp_path):
     with Examples(labelled, SPEC) as train:
         ft_fit(train, PARAMS, epochs=2)[0].save(spark, str(tmp_path))
@@ -78,7 +94,7 @@ def test_a_fit_repeats_after_losing_its_cache_and_for_any_row_order(labelled, mo
     monkeypatch.setattr(transformer_training, "TRAINING_BLOCK_ROWS", 300)
     with Examples(labelled, SPEC) as train:
         _, history = ft_fit(train, PARAMS, epochs=2)
-        train.rows.unpersist(blocking=True)
+        train.packs.unpersist(blocking=True)
         assert ft_fit(train, PARAMS, epochs=2)[1] == history
         assert ft_fit(train, PARAMS, epochs=2, seed=7)[1] != history
     with Examples(labelled.repartition(3).sortWithinPartitions(SPEC.label), SPEC, train.encoding) as reordered:
