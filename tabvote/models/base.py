@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tabvote.functions.logits import logit_to_label, logit_to_probability
-from tabvote.sources.small import collect_bounded, save_rows
+from tabvote.sources.small import collect_bounded
 from tabvote.sources.tables import SAVED_WEIGHTS
 
 MAX_TENSORS = 20_000
@@ -51,7 +51,7 @@ def require_valid(params: object, **conditions: bool) -> None:
 
 def save_tensors(spark: SparkSession, folder: str, tensors: Mapping[str, np.ndarray]) -> None:
     rows = [(name, tensor.shape, tensor.astype(float).ravel()) for name, tensor in tensors.items()]
-    save_rows(spark, rows, SAVED_WEIGHTS.schema, SAVED_WEIGHTS.path(folder))
+    SAVED_WEIGHTS.save(spark, folder, rows)
 
 
 def load_tensors(spark: SparkSession, folder: str, prefix: str = "") -> dict[str, np.ndarray]:

@@ -16,12 +16,12 @@ from tabvote.models.boosting import BoostingParams, gbt_fit
 from tabvote.models.examples import Examples
 from tabvote.models.linear import LinearModel, LogisticParams, logreg_fit
 from tabvote.models.transformer import TransformerModel
-from tabvote.models.transformer_training import HISTORY_SCHEMA, TransformerParams, ft_fit
+from tabvote.models.transformer_training import TransformerParams, ft_fit
 from tabvote.models.trees import TreeModel
 from tabvote.operators.metrics import accuracy
 from tabvote.operators.voting import majority_vote
 from tabvote.sources import files
-from tabvote.sources.small import save_rows
+from tabvote.sources.tables import TRAINING_HISTORY
 from tabvote.spec import (
     BOOSTED_TREES,
     DEFAULT_SEED,
@@ -59,7 +59,7 @@ def fit_classifier(train: Examples, params: Params, seed: int = DEFAULT_SEED, fo
     else:
         model, history = ft_fit(train, params, seed=seed, checkpoints=folder and files.join(folder, "checkpoints"))
         if folder:
-            save_rows(train.spark, history, HISTORY_SCHEMA, files.join(folder, "history.parquet"))
+            TRAINING_HISTORY.save(train.spark, folder, history)
     if folder:
         model.save(train.spark, folder)
     return model

@@ -77,9 +77,6 @@ class Epoch(NamedTuple):
     val_accuracy: float | None = None
 
 
-HISTORY_SCHEMA = "epoch_no int, attempt int, rows_seen bigint, train_loss double, val_loss double, val_accuracy double"
-
-
 class _Progress(NamedTuple):
     """Everything that an epoch hands to the next. ``state`` holds the weights and their two AdamW moments."""
 

@@ -16,7 +16,7 @@ from tabvote.kernels.leaves import LeafIndex, Node
 from tabvote.models.base import Classifier, ModelNotFoundError
 from tabvote.models.examples import encoded_row, layout_of
 from tabvote.operators.encoding import Dictionary, FeatureEncoding, Scale
-from tabvote.sources.small import collect_bounded, save_rows
+from tabvote.sources.small import collect_bounded
 from tabvote.sources.tables import SAVED_TREES
 
 MAX_TREES = 10_000
@@ -67,7 +67,7 @@ class TreeModel(Classifier):
 
     def save(self, spark: SparkSession, folder: str) -> None:
         self.encoding.save(spark, folder)
-        save_rows(spark, self.trees.items(), SAVED_TREES.schema, SAVED_TREES.path(folder))
+        SAVED_TREES.save(spark, folder, self.trees.items())
 
     @classmethod
     def load(cls, spark: SparkSession, folder: str) -> TreeModel:

@@ -6,6 +6,7 @@ queries as literals. For a domain of any size, use ``categories.category_vocabul
 
 from __future__ import annotations
 
+import zlib
 from collections.abc import Sequence
 from dataclasses import dataclass
 
@@ -15,13 +16,14 @@ from pyspark.sql import functions as F
 
 from tabvote.functions.columns import constant, usable
 from tabvote.operators.lookup import lookup_join
-from tabvote.sources.small import collect_bounded, save_rows
+from tabvote.sources.small import collect_bounded
 from tabvote.sources.tables import SAVED_INPUTS
 from tabvote.spec import FeatureSpec
 
 UNKNOWN = -1
 MAX_FEATURES = 10_000
 MAX_CATEGORIES = 10_000
+CATEGORIES_PER_MAP = 16
 
 
 @dataclass(frozen=True)
@@ -47,8 +49,12 @@ class Dictionary:
 
     def code(self, unknown: int = UNKNOWN) -> Column:
         """The value's position in the dictionary; ``unknown`` for a missing value or one that isn't there."""
-        codes = constant({category: code for code, category in enumerate(self.categories)}, "map<string, int>")
-        return F.coalesce(F.try_element_at(codes, F.col(self.column).cast("string")), F.lit(unknown))
+        # Spark searches a map from end to end, so a long dictionary is dealt out to short maps by a checksum.
+        text, maps = F.col(self.column).cast("string"), [{} for _ in range(len(self) // CATEGORIES_PER_MAP + 1)]
+        for code, category in enumerate(self.categories):
+            maps[zlib.crc32(category.encode()) % len(maps)][category] = code
+        which = (F.crc32(text.cast("binary")) % len(maps)).cast("int") if len(maps) > 1 else 0
+        return F.coalesce(F.try_element_at(constant(maps, "array<map<string, int>>")[which], text), F.lit(unknown))
 
     def indicators(self) -> Column:
         """A list with one entry per category: 1 for the row's value, else 0."""
@@ -97,7 +103,7 @@ class FeatureEncoding:
         inputs = [(scale.column, scale.center, scale.spread, [], 0) for scale in self.scales]
         inputs += [(known.column, 0.0, 1.0, known.categories, known.default_code) for known in self.dictionaries]
         rows = [(feature, slot, *rest) for slot, (feature, *rest) in enumerate(inputs)]
-        save_rows(spark, rows, SAVED_INPUTS.schema, SAVED_INPUTS.path(folder))
+        SAVED_INPUTS.save(spark, folder, rows)
 
     @property
     def terms(self) -> list[str]:

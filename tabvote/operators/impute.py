@@ -19,6 +19,7 @@ from tabvote.operators.tallies import Tally, cells_of
 from tabvote.sources import files
 
 UNFILLED = "unfilled"
+SAVED_TABLE = "fill_values"
 
 
 @dataclass(frozen=True)
@@ -90,13 +91,13 @@ class Imputer(Model):
         kinds = [kind for kind in (MedianRule, ModeRule) if _tallies(rules, kind)]
         return cls(rules, reduce(stack_lookups, run_all(spark, learn, kinds)))
 
-    def save(self, path: str) -> None:
-        table = self.values.table.drop("is_settled", "bounds")
-        table.write.parquet(path, "overwrite")
-        files.mark_complete(table.sparkSession, path)
+    def save(self, folder: str) -> None:
+        table = files.replace_table(self.values.table.drop("is_settled", "bounds"), folder, SAVED_TABLE)
+        files.mark_complete(table.sparkSession, files.table_path(folder, SAVED_TABLE))
 
     @classmethod
-    def load(cls, spark: SparkSession, path: str, rules: Sequence[FillRule]) -> Imputer:
+    def load(cls, spark: SparkSession, folder: str, rules: Sequence[FillRule]) -> Imputer:
+        path = files.table_path(folder, SAVED_TABLE)
         if not files.is_complete(spark, path):
             raise FileNotFoundError(f"saved fill values not found: {path}")
         return cls(rules, lookup_of(spark.read.parquet(path)))

@@ -45,7 +45,7 @@ class InlineLookup:
     def find(self, rows: DataFrame, keys: Sequence[str], field: str) -> tuple[DataFrame, Column]:
         """The same rows, and a column of them with each one's ``field``, or null. A null key matches a null key."""
         if not keys:
-            return rows, F.get(constant([entry.get(field) for entry in self.entries], T.ArrayType(self.types[field])), 0)
+            return rows, F.lit(self.entries[0].get(field) if self.entries else None).cast(self.types[field])
         pairs = [{"key": {key: entry.get(key) for key in keys}, "value": entry.get(field)} for entry in self.entries]
         pair_type = T.StructType().add("key", self._struct(keys)).add("value", self.types[field])
         return rows, F.try_element_at(F.map_from_entries(constant(pairs, T.ArrayType(pair_type))), F.struct(*keys))
@@ -93,12 +93,13 @@ def lookup_join(rows: DataFrame, table: DataFrame, keys: Sequence[str]) -> DataF
     Rows with a hot key are salted by their content, and only the hot entries of ``table`` are repeated. No broadcast
     is forced: Spark still chooses one where it measures ``table`` to be small.
     """
-    entries = table.withColumnsRenamed({key: f"_{key}_key" for key in keys})
-    matches = [F.col(key).eqNullSafe(F.col(f"_{key}_key")) for key in keys]
+    columns = [*rows.columns, *(name for name in table.columns if name not in keys)]
     if not rows.isStreaming and (salts := salts_by_key(rows, keys)) is not None:
-        entries = table.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1))).toDF(*entries.columns, "_salt")
-        matches.append(F.pmod(F.hash(*rows.columns), salts) == F.col("_salt"))
-    return rows.join(entries, matches, "left").select(*rows.columns, *table.drop(*keys).columns)
+        rows = rows.withColumn("_salt", F.pmod(F.hash(*rows.columns), salts))
+        table = table.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
+        keys = [*keys, "_salt"]
+    entries = table.withColumnsRenamed({key: f"_{key}_key" for key in keys})
+    return rows.join(entries, [F.col(key).eqNullSafe(F.col(f"_{key}_key")) for key in keys], "left").select(*columns)
 
 
 def salts_by_key(df: DataFrame, keys: Sequence[str]) -> Column | None:

@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from tabvote.plans.passengers import CSV_FIELDS, load_csv_lines
 from tabvote.sources import csv_files, files
@@ -22,5 +21,4 @@ def csv_load_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def csv_infer_types(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per file and column, the type that a load without a declared schema would choose from all values."""
-    data_lines = MANIFEST_LINES.load(spark, data_dir).where(F.col("line_no") != 1)
-    return csv_files.infer_types(data_lines, CSV_FIELDS, by=["file_name"])
+    return csv_files.infer_types(MANIFEST_LINES.load(spark, data_dir), CSV_FIELDS, by=["file_name"])

@@ -12,7 +12,6 @@ from tabvote.functions.derive import collapse_categories, equals_flag, extract_t
 from tabvote.operators.completeness import missing_columns, require_complete
 from tabvote.operators.frames import ORIGIN, select_features, split_by_origin, union_tagged
 from tabvote.operators.impute import Imputer, MedianRule, ModeRule, impute_mode
-from tabvote.sources import files
 from tabvote.sources.csv_files import Field, load_lines, read_lines
 from tabvote.sources.tables import PASSENGERS_SCORE, PASSENGERS_TRAIN
 from tabvote.spec import FeatureSpec
@@ -34,7 +33,6 @@ AGE_RULE = MedianRule("age", ("pclass", "title"), fallback=True)
 FARE_RULE = MedianRule("fare", ("pclass",))
 PORT_RULE = ModeRule("embarked")
 FILL_RULES = (AGE_RULE, FARE_RULE, PORT_RULE)
-FILL_VALUES_TABLE = "fill_values.parquet"
 
 # The columns of a passenger CSV file, in file order.
 CSV_FIELDS = (
@@ -79,8 +77,7 @@ class Inputs:
 
 def load_csv_lines(lines: DataFrame, output: str | None) -> DataFrame:
     """The raw rows of passenger CSV lines that are tagged with ``is_train``."""
-    quarantine = output and files.join(output, "rejected_lines.parquet")
-    return load_lines(lines, CSV_FIELDS, quarantine).select(*RAW_COLUMNS)
+    return load_lines(lines, CSV_FIELDS, output).select(*RAW_COLUMNS)
 
 
 def raw_passengers(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -114,12 +111,12 @@ def learn_fill_values(records: DataFrame) -> Imputer:
 
 def frozen_fill_values(labelled: DataFrame, output: str) -> Imputer:
     """Fill values that are learned on a job's first start and reloaded on every later one, even if the rows change."""
-    path = files.join(output, FILL_VALUES_TABLE)
-    if files.is_complete(labelled.sparkSession, path):
-        return Imputer.load(labelled.sparkSession, path, FILL_RULES)
-    imputer = learn_fill_values(labelled)
-    imputer.save(path)
-    return imputer
+    try:
+        return Imputer.load(labelled.sparkSession, output, FILL_RULES)
+    except FileNotFoundError:
+        imputer = learn_fill_values(labelled)
+        imputer.save(output)
+        return imputer
 
 
 def build_features(raw: DataFrame, imputer: Imputer | None = None) -> DataFrame:

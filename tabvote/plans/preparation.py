@@ -15,7 +15,6 @@ from tabvote.operators.frames import preview, split_by_origin, union_tagged
 from tabvote.operators.impute import Imputer
 from tabvote.plans.passengers import (
     FILL_RULES,
-    FILL_VALUES_TABLE,
     SPEC,
     Inputs,
     build_features,
@@ -52,12 +51,11 @@ def run_preparation(spark: SparkSession, inputs: Inputs, output: str, train_only
 def _prepare(raw: DataFrame, output: str, train_only: bool = False) -> Prepared:
     spark, imputer = raw.sparkSession, None
     if train_only:
-        path = files.join(output, FILL_VALUES_TABLE)
-        learn_fill_values(split_by_origin(raw)[0]).save(path)
-        imputer = Imputer.load(spark, path, FILL_RULES)
+        learn_fill_values(split_by_origin(raw)[0]).save(output)
+        imputer = Imputer.load(spark, output, FILL_RULES)
     train, score = split_by_origin(build_features(raw, imputer))
-    tables = {"train_features.parquet": train, "score_features.parquet": score.drop(SPEC.label)}
-    written = run_all(spark, lambda name: files.replace_table(tables[name], files.join(output, name)), list(tables))
+    tables = {"train_features": train, "score_features": score.drop(SPEC.label)}
+    written = run_all(spark, lambda name: files.replace_table(tables[name], output, name), list(tables))
     files.write_bytes(spark, files.join(output, "features.json"), json.dumps(asdict(SPEC), indent=4).encode())
     return Prepared(*written, SPEC)
 

@@ -68,10 +68,9 @@ def accuracy_leaderboard(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def run_score_export(spark: SparkSession, scores_path: str, output: str) -> DataFrame:
     """The export job: writes a submission for each model and the vote of every run, and reads them all back."""
-    path = files.join(output, "submissions")
     predictions = labels_by_model(current_votes(MODEL_SCORES.read(spark, scores_path)), BALLOT_KEY)
-    write_submissions(predictions, SPEC.id, "predicted", path, ["run_id", "model"])
-    return read_submissions(spark, path, SPEC.id, SPEC.label, ["run_id bigint", "model string"])
+    write_submissions(predictions, SPEC.id, "predicted", output, ["run_id", "model"])
+    return read_submissions(spark, output, SPEC.id, SPEC.label, ["run_id bigint", "model string"])
 
 
 def predictions_csv_sink(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -36,8 +36,8 @@ def labels_by_model(votes: DataFrame, keep: Sequence[str] = (SPEC.id,)) -> DataF
 
 def submit(predictions: DataFrame, output: str, single_file: bool = False) -> DataFrame:
     """Scores once into a table under ``output``, writes the submission from it and returns the table."""
-    written = files.replace_table(predictions, files.join(output, "predictions.parquet"))
-    write_submissions(written, SPEC.id, SPEC.label, files.join(output, "submission"), single_file=single_file)
+    written = files.replace_table(predictions, output, "predictions")
+    write_submissions(written, SPEC.id, SPEC.label, output, single_file=single_file)
     return written
 
 

@@ -11,8 +11,9 @@ from tabvote.models import boosting, transformer_training
 from tabvote.models.base import Classifier
 from tabvote.models.ensemble import Ensemble, Params, fit_classifier, make_params
 from tabvote.models.examples import Examples, split_examples
-from tabvote.models.transformer_training import EPOCHS, HISTORY_SCHEMA
+from tabvote.models.transformer_training import EPOCHS
 from tabvote.operators.frames import use_all_cores
+from tabvote.operators.metrics import early_stop
 from tabvote.operators.split import HOLDOUT, SPLIT, TRAIN, stratified_split
 from tabvote.plans.passengers import SPEC, Inputs
 from tabvote.plans.scoring import labels_by_model, submit, vote
@@ -20,7 +21,7 @@ from tabvote.sources import files
 from tabvote.sources.params import read_params
 from tabvote.sources.small import local_frame
 from tabvote.sources.submissions import write_submissions
-from tabvote.sources.tables import PARAM_FILE
+from tabvote.sources.tables import PARAM_FILE, TRAINING_HISTORY
 from tabvote.spec import BOOSTED_TREES, DEFAULT_SEED, FAMILIES, FT_TRANSFORMER, LOGISTIC_REGRESSION
 
 EPOCHS_BEFORE_STOP = 10
@@ -52,9 +53,8 @@ def fit_and_submit(
 ) -> DataFrame:
     with Examples(train, SPEC) as examples:
         ensemble = Ensemble.fit(examples, params, seed, files.join(output, "models"))
-    predictions = files.replace_table(vote(ensemble, score), files.join(output, "predictions.parquet"))
-    path = files.join(output, "submissions")
-    write_submissions(labels_by_model(predictions), SPEC.id, "predicted", path, ["model"], single_file)
+    predictions = files.replace_table(vote(ensemble, score), output, "predictions")
+    write_submissions(labels_by_model(predictions), SPEC.id, "predicted", output, ["model"], single_file)
     return predictions
 
 
@@ -129,9 +129,9 @@ def ft_fit_early_stop(spark: SparkSession, data_dir: str) -> DataFrame:
     params, labelled = _params(spark, data_dir, FT_TRANSFORMER), _labelled(spark, data_dir)
     with split_examples(labelled, SPEC) as split:
         _, history = transformer_training.ft_fit_early_stop(split, params)
-    best = min(history, key=lambda epoch: epoch.val_loss)
-    epochs = local_frame(spark, history, HISTORY_SCHEMA).drop("attempt", "rows_seen")
-    return epochs.withColumn("is_best", F.col("epoch_no") == best.epoch_no)
+    best = early_stop([epoch.val_loss for epoch in history], transformer_training.PATIENCE).best
+    epochs = local_frame(spark, history, TRAINING_HISTORY.schema).drop("attempt", "rows_seen")
+    return epochs.withColumn("is_best", F.col("epoch_no") == best)
 
 
 def ft_fit_resume(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -144,7 +144,7 @@ def ft_fit_resume(spark: SparkSession, data_dir: str) -> DataFrame:
             return transformer_training.ft_fit(train, params, epochs, checkpoints=checkpoints)[1]
 
     train_until(EPOCHS_BEFORE_STOP)
-    return local_frame(spark, train_until(EPOCHS), HISTORY_SCHEMA).drop("val_loss", "val_accuracy")
+    return local_frame(spark, train_until(EPOCHS), TRAINING_HISTORY.schema).drop("val_loss", "val_accuracy")
 
 
 def holdout_model_comparison(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -21,8 +21,7 @@ def best_trial(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def best_params_json(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every winning parameter, after a round trip through one JSON document per sweep."""
-    path = files.scratch_path(spark, "best-params")
-    write_sweep_documents(best_trial(spark, data_dir), path)
+    path = write_sweep_documents(best_trial(spark, data_dir), files.scratch_path(spark, "export"))
     return read_sweep_documents(spark, path)
 
 

@@ -97,7 +97,7 @@ def _tune(labelled: DataFrame, output: str, plan: SearchPlan, max_trials: int |
             candidates = adaptive_search(search, {family: plan.spaces[family] for family in plan.families}, plan.trials)
         else:
             search.run(candidates, max_trials)
-    trials = files.replace_table(search.trials(candidates), files.join(output, "trials.parquet"))
+    trials = files.replace_table(search.trials(candidates), output, "trials")
     best = {trial.model_family: json.loads(trial.params) for trial in trials.where("is_best").collect()}
     write_params(spark, files.join(output, PARAMS_FILE), {family: best[family] for family in FAMILIES if family in best})
     return trials
@@ -145,7 +145,7 @@ def tune_adaptive(spark: SparkSession, data_dir: str) -> DataFrame:
     """All trials of a Bayesian search of the compact spaces, 30 for each model family."""
     plan = SearchPlan(adaptive=True, spaces=COMPACT_SPACES)
     trials = run_tuning(spark, Inputs.in_folder(data_dir), files.scratch_path(spark, "tuning"), plan)
-    return trials.drop("candidate_id", "attempt")
+    return trials.drop("candidate_id", "is_final", "attempt")
 
 
 def tune_train_submit(spark: SparkSession, data_dir: str) -> DataFrame:

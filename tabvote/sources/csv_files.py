@@ -14,6 +14,7 @@ from operator import and_
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from tabvote.operators.lookup import lookup_of
 from tabvote.sources import files
 from tabvote.sources.tables import BYTES_PER_BATCH
 
@@ -24,7 +25,8 @@ NULL_TOKENS = (
 )
 
 # What can become of a line.
-HEADER, EMPTY, WRONG_FIELD_COUNT, BAD_VALUE, ACCEPTED = "header", "empty", "wrong_field_count", "bad_value", "accepted"
+HEADER, EMPTY, ACCEPTED = "header", "empty", "accepted"
+WRONG_FIELD_COUNT, BAD_VALUE, WRONG_HEADER = "wrong_field_count", "bad_value", "wrong_header"
 
 # Quantifiers are possessive, so matching takes linear time and no stack on lines of any length.
 _QUOTED_TEXT = r'(?:[^"]++|"")*+'
@@ -71,29 +73,28 @@ def parse_lines(lines: DataFrame, fields: Sequence[Field]) -> DataFrame:
     ``settle_headers`` has to follow.
     """
     texts = _with_texts(lines, fields)
-    if "line_no" in lines.columns:
-        is_header = F.col("line_no") == 1
-    else:
-        is_header = reduce(and_, (_unless_absent(field, _text(field) == field.header) for field in fields))
     outcome = (
-        F.when(is_header, HEADER)
+        F.when(_is_header(lines, fields), HEADER)
         .when(F.col("line_text") == "", EMPTY)
         .when(~F.col("_well_formed"), WRONG_FIELD_COUNT)
         .when(reduce(and_, map(_is_valid, fields)), ACCEPTED)
         .otherwise(BAD_VALUE)
     )
     typed = texts.withColumns({field.name: _typed(_text(field), field.data_type) for field in fields})
-    parsed = typed.select(*lines.columns, *(field.name for field in fields), outcome.alias("outcome"))
-    return parsed.withColumn("line_text", F.when(F.col("outcome") != ACCEPTED, F.col("line_text")))
+    return typed.select(*lines.columns, *(field.name for field in fields), outcome.alias("outcome"))
 
 
-def settle_headers(parsed: DataFrame) -> DataFrame:
-    """For stored lines without numbers: raises if a file lacks the declared header, and rejects repeats of it."""
+def settle_headers(parsed: DataFrame, strict: bool = False) -> DataFrame:
+    """For stored lines without numbers: rejects repeats of the header, and all lines of a file that lacks it."""
     if "line_no" in parsed.columns:
         return parsed
     is_header = F.col("outcome") == HEADER
-    if headless := parsed.groupBy("file_name").agg(F.bool_or(is_header).alias("found")).where("not found").take(1):
-        raise ValueError(f"{headless[0].file_name} does not have the expected header")
+    headless = parsed.groupBy("file_name").agg((~F.bool_or(is_header)).alias("headless")).where("headless")
+    if example := headless.first():
+        if strict:
+            raise ValueError(f"{example.file_name} does not have the expected header")
+        rows, is_headless = lookup_of(headless).find(parsed, ["file_name"], "headless")
+        parsed = rows.withColumn("outcome", F.coalesce(F.when(is_headless, WRONG_HEADER), "outcome")).select(*parsed.columns)
     is_repeat = F.row_number().over(Window.partitionBy("file_name").orderBy("line_text")) > 1
     headers = parsed.where(is_header).withColumn("outcome", F.when(is_repeat, BAD_VALUE).otherwise(HEADER))
     return parsed.where(~is_header).unionByName(headers)
@@ -106,7 +107,7 @@ def accepted_lines(parsed: DataFrame) -> DataFrame:
 def rejected_lines(parsed: DataFrame) -> DataFrame:
     """The lines to quarantine, with file name, text and reason."""
     where = [name for name in ("file_name", "line_no") if name in parsed.columns]
-    rejected = parsed.where(F.col("outcome").isin(WRONG_FIELD_COUNT, BAD_VALUE))
+    rejected = parsed.where(F.col("outcome").isin(WRONG_FIELD_COUNT, BAD_VALUE, WRONG_HEADER))
     return rejected.select(*where, "line_text", F.col("outcome").alias("reason"))
 
 
@@ -120,8 +121,8 @@ def load_report(parsed: DataFrame) -> DataFrame:
     )
 
 
-def infer_types(data_lines: DataFrame, fields: Sequence[Field], by: Sequence[str] = ()) -> DataFrame:
-    """Rows of (by, column_name, inferred_type, missing_values), from all lines with the right number of fields.
+def infer_types(lines: DataFrame, fields: Sequence[Field], by: Sequence[str] = ()) -> DataFrame:
+    """Rows of (by, column_name, inferred_type, missing_values), from all data lines with the right number of fields.
 
     As in pandas, a missing value makes a column of integers a column of doubles.
     """
@@ -137,8 +138,8 @@ def infer_types(data_lines: DataFrame, fields: Sequence[Field], by: Sequence[str
         .otherwise(2)
     )
     return (
-        _with_texts(data_lines, fields)
-        .where("_well_formed")
+        _with_texts(lines, fields)
+        .where(F.col("_well_formed") & ~_is_header(lines, fields))
         .select(*by, F.inline(F.array(*map(cell, fields))))
         .where(F.col("column_name").isNotNull())
         .groupBy(*by, "column_name")
@@ -150,26 +151,36 @@ def infer_types(data_lines: DataFrame, fields: Sequence[Field], by: Sequence[str
 
 
 def csv_scan(
-    spark: SparkSession, path: str, fields: Sequence[Field] | None = None, quarantine: str | None = None
+    spark: SparkSession, path: str, fields: Sequence[Field] | None = None, output: str | None = None
 ) -> DataFrame:
     """The accepted rows of CSV files with a header. Without ``fields``, names and types come from the files."""
     lines = read_lines(spark, path)
     if fields is None:
         untyped = [Field(name, name) for name in spark.read.csv(path, header=True, escape='"').columns]
-        data_lines = lines.where(F.col("line_text") != lines.first().line_text)
-        types = {row.column_name: row.inferred_type for row in infer_types(data_lines, untyped).collect()}
+        types = {row.column_name: row.inferred_type for row in infer_types(lines, untyped).collect()}
         fields = [Field(field.name, field.name, types.get(field.name, "string")) for field in untyped]
-    return load_lines(lines, fields, quarantine).select(*(field.name for field in fields))
+    return load_lines(lines, fields, output).select(*(field.name for field in fields))
+
 
+def load_lines(lines: DataFrame, fields: Sequence[Field], output: str | None) -> DataFrame:
+    """Parses the lines once, quarantines the rejected ones under ``output`` and returns the accepted ones.
 
-def load_lines(lines: DataFrame, fields: Sequence[Field], quarantine: str | None) -> DataFrame:
-    """Parses the lines once, writes the rejected ones to ``quarantine`` and returns the accepted ones."""
-    parsed = settle_headers(files.materialize(parse_lines(lines, fields), "csv-lines"))
-    if quarantine:
-        rejected_lines(parsed).write.parquet(quarantine, "overwrite")
+    Raises if a file doesn't have the declared header, since that is most likely the wrong file.
+    """
+    text_if_rejected = F.when(F.col("outcome") != ACCEPTED, F.col("line_text"))
+    parsed = files.materialize(parse_lines(lines, fields).withColumn("line_text", text_if_rejected), "csv-lines")
+    parsed = settle_headers(parsed, strict=True)
+    if output:
+        files.replace_table(rejected_lines(parsed), output, "rejected_lines")
     return accepted_lines(parsed)
 
 
+def _is_header(lines: DataFrame, fields: Sequence[Field]) -> Column:
+    if "line_no" in lines.columns:
+        return F.col("line_no") == 1
+    return reduce(and_, (_unless_absent(field, _text(field).eqNullSafe(field.header)) for field in fields))
+
+
 def _with_texts(lines: DataFrame, fields: Sequence[Field]) -> DataFrame:
     """Adds ``_well_formed`` and every field's unquoted text, which is null for a null token."""
 

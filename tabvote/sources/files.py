@@ -102,10 +102,14 @@ def checkpoint(df: DataFrame) -> DataFrame:
 
 def materialize(df: DataFrame, purpose: str) -> DataFrame:
     """Like ``checkpoint``, but as Parquet: for wide, data-sized results of which later passes read a few columns."""
-    return replace_table(df, scratch_path(df.sparkSession, purpose))
+    return replace_table(df, scratch_path(df.sparkSession, purpose), "rows")
 
 
-def replace_table(df: DataFrame, path: str) -> DataFrame:
-    """Writes a Parquet table, in place of an earlier run's, and returns the rows as read from it."""
-    df.write.parquet(path, "overwrite")
-    return df.sparkSession.read.schema(df.schema).parquet(path)
+def table_path(folder: str, name: str) -> str:
+    return join(folder, f"{name}.parquet")
+
+
+def replace_table(df: DataFrame, folder: str, name: str) -> DataFrame:
+    """Writes the table ``name`` in place of an earlier run's, and reads it back. The rest of ``folder`` is left alone."""
+    df.write.parquet(table_path(folder, name), "overwrite")
+    return df.sparkSession.read.schema(df.schema).parquet(table_path(folder, name))

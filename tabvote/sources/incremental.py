@@ -11,6 +11,7 @@ from __future__ import annotations
 import posixpath
 import uuid
 from collections.abc import Callable
+from functools import cached_property
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
@@ -60,22 +61,18 @@ class IncrementalTable:
 
         With ``replace``, the rows stand for the whole table.
         """
-        parts = self._live_parts()
-        last = parts[-1].number if parts else -1
-        if number is None:
-            number = last + 1
-        elif number <= last:
+        last = self._written[-1].number if self._written else -1
+        if number is not None and number <= last:
             return False
-        self._write(rows, number, "snapshot" if replace else "changes")
-        if self.merge and len(parts) >= self.commits_per_snapshot:
+        self._write(rows, last + 1 if number is None else number, replace)
+        if self.merge and len(self._written) > self.commits_per_snapshot:
             self.compact()
         return True
 
     def compact(self) -> None:
         """Commits the merged rows as a snapshot, after which a read is a plain scan."""
-        parts = self._live_parts()
-        if len(parts) > 1:
-            self._write(self._read(parts), parts[-1].number, "snapshot")
+        if len(self._written) > 1:
+            self._write(self._read(self._written), self._written[-1].number, is_snapshot=True)
 
     def superseded(self) -> list[str]:
         """The committed folders that new reads no longer use, for a retention job to remove."""
@@ -86,10 +83,19 @@ class IncrementalTable:
         rows = self.spark.read.schema(self.schema).parquet(*(part.path for part in parts))
         return self.merge(rows).select(*rows.columns) if self.merge and len(parts) > 1 else rows
 
-    def _write(self, rows: DataFrame, number: int, kind: str) -> None:
-        folder = files.join(self.path, f"{number:010d}-{kind}-{uuid.uuid4().hex}")
+    def _write(self, rows: DataFrame, number: int, is_snapshot: bool) -> None:
+        folder = files.join(self.path, f"{number:010d}-{'snapshot' if is_snapshot else 'changes'}-{uuid.uuid4().hex}")
+        earlier = [] if is_snapshot else self._written
+        # If the write fails, only the folder can tell whether the marker got there.
+        del self._written
         rows.write.parquet(folder)
         files.mark_complete(self.spark, folder)
+        self._written = [*earlier, _Part(number, is_snapshot, folder)]
+
+    @cached_property
+    def _written(self) -> list[_Part]:
+        """The live parts as the writer knows them. It lists the folder once, however long it keeps running."""
+        return self._live_parts()
 
     def _parts(self) -> list[_Part]:
         parts = []

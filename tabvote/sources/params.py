@@ -41,8 +41,8 @@ def write_params(spark: SparkSession, path: str, params: Mapping[str, Mapping])
     files.write_bytes(spark, path, json.dumps(params, indent=4).encode() + b"\n")
 
 
-def write_sweep_documents(winners: DataFrame, path: str) -> None:
-    """Writes one document per sweep from rows of (sweep_id, model_family, params).
+def write_sweep_documents(winners: DataFrame, output: str) -> str:
+    """Writes one document per sweep from rows of (sweep_id, model_family, params), and returns their folder.
 
     Documents are lines of JSON with their ``sweep_id`` inside, because a file for each would swamp any file system.
     The parameter text is embedded as it stands, so no number changes its value or its type.
@@ -53,7 +53,9 @@ def write_sweep_documents(winners: DataFrame, path: str) -> None:
     ]
     document = F.format_string('{"sweep_id": %d, %s}', "sweep_id", F.concat_ws(", ", *members))
     documents = winners.groupBy("sweep_id").agg(F.translate(document, "\r\n", "  ").alias("value")).select("value")
+    path = files.join(output, "best_params_by_sweep")
     documents.write.mode("overwrite").option("maxRecordsPerFile", DOCUMENTS_PER_FILE).text(path)
+    return path
 
 
 def read_sweep_documents(spark: SparkSession, path: str) -> DataFrame:

@@ -27,8 +27,3 @@ def local_frame(spark: SparkSession, rows: Iterable[Sequence], schema: T.StructT
     struct = T.StructType.fromDDL(schema) if isinstance(schema, str) else schema
     records = [dict(zip(struct.names, row, strict=True)) for row in rows]
     return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(struct)), struct)
-
-
-def save_rows(spark: SparkSession, rows: Iterable[Sequence], schema: str, path: str) -> None:
-    """Writes a few rows as a Parquet table of one file, in place of an earlier run's."""
-    local_frame(spark, rows, schema).coalesce(1).write.parquet(path, "overwrite")

@@ -17,24 +17,29 @@ MAX_SINGLE_FILE_ROWS = 10_000_000
 
 
 def write_submissions(
-    df: DataFrame, id: str, label: str, path: str, by: Sequence[str] = (), single_file: bool = False
+    df: DataFrame, id: str, label: str, output: str, by: Sequence[str] = (), single_file: bool = False
 ) -> None:
-    """Writes one output per value of the ``by`` columns, all in one pass, in place of what was written before.
+    """Writes a submission, or one per value of the ``by`` columns in one pass, in place of an earlier run's.
 
-    An output is a folder of part files, each with the header. ``single_file`` makes it one file in id order, and is
-    refused for outputs that are too large for one task.
+    A submission is a folder of part files, each with the header. ``single_file`` makes it one file in id order, and is
+    refused for submissions that are too large for one task.
     """
     rows = df.select(*by, F.col(id).alias(ID_HEADER), F.col(label).cast("int").alias(LABEL_HEADER))
     if single_file:
         if rows.count() > MAX_SINGLE_FILE_ROWS:
             raise TooLargeError(f"more than {MAX_SINGLE_FILE_ROWS} rows cannot be written as single files")
         rows = (rows.repartition(*by) if by else rows.repartition(1)).sortWithinPartitions(*by, ID_HEADER)
-    rows.write.partitionBy(list(by)).option("partitionOverwriteMode", "static").csv(path, "overwrite", header=True)
+    writer = rows.write.partitionBy(list(by)).option("partitionOverwriteMode", "static")
+    writer.csv(_path(output, by), "overwrite", header=True)
 
 
-def read_submissions(spark: SparkSession, path: str, id: str, label: str, by: Sequence[str] = ()) -> DataFrame:
-    """Reads outputs back, checking their headers. ``by`` declares the output columns, as in ``["run_id bigint"]``."""
+def read_submissions(spark: SparkSession, output: str, id: str, label: str, by: Sequence[str] = ()) -> DataFrame:
+    """Reads submissions back, checking their headers. ``by`` declares its columns, as in ``["run_id bigint"]``."""
     schema = ", ".join([f"{ID_HEADER} bigint", f"{LABEL_HEADER} int", *by])
-    location = files.require(spark, path, "submission")
+    location = files.require(spark, _path(output, by), "submission")
     rows = spark.read.csv(location, schema, header=True, enforceSchema=False, mode="FAILFAST")
     return rows.select(*rows.columns[2:], F.col(ID_HEADER).alias(id), F.col(LABEL_HEADER).alias(label))
+
+
+def _path(output: str, by: Sequence[str]) -> str:
+    return files.join(output, "submissions" if by else "submission")

@@ -1,15 +1,17 @@
-"""The Parquet tables that the jobs read, with their declared schemas.
+"""The Parquet tables that the jobs read and that models are saved in, with their declared schemas.
 
 A data folder holds each table as ``NAME.parquet``, which is either one file or a folder of files.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
 from tabvote.sources import files
+from tabvote.sources.small import local_frame
 
 BYTES_PER_BATCH = 16 << 30
 
@@ -20,7 +22,7 @@ class Table:
     schema: str
 
     def path(self, folder: str) -> str:
-        return files.join(folder, f"{self.name}.parquet")
+        return files.table_path(folder, self.name)
 
     def read(self, spark: SparkSession, path: str) -> DataFrame:
         return spark.read.schema(self.schema).parquet(files.require(spark, path, f"table {self.name}"))
@@ -29,6 +31,10 @@ class Table:
         """Reads the table from its usual place in a data folder."""
         return self.read(spark, self.path(folder))
 
+    def save(self, spark: SparkSession, folder: str, rows: Iterable[Sequence]) -> None:
+        """Writes a model-sized table as one file, in place of an earlier run's."""
+        local_frame(spark, rows, self.schema).coalesce(1).write.parquet(self.path(folder), "overwrite")
+
     def stream(self, spark: SparkSession, path: str, bytes_per_batch: int = BYTES_PER_BATCH) -> DataFrame:
         """The table's present and future files as a stream, in batches of bounded size."""
         reader = spark.readStream.schema(self.schema).option("maxBytesPerTrigger", bytes_per_batch)
@@ -71,6 +77,9 @@ SAVED_INPUTS = Table(
     "feature string, slot int, center double, spread double, categories array<string>, default_code int",
 )
 SAVED_WEIGHTS = Table("saved_weights", "tensor string, shape array<int>, weights array<double>")
+TRAINING_HISTORY = Table(
+    "history", "epoch_no int, attempt int, rows_seen bigint, train_loss double, val_loss double, val_accuracy double"
+)
 SAVED_TREES = Table(
     "saved_trees",
     "tree_no bigint, nodes array<struct<feature: string, threshold: double, left_values: array<string>, "

@@ -28,7 +28,7 @@ def ingest_job(lines: DataFrame, output: str) -> StreamJob:
     return (
         StreamJob(parse_lines(lines, CSV_FIELDS), output)
         .append_to("quarantine", lambda parsed: rejected_lines(settle_headers(parsed)))
-        .append_to("passengers", lambda parsed: accepted_lines(parsed).select(*RAW_COLUMNS))
+        .append_to("passengers", lambda parsed: accepted_lines(settle_headers(parsed)).select(*RAW_COLUMNS))
     )
 
 

@@ -43,18 +43,22 @@ class Candidate(NamedTuple):
 
 
 class Outcome(NamedTuple):
-    """``steps`` is the number of epochs run, or the boosting round kept. ``attempt`` counts the search's starts."""
+    """``steps`` is the number of epochs run, or the boosting round kept. ``attempt`` counts the search's starts.
+
+    A failure that may be the cluster's fault and not the candidate's is not final: the next start tries it again.
+    """
 
     trial_state: str
     score: float | None
     steps: int = 0
     error_text: str | None = None
+    is_final: bool = True
     attempt: int = 1
 
 
 TRIAL_SCHEMA = (
     "candidate_id bigint, model_family string, trial_no int, params string, "
-    "trial_state string, score double, steps int, error_text string, attempt int"
+    "trial_state string, score double, steps int, error_text string, is_final boolean, attempt int"
 )
 
 
@@ -139,11 +143,12 @@ class Search:
 
     def _record(self, outcomes: dict[Candidate, Outcome]) -> None:
         outcomes = {candidate: outcome._replace(attempt=self._attempt) for candidate, outcome in outcomes.items()}
-        if self._store and outcomes:
-            rows = [(*candidate, *outcome) for candidate, outcome in outcomes.items()]
+        rows = [(*candidate, *outcome) for candidate, outcome in outcomes.items() if outcome.is_final]
+        if self._store and rows:
             self._store.commit(local_frame(self.spark, rows, TRIAL_SCHEMA).coalesce(1))
         self.outcomes |= outcomes
 
 
 def _failure(error: Exception) -> Outcome:
-    return Outcome(FAILED, 0.0, error_text=f"{type(error).__name__}: {error}")
+    is_final = isinstance(error, (ValueError, TypeError, ArithmeticError))
+    return Outcome(FAILED, 0.0, error_text=f"{type(error).__name__}: {error}", is_final=is_final)

@@ -34,6 +34,12 @@ def test_numbers_are_coded_in_numeric_order_and_new_rows_change_nothing(spark, t
     assert rows_of(ordinal_encode(train, ["n"]).transform(new_rows)) == [(1, 0), (2, 1), (10, 2), (3, -1), (None, -1)]
 
 
+def test_a_long_dictionary_finds_every_value(spark):
+    values = spark.range(2100).selectExpr("id", "format_string('é%04d', id) AS s")
+    coded = ordinal_encode(values.where("id < 2000"), ["s"]).transform(values)
+    assert coded.where("s_code <> if(id < 2000, id, -1)").isEmpty()
+
+
 def test_vectors_describe_their_positions(train):
     def attributes(fit) -> dict:
         return fit(train, SMALL_SPEC).transform(train).schema["features"].metadata["ml_attr"]["attrs"]

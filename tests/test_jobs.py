@@ -65,14 +65,14 @@ def test_csv_files_give_the_same_features_as_their_lines(spark, awkward, csv_inp
 def test_prediction_writes_four_submissions_and_models_that_score_alike(spark, tiny, quick_params, tmp_path):
     inputs, output = Inputs.in_folder(tiny), tmp_path / "out"
     predictions = run_prediction(spark, inputs, quick_params, str(output))
-    written = read_submissions(spark, str(output / "submissions"), SPEC.id, "predicted", ["model string"])
+    written = read_submissions(spark, str(output), SPEC.id, "predicted", ["model string"])
     assert written.count() == 4 * len(read_table(tiny, "passengers_score"))
     assert_same_rows(written, labels_by_model(predictions).select(*written.columns))
     assert len(read_table(output / "models" / "ft_transformer", "history")) == 30
 
     rescored = run_scoring(spark, inputs, str(output / "models"), str(tmp_path / "again"))
     assert_same_rows(rescored, predictions)
-    vote = read_submissions(spark, str(tmp_path / "again" / "submission"), SPEC.id, SPEC.label)
+    vote = read_submissions(spark, str(tmp_path / "again"), SPEC.id, SPEC.label)
     assert_same_rows(vote, predictions.select(SPEC.id, SPEC.label))
     assert_same_rows(run_prediction(spark, inputs, quick_params, str(output)), rescored)
 

@@ -45,18 +45,20 @@ def test_an_absent_file_or_another_header_is_refused(spark, tmp_path):
         csv_scan(spark, str(path), fields)
 
 
-def test_a_rerun_replaces_all_submissions(spark, tmp_path, settings):
+def test_a_rerun_replaces_all_submissions_and_nothing_else(spark, tmp_path, settings):
     settings({"spark.sql.sources.partitionOverwriteMode": "dynamic"})
-    path, schema = str(tmp_path / "out"), "model string, id bigint, label double"
+    path, schema = str(tmp_path), "model string, id bigint, label double"
+    (tmp_path / "notes.txt").write_text("keep")
     write_submissions(frame(spark, schema, ("old", 1, 1.0), ("new", 2, 1.0)), "id", "label", path, ["model"])
     write_submissions(frame(spark, schema, ("new", 2**40, 0.0)), "id", "label", path, ["model"])
     assert rows_of(read_submissions(spark, path, "id", "label", ["model string"])) == [("new", 2**40, 0)]
+    assert (tmp_path / "notes.txt").read_text() == "keep"
 
 
 def test_a_single_file_is_sorted_and_of_bounded_size(spark, tmp_path, monkeypatch):
     labels = frame(spark, "id bigint, label double", (3, 1.0), (1, 0.0), (2, 1.0))
     write_submissions(labels, "id", "label", str(tmp_path / "out"), single_file=True)
-    assert [path.read_text() for path in tmp_path.glob("out/*.csv")] == ["PassengerId,Survived\n1,0\n2,1\n3,1\n"]
+    assert [path.read_text() for path in tmp_path.glob("out/submission/*.csv")] == ["PassengerId,Survived\n1,0\n2,1\n3,1\n"]
     monkeypatch.setattr(submissions, "MAX_SINGLE_FILE_ROWS", 2)
     with pytest.raises(TooLargeError):
         write_submissions(labels, "id", "label", str(tmp_path / "out"), single_file=True)
@@ -74,11 +76,11 @@ def test_a_parameter_file_can_be_written_edited_and_read(spark, tmp_path):
 
 
 def test_sweep_documents_keep_integers_and_load_beside_indented_ones(spark, tmp_path):
-    folder = tmp_path / "documents"
-    with pytest.raises(FileNotFoundError, match="documents"):
+    folder = tmp_path / "best_params_by_sweep"
+    with pytest.raises(FileNotFoundError, match=folder.name):
         read_sweep_documents(spark, str(folder))
     winners = [(1, "boosted_trees", '{"max_depth": 6}'), (2, "logistic_regression", '{"C": 1.0}')]
-    write_sweep_documents(frame(spark, "sweep_id bigint, model_family string, params string", *winners), str(folder))
+    write_sweep_documents(frame(spark, "sweep_id bigint, model_family string, params string", *winners), str(tmp_path))
     assert sorted(line for path in folder.glob("part-*") for line in path.read_text().splitlines()) == [
         '{"sweep_id": 1, "boosted_trees": {"max_depth": 6}}',
         '{"sweep_id": 2, "logistic_regression": {"C": 1.0}}',

@@ -1,5 +1,6 @@
 """Streams get their rows shuffled, in several files, with a crash in between, and must end like the batch SQL."""
 
+from collections import Counter
 from pathlib import Path
 
 import numpy as np
@@ -112,9 +113,10 @@ def test_awkward_messages_are_scored(spark, awkward):
 def test_the_command_line_loads_csv_files_as_they_arrive(spark, tmp_path):
     source, output = tmp_path / "source", tmp_path / "output"
     source.mkdir()
-    for name in ("first.csv", "second.csv"):
-        (source / name).write_text("\n".join(CSV_FILES["train_a.csv"]))
+    lines = CSV_FILES["train_a.csv"]
+    for name, content in {"first.csv": lines, "headless.csv": lines[1:3], "second.csv": lines}.items():
+        (source / name).write_text("\n".join(content))
         main(["stream-csv", "--labelled", "--source", str(source), "--output", str(output)])
     assert len(pq.read_table(output / "passengers")) == 2 * 6
     quarantined = pq.read_table(output / "quarantine")["file_name"].to_pylist()
-    assert sorted(Path(name).name for name in quarantined) == ["first.csv"] * 13 + ["second.csv"] * 13
+    assert Counter(Path(name).name for name in quarantined) == {"first.csv": 13, "headless.csv": 2, "second.csv": 13}

@@ -122,6 +122,17 @@ def test_a_restart_runs_only_unfinished_trials_and_none_of_other_data(spark, tin
     assert (start(awkward), len(tried)) == ([1] * 6, 12)
 
 
+def test_a_trial_that_the_cluster_failed_is_tried_again(spark, tiny, tmp_path, monkeypatch):
+    def states() -> list[tuple]:
+        plan = SearchPlan(trials=2, families=[LOGISTIC_REGRESSION])
+        return rows_of(run_tuning(spark, Inputs.in_folder(tiny), str(tmp_path), plan).select("trial_state"))
+
+    with monkeypatch.context() as patch:
+        patch.setattr(Search, "_fit_and_score", lambda *_: spark.sql("SELECT raise_error('executor lost')").collect())
+        assert states() == [("failed",)] * 2
+    assert states() == [("complete",)] * 2
+
+
 def test_the_whole_flow_trains_the_winners_and_does_not_tune_twice(spark, tiny, tmp_path, tried):
     def start():
         plan = SearchPlan(f"{tiny}/trial_queue.parquet")
