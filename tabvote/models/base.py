@@ -49,6 +49,11 @@ def require_valid(params: object, **conditions: bool) -> None:
             raise ValueError(f"invalid {name}: {getattr(params, name)!r}")
 
 
+def require_counts(params: object, *names: str) -> None:
+    values = {name: getattr(params, name) for name in names}
+    require_valid(params, **{name: isinstance(value, int) and value > 0 for name, value in values.items()})
+
+
 def save_tensors(spark: SparkSession, folder: str, tensors: Mapping[str, np.ndarray]) -> None:
     rows = [(name, tensor.shape, tensor.astype(float).ravel()) for name, tensor in tensors.items()]
     SAVED_WEIGHTS.save(spark, folder, rows)

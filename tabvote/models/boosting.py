@@ -20,8 +20,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tabvote.kernels.leaves import Node
-from tabvote.models.base import require_valid
-from tabvote.models.examples import Examples, Split
+from tabvote.models.base import require_counts, require_valid
+from tabvote.models.examples import Examples, Split, partitions_for
 from tabvote.models.trees import MAX_TREES, TreeModel
 from tabvote.operators.metrics import early_stop
 from tabvote.sources import files
@@ -30,6 +30,7 @@ from tabvote.spec import DEFAULT_SEED
 PATIENCE = 100
 NUMERIC_BINS = 64
 MAX_LEAVES = 1_024
+MIN_PARTITION_CELLS = 16_384
 # The bin edges of a quantile sketch may be off by this share of a bin.
 EDGE_ERROR = 0.05
 
@@ -53,12 +54,12 @@ class BoostingParams:
     reg_lambda: float = 0.0
 
     def __post_init__(self):
+        require_counts(self, "n_estimators", "num_leaves", "min_child_samples")
         require_valid(
             self,
-            n_estimators=1 <= self.n_estimators <= MAX_TREES,
+            n_estimators=self.n_estimators <= MAX_TREES,
             learning_rate=0 < self.learning_rate <= 1,
             num_leaves=2 <= self.num_leaves <= MAX_LEAVES,
-            min_child_samples=self.min_child_samples >= 1,
             colsample_bytree=0 < self.colsample_bytree <= 1,
             subsample=0 < self.subsample <= 1,
         )
@@ -88,7 +89,10 @@ class Booster:
         shares = [edge / bins for edge in range(1, bins)]
         quantiles = train.source.approxQuantile(numeric, shares, EDGE_ERROR / bins) if numeric else []
         self.edges = {name: sorted(set(edges)) for name, edges in zip(numeric, quantiles)}
-        self.cells = files.checkpoint(self._count_cells())
+        cells = files.checkpoint(self._count_cells())
+        partitions = partitions_for(train.spark, cells.count(), MIN_PARTITION_CELLS)
+        # MLlib pairs cells with their residuals by position, so their order is stored and never recomputed.
+        self.cells = files.checkpoint(cells.repartition(partitions, "features"))
 
     def fit(self, params: BoostingParams, seed: int = DEFAULT_SEED) -> TreeModel:
         if params.reg_alpha or params.reg_lambda:

@@ -11,7 +11,7 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 from pyspark import TaskContext
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tabvote.kernels.blocks import Block, Layout, rebatch
@@ -19,7 +19,6 @@ from tabvote.operators.encoding import FeatureEncoding
 from tabvote.operators.split import HOLDOUT, SPLIT, TRAIN, stratified_split
 from tabvote.spec import DEFAULT_SEED, FeatureSpec
 
-# Every core gets a partition unless that would make them tiny, and there are more once they would get too large.
 MIN_PARTITION_ROWS = 2_048
 MAX_PARTITION_ROWS = 4_000_000
 BLOCK_ROWS = 4_096
@@ -32,6 +31,12 @@ MAX_FETCHED_VALUES = 4_000_000
 _PARTIAL_SUMS = "chunk bigint, slot bigint, sums binary"
 
 
+def partitions_for(spark: SparkSession, rows: int, min_rows: int = MIN_PARTITION_ROWS) -> int:
+    """One partition per core, but fewer if they would be tiny and more if they would be too large."""
+    wanted = max(spark.sparkContext.defaultParallelism, math.ceil(rows / MAX_PARTITION_ROWS))
+    return min(wanted, math.ceil(rows / min_rows))
+
+
 def layout_of(encoding: FeatureEncoding) -> Layout:
     def per_feature(values: list, dtype: type) -> np.ndarray:
         return np.array(values, dtype).reshape(-1, 1)
@@ -67,8 +72,7 @@ class Examples:
         self.source = df
         self.spec = spec
         self.encoding = encoding or FeatureEncoding.fit(df, spec.numeric, spec.categorical)
-        wanted = max(self.spark.sparkContext.defaultParallelism, math.ceil(self.size / MAX_PARTITION_ROWS))
-        self.partitions = min(wanted, math.ceil(self.size / MIN_PARTITION_ROWS))
+        self.partitions = partitions_for(self.spark, self.size)
         layout = layout_of(self.encoding)
 
         def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -14,7 +14,7 @@ import json
 import logging
 import math
 import zipfile
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from typing import NamedTuple
 
 import numpy as np
@@ -22,7 +22,7 @@ from pyspark.sql import SparkSession
 
 from tabvote.kernels.blocks import Block
 from tabvote.kernels.network import Architecture, Network, train_block
-from tabvote.models.base import require_valid
+from tabvote.models.base import require_counts, require_valid
 from tabvote.models.examples import Examples, Split
 from tabvote.models.transformer import TransformerModel, architecture_for
 from tabvote.operators.metrics import early_stop
@@ -32,7 +32,6 @@ from tabvote.spec import DEFAULT_SEED
 
 logger = logging.getLogger(__name__)
 
-EPOCHS = 30
 PATIENCE = 5
 TRAINING_BLOCK_ROWS = 65_536
 # A block is shared between several copies of a narrow network, until a step has about this many activations per token,
@@ -57,10 +56,10 @@ class TransformerParams:
     weight_decay: float = 1e-5
     dropout: float = 0.1
     batch_size: int = 32
+    epochs: int = 30
 
     def __post_init__(self):
-        sizes = ("embed_dim", "num_heads", "ff_dim_factor", "num_layers", "batch_size")
-        require_valid(self, **{name: isinstance(getattr(self, name), int) and getattr(self, name) > 0 for name in sizes})
+        require_counts(self, "embed_dim", "num_heads", "ff_dim_factor", "num_layers", "batch_size", "epochs")
         if self.embed_dim % self.num_heads:
             raise ImpossibleShapeError(f"a width of {self.embed_dim} cannot be split into {self.num_heads} heads")
         require_valid(self, lr=self.lr >= 0, weight_decay=self.weight_decay >= 0, dropout=0 <= self.dropout < 1)
@@ -88,51 +87,28 @@ class _Progress(NamedTuple):
 def ft_fit(
     train: Examples,
     params: TransformerParams,
-    epochs: int = EPOCHS,
     seed: int = DEFAULT_SEED,
     checkpoints: str | None = None,
+    holdout: Examples | None = None,
+    patience: int = PATIENCE,
 ) -> tuple[TransformerModel, list[Epoch]]:
-    """Trains until ``epochs`` are done.
+    """Returns the last epoch's network and the history of all epochs.
 
     With a ``checkpoints`` folder, progress is stored after every epoch, and a fit of the same rows, parameters and
-    seed carries on from the last complete checkpoint.
+    seed carries on from the last complete checkpoint, also towards more epochs than were first asked for.
     """
-    return _train(train, None, params, epochs, None, seed, checkpoints)
-
-
-def ft_fit_early_stop(
-    split: Split,
-    params: TransformerParams,
-    epochs: int = EPOCHS,
-    patience: int = PATIENCE,
-    seed: int = DEFAULT_SEED,
-    checkpoints: str | None = None,
-) -> tuple[TransformerModel, list[Epoch]]:
-    """As ``ft_fit``, but stops after ``patience`` epochs without a lower hold-out loss. The last weights are kept."""
-    return _train(split.train, split.holdout, params, epochs, patience, seed, checkpoints)
-
-
-def _train(
-    train: Examples,
-    holdout: Examples | None,
-    params: TransformerParams,
-    epochs: int,
-    patience: int | None,
-    seed: int,
-    checkpoints: str | None,
-) -> tuple[TransformerModel, list[Epoch]]:
     train.require_both_labels()
-    width = params.embed_dim
-    architecture = architecture_for(train.encoding, width, params.num_heads, width * params.ff_dim_factor, params.num_layers)
+    inner_width = params.embed_dim * params.ff_dim_factor
+    architecture = architecture_for(train.encoding, params.embed_dim, params.num_heads, inner_width, params.num_layers)
     progress = None
     if checkpoints:
-        fit_id = hashlib.sha256(repr((params, seed, train.fingerprint, holdout and holdout.fingerprint)).encode())
-        checkpoints = files.join(checkpoints, fit_id.hexdigest()[:16])
-        progress = _load_progress(train.spark, checkpoints, epochs)
+        identity = (replace(params, epochs=1), seed, train.fingerprint, holdout and holdout.fingerprint)
+        checkpoints = files.join(checkpoints, hashlib.sha256(repr(identity).encode()).hexdigest()[:16])
+        progress = _load_progress(train.spark, checkpoints, params.epochs)
     progress = progress or _Progress(_initial_state(architecture, seed), 0.0, [])
     attempt = progress.history[-1].attempt + 1 if progress.history else 1
 
-    for epoch_no in range(len(progress.history) + 1, epochs + 1):
+    for epoch_no in range(len(progress.history) + 1, params.epochs + 1):
         if holdout and early_stop([epoch.val_loss for epoch in progress.history], patience).step:
             break
         state, steps, rows, loss = _run_epoch(train, architecture, params, progress, (seed, epoch_no))
@@ -144,6 +120,13 @@ def _train(
     return TransformerModel(train.encoding, architecture, progress.state[0]), progress.history
 
 
+def ft_fit_early_stop(
+    split: Split, params: TransformerParams, patience: int = PATIENCE, seed: int = DEFAULT_SEED
+) -> tuple[TransformerModel, list[Epoch]]:
+    """Validates after every epoch, and stops after ``patience`` of them without a lower hold-out loss."""
+    return ft_fit(split.train, params, seed, holdout=split.holdout, patience=patience)
+
+
 def _run_epoch(
     train: Examples, architecture: Architecture, params: TransformerParams, progress: _Progress, seed: tuple[int, ...]
 ) -> tuple[np.ndarray, float, int, float]:
@@ -167,7 +150,10 @@ def _run_epoch(
 
 
 def _initial_state(architecture: Architecture, seed: int) -> np.ndarray:
-    """Normal embeddings, Xavier-uniform attention inputs, unit norms, and other layers uniform by their fan-in."""
+    """Normal embeddings, Xavier-uniform attention inputs, unit norms, and other layers uniform by their fan-in.
+
+    The biases of attention and of the norms start at zero, and so do the moments.
+    """
     size = sum(map(math.prod, architecture.shapes().values()))
     if size > MAX_WEIGHTS:
         raise TooLargeError(f"the network would have {size} weights, more than {MAX_WEIGHTS}")
@@ -183,8 +169,9 @@ def _initial_state(architecture: Architecture, seed: int) -> np.ndarray:
                 tensor[:] = 1
             case [_, "q" | "k" | "v", "weight"]:
                 tensor[:] = random.uniform(-1, 1, tensor.shape) * math.sqrt(6 / (4 * architecture.width))
-            case [part, "ff1" | "ff2" as layer, _] | ["head" as part, "out" as layer, _] | [part, layer, "weight"]:
-                tensor[:] = random.uniform(-1, 1, tensor.shape) / math.sqrt(tensors[f"{part}.{layer}.weight"].shape[1])
+            case [_, "ff1" | "ff2", _] | [_, "out", "weight"] | ["head", "out", "bias"]:
+                fan_in = tensors[name.replace(".bias", ".weight")].shape[1]
+                tensor[:] = random.uniform(-1, 1, tensor.shape) / math.sqrt(fan_in)
     return state
 
 

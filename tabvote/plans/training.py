@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -11,7 +12,6 @@ from tabvote.models import boosting, transformer_training
 from tabvote.models.base import Classifier
 from tabvote.models.ensemble import Ensemble, Params, fit_classifier, make_params
 from tabvote.models.examples import Examples, split_examples
-from tabvote.models.transformer_training import EPOCHS
 from tabvote.operators.frames import use_all_cores
 from tabvote.operators.metrics import early_stop
 from tabvote.operators.split import HOLDOUT, SPLIT, TRAIN, stratified_split
@@ -138,13 +138,13 @@ def ft_fit_resume(spark: SparkSession, data_dir: str) -> DataFrame:
     """The history of a transformer fit that is stopped early and started again from its inputs and checkpoints."""
     checkpoints = files.scratch_path(spark, "checkpoints")
 
-    def train_until(epochs: int) -> list[transformer_training.Epoch]:
-        params = _params(spark, data_dir, FT_TRANSFORMER)
+    def start(**limits: int) -> list[transformer_training.Epoch]:
+        params = replace(_params(spark, data_dir, FT_TRANSFORMER), **limits)
         with Examples(_labelled(spark, data_dir), SPEC) as train:
-            return transformer_training.ft_fit(train, params, epochs, checkpoints=checkpoints)[1]
+            return transformer_training.ft_fit(train, params, checkpoints=checkpoints)[1]
 
-    train_until(EPOCHS_BEFORE_STOP)
-    return local_frame(spark, train_until(EPOCHS), TRAINING_HISTORY.schema).drop("val_loss", "val_accuracy")
+    start(epochs=EPOCHS_BEFORE_STOP)
+    return local_frame(spark, start(), TRAINING_HISTORY.schema).drop("val_loss", "val_accuracy")
 
 
 def holdout_model_comparison(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -20,7 +20,7 @@ from tabvote.plans.scoring import vote
 from tabvote.sources import files
 from tabvote.sources.csv_files import accepted_lines, parse_lines, rejected_lines, settle_headers
 from tabvote.sources.tables import MANIFEST_LINES, PASSENGER_FEED, PASSENGERS_TRAIN
-from tabvote.streaming.job import StreamJob
+from tabvote.streaming.job import StreamJob, first_arrivals
 
 
 def ingest_job(lines: DataFrame, output: str) -> StreamJob:
@@ -36,7 +36,7 @@ def feature_job(messages: DataFrame, labelled: DataFrame, output: str) -> Stream
     """Appends each message once: to ``features`` if frozen fill values complete it, else to ``quarantine``."""
     imputer = frozen_fill_values(labelled, output)
     return (
-        StreamJob(message_features(messages, imputer).dropDuplicates(["message_id"]), output)
+        StreamJob(first_arrivals(message_features(messages, imputer)), output)
         .append_to("quarantine", incomplete_messages)
         .append_to("features", complete_messages)
     )

@@ -31,6 +31,17 @@ STATE_SETTINGS = {
 }
 
 
+def first_arrivals(stream: DataFrame) -> DataFrame:
+    """Each distinct row once, in the batch in which it first arrives. Pass only the columns that are needed.
+
+    ``dropDuplicates`` would shuffle all copies of a row to one task; an aggregate merges them beforehand. In a stream
+    the current time is that of the batch, also in a replay, so a row is new as long as it has been seen at one time.
+    """
+    is_new = F.min("_batch_time") == F.max("_batch_time")
+    seen = stream.withColumn("_batch_time", F.current_timestamp()).groupBy(*stream.columns).agg(is_new.alias("_is_new"))
+    return seen.where("_is_new").drop("_is_new")
+
+
 class _Sink(NamedTuple):
     table: IncrementalTable
     derive: Callable[[DataFrame, int], DataFrame]

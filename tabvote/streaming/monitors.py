@@ -2,12 +2,15 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tabvote.functions.columns import null_if_nan, utc_date
+from tabvote.functions.columns import is_missing, null_if_nan, utc_date
 from tabvote.functions.logits import cross_entropy, logit_to_label
 from tabvote.operators.completeness import null_profile
+from tabvote.operators.frames import sum_per_key
 from tabvote.operators.impute import Imputer, fill_cells
 from tabvote.operators.tallies import count_values
 from tabvote.plans.passengers import AGE_RULE, FILL_RULES, PORT_RULE, SPEC, with_derived
@@ -17,7 +20,7 @@ from tabvote.plans.trial_log import SEARCH_KEY, TIE_BREAK
 from tabvote.sources import files
 from tabvote.sources.tables import MODEL_SCORES, PASSENGER_FEED, PASSENGERS_TRAIN, RECORD_COLUMNS, TRIAL_LOG, Table
 from tabvote.spec import LABEL_COLUMNS
-from tabvote.streaming.job import StreamJob
+from tabvote.streaming.job import StreamJob, first_arrivals
 from tabvote.tuning.winners import COMPLETE, FAILED, PRUNED, winner
 
 METRICS_KEY = ("run_id", "model_family", "scored_day")
@@ -26,9 +29,14 @@ FILL_VALUES_SCHEMA = "pclass int, title string, group_rows bigint, fill_age doub
 
 def null_profile_job(messages: DataFrame, output: str) -> StreamJob:
     """Keeps the missing values per day and column in the table ``missing``. Each message counts once."""
-    days = messages.dropDuplicates(["message_id"]).withColumn("sent_day", utc_date("sent_at"))
-    profile = null_profile(days, RECORD_COLUMNS, by=["sent_day"]).withColumnRenamed("cells", "messages")
-    return StreamJob(profile, output).upsert_into("missing", ["sent_day", "column_name"])
+    # Only whether a value is there matters, and that keeps the state small.
+    presence = (F.when(~is_missing(messages, name), True).alias(name) for name in RECORD_COLUMNS)
+    days = first_arrivals(messages.select("message_id", utc_date("sent_at").alias("sent_day"), *presence))
+
+    def profile(batch: DataFrame) -> DataFrame:
+        return null_profile(batch, RECORD_COLUMNS, by=["sent_day"]).withColumnRenamed("cells", "messages")
+
+    return StreamJob(days, output).merge_into("missing", partial(sum_per_key, keys=["sent_day", "column_name"]), profile)
 
 
 def fill_values_job(labelled: DataFrame, output: str) -> StreamJob:
@@ -57,8 +65,8 @@ def vote_job(scores: DataFrame, output: str) -> StreamJob:
 
 def metrics_job(scores: DataFrame, truth: DataFrame, output: str) -> StreamJob:
     """Keeps every model's daily accuracy and log loss in the table ``metrics``. Each score counts once."""
-    usable = scores.where(null_if_nan("logit").isNotNull()).dropDuplicates(["score_id"])
-    days = usable.withColumn("scored_day", utc_date("scored_at")).select(*METRICS_KEY, SPEC.id, "logit")
+    usable = scores.where(null_if_nan("logit").isNotNull()).withColumn("scored_day", utc_date("scored_at"))
+    days = first_arrivals(usable.select("score_id", *METRICS_KEY, SPEC.id, "logit"))
     return StreamJob(days, output).merge_into("metrics", _pool_metrics, lambda batch: _batch_metrics(batch, truth))
 
 
@@ -84,12 +92,25 @@ def _pool_metrics(metrics: DataFrame) -> DataFrame:
 
 
 def search_progress_job(trials: DataFrame, output: str) -> StreamJob:
-    """Keeps each search's trial counts and its best trial so far in the table ``progress``."""
-    by_state = [F.count_if(F.col("trial_state") == state).alias(f"{state}_trials") for state in (COMPLETE, PRUNED, FAILED)]
-    best = [winner(TIE_BREAK)[name].alias(f"best_{name}") for name in ("trial_no", "score", "params")]
-    once = trials.drop("error_text", "logged_at").dropDuplicates(["trial_id"])
-    progress = once.groupBy(*SEARCH_KEY).agg(F.count("*").alias("trials"), *by_state, *best)
-    return StreamJob(progress, output).upsert_into("progress", SEARCH_KEY)
+    """Keeps each search's trial counts and its ``best`` trial so far in the table ``progress``."""
+    by_state = {f"{state}_trials": F.count_if(F.col("trial_state") == state) for state in (COMPLETE, PRUNED, FAILED)}
+    counts = {"trials": F.count("*")} | by_state
+
+    def summarise(batch: DataFrame) -> DataFrame:
+        totals = (count.alias(name) for name, count in counts.items())
+        return batch.groupBy(*SEARCH_KEY).agg(*totals, winner(TIE_BREAK).alias("best"))
+
+    def pool(progress: DataFrame) -> DataFrame:
+        totals = (F.sum(name).alias(name) for name in counts)
+        return progress.groupBy(*SEARCH_KEY).agg(*totals, F.min("best").alias("best"))
+
+    once = first_arrivals(trials.drop("error_text", "logged_at"))
+    return StreamJob(once, output).merge_into("progress", pool, summarise)
+
+
+def read_progress(job: StreamJob) -> DataFrame:
+    best = {f"best_{name}": F.col("best")[name] for name in ("trial_no", "score", "params")}
+    return job.read("progress").withColumns(best).drop("best")
 
 
 def stream_null_profile(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -115,7 +136,7 @@ def stream_model_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_search_progress(spark: SparkSession, data_dir: str) -> DataFrame:
     """Trial counts and the best trial of every sweep and family, after all trials have arrived."""
-    return search_progress_job(*_source_and_output(spark, data_dir, TRIAL_LOG)).catch_up().read("progress")
+    return read_progress(search_progress_job(*_source_and_output(spark, data_dir, TRIAL_LOG)).catch_up())
 
 
 def _source_and_output(spark: SparkSession, data_dir: str, table: Table) -> tuple[DataFrame, str]:

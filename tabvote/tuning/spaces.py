@@ -108,7 +108,7 @@ SEARCH_SPACES: Mapping[str, Space] = {
     },
 }
 
-# Narrow networks and short boosting schedules, for a search that takes minutes instead of hours on a few cores.
+# Narrow networks, shallow trees and short schedules, for a search that takes minutes instead of hours.
 # Parameters that change no fit are left out.
 COMPACT_SPACES: Mapping[str, Space] = {
     FT_TRANSFORMER: {
@@ -119,13 +119,14 @@ COMPACT_SPACES: Mapping[str, Space] = {
         "lr": LogUniform(1e-3, 3e-2),
         "weight_decay": LogUniform(1e-6, 1e-3),
         "dropout": Uniform(0.0, 0.4),
-        "batch_size": Choice((128, 256)),
+        "batch_size": Choice((64, 128)),
+        "epochs": Integers(6, 12),
     },
     BOOSTED_TREES: {
-        "n_estimators": Integers(8, 24),
+        "n_estimators": Integers(6, 16),
         "learning_rate": LogUniform(0.05, 0.3),
-        "num_leaves": Integers(8, 40),
-        "max_depth": Integers(2, 5),
+        "num_leaves": Integers(8, 32),
+        "max_depth": Integers(2, 4),
         "colsample_bytree": Uniform(0.4, 1.0),
         "min_child_samples": Integers(5, 100),
     },

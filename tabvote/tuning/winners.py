@@ -17,7 +17,10 @@ def competes() -> Column:
 
 
 def winner(tie_break: Sequence[str] = ("trial_no",)) -> Column:
-    """An aggregate: the winner's tie-break columns, score and params as a struct, or null if no trial competes."""
+    """An aggregate: the winner's tie-break columns, score and params as a struct, or null if no trial competes.
+
+    The least of several such structs is the winner among them.
+    """
     return F.min(F.when(competes(), F.struct((-F.col("score")).alias("rank"), *tie_break, "score", "params")))
 
 

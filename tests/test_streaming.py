@@ -57,14 +57,18 @@ def run_roughly(spark, tiny, tmp_path, monkeypatch):
         (PASSENGER_FEED, monitors.null_profile_job, "missing", monitors_sql.DAILY_NULL_PROFILE),
         (PASSENGERS_TRAIN, monitors.fill_values_job, "fill_values", monitors_sql.FILL_VALUES),
         (MODEL_SCORES, monitors.vote_job, "votes", score_log_sql.VOTES),
-        (TRIAL_LOG, monitors.search_progress_job, "progress", monitors_sql.SEARCH_PROGRESS),
     ],
-    ids=["null profile", "fill values", "votes", "search progress"],
+    ids=["null profile", "fill values", "votes"],
 )
 def test_monitors_end_like_the_batch(tiny, run_roughly, table, make_job, result, sql):
     assert_matches_sql(run_roughly(table, make_job).read(result), tiny, sql)
 
 
+def test_search_progress_ends_like_the_batch(tiny, run_roughly):
+    job = run_roughly(TRIAL_LOG, monitors.search_progress_job)
+    assert_matches_sql(monitors.read_progress(job), tiny, monitors_sql.SEARCH_PROGRESS)
+
+
 def test_metrics_end_like_the_batch(spark, tiny, run_roughly):
     job = run_roughly(MODEL_SCORES, lambda scores, output: monitors.metrics_job(scores, labels(spark, tiny), output))
     assert_matches_sql(job.read("metrics"), tiny, monitors_sql.DAILY_METRICS)

@@ -1,4 +1,5 @@
 import math
+from dataclasses import replace
 from types import SimpleNamespace
 
 import numpy as np
@@ -83,7 +84,7 @@ def test_copies_train_as_if_each_were_alone_with_its_share(weights, block):
 
 def test_a_trained_network_is_saved_in_the_documented_layout(spark, tiny, labelled, tmp_path):
     with Examples(labelled, SPEC) as train:
-        ft_fit(train, PARAMS, epochs=2)[0].save(spark, str(tmp_path))
+        ft_fit(train, replace(PARAMS, epochs=2))[0].save(spark, str(tmp_path))
     network = brute_force.SavedWeights(str(tmp_path), PARAMS.num_heads)
     expected = [(row["passenger_id"], network.network_logit(row)) for row in brute_force.feature_rows(tiny, True)]
     scored = TransformerModel.load(spark, str(tmp_path)).transform(labelled)
@@ -93,23 +94,23 @@ def test_a_trained_network_is_saved_in_the_documented_layout(spark, tiny, labell
 def test_a_fit_repeats_after_losing_its_cache_and_for_any_row_order(labelled, monkeypatch):
     monkeypatch.setattr(transformer_training, "TRAINING_BLOCK_ROWS", 300)
     with Examples(labelled, SPEC) as train:
-        _, history = ft_fit(train, PARAMS, epochs=2)
+        _, history = ft_fit(train, replace(PARAMS, epochs=2))
         train.packs.unpersist(blocking=True)
-        assert ft_fit(train, PARAMS, epochs=2)[1] == history
-        assert ft_fit(train, PARAMS, epochs=2, seed=7)[1] != history
+        assert ft_fit(train, replace(PARAMS, epochs=2))[1] == history
+        assert ft_fit(train, replace(PARAMS, epochs=2), seed=7)[1] != history
     with Examples(labelled.repartition(3).sortWithinPartitions(SPEC.label), SPEC, train.encoding) as reordered:
-        assert ft_fit(reordered, PARAMS, epochs=2)[1] == history
+        assert ft_fit(reordered, replace(PARAMS, epochs=2))[1] == history
     assert [epoch.rows_seen for epoch in history] == [train.size] * 2
 
 
 def test_a_restart_ignores_a_half_written_checkpoint(labelled, tmp_path):
     with Examples(labelled, SPEC) as train:
-        unbroken, unbroken_history = ft_fit(train, PARAMS, epochs=5)
-        ft_fit(train, PARAMS, epochs=3, checkpoints=str(tmp_path))
+        unbroken, unbroken_history = ft_fit(train, replace(PARAMS, epochs=5))
+        ft_fit(train, replace(PARAMS, epochs=3), checkpoints=str(tmp_path))
         # Cut the last checkpoint short, as a crash while writing would.
         [last] = tmp_path.glob("*/epoch-00003.npz")
         last.write_bytes(last.read_bytes()[:1000])
-        resumed, history = ft_fit(train, PARAMS, epochs=5, checkpoints=str(tmp_path))
+        resumed, history = ft_fit(train, replace(PARAMS, epochs=5), checkpoints=str(tmp_path))
     assert [(epoch.epoch_no, epoch.attempt) for epoch in history] == [(1, 1), (2, 1), (3, 2), (4, 2), (5, 2)]
     assert [epoch.train_loss for epoch in history] == [epoch.train_loss for epoch in unbroken_history]
     assert np.array_equal(resumed.weights, unbroken.weights)
@@ -117,8 +118,8 @@ def test_a_restart_ignores_a_half_written_checkpoint(labelled, tmp_path):
 
 def test_checkpoints_of_other_rows_are_not_resumed(labelled, tmp_path):
     with Examples(labelled, SPEC) as train, Examples(labelled.where("pclass > 1"), SPEC) as other:
-        ft_fit(train, PARAMS, epochs=1, checkpoints=str(tmp_path))
-        _, history = ft_fit(other, PARAMS, epochs=2, checkpoints=str(tmp_path))
+        ft_fit(train, replace(PARAMS, epochs=1), checkpoints=str(tmp_path))
+        _, history = ft_fit(other, replace(PARAMS, epochs=2), checkpoints=str(tmp_path))
     assert [(epoch.attempt, epoch.rows_seen) for epoch in history] == [(1, other.size)] * 2
 
 
