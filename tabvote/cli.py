@@ -79,9 +79,10 @@ def tune(spark, args):
 @command(*PASSENGERS, "params", "family", "seed", "single-file")
 def predict(spark, args):
     """Fit on all labelled passengers, score the others, vote and write the submissions."""
+    inputs = _inputs(args)
     if args.family:
-        return run_single_model(spark, _inputs(args), args.params, args.output, args.family, args.seed, args.single_file)
-    return run_prediction(spark, _inputs(args), args.params, args.output, args.seed, args.single_file)
+        return run_single_model(spark, inputs, args.params, args.output, args.family, args.seed, args.single_file)
+    return run_prediction(spark, inputs, args.params, args.output, args.seed, args.single_file)
 
 
 @command(*PASSENGERS, *SEARCH, "single-file")

@@ -22,7 +22,7 @@ class ModelNotFoundError(LookupError):
 
 
 class Classifier(Model):
-    """A fitted binary classifier. ``transform`` adds logit, probability and predicted to complete, unencoded features."""
+    """A fitted binary classifier. ``transform`` adds logit, probability and predicted to complete features."""
 
     @abstractmethod
     def logit(self) -> Column:

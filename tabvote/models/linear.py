@@ -129,7 +129,8 @@ def _solve_by_lbfgs(train: Examples, candidates: Sequence[LogisticParams]) -> li
     stages = [VectorAssembler(inputCols=[*scaled, *indicators.values()], outputCol="_features")]
     if indicators:
         # With "keep", the position that is dropped is the extra one for unknown codes.
-        stages.insert(0, OneHotEncoder(inputCols=[*indicators], outputCols=[*indicators.values()], handleInvalid="keep"))
+        one_hot = OneHotEncoder(inputCols=[*indicators], outputCols=[*indicators.values()], handleInvalid="keep")
+        stages.insert(0, one_hot)
     codes = {known.column: known.code() for known in train.encoding.dictionaries}
     rows = train.source.withColumns(scaled | codes | {"_label": train.source[train.spec.label].cast("double")})
     design = Pipeline(stages=stages).fit(rows).transform(rows)

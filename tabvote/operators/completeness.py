@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tabvote.functions.columns import is_missing, usable
+from tabvote.functions.columns import constant, is_missing, usable
 
 
 class IncompleteDataError(ValueError):
@@ -35,37 +35,33 @@ def null_profile(df: DataFrame, columns: Sequence[str], by: Sequence[str] = (),
     return profile.select(*by, F.stack(F.lit(len(entries)), *values).alias("column_name", "cells", "missing"))
 
 
-def completeness_report(df: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """The gate's verdict as rows of (feature, checked_rows, missing_rows, batch_passes), without raising."""
-    counts = F.create_map(*(part for name in columns for part in (F.lit(name), _unusable_rows(df, name))))
-    return (
-        df.agg(F.count("*").alias("checked_rows"), counts.alias("counts"))
-        .select(
-            F.explode("counts").alias("feature", "missing_rows"),
-            "checked_rows",
-            (F.array_max(F.map_values("counts")) == 0).alias("batch_passes"),
-        )
-        .select("feature", "checked_rows", "missing_rows", "batch_passes")
-    )
-
-
 def require_complete(df: DataFrame, columns: Sequence[str], may_hold_nan: bool = True) -> DataFrame:
     """Returns ``df`` unchanged, or raises ``IncompleteDataError`` if a value is null or NaN. It never drops a row.
 
     Where NaN is ruled out, Spark doesn't even read the columns that it knows can't be null.
     """
-    present = (F.count(usable(df, name) if may_hold_nan else name) for name in columns)
-    checked_rows, *counts = df.agg(F.count("*"), *present).first()
-    missing = [checked_rows - count for count in counts]
+    checked_rows, missing = _count_missing(df, columns, may_hold_nan).first()
     if any(missing):
         raise IncompleteDataError(dict(zip(columns, missing)), checked_rows)
     return df
 
 
+def completeness_report(df: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """What ``require_complete`` finds, as rows of (feature, checked_rows, missing_rows, batch_passes)."""
+    counts = F.map_from_arrays(constant(list(columns), "array<string>"), "missing")
+    return (
+        _count_missing(df, columns, may_hold_nan=True)
+        .select("*", F.explode(counts).alias("feature", "missing_rows"))
+        .select("feature", "checked_rows", "missing_rows", (F.array_max("missing") == 0).alias("batch_passes"))
+    )
+
+
+def _count_missing(df: DataFrame, columns: Sequence[str], may_hold_nan: bool) -> DataFrame:
+    rows = F.count("*")
+    missing = (rows - F.count(usable(df, name) if may_hold_nan else name) for name in columns)
+    return df.agg(rows.alias("checked_rows"), F.array(*missing).alias("missing"))
+
+
 def missing_columns(df: DataFrame, columns: Sequence[str]) -> Column:
     """Per row, the list of the columns that are null or NaN in it."""
     return F.array_compact(F.array(*(F.when(usable(df, name).isNull(), name) for name in columns)))
-
-
-def _unusable_rows(df: DataFrame, name: str) -> Column:
-    return F.count_if(usable(df, name).isNull())

@@ -7,6 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tabvote.sources.files import count_input_files
 from tabvote.spec import FeatureSpec
 
 ORIGIN = "is_train"
@@ -59,4 +60,4 @@ def use_all_cores(df: DataFrame, key: str) -> DataFrame:
     An input of many files already keeps every core busy and is not shuffled.
     """
     cores = df.sparkSession.sparkContext.defaultParallelism
-    return df.repartition(cores, key) if 0 < len(df.inputFiles()) < cores else df
+    return df.repartition(cores, key) if 0 < count_input_files(df) < cores else df

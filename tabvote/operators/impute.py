@@ -83,7 +83,9 @@ class Imputer(Model):
         return cls._learn(counts.sparkSession, lambda names: counts.where(F.col("tally").isin(names)), rules)
 
     @classmethod
-    def _learn(cls, spark: SparkSession, cells_for: Callable[[list[str]], DataFrame], rules: Sequence[FillRule]) -> Imputer:
+    def _learn(
+        cls, spark: SparkSession, cells_for: Callable[[Sequence[str]], DataFrame], rules: Sequence[FillRule]
+    ) -> Imputer:
         def learn(kind: type) -> Lookup:
             names = [tally.name for tally in _tallies(rules, kind)]
             return select_medians(cells_for, names) if kind is MedianRule else lookup_of(modes_of(cells_for(names)))

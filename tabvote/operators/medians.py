@@ -1,4 +1,4 @@
-"""Exact medians by selection: the values are neither sorted nor shuffled, and no task holds a group.
+"""Exact medians by selection: only bucket counts are shuffled, so no task ever holds the values of a large group.
 
 A pass counts each group's values in buckets and finds the bucket with the middle ranks. If its least and greatest
 value don't settle the median, the next pass divides just that bucket more finely. Ages need one pass and prices two,
@@ -13,7 +13,7 @@ from functools import partial, reduce
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tabvote.operators.lookup import InlineLookup, Lookup, lookup_of, stack_lookups
+from tabvote.operators.lookup import InlineLookup, JoinedLookup, Lookup, lookup_of, stack_lookups
 from tabvote.operators.tallies import Tally, cells_of, count_values, group_columns, with_every_column
 from tabvote.sources.files import checkpoint
 
@@ -44,59 +44,60 @@ def select_medians(cells_for: Callable[[Sequence[str]], DataFrame], names: Seque
 
     ``cells_for`` gives the cells of some of the tallies, counted or not.
     """
-    cells, bucket = cells_for(names), _FIRST_BUCKET
-    groups, settled = group_columns(cells), []
-    unsettled: Lookup | None = None
-    while True:
-        middles = _find_middles(cells, groups, bucket)
-        found = lookup_of(middles if isinstance(unsettled, InlineLookup) else checkpoint(middles))
+    cells, settled = cells_for(names), []
+    found = lookup_of(checkpoint(_find_middles(cells, group_columns(cells), _FIRST_BUCKET)))
+    while unsettled := found.where("is_settled", False):
         settled.append(found.where("is_settled", True))
-        unsettled = found.where("is_settled", False)
-        if not unsettled:
-            return reduce(stack_lookups, settled)
-        by_tally = {name: part for name in names if (part := unsettled.where("tally", name))}
-        names, bucket = list(by_tally), _FINER_BUCKET
+        by_tally = {name: groups for name in names if (groups := unsettled.where("tally", name))}
         if isinstance(unsettled, InlineLookup):
-            cells = _with_bounds(cells_for(names), unsettled)
+            found = _refine(cells_for(list(by_tally)), unsettled)
         else:
-            cells = reduce(lambda first, second: first.union(second), (_with_bounds(cells_for([name]), by_tally[name]) for name in names))
+            # Taken one by one, only the tallies that have many open groups need a join.
+            found = reduce(stack_lookups, (_refine(cells_for([name]), groups) for name, groups in by_tally.items()))
+    return reduce(stack_lookups, [*settled, found])
 
 
-def _with_bounds(cells: DataFrame, unsettled: Lookup) -> DataFrame:
-    """The cells of the unsettled groups, each with the bounds of its group's middle bucket."""
-    groups = group_columns(cells)
-    if not isinstance(unsettled, InlineLookup):
-        # Equal cells would get the same salt in the join, so they are merged first.
-        cells = checkpoint(count_values(cells))
-    cells, bounds = unsettled.find(cells, groups, "bounds")
-    return cells.select(*groups, "number_value", "value_rows", F.inline(bounds))
+def _refine(cells: DataFrame, unsettled: Lookup) -> Lookup:
+    """One more pass over the cells of the unsettled groups, dividing the bucket that holds each group's middle."""
+    groups, is_joined = group_columns(cells), isinstance(unsettled, JoinedLookup)
+    # In a join, equal cells would get the same salt, so they are merged first.
+    cells, bounds = unsettled.find(checkpoint(count_values(cells)) if is_joined else cells, groups, "bounds")
+    middles = _find_middles(cells.select("*", F.inline(bounds)), groups, _FINER_BUCKET)
+    return lookup_of(checkpoint(middles) if is_joined else middles)
 
 
 def _find_middles(cells: DataFrame, groups: Sequence[str], bucket: str) -> DataFrame:
     """Per group, its median if the buckets settle it, else the bounds of the bucket that holds it, as a list of one."""
     buckets = cells.groupBy(*groups, F.expr(f"{bucket} AS bucket")).agg(
-        F.expr("sum(value_rows) AS bucket_rows"), F.expr("min(number_value) AS low"), F.expr("max(number_value) AS high")
+        F.expr("sum(value_rows) AS bucket_rows"),
+        F.expr("min(number_value) AS low"),
+        F.expr("max(number_value) AS high"),
     )
     group, values = Window.partitionBy(*groups).orderBy("bucket"), F.expr("sum(if(bucket IS NULL, 0, bucket_rows))")
     ranked = buckets.select(
         "*",
         values.over(group.rowsBetween(Window.unboundedPreceding, Window.currentRow)).alias("last_rank"),
         values.over(group.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)).alias("ranks"),
+    ).selectExpr(
+        "*",
+        "last_rank - bucket_rows + 1 AS first_rank",
+        "(ranks + 1) DIV 2 AS lower_middle",
+        "ranks DIV 2 + 1 AS upper_middle",
     )
 
-    def at(rank: str, value: str) -> str:
-        return f"max({value}) FILTER (WHERE {rank} BETWEEN last_rank - bucket_rows + 1 AND last_rank)"
+    def in_bucket_of(rank: str, value: str) -> str:
+        return f"max({value}) FILTER (WHERE {rank} BETWEEN first_rank AND last_rank)"
 
     def value_at(rank: str) -> str:
-        is_first = f"{rank} = last_rank - bucket_rows + 1"
-        return at(rank, f"CASE WHEN low = high OR {is_first} THEN low WHEN {rank} = last_rank THEN high END")
+        known = f"CASE WHEN low = high OR {rank} = first_rank THEN low WHEN {rank} = last_rank THEN high END"
+        return in_bucket_of(rank, known)
 
-    lower, upper = "(ranks + 1) DIV 2", "ranks DIV 2 + 1"
-    median = f"{value_at(lower)} / 2 + {value_at(upper)} / 2"
+    median = f"{value_at('lower_middle')} / 2 + {value_at('upper_middle')} / 2"
+    least, greatest = in_bucket_of("lower_middle", "low"), in_bucket_of("lower_middle", "high")
     return ranked.groupBy(*groups).agg(
         F.expr("sum(bucket_rows) AS group_rows"),
         F.expr("max(ranks) AS observed"),
         F.expr(f"{median} AS median_value"),
         F.expr(f"{median} IS NOT NULL OR max(ranks) = 0 AS is_settled"),
-        F.expr(f"array(struct({at(lower, 'low')} AS least, {at(lower, 'high')} AS greatest)) AS bounds"),
+        F.expr(f"array(struct({least} AS least, {greatest} AS greatest)) AS bounds"),
     )

@@ -39,7 +39,7 @@ def stratified_split(df: DataFrame, label: str, id: str, holdout: float = 0.2, s
 def stratified_split_3way(
     df: DataFrame, label: str, id: str, set_aside: float = 0.3, test_share: float = 0.5, seed: int = DEFAULT_SEED
 ) -> DataFrame:
-    """Adds ``split_name``: ``set_aside`` of the rows leave 'train', and ``test_share`` of those are 'test', not 'val'."""
+    """Adds ``split_name``: 'train', or one of 'val' and 'test' for the rows that are set aside."""
 
     def quotas(sizes: Quotas) -> dict[str, Quotas]:
         aside = share_out(sizes, set_aside)

@@ -9,6 +9,8 @@ from __future__ import annotations
 
 from collections.abc import Collection, Sequence
 from dataclasses import dataclass
+from functools import reduce
+from operator import and_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -39,7 +41,7 @@ class Tally:
 
 
 def cells_of(df: DataFrame, tallies: Sequence[Tally], only: Collection[str] | None = None) -> DataFrame:
-    """One cell per row and tally, or per row and tally named in ``only``. A key is null where a tally doesn't use it."""
+    """One cell per row and tally, for all tallies or ``only`` some. A key is null where a tally doesn't use it."""
     keys = {key: F.lit(None).cast(df.schema[key].dataType).alias(key) for tally in tallies for key in tally.keys}
 
     def cell(tally: Tally) -> Column:
@@ -48,8 +50,8 @@ def cells_of(df: DataFrame, tallies: Sequence[Tally], only: Collection[str] | No
         number = value if isinstance(data_type, T.NumericType) else nothing
         text = nothing if isinstance(data_type, (T.FloatType, T.DoubleType)) else value
         name = F.lit(tally.name)
-        for key in tally.keys if tally.needs_keys else ():
-            name = F.when(observed(df, key).isNotNull(), name)
+        if tally.needs_keys:
+            name = F.when(reduce(and_, (observed(df, key).isNotNull() for key in tally.keys)), name)
         return F.struct(
             name.alias("tally"),
             *(key if key in tally.keys else unused for key, unused in keys.items()),

@@ -14,7 +14,9 @@ WITH curves AS (
     SELECT *, row_number() OVER (PARTITION BY fit_id ORDER BY epoch_no) AS step
     FROM ({EPOCH_METRICS}) WHERE phase = 'val'
 ), tracked AS (
-    SELECT *, min({{'loss': log_loss, 'step': step, 'epoch': epoch_no}}) OVER (PARTITION BY fit_id ORDER BY step) AS best
+    SELECT *,
+           min({{'loss': log_loss, 'step': step, 'epoch': epoch_no}})
+               OVER (PARTITION BY fit_id ORDER BY step) AS best
     FROM curves
 )
 SELECT fit_id, epoch_no AS stop_epoch, step - best.step >= 5 AS stopped, best.epoch AS best_epoch,

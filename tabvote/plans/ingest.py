@@ -1,4 +1,7 @@
-"""Loading and inspecting raw passenger CSV files that are stored as a table of lines."""
+"""Loading and inspecting raw passenger CSV files that are stored as a table of lines.
+
+``passengers.Inputs`` runs the same loading on the files themselves.
+"""
 
 from __future__ import annotations
 

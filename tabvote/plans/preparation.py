@@ -72,7 +72,10 @@ def prepare_features_train_only(spark: SparkSession, data_dir: str) -> DataFrame
 
 
 def prepare_features_from_csv(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Nine complete features for every accepted line of the raw CSV files."""
+    """Nine complete features for every accepted line of the raw CSV files, here from a table of their lines.
+
+    ``run_preparation`` does the same for a labelled and an unlabelled CSV path.
+    """
     output = files.scratch_path(spark, "features")
     return _prepare(load_csv_lines(MANIFEST_LINES.load(spark, data_dir), output), output).stacked()
 

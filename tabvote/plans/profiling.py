@@ -58,11 +58,13 @@ def group_median(spark: SparkSession, data_dir: str) -> DataFrame:
 def global_median(spark: SparkSession, data_dir: str) -> DataFrame:
     """The exact median age and fare of the labelled rows, of the scoring rows and of all rows."""
     origins = {"train": F.col(ORIGIN), "score": ~F.col(ORIGIN), "all": F.lit(True)}
-    columns = raw_passengers(spark, data_dir).select(
-        [F.when(rows, F.col(name)).alias(f"{name} {origin}") for name in ("age", "fare") for origin, rows in origins.items()]
-    )
+    values = {
+        f"{name} {origin}": F.when(belongs, F.col(name))
+        for name in ("age", "fare")
+        for origin, belongs in origins.items()
+    }
+    found = medians.global_median(raw_passengers(spark, data_dir).withColumns(values), list(values))
     words = F.split("column_name", " ")
-    found = medians.global_median(columns, columns.columns)
     return found.select(words[0].alias("column_name"), words[1].alias("origin"), "observed", "median_value")
 
 

@@ -98,8 +98,9 @@ def _tune(labelled: DataFrame, output: str, plan: SearchPlan, max_trials: int |
         else:
             search.run(candidates, max_trials)
     trials = files.replace_table(search.trials(candidates), output, "trials")
-    best = {trial.model_family: json.loads(trial.params) for trial in trials.where("is_best").collect()}
-    write_params(spark, files.join(output, PARAMS_FILE), {family: best[family] for family in FAMILIES if family in best})
+    best = sorted(trials.where("is_best").collect(), key=lambda trial: FAMILIES.index(trial.model_family))
+    params = {trial.model_family: json.loads(trial.params) for trial in best}
+    write_params(spark, files.join(output, PARAMS_FILE), params)
     return trials
 
 

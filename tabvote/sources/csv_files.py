@@ -94,7 +94,8 @@ def settle_headers(parsed: DataFrame, strict: bool = False) -> DataFrame:
         if strict:
             raise ValueError(f"{example.file_name} does not have the expected header")
         rows, is_headless = lookup_of(headless).find(parsed, ["file_name"], "headless")
-        parsed = rows.withColumn("outcome", F.coalesce(F.when(is_headless, WRONG_HEADER), "outcome")).select(*parsed.columns)
+        outcome = F.when(is_headless, WRONG_HEADER).otherwise(F.col("outcome"))
+        parsed = rows.withColumn("outcome", outcome).select(*parsed.columns)
     is_repeat = F.row_number().over(Window.partitionBy("file_name").orderBy("line_text")) > 1
     headers = parsed.where(is_header).withColumn("outcome", F.when(is_repeat, BAD_VALUE).otherwise(HEADER))
     return parsed.where(~is_header).unionByName(headers)

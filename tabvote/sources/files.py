@@ -20,7 +20,9 @@ def _locate(spark: SparkSession, path: str):
     location = spark._jvm.org.apache.hadoop.fs.Path(str(path))
     file_system = location.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf())
     # Hadoop keeps a checksum beside each local file, and would refuse a parameter file that was edited by hand.
-    return file_system.getRawFileSystem() if file_system.getScheme() == "file" else file_system, location
+    if file_system.getUri().getScheme() == "file":
+        file_system = file_system.getRawFileSystem()
+    return file_system, location
 
 
 def glob(spark: SparkSession, pattern: str) -> list[str]:
@@ -42,6 +44,11 @@ def stream_path(spark: SparkSession, path: str) -> str:
     return join(folder, f"{{{name}}}") if file_system.isFile(location) else path
 
 
+def count_input_files(df: DataFrame) -> int:
+    """Counts in the JVM, because ``inputFiles`` fetches the names into Python one at a time."""
+    return len(df._jdf.inputFiles())
+
+
 def require(spark: SparkSession, path: str, what: str) -> str:
     """Returns ``path``, or raises an error that says which input is absent."""
     if not exists(spark, path):
@@ -110,6 +117,6 @@ def table_path(folder: str, name: str) -> str:
 
 
 def replace_table(df: DataFrame, folder: str, name: str) -> DataFrame:
-    """Writes the table ``name`` in place of an earlier run's, and reads it back. The rest of ``folder`` is left alone."""
+    """Writes one table in place of an earlier run's, leaving the rest of ``folder`` alone, and reads it back."""
     df.write.parquet(table_path(folder, name), "overwrite")
     return df.sparkSession.read.schema(df.schema).parquet(table_path(folder, name))

@@ -2,7 +2,7 @@
 
 Spark replays a batch under the same number after a stop, and every table skips the numbers that it has committed, so
 a restart neither loses nor doubles rows. No job sets a watermark: a row counts however late it is. State therefore
-grows with the number of keys, so it is kept in RocksDB unless the session names a state store of its own.
+grows with the number of keys, and is kept in RocksDB unless the session names a state store of its own.
 """
 
 from __future__ import annotations
@@ -21,6 +21,7 @@ from tabvote.sources.incremental import IncrementalTable
 from tabvote.sources.small import local_frame
 
 Transform = Callable[[DataFrame], DataFrame]
+BatchTransform = Callable[[DataFrame, int], DataFrame]
 
 BATCH_NO = "batch_no"
 
@@ -44,14 +45,10 @@ def first_arrivals(stream: DataFrame) -> DataFrame:
 
 class _Sink(NamedTuple):
     table: IncrementalTable
-    derive: Callable[[DataFrame, int], DataFrame]
+    derive: BatchTransform
     replace: bool = False
 
 
-def _unchanged(df: DataFrame) -> DataFrame:
-    return df
-
-
 class StreamJob:
     """Tables are written in the order in which they are added; ``derive`` turns a batch into a table's rows."""
 
@@ -61,17 +58,20 @@ class StreamJob:
         self.output = output
         self._sinks: dict[str, _Sink] = {}
 
-    def append_to(self, name: str, derive: Transform = _unchanged) -> StreamJob:
+    def append_to(self, name: str, derive: Transform) -> StreamJob:
         return self._add(name, lambda batch, _: derive(batch))
 
-    def merge_into(self, name: str, merge: Transform, derive: Transform = _unchanged) -> StreamJob:
+    def merge_into(self, name: str, merge: Transform, derive: Transform) -> StreamJob:
         """``merge`` reduces old and new rows to one per key, whichever came first."""
         return self._add(name, lambda batch, _: derive(batch), merge)
 
-    def upsert_into(self, name: str, keys: Sequence[str], derive: Transform = _unchanged) -> StreamJob:
+    def upsert_into(self, name: str, keys: Sequence[str]) -> StreamJob:
         """A later batch's row replaces an earlier one's, which suits the updates of a streaming aggregate."""
-        newest = partial(latest_per_key, keys=keys, order=[BATCH_NO])
-        return self._add(name, lambda batch, number: derive(batch).withColumn(BATCH_NO, F.lit(number).cast("bigint")), newest)
+
+        def numbered(batch: DataFrame, number: int) -> DataFrame:
+            return batch.withColumn(BATCH_NO, F.lit(number).cast("bigint"))
+
+        return self._add(name, numbered, partial(latest_per_key, keys=keys, order=[BATCH_NO]))
 
     def refresh(self, name: str, schema: str, source: str, derive: Transform) -> StreamJob:
         """After every batch, rebuilds a small table from the table ``source``."""
@@ -105,17 +105,18 @@ class StreamJob:
     def read(self, name: str) -> DataFrame:
         return self._sinks[name].table.read().drop(BATCH_NO)
 
-    def _add(self, name: str, derive: Callable[[DataFrame, int], DataFrame], merge: Transform | None = None) -> StreamJob:
+    def _add(self, name: str, derive: BatchTransform, merge: Transform | None = None) -> StreamJob:
         schema = derive(local_frame(self.spark, [], self.stream.schema), 0).schema
         self._sinks[name] = _Sink(IncrementalTable(self.spark, files.join(self.output, name), schema, merge), derive)
         return self
 
     def _write_batch(self, batch: DataFrame, number: int) -> None:
-        is_shared = sum(not sink.replace for sink in self._sinks.values()) > 1
+        sinks = self._sinks.values()
+        is_shared = sum(not sink.replace for sink in sinks) > 1
         if is_shared:
             batch.persist()
         try:
-            applied = [sink.table.commit(sink.derive(batch, number), number, sink.replace) for sink in self._sinks.values()]
+            applied = [sink.table.commit(sink.derive(batch, number), number, sink.replace) for sink in sinks]
             if not all(applied):
                 # Spark commits a batch's state only once its rows are read, so a replay has to read them too.
                 batch.write.format("noop").mode("append").save()

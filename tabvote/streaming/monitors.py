@@ -24,7 +24,9 @@ from tabvote.streaming.job import StreamJob, first_arrivals
 from tabvote.tuning.winners import COMPLETE, FAILED, PRUNED, winner
 
 METRICS_KEY = ("run_id", "model_family", "scored_day")
-FILL_VALUES_SCHEMA = "pclass int, title string, group_rows bigint, fill_age double, fill_fare double, fill_embarked string"
+FILL_VALUES_SCHEMA = (
+    "pclass int, title string, group_rows bigint, fill_age double, fill_fare double, fill_embarked string"
+)
 
 
 def null_profile_job(messages: DataFrame, output: str) -> StreamJob:
@@ -36,7 +38,8 @@ def null_profile_job(messages: DataFrame, output: str) -> StreamJob:
     def profile(batch: DataFrame) -> DataFrame:
         return null_profile(batch, RECORD_COLUMNS, by=["sent_day"]).withColumnRenamed("cells", "messages")
 
-    return StreamJob(days, output).merge_into("missing", partial(sum_per_key, keys=["sent_day", "column_name"]), profile)
+    add_up = partial(sum_per_key, keys=["sent_day", "column_name"])
+    return StreamJob(days, output).merge_into("missing", add_up, profile)
 
 
 def fill_values_job(labelled: DataFrame, output: str) -> StreamJob:
@@ -71,7 +74,7 @@ def metrics_job(scores: DataFrame, truth: DataFrame, output: str) -> StreamJob:
 
 
 def _batch_metrics(scores: DataFrame, truth: DataFrame) -> DataFrame:
-    """A passenger's scores are averaged under both possible labels first, so an often-scored one can't skew the join."""
+    """A passenger's scores are first averaged under both labels, so an often-scored one can't skew the join."""
     per_passenger = scores.groupBy(*METRICS_KEY, SPEC.id).agg(
         F.count("*").alias("scored_rows"),
         F.avg(logit_to_label("logit")).alias("share_of_1"),

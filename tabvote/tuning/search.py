@@ -12,7 +12,7 @@ import threading
 from collections.abc import Sequence
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tabvote.concurrency import DEFAULT_PARALLELISM, run_concurrently
@@ -25,7 +25,7 @@ from tabvote.sources import files
 from tabvote.sources.incremental import IncrementalTable
 from tabvote.sources.small import collect_bounded, local_frame
 from tabvote.spec import DEFAULT_SEED
-from tabvote.tuning.winners import COMPLETE, FAILED, PRUNED, winner
+from tabvote.tuning.winners import COMPLETE, FAILED, PRUNED, mark_best
 
 logger = logging.getLogger(__name__)
 
@@ -69,7 +69,7 @@ def list_candidates(candidates: DataFrame) -> list[Candidate]:
 
 
 class Search:
-    """A search on one split. With a ``store`` folder, it takes over the trials that were run on the same rows and seed."""
+    """A search on one split. With a ``store`` folder, it takes over earlier trials of the same rows and seed."""
 
     def __init__(
         self, split: Split, store: str | None = None, seed: int = DEFAULT_SEED, parallelism: int = DEFAULT_PARALLELISM
@@ -115,9 +115,9 @@ class Search:
     def trials(self, candidates: Sequence[Candidate]) -> DataFrame:
         """The finished trials among ``candidates``, with ``holdout_rows`` and each family's winner as ``is_best``."""
         rows = [(*candidate, *self.outcomes[candidate]) for candidate in candidates if candidate in self.outcomes]
-        is_best = winner().over(Window.partitionBy("model_family")).trial_no.eqNullSafe(F.col("trial_no"))
-        holdout_rows = F.lit(self.split.holdout.size).cast("bigint")
-        return local_frame(self.spark, rows, TRIAL_SCHEMA).withColumns({"holdout_rows": holdout_rows, "is_best": is_best})
+        trials = local_frame(self.spark, rows, TRIAL_SCHEMA)
+        sized = trials.withColumn("holdout_rows", F.lit(self.split.holdout.size).cast("bigint"))
+        return mark_best(sized, ["model_family"], ["trial_no", "candidate_id"])
 
     def _try(self, group: list[Params]) -> list[Outcome]:
         """A fit that fails doesn't end the search, and doesn't take the rest of its group with it."""

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tabvote.functions.columns import null_if_nan
@@ -28,3 +28,9 @@ def best_trial(trials: DataFrame, by: Sequence[str], tie_break: Sequence[str] =
     """Rows of (by, tie_break, score, params), one for every search that has a winner."""
     winners = trials.where(competes()).groupBy(*by).agg(winner(tie_break).alias("winner"))
     return winners.select(*by, "winner.*").drop("rank")
+
+
+def mark_best(trials: DataFrame, by: Sequence[str], tie_break: Sequence[str] = ("trial_no",)) -> DataFrame:
+    """Adds ``is_best`` to the trials of a few searches. For a whole log, ``best_trial`` needs no window."""
+    ranking = Window.partitionBy(*by).orderBy(competes().desc(), F.desc("score"), *tie_break)
+    return trials.withColumn("is_best", competes() & (F.row_number().over(ranking) == 1))

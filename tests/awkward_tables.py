@@ -112,10 +112,11 @@ BATCHES = [
     (3, 5, 2, "train", [], []),
 ]
 
+_ODD_JSON = '{\n "C": 1.2345678901234567e-07,\r\n "c": "0.5", "é": "a\\"}\\n{"}'
 TRIALS = [
     (1, 1, LOGREG, 0, "complete", 0.7, '{"C": 1, "solver": "saga"}', None, at(1)),
     (3, 1, LOGREG, 1, "complete", 0.8, '{"C": 2}', None, at(2)),
-    (2, 1, LOGREG, 1, "complete", 0.8, '{\n "C": 1.2345678901234567e-07,\r\n "c": "0.5", "é": "a\\"}\\n{"}', None, at(9)),
+    (2, 1, LOGREG, 1, "complete", 0.8, _ODD_JSON, None, at(9)),
     (4, 1, LOGREG, 2, "complete", NAN, '{"C": 3}', None, at(3)),
     (5, 1, LOGREG, 3, "pruned", 0.9, '{"C": 4}', None, at(3)),
     (5, 1, LOGREG, 3, "pruned", 0.9, '{"C": 4}', None, at(3)),

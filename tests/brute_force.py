@@ -25,7 +25,8 @@ class LogisticOptimum:
     """The penalised optimum on a dense matrix in memory."""
 
     def __init__(self, rows: list[dict], c: float):
-        self.scales = {name: (np.mean(values), np.std(values)) for name in SPEC.numeric for values in [[r[name] for r in rows]]}
+        numbers = self._numbers(rows)
+        self.means, self.deviations = numbers.mean(0), np.where(np.ptp(numbers, 0) > 0, numbers.std(0), 1)
         self.categories = [(name, value) for name in SPEC.categorical for value in sorted({r[name] for r in rows})]
         self.terms = [*SPEC.numeric, *(f"{name}={value}" for name, value in self.categories), "intercept"]
         design, labels = self._design(rows), labels_of(rows)
@@ -40,8 +41,12 @@ class LogisticOptimum:
     def logits(self, rows: list[dict]) -> np.ndarray:
         return self._design(rows) @ self.weights
 
+    @staticmethod
+    def _numbers(rows: list[dict]) -> np.ndarray:
+        return np.array([[row[name] for name in SPEC.numeric] for row in rows])
+
     def _design(self, rows: list[dict]) -> np.ndarray:
-        numbers = [[(r[name] - mean) / (deviation or 1) for name, (mean, deviation) in self.scales.items()] for r in rows]
+        numbers = (self._numbers(rows) - self.means) / self.deviations
         indicators = [[r[name] == value for name, value in self.categories] for r in rows]
         return np.column_stack([numbers, indicators, np.ones(len(rows))])
 
@@ -117,7 +122,8 @@ class SavedWeights:
         return self.tensors[f"{name}.weight"] @ x + self.tensors[f"{name}.bias"]
 
     def _norm(self, name: str, x: np.ndarray) -> np.ndarray:
-        return (x - x.mean()) / math.sqrt(x.var() + 1e-5) * self.tensors[f"{name}.weight"] + self.tensors[f"{name}.bias"]
+        unit = (x - x.mean()) / math.sqrt(x.var() + 1e-5)
+        return unit * self.tensors[f"{name}.weight"] + self.tensors[f"{name}.bias"]
 
 
 def saved_logits(data_dir: str, rows: list[dict]) -> np.ndarray:

@@ -4,7 +4,14 @@ from datetime import date
 import pytest
 
 from tabvote.operators.completeness import IncompleteDataError, completeness_report, require_complete
-from tabvote.operators.impute import Imputer, MedianRule, ModeRule, impute_group_median, impute_median_fallback, impute_mode
+from tabvote.operators.impute import (
+    Imputer,
+    MedianRule,
+    ModeRule,
+    impute_group_median,
+    impute_median_fallback,
+    impute_mode,
+)
 from tests.support import assert_same_rows, frame, physical_plan, rows_of
 
 SCHEMA = "id int, g string, v double, n int"

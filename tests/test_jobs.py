@@ -56,7 +56,8 @@ def test_csv_files_give_the_same_features_as_their_lines(spark, awkward, csv_inp
     settings({"spark.sql.files.maxPartitionBytes": 40_000})
     prepared = run_preparation(spark, csv_inputs, str(tmp_path / "out"))
     assert_matches_sql(prepared.stacked(), awkward, preparation_sql.CSV_FEATURES)
-    rejected = {text: (Path(name).name, why) for name, text, why in rows_of(read_table(tmp_path / "out", "rejected_lines"))}
+    quarantine = rows_of(read_table(tmp_path / "out", "rejected_lines"))
+    rejected = {text: (Path(name).name, reason) for name, text, reason in quarantine}
     assert len(rejected) == 14
     assert rejected['6,0,3,"Cut, Mr. Sho'] == ("train_a.csv", "wrong_field_count")
     assert rejected[CSV_FILES["train_a.csv"][0]] == ("train_a.csv", "bad_value")
@@ -96,7 +97,8 @@ def test_the_command_line_goes_from_csv_files_to_a_submission(spark, csv_inputs,
 
 def test_the_command_line_names_an_absent_input(spark, tiny, tmp_path):
     inputs = Inputs.in_folder(tiny)
+    paths = ["--train", inputs.train, "--output", str(tmp_path)]
     with pytest.raises(SystemExit, match="table passengers_score not found: .*nowhere"):
-        main(["prepare", "--train", inputs.train, "--score", str(tmp_path / "nowhere"), "--output", str(tmp_path)])
+        main(["prepare", *paths, "--score", str(tmp_path / "nowhere")])
     with pytest.raises(SystemExit, match="parameter file not found"):
-        main(["predict", "--train", inputs.train, "--score", inputs.score, "--output", str(tmp_path), "--params", "none"])
+        main(["predict", *paths, "--score", inputs.score, "--params", "none"])

@@ -87,7 +87,8 @@ def test_trees_of_any_shape_score_like_a_walk_and_survive_saving(spark, tmp_path
 
 
 def test_trees_without_any_split_score_a_constant(spark, tmp_path):
-    TreeModel(FeatureEncoding((), ()), {1: [Node(leaf_value=0.5)], 2: [Node(leaf_value=-2.0)]}).save(spark, str(tmp_path))
+    stumps = {1: [Node(leaf_value=0.5)], 2: [Node(leaf_value=-2.0)]}
+    TreeModel(FeatureEncoding((), ()), stumps).save(spark, str(tmp_path))
     scored = TreeModel.load(spark, str(tmp_path)).transform(spark.range(3))
     assert_same_rows(scored.select("logit", "predicted"), [(-1.5, 0)] * 3)
 

@@ -20,7 +20,11 @@ from tests.support import assert_same_rows, frame, rows_of
 
 def test_whatever_a_csv_writer_writes_is_read_back(spark, tmp_path):
     draw, text = random.Random(2), io.StringIO()
-    rows = [(n, *("".join(draw.choices('"",, \\a\t\0é𝐁', k=draw.randrange(6))) or None for _ in "ab")) for n in range(2000)]
+
+    def awkward_text() -> str | None:
+        return "".join(draw.choices('"",, \\a\t\0é𝐁', k=draw.randrange(6))) or None
+
+    rows = [(number, awkward_text(), awkward_text()) for number in range(2000)]
     csv.writer(text).writerows([("Id", "A", "B"), *rows[:1000]])
     csv.writer(text, quoting=csv.QUOTE_ALL).writerows(rows[1000:])
     (tmp_path / "rows.csv").write_text(text.getvalue(), encoding="utf-8-sig")
@@ -58,7 +62,8 @@ def test_a_rerun_replaces_all_submissions_and_nothing_else(spark, tmp_path, sett
 def test_a_single_file_is_sorted_and_of_bounded_size(spark, tmp_path, monkeypatch):
     labels = frame(spark, "id bigint, label double", (3, 1.0), (1, 0.0), (2, 1.0))
     write_submissions(labels, "id", "label", str(tmp_path / "out"), single_file=True)
-    assert [path.read_text() for path in tmp_path.glob("out/submission/*.csv")] == ["PassengerId,Survived\n1,0\n2,1\n3,1\n"]
+    [written] = tmp_path.glob("out/submission/*.csv")
+    assert written.read_text() == "PassengerId,Survived\n1,0\n2,1\n3,1\n"
     monkeypatch.setattr(submissions, "MAX_SINGLE_FILE_ROWS", 2)
     with pytest.raises(TooLargeError):
         write_submissions(labels, "id", "label", str(tmp_path / "out"), single_file=True)

@@ -66,7 +66,8 @@ def test_the_stable_split_never_moves_a_row(spark):
 )
 def test_passenger_splits_cover_the_table_and_ignore_id_order(spark, small, query, share):
     result = query(spark, small).toPandas().sort_values("passenger_id")
-    assert list(result.survived) == read_table(small, "passengers_train").sort_by("passenger_id")["survived"].to_pylist()
+    passengers = read_table(small, "passengers_train").sort_by("passenger_id")
+    assert list(result.survived) == passengers["survived"].to_pylist()
     for _, rows in result.groupby("survived"):
         is_held = (rows.split_name != "train").to_numpy()
         slack = 2 * math.sqrt(len(rows)) if query is splits.approx_stratified_split else 1

@@ -47,8 +47,9 @@ def test_group_medians_match_python(spark, either_path):
         None: [float(draw.randrange(50)) for _ in range(501)] + [None] * 600,
     }
     df = frame(spark, "g string, v double", *((group, value) for group, values in groups.items() for value in values))
+    # Halved first, so that the mean of a huge pair doesn't overflow.
     seen = {group: [v / 2 for v in values if v is not None and not math.isnan(v)] for group, values in groups.items()}
-    expected = [(g, len(groups[g]), len(half), 2 * statistics.median(half) if half else None) for g, half in seen.items()]
+    expected = [(g, len(groups[g]), len(vs), 2 * statistics.median(vs) if vs else None) for g, vs in seen.items()]
     assert_same_rows(group_median(df, ["g"], "v"), expected, tolerance=0)
 
 

@@ -63,7 +63,8 @@ def test_steps_follow_adamw(weights, block):
         mean, square = 0.9 * mean + 0.1 * gradient, 0.999 * square + 0.001 * gradient**2
         direction = mean / (1 - 0.9**step) / (np.sqrt(square / (1 - 0.999**step)) + 1e-8)
         expected = expected - 0.01 * (direction + 0.5 * expected)
-        assert train_block(network, state[1:, None], step - 1, block, block.rows, 0.01, 0.5) == pytest.approx((loss, step))
+        reported = train_block(network, state[1:, None], step - 1, block, block.rows, 0.01, 0.5)
+        assert reported == pytest.approx((loss, step))
     assert state[0] == pytest.approx(expected, abs=1e-8)
 
 

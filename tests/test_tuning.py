@@ -99,10 +99,10 @@ def test_a_failing_fit_is_recorded_and_the_search_goes_on(spark, tiny):
         search = Search(split)
         search.run(candidates)
     trials = search.trials(candidates)
-    outcomes = [(row.trial_state, (row.error_text or "").split(":")[0]) for row in trials.orderBy("candidate_id").collect()]
-    assert outcomes == [
-        ("failed", "FloatingPointError"), ("failed", "ValueError"), ("failed", "JSONDecodeError"), ("complete", ""),
-    ]
+    *failed, complete = trials.orderBy("candidate_id").collect()
+    assert [(row.trial_state, row.score) for row in failed] == [("failed", 0.0)] * 3
+    assert [row.error_text.split(":")[0] for row in failed] == ["FloatingPointError", "ValueError", "JSONDecodeError"]
+    assert (complete.trial_state, complete.error_text) == ("complete", None)
     winners = tuning.winners_by_family(trials).select("model_family", "trial_no", "trials")
     assert_same_rows(winners, [(FT_TRANSFORMER, None, 1), (LOGISTIC_REGRESSION, 2, 3)])
 
@@ -142,7 +142,8 @@ def test_the_whole_flow_trains_the_winners_and_does_not_tune_twice(spark, tiny,
     best = {row["model_family"]: row for row in read_table(tmp_path, "trials").to_pylist() if row["is_best"]}
     params = json.loads((tmp_path / "best_params.json").read_text())
     assert params == {family: json.loads(best[family]["params"]) for family in FAMILIES}
-    assert set(zip(votes.ft_trial, votes.gbt_trial, votes.logreg_trial)) == {tuple(best[f]["trial_no"] for f in FAMILIES)}
+    winning_trials = tuple(best[family]["trial_no"] for family in FAMILIES)
+    assert set(zip(votes.ft_trial, votes.gbt_trial, votes.logreg_trial)) == {winning_trials}
     optimum = brute_force.LogisticOptimum(brute_force.feature_rows(tiny, True), params[LOGISTIC_REGRESSION]["C"])
     assert list(votes.logreg_label) == list(optimum.logits(brute_force.feature_rows(tiny, False)) > 0)
     assert len(list(tmp_path.glob("submissions/model=*"))) == 4
@@ -151,7 +152,12 @@ def test_the_whole_flow_trains_the_winners_and_does_not_tune_twice(spark, tiny,
 
 
 def test_proposals_find_a_peak_sooner_than_random_draws():
-    space = {"rate": LogUniform(1e-4, 100), "share": Uniform(0, 1), "depth": Integers(3, 12), "kind": Choice(("a", "b"))}
+    space = {
+        "rate": LogUniform(1e-4, 100),
+        "share": Uniform(0, 1),
+        "depth": Integers(3, 12),
+        "kind": Choice(("a", "b")),
+    }
 
     def score(params: dict) -> float:
         misses = [math.log10(params["rate"]) / 6, params["share"] - 0.2, (params["depth"] - 9) / 10]
