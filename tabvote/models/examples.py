@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from tabvote.kernels.blocks import Block, Layout, rebatch
 from tabvote.operators.encoding import FeatureEncoding
+from tabvote.operators.frames import use_all_cores
 from tabvote.operators.split import HOLDOUT, SPLIT, TRAIN, stratified_split
 from tabvote.spec import DEFAULT_SEED, FeatureSpec
 
@@ -55,15 +56,26 @@ def encoded_row(encoding: FeatureEncoding, label: str | None = None) -> Column:
     return F.array(*values, F.col(label).cast("double") if label else F.lit(0.0)).alias("row")
 
 
+def _pack(rows: DataFrame, layout: Layout) -> DataFrame:
+    def pack_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for records in map(layout.records, rebatch(batches, BLOCK_ROWS)):
+            packs = np.split(records, range(PACK_ROWS, len(records), PACK_ROWS))
+            yield pa.record_batch({"records": [pack.tobytes() for pack in packs]})
+
+    return rows.mapInArrow(pack_partition, "records binary")
+
+
 class Examples:
     """Use as a context manager, which releases the cache.
 
-    Rows are dealt to partitions and ordered within them by a hash of their id. So every block is a fair sample, even
-    of a sorted table, and a partition that is lost with its executor is rebuilt exactly as it was. They are cached as
-    packs of binary records, because handing single rows to Python would cost more than most passes themselves.
+    Rows are cached as packs of binary records, because handing single rows to Python would cost more than most passes
+    themselves. A network needs them ``shuffled``: dealt to partitions and ordered within them by a hash of their id.
+    Every block is then a fair sample even of a sorted table, and a lost partition is rebuilt exactly as it was.
     """
 
-    def __init__(self, df: DataFrame, spec: FeatureSpec, encoding: FeatureEncoding | None = None):
+    def __init__(
+        self, df: DataFrame, spec: FeatureSpec, encoding: FeatureEncoding | None = None, shuffled: bool = True
+    ):
         label = F.col(spec.label).cast("double")
         self.size, zeros, self.positives = df.agg(F.count("*"), F.count_if(label == 0), F.count_if(label == 1)).first()
         if self.size == 0 or zeros + self.positives < self.size:
@@ -71,23 +83,14 @@ class Examples:
         self.spark = df.sparkSession
         self.source = df
         self.spec = spec
+        self.shuffled = shuffled
         self.encoding = encoding or FeatureEncoding.fit(df, spec.numeric, spec.categorical)
-        self.partitions = partitions_for(self.spark, self.size)
-        layout = layout_of(self.encoding)
-
-        def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for records in map(layout.records, rebatch(batches, BLOCK_ROWS)):
-                packs = np.split(records, range(PACK_ROWS, len(records), PACK_ROWS))
-                yield pa.record_batch({"records": [part.tobytes() for part in packs]})
-
-        self.packs = (
-            df.select(F.xxhash64(spec.id).alias("draw"), encoded_row(self.encoding, spec.label))
-            .repartition(self.partitions, "draw")
-            .sortWithinPartitions("draw")
-            .select("row")
-            .mapInArrow(pack, "records binary")
-            .persist()
-        )
+        rows = df.select(F.xxhash64(spec.id).alias("draw"), encoded_row(self.encoding, spec.label))
+        if shuffled:
+            rows = rows.repartition(partitions_for(self.spark, self.size), "draw").sortWithinPartitions("draw")
+        else:
+            rows = use_all_cores(rows, "draw")
+        self.packs = _pack(rows.select("row"), layout_of(self.encoding)).persist()
 
     def __enter__(self) -> Examples:
         return self
@@ -95,6 +98,10 @@ class Examples:
     def __exit__(self, *error) -> None:
         self.packs.unpersist()
 
+    @cached_property
+    def partitions(self) -> int:
+        return self.packs.rdd.getNumPartitions()
+
     @cached_property
     def fingerprint(self) -> str:
         """A checksum of the rows, in any order, so that stored progress is never resumed on other data."""
@@ -141,11 +148,13 @@ class Split(NamedTuple):
 
 
 @contextmanager
-def split_examples(df: DataFrame, spec: FeatureSpec, holdout: float = 0.2, seed: int = DEFAULT_SEED) -> Iterator[Split]:
+def split_examples(
+    df: DataFrame, spec: FeatureSpec, holdout: float = 0.2, seed: int = DEFAULT_SEED, shuffled: bool = True
+) -> Iterator[Split]:
     """Both shares of one stratified split, encoded with what is learned from the training share alone."""
     rows = stratified_split(df, spec.label, spec.id, holdout, seed)
     with (
-        Examples(rows.where(F.col(SPLIT) == TRAIN), spec) as train,
-        Examples(rows.where(F.col(SPLIT) == HOLDOUT), spec, train.encoding) as held_out,
+        Examples(rows.where(F.col(SPLIT) == TRAIN), spec, shuffled=shuffled) as train,
+        Examples(rows.where(F.col(SPLIT) == HOLDOUT), spec, train.encoding, shuffled=False) as held_out,
     ):
         yield Split(train, held_out)

@@ -98,6 +98,8 @@ def ft_fit(
     seed carries on from the last complete checkpoint, also towards more epochs than were first asked for.
     """
     train.require_both_labels()
+    if not train.shuffled:
+        raise ValueError("a network has to be trained on shuffled examples")
     inner_width = params.embed_dim * params.ff_dim_factor
     architecture = architecture_for(train.encoding, params.embed_dim, params.num_heads, inner_width, params.num_layers)
     progress = None

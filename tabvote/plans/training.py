@@ -118,7 +118,7 @@ def ft_fit(spark: SparkSession, data_dir: str) -> DataFrame:
 def gbt_fit_early_stop(spark: SparkSession, data_dir: str) -> DataFrame:
     """Hold-out loss and accuracy after every boosting round, with the round that the model is cut back to."""
     params, labelled = _params(spark, data_dir, BOOSTED_TREES), _labelled(spark, data_dir)
-    with split_examples(labelled, SPEC) as split:
+    with split_examples(labelled, SPEC, shuffled=False) as split:
         model, scores = boosting.gbt_fit_early_stop(split, params)
     rows = [(*score, score.tree_no == len(model.trees)) for score in scores]
     return local_frame(spark, rows, "round_no int, val_loss double, val_accuracy double, is_best boolean")
@@ -166,7 +166,7 @@ def _labelled(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _fit(train: DataFrame, params: Params, seed: int, folder: str) -> Classifier:
-    with Examples(train, SPEC) as examples:
+    with Examples(train, SPEC, shuffled=isinstance(params, transformer_training.TransformerParams)) as examples:
         return fit_classifier(examples, params, seed, folder)
 
 
