@@ -75,7 +75,8 @@ def with_every_column(cells: DataFrame, columns: Collection[str]) -> DataFrame:
 
 
 def group_columns(cells: DataFrame) -> list[str]:
-    return [name for name in cells.columns if name not in (*VALUE, "value_rows")]
+    """The keys come first: a sort is quick only as far as its first column tells rows apart."""
+    return [*(name for name in cells.columns if name not in ("tally", *VALUE, "value_rows")), "tally"]
 
 
 def is_observed() -> Column:

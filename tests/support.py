@@ -20,6 +20,8 @@ def frame(spark: SparkSession, schema: str, *rows) -> DataFrame:
 def duck(data_dir: str, sql: str) -> pa.Table:
     """Runs SQL over the tables of a data folder."""
     with duckdb.connect() as connection:
+        # Parquet statistics leave NaN out, from which DuckDB can wrongly conclude that a column has none.
+        connection.execute("SET disabled_optimizers = 'statistics_propagation'")
         for path in Path(data_dir).glob("*.parquet"):
             source = path / "*.parquet" if path.is_dir() else path
             connection.execute(f"CREATE VIEW {path.stem} AS FROM read_parquet('{source}')")
