@@ -84,7 +84,7 @@ class Examples:
         self.source = df
         self.spec = spec
         self.shuffled = shuffled
-        self.encoding = encoding or FeatureEncoding.fit(df, spec.numeric, spec.categorical)
+        self.encoding = encoding or FeatureEncoding.fit_for_model(df, spec.numeric, spec.categorical)
         rows = df.select(F.xxhash64(spec.id).alias("draw"), encoded_row(self.encoding, spec.label))
         if shuffled:
             rows = rows.repartition(partitions_for(self.spark, self.size), "draw").sortWithinPartitions("draw")

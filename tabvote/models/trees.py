@@ -15,7 +15,8 @@ from tabvote.kernels.blocks import loss_and_hits
 from tabvote.kernels.leaves import LeafIndex, Node
 from tabvote.models.base import Classifier, ModelNotFoundError
 from tabvote.models.examples import encoded_row, layout_of
-from tabvote.operators.encoding import Dictionary, FeatureEncoding, Scale
+from tabvote.operators.dictionaries import Dictionary
+from tabvote.operators.encoding import FeatureEncoding, Scale
 from tabvote.sources.small import collect_bounded
 from tabvote.sources.tables import SAVED_TREES
 

@@ -1,12 +1,10 @@
 """Scalers and category dictionaries: fitted on training rows, then applied unchanged to any rows.
 
-``FeatureEncoding`` holds what is learned. Its dictionaries size the models, so they are bounded and are written into
-queries as literals. For a domain of any size, use ``categories.category_vocabulary`` with ``encode_with_vocabulary``.
+``FeatureEncoding`` holds what is learned. Each of the functions below fits one and returns a model that applies it.
 """
 
 from __future__ import annotations
 
-import zlib
 from collections.abc import Sequence
 from dataclasses import dataclass
 
@@ -15,15 +13,13 @@ from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from tabvote.functions.columns import constant, usable
-from tabvote.operators.lookup import lookup_join
-from tabvote.sources.small import collect_bounded
+from tabvote.operators.dictionaries import UNKNOWN, Dictionary, JoinedDictionary, indicators
+from tabvote.sources.small import TooLargeError, collect_bounded
 from tabvote.sources.tables import SAVED_INPUTS
 from tabvote.spec import FeatureSpec
 
-UNKNOWN = -1
 MAX_FEATURES = 10_000
 MAX_CATEGORIES = 10_000
-CATEGORIES_PER_MAP = 16
 
 
 @dataclass(frozen=True)
@@ -36,42 +32,25 @@ class Scale:
         return (F.col(self.column) - self.center) / self.spread
 
 
-@dataclass(frozen=True)
-class Dictionary:
-    """A column's known values as text, in code order, and the code that stands in for any other value."""
-
-    column: str
-    categories: tuple[str, ...]
-    default_code: int = 0
-
-    def __len__(self) -> int:
-        return len(self.categories)
-
-    def code(self, unknown: int = UNKNOWN) -> Column:
-        """The value's position in the dictionary; ``unknown`` for a missing value or one that isn't there."""
-        # Spark searches a map from end to end, so a long dictionary is dealt out to short maps by a checksum.
-        text, maps = F.col(self.column).cast("string"), [{} for _ in range(len(self) // CATEGORIES_PER_MAP + 1)]
-        for code, category in enumerate(self.categories):
-            maps[zlib.crc32(category.encode()) % len(maps)][category] = code
-        which = (F.crc32(text.cast("binary")) % len(maps)).cast("int") if len(maps) > 1 else 0
-        return F.coalesce(F.try_element_at(constant(maps, "array<map<string, int>>")[which], text), F.lit(unknown))
-
-    def indicators(self) -> Column:
-        """A list with one entry per category: 1 for the row's value, else 0."""
-        code = self.code(unknown=len(self))
-        # Any indicator list is a window onto a run of zeros with a single one in its middle.
-        padded = constant([0] * len(self) + [1] + [0] * len(self), "array<int>")
-        return F.slice(padded, len(self) + 1 - code, len(self))
-
-
 @dataclass(frozen=True)
 class FeatureEncoding:
     scales: tuple[Scale, ...]
-    dictionaries: tuple[Dictionary, ...]
+    dictionaries: tuple[Dictionary | JoinedDictionary, ...]
 
     @classmethod
     def fit(cls, train: DataFrame, numeric: Sequence[str] = (), categorical: Sequence[str] = ()) -> FeatureEncoding:
-        """Learns, in one pass, each mean and population deviation, and each sorted dictionary with its mode."""
+        """Learns each mean and population deviation, and each sorted dictionary with its mode."""
+        try:
+            return cls.fit_for_model(train, numeric, categorical)
+        except TooLargeError:
+            scales = cls.fit_for_model(train, numeric).scales if numeric else ()
+            return cls(scales, tuple(_dictionary_of_any_size(train, name) for name in categorical))
+
+    @classmethod
+    def fit_for_model(
+        cls, train: DataFrame, numeric: Sequence[str] = (), categorical: Sequence[str] = ()
+    ) -> FeatureEncoding:
+        """As ``fit``, in one pass. A model has weights for every category, so this raises if there are too many."""
         values = train.select(*(usable(train, name).alias(name) for name in (*numeric, *categorical)))
         moments = [F.array(F.avg(name), F.stddev_pop(name), F.min(name), F.max(name)) for name in numeric]
         if categorical:
@@ -82,7 +61,7 @@ class FeatureEncoding:
         summary = grouped.agg(
             is_overall.alias("_is_overall"), F.count("*").alias("_rows"), F.array(*moments).alias("_moments")
         ).withColumn("_category", F.concat_ws("", *categorical))
-        rows = collect_bounded(summary, MAX_CATEGORIES, "categories, too many for a model's dictionaries")
+        rows = collect_bounded(summary, MAX_CATEGORIES, "categories, too many for a model; collapse the rare ones")
         overall = next((row for row in rows if row["_is_overall"] and row["_rows"]), None)
         if overall is None:
             raise ValueError("cannot fit an encoding on no rows")
@@ -108,13 +87,19 @@ class FeatureEncoding:
     @property
     def terms(self) -> list[str]:
         """The names of the design matrix's positions."""
-        indicators = [f"{known.column}={category}" for known in self.dictionaries for category in known.categories]
-        return [scale.column for scale in self.scales] + indicators
+        categories = [f"{known.column}={category}" for known in self.dictionaries for category in known.categories]
+        return [scale.column for scale in self.scales] + categories
+
+    def attach(self, df: DataFrame) -> DataFrame:
+        """The rows with whatever the dictionaries need to code them."""
+        for known in self.dictionaries:
+            df = known.attach(df)
+        return df
 
     def design_vector(self) -> Column:
         """Scaled numbers followed by category indicators, as ``features``; its metadata names each position."""
         numbers = F.array(*(scale.scaled() for scale in self.scales))
-        parts = [numbers, *(known.indicators() for known in self.dictionaries)]
+        parts = [numbers, *map(indicators, self.dictionaries)]
         slots = [{"idx": index, "name": term} for index, term in enumerate(self.terms)]
         attributes = {"numeric": slots[: len(self.scales)], "binary": slots[len(self.scales) :]}
         return _described(F.concat(*(part.cast("array<double>") for part in parts)), attributes)
@@ -146,6 +131,13 @@ def _dictionary(column: str, summary: Sequence[Row]) -> Dictionary:
     return Dictionary(column, tuple(row["_category"] for row in entries), commonest)
 
 
+def _dictionary_of_any_size(train: DataFrame, column: str) -> Dictionary | JoinedDictionary:
+    try:
+        return FeatureEncoding.fit_for_model(train, categorical=[column]).dictionaries[0]
+    except TooLargeError:
+        return JoinedDictionary.fit(train, column)
+
+
 def _described(vector: Column, attributes: dict[str, list[dict]]) -> Column:
     """Attaches position names and kinds in the form that MLlib reads."""
     described = {"attrs": {kind: slots for kind, slots in attributes.items() if slots}}
@@ -161,7 +153,8 @@ class Encoder(Model):
         self.outputs = outputs
 
     def _transform(self, dataset: DataFrame) -> DataFrame:
-        return dataset.withColumns(self.outputs)
+        added = [name for name in self.outputs if name not in dataset.columns]
+        return self.encoding.attach(dataset).withColumns(self.outputs).select(*dataset.columns, *added)
 
 
 def standard_scale(train: DataFrame, columns: Sequence[str]) -> Encoder:
@@ -187,12 +180,12 @@ def ordinal_encode_mode(train: DataFrame, columns: Sequence[str]) -> Encoder:
 def one_hot_encode(train: DataFrame, columns: Sequence[str]) -> Encoder:
     """Adds COLUMN_hot, one indicator per training category. A missing or unseen value gives all zeros."""
     encoding = FeatureEncoding.fit(train, categorical=columns)
-    return Encoder(encoding, {f"{known.column}_hot": known.indicators() for known in encoding.dictionaries})
+    return Encoder(encoding, {f"{known.column}_hot": indicators(known) for known in encoding.dictionaries})
 
 
 def design_matrix(train: DataFrame, spec: FeatureSpec) -> Encoder:
     """Adds ``features``, the input of a linear model."""
-    encoding = FeatureEncoding.fit(train, spec.numeric, spec.categorical)
+    encoding = FeatureEncoding.fit_for_model(train, spec.numeric, spec.categorical)
     return Encoder(encoding, {"features": encoding.design_vector()})
 
 
@@ -211,24 +204,16 @@ def pack_features(train: DataFrame, spec: FeatureSpec) -> Encoder:
     return Encoder(encoding, {"x_num": numbers.cast("array<float>"), "x_cat": codes.cast("array<bigint>")})
 
 
-def encode_with_vocabulary(df: DataFrame, column: str, vocabulary: DataFrame) -> DataFrame:
-    """Adds COLUMN_code from a ``category_vocabulary`` table of any size; -1 for a missing or unseen value."""
-    code = f"{column}_code"
-    entries = vocabulary.where(F.col("feature") == column).select(
-        F.col("category").cast(df.schema[column].dataType).alias(column), F.col("code").alias(code)
-    )
-    return lookup_join(df, entries, [column]).select(*df.columns, F.coalesce(code, F.lit(UNKNOWN)).alias(code))
-
-
 def unseen_categories(df: DataFrame, encoding: FeatureEncoding) -> DataFrame:
     """Rows of (feature, category, unseen_rows, replacement) for the values that the dictionaries lack."""
     unseen = [
         F.when(known.code() == UNKNOWN, usable(df, known.column).cast("string")).alias(known.column)
         for known in encoding.dictionaries
     ]
-    stand_ins = {known.column: known.categories[known.default_code] for known in encoding.dictionaries if len(known)}
+    stand_ins = {known.column: known.default for known in encoding.dictionaries}
     return (
-        df.select(*unseen)
+        encoding.attach(df)
+        .select(*unseen)
         .unpivot([], None, "feature", "category")
         .where(F.col("category").isNotNull())
         .groupBy("feature", "category")

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tabvote.operators import categories, encoding
+from tabvote.operators.dictionaries import encode_with_vocabulary
 from tabvote.operators.frames import ORIGIN
 from tabvote.operators.split import SPLIT, TRAIN, stratified_split
 from tabvote.plans.passengers import SPEC, Inputs, build_features, raw_passengers, with_categories, with_derived
@@ -37,7 +38,7 @@ def ordinal_encode(spark: SparkSession, data_dir: str) -> DataFrame:
     coded = encoding.ordinal_encode(train, SPEC.categorical).transform(passengers)
     rows = coded.select(ORIGIN, SPEC.id, *CODE_COLUMNS, "ticket")
     tickets = categories.category_vocabulary(train, ["ticket"])
-    return encoding.encode_with_vocabulary(rows, "ticket", tickets).drop("ticket")
+    return encode_with_vocabulary(rows, "ticket", tickets, "ticket_code").drop("ticket")
 
 
 def ordinal_encode_mode(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -2,6 +2,7 @@
 
 import pytest
 
+from tabvote.operators import encoding
 from tabvote.plans import (
     encodings,
     encodings_sql,
@@ -29,7 +30,7 @@ from tabvote.plans import (
     trial_log_sql,
 )
 from tabvote.streaming import arrivals, monitors, monitors_sql
-from tests.support import assert_matches_sql
+from tests.support import assert_matches_sql, physical_plan
 
 SQL = {
     passengers.raw_passengers: passengers_sql.RAW_PASSENGERS,
@@ -101,6 +102,17 @@ WITH_HOT_KEYS = [
     imputation.impute_fare_by_ticket,
     encodings.category_vocabulary,
     encodings.ordinal_encode,
+    arrivals.stream_prepare_features,
+    monitors.stream_imputation_statistics,
+]
+
+WITH_DICTIONARIES = [
+    encodings.unseen_categories,
+    encodings.ordinal_encode,
+    encodings.ordinal_encode_mode,
+    encodings.one_hot_encode,
+    encodings.tree_features,
+    encodings.pack_features,
 ]
 
 
@@ -113,3 +125,11 @@ def test_query_matches_its_sql(spark, query, data_dir):
 @pytest.mark.parametrize("query", WITH_HOT_KEYS, ids=lambda query: query.__name__)
 def test_splitting_hot_keys_changes_no_result(spark, small, as_if_large, query):
     assert_matches_sql(query(spark, small), small, SQL[query])
+
+
+@pytest.mark.parametrize("query", WITH_DICTIONARIES, ids=lambda query: query.__name__)
+def test_joining_large_dictionaries_changes_no_result(spark, awkward, monkeypatch, query):
+    monkeypatch.setattr(encoding, "MAX_CATEGORIES", 5)
+    result = query(spark, awkward)
+    assert "_deck_code" in physical_plan(result)
+    assert_matches_sql(result, awkward, SQL[query])

@@ -7,7 +7,8 @@ from tabvote.kernels.leaves import Node
 from tabvote.models.base import ModelNotFoundError
 from tabvote.models.ensemble import Ensemble
 from tabvote.models.trees import TreeModel
-from tabvote.operators.encoding import Dictionary, FeatureEncoding, Scale
+from tabvote.operators.dictionaries import Dictionary
+from tabvote.operators.encoding import FeatureEncoding, Scale
 from tabvote.plans import scoring
 from tabvote.plans.passengers import Inputs
 from tabvote.spec import ENSEMBLE, FAMILIES
