@@ -11,7 +11,6 @@ import math
 import warnings
 from collections.abc import Mapping
 from dataclasses import dataclass, replace
-from typing import NamedTuple
 
 from pyspark.ml.classification import GBTClassificationModel, GBTClassifier
 from pyspark.ml.feature import Bucketizer
@@ -22,7 +21,7 @@ from pyspark.sql import functions as F
 from tabvote.kernels.leaves import Node
 from tabvote.models.base import require_counts, require_valid
 from tabvote.models.examples import Examples, Split, partitions_for
-from tabvote.models.trees import MAX_TREES, TreeModel
+from tabvote.models.trees import MAX_TREES, RoundScore, TreeModel
 from tabvote.operators.metrics import early_stop
 from tabvote.sources import files
 from tabvote.spec import DEFAULT_SEED
@@ -71,14 +70,6 @@ class BoostingParams:
         return min(self.max_depth, full_levels) if self.max_depth > 0 else full_levels
 
 
-class RoundScore(NamedTuple):
-    """How the trees up to and including one round do on the hold-out."""
-
-    tree_no: int
-    log_loss: float
-    accuracy: float
-
-
 class Booster:
     """The counted cells of a training set, from which any number of models can be boosted."""
 
@@ -126,7 +117,7 @@ class Booster:
         while True:
             rounds = params.n_estimators if 2 * rounds > params.n_estimators else rounds
             model = self.fit(replace(params, n_estimators=rounds), seed)
-            scores = sorted(RoundScore(*row) for row in model.staged_metrics(holdout.packs).collect())
+            scores = model.round_scores(holdout.packs)
             stop = early_stop([score.log_loss for score in scores], patience)
             if stop.step or rounds == params.n_estimators:
                 return model.first(stop.best), scores[: stop.step]

@@ -5,6 +5,7 @@ from __future__ import annotations
 from collections import defaultdict
 from collections.abc import Iterator, Mapping, Sequence
 from itertools import islice
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -25,6 +26,14 @@ MAX_TREES = 10_000
 BLOCK_ENTRIES = 32_768
 
 
+class RoundScore(NamedTuple):
+    """How the trees up to and including one round do on some labelled rows."""
+
+    tree_no: int
+    log_loss: float
+    accuracy: float
+
+
 class TreeModel(Classifier):
     """``trees`` maps tree numbers, in boosting order, to nodes with the root first. The logit sums the leaves reached.
 
@@ -47,8 +56,8 @@ class TreeModel(Classifier):
 
         return F.arrow_udf(sum_of_trees, "double")(encoded_row(self.encoding))
 
-    def staged_metrics(self, encoded: DataFrame) -> DataFrame:
-        """Rows of (tree_no, log_loss, accuracy) for the trees up to each round, from one pass.
+    def round_scores(self, encoded: DataFrame) -> list[RoundScore]:
+        """Log loss and accuracy after every round, all from one pass.
 
         ``encoded`` has one column, of labelled rows in the model's encoding or of packs of them. A task emits one row
         of sums per tree, so rows times trees is never materialised.
@@ -64,7 +73,7 @@ class TreeModel(Classifier):
 
         loss, accuracy = (F.try_divide(F.sum(name), F.sum("examples")) for name in ("loss", "hits"))
         sums = encoded.mapInArrow(sum_partition, "tree_no bigint, examples double, loss double, hits double")
-        return sums.groupBy("tree_no").agg(loss.alias("log_loss"), accuracy.alias("accuracy"))
+        return sorted(RoundScore(*row) for row in sums.groupBy("tree_no").agg(loss, accuracy).dropna().collect())
 
     def save(self, spark: SparkSession, folder: str) -> None:
         self.encoding.save(spark, folder)

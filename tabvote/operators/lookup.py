@@ -91,7 +91,8 @@ def lookup_join(rows: DataFrame, table: DataFrame, keys: Sequence[str]) -> DataF
     """Left-joins a table that has one row per key, null included.
 
     Rows with a hot key are salted by their content, and only the hot entries of ``table`` are repeated. No broadcast
-    is forced: Spark still chooses one where it measures ``table`` to be small.
+    is forced: Spark still chooses one where it measures ``table`` to be small. A stream's keys cannot be counted in
+    advance, so it is joined unsalted, one bounded batch at a time.
     """
     columns = [*rows.columns, *(name for name in table.columns if name not in keys)]
     if not rows.isStreaming and (salts := salts_by_key(rows, keys)) is not None:

@@ -6,7 +6,7 @@ import math
 from collections.abc import Sequence
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tabvote.functions.columns import null_if_nan
@@ -22,20 +22,22 @@ def accuracy(df: DataFrame, label: str, predicted: str, by: Sequence[str] = (),
     Given a ``logit`` column, the same pass also gives their ``log_loss``.
     """
     is_correct = F.col(label) == F.col(predicted)
-    measures = {"scored_rows": F.count("*"), "correct": F.count_if(is_correct)}
+    measures = {"scored_rows": F.count(is_correct), "correct": F.count_if(is_correct)}
     measures["accuracy"] = F.try_divide(measures["correct"], measures["scored_rows"])
     if logit:
-        measures["log_loss"] = F.avg(cross_entropy(label, logit))
-    return df.where(is_correct.isNotNull()).groupBy(*by).agg(*(value.alias(name) for name, value in measures.items()))
+        measures["log_loss"] = F.avg(cross_entropy(label, null_if_nan(logit)))
+    return _measure(df, by, measures)
 
 
 def log_loss(df: DataFrame, label: str, logit: str, by: Sequence[str] = ()) -> DataFrame:
     """Rows of (by, scored_rows, log_loss), over the rows that have a label and a logit."""
-    return (
-        df.where(F.col(label).isNotNull() & null_if_nan(logit).isNotNull())
-        .groupBy(*by)
-        .agg(F.count("*").alias("scored_rows"), F.avg(cross_entropy(label, logit)).alias("log_loss"))
-    )
+    loss = cross_entropy(label, null_if_nan(logit))
+    return _measure(df, by, {"scored_rows": F.count(loss), "log_loss": F.avg(loss)})
+
+
+def _measure(df: DataFrame, by: Sequence[str], measures: dict[str, Column]) -> DataFrame:
+    # Unusable rows aren't filtered out first: the optimiser would copy the whole model into that filter.
+    return df.groupBy(*by).agg(*(value.alias(name) for name, value in measures.items())).where("scored_rows > 0")
 
 
 class Stop(NamedTuple):

@@ -3,6 +3,9 @@
 Every row gets a pseudo-random draw from its id, and within each label the rows with the lowest draws are held out. The
 exact splits find the cut-off draw of each label by counting, a few bits per pass. Assigning rows is then a comparison,
 so the table is never sorted or shuffled, and a label that holds most rows is no bottleneck.
+
+Rows that share an id and a label stay together, so that no copy of a held-out row is trained on. The counts are
+therefore exact for unique ids, and otherwise as close as that allows.
 """
 
 from __future__ import annotations
@@ -25,7 +28,9 @@ from tabvote.spec import DEFAULT_SEED
 SPLIT = "split_name"
 TRAIN, HOLDOUT, VALIDATION, TEST = "train", "holdout", "val", "test"
 
-BITS_PER_PASS = 12
+# The first pass counts every row, so it is coarse. Later ones see only the rows near a cut-off.
+FIRST_PASS_BITS = 8
+BITS_PER_PASS = 14
 MAX_BUCKETS = 1 << 20
 
 Quotas = dict[Hashable, int]
@@ -76,21 +81,25 @@ class _Cut:
     short: int
     draw: int = 0
 
-    def advance(self, buckets: Sequence[tuple[int, int]]) -> None:
-        """Takes whole buckets of (lowest draw, rows) while they fit, and stops at the start of the one that doesn't."""
+    def advance(self, buckets: Sequence[tuple[int, int]], divisible: bool) -> None:
+        """Takes whole buckets of (lowest draw, rows) while they fit, and stops at the start of the one that doesn't.
+
+        If that one cannot be divided any further, it goes to the side that misses the quota by less.
+        """
         for start, rows in buckets:
-            if start >= self.draw:
-                self.draw = start
-                if rows > self.short:
-                    return
-                self.short -= rows
+            if start < self.draw:
+                continue
+            if rows > self.short:
+                self.draw = start if divisible or rows > 2 * self.short else start + 1
+                return
+            self.short -= rows
         self.draw = 1 << DRAW_BITS
 
 
 def _assign(df: DataFrame, label: str, id: str, seed: int, quotas: Callable[[Quotas], dict[str, Quotas]]) -> DataFrame:
     """``quotas`` maps label sizes to each split's cumulative row counts, lowest draws first."""
     draw = draw_integer(seed, id)
-    shift = DRAW_BITS - BITS_PER_PASS
+    shift = DRAW_BITS - FIRST_PASS_BITS
     buckets = _count_buckets(df, label, draw, shift)
     if None in buckets:
         raise ValueError(f"cannot stratify by {label}: it is null in some rows")
@@ -100,12 +109,10 @@ def _assign(df: DataFrame, label: str, id: str, seed: int, quotas: Callable[[Quo
     pending = cuts
     while True:
         for cut in pending:
-            cut.advance(buckets[cut.label])
+            cut.advance(buckets[cut.label], divisible=shift > 0)
         pending = [cut for cut in pending if cut.short]
-        if not pending:
+        if not pending or shift == 0:
             break
-        if shift == 0:
-            raise ValueError(f"cannot split exactly: {id} is not unique")
         straddling = F.shiftright(draw, shift).isin([cut.draw >> shift for cut in pending])
         shift = max(shift - BITS_PER_PASS, 0)
         buckets = _count_buckets(df.where(straddling), label, draw, shift)

@@ -15,9 +15,10 @@ from tabvote.models.linear import LinearModel
 from tabvote.models.transformer import TransformerModel
 from tabvote.models.trees import TreeModel
 from tabvote.operators.frames import use_all_cores
-from tabvote.operators.metrics import mark_early_stop
+from tabvote.operators.metrics import early_stop
 from tabvote.plans.passengers import SPEC, Inputs
 from tabvote.sources import files
+from tabvote.sources.small import local_frame
 from tabvote.sources.submissions import write_submissions
 from tabvote.spec import ENSEMBLE, LABEL_COLUMNS
 
@@ -91,8 +92,11 @@ def gbt_staged_loss(spark: SparkSession, data_dir: str) -> DataFrame:
     """The saved trees' loss and accuracy on the labelled rows after every round, and where early stopping cuts them."""
     model = TreeModel.load(spark, data_dir)
     labelled, _ = Inputs.in_folder(data_dir).features(spark)
-    curve = model.staged_metrics(use_all_cores(labelled, SPEC.id).select(encoded_row(model.encoding, SPEC.label)))
-    return mark_early_stop(curve, [], "tree_no", "log_loss", PATIENCE).drop("stops")
+    scores = model.round_scores(use_all_cores(labelled, SPEC.id).select(encoded_row(model.encoding, SPEC.label)))
+    stop = early_stop([score.log_loss for score in scores], PATIENCE)
+    rows = [(*score, step <= (stop.step or step), step == stop.best) for step, score in enumerate(scores, 1)]
+    schema = "tree_no bigint, log_loss double, accuracy double, reached boolean, is_best boolean"
+    return local_frame(spark, rows, schema)
 
 
 def _unlabelled(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -81,10 +81,12 @@ def run_all_stages(
     """
     plan = plan or SearchPlan()
     labelled, unlabelled = inputs.features(spark, output)
-    best = _tune(labelled, output, plan).where("is_best").collect()
+    trials = _tune(labelled, output, plan).collect()
+    trial_no = {trial.model_family: trial.trial_no for trial in trials if trial.is_best}
+    if lost := next((trial for trial in trials if trial.model_family not in trial_no), None):
+        raise ValueError(f"no trial of {lost.model_family} completed; one ended with: {lost.error_text}")
     params = load_params(spark, files.join(output, PARAMS_FILE))
     predictions = fit_and_submit(labelled, unlabelled, params, output, plan.seed, single_file)
-    trial_no = {trial.model_family: trial.trial_no for trial in best}
     return predictions.withColumns({f"{COLUMN_PREFIXES[family]}_trial": F.lit(trial_no[family]) for family in FAMILIES})
 
 

@@ -1,3 +1,4 @@
+import json
 import os
 from pathlib import Path
 
@@ -5,7 +6,9 @@ import pytest
 from pyspark.sql import SparkSession
 
 from tabvote.operators import lookup
-from tests.awkward_tables import write_awkward_tables
+from tabvote.plans.passengers import Inputs
+from tests.awkward_tables import CSV_FILES, write_awkward_tables
+from tests.support import saved_params
 
 
 @pytest.fixture(scope="session")
@@ -62,6 +65,21 @@ def data_dir(request) -> str:
     return request.getfixturevalue(request.param)
 
 
+@pytest.fixture
+def csv_inputs(tmp_path) -> Inputs:
+    for name, lines in CSV_FILES.items():
+        (tmp_path / name).write_text("\n".join(lines) + "\n")
+    return Inputs(str(tmp_path / "train_*.csv"), str(tmp_path / "test_a.csv"), is_csv=True)
+
+
+@pytest.fixture
+def quick_params(tiny, tmp_path) -> str:
+    params = saved_params(tiny)
+    params["boosted_trees"] |= {"n_estimators": 3, "max_depth": 2}
+    (tmp_path / "params.json").write_text(json.dumps(params))
+    return str(tmp_path / "params.json")
+
+
 @pytest.fixture
 def settings(spark):
     """Changes session settings for the length of one test."""

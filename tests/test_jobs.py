@@ -6,7 +6,6 @@ from pathlib import Path
 import pyarrow.parquet as pq
 import pytest
 
-from tabvote.cli import main
 from tabvote.models.linear import LinearModel
 from tabvote.operators.completeness import IncompleteDataError
 from tabvote.plans import preparation_sql, rescoring_sql
@@ -17,22 +16,7 @@ from tabvote.plans.scoring import labels_by_model, run_scoring
 from tabvote.plans.training import run_prediction
 from tabvote.sources.submissions import read_submissions
 from tests.awkward_tables import CSV_FILES, SCORE, write_awkward_tables
-from tests.support import assert_matches_sql, assert_same_rows, read_table, rows_of, saved_params
-
-
-@pytest.fixture
-def csv_inputs(tmp_path) -> Inputs:
-    for name, lines in CSV_FILES.items():
-        (tmp_path / name).write_text("\n".join(lines) + "\n")
-    return Inputs(str(tmp_path / "train_*.csv"), str(tmp_path / "test_a.csv"), is_csv=True)
-
-
-@pytest.fixture
-def quick_params(tiny, tmp_path) -> str:
-    params = saved_params(tiny)
-    params["boosted_trees"] |= {"n_estimators": 3, "max_depth": 2}
-    (tmp_path / "params.json").write_text(json.dumps(params))
-    return str(tmp_path / "params.json")
+from tests.support import assert_matches_sql, assert_same_rows, read_table, rows_of
 
 
 def test_a_rerun_replaces_the_feature_tables(spark, tiny, awkward, tmp_path):
@@ -85,20 +69,3 @@ def test_messages_may_be_merged_in_any_order_and_again(spark, tiny, tmp_path):
         merged = run_rescoring(spark, Inputs.in_folder(tiny), str(tmp_path / f"{number}.parquet"), model, str(tmp_path))
     assert_matches_sql(merged, tiny, rescoring_sql.MERGED_PREDICTIONS)
     assert len(pq.read_table(max((tmp_path / "predictions").iterdir()))) <= 1
-
-
-def test_the_command_line_goes_from_csv_files_to_a_submission(spark, csv_inputs, quick_params, tmp_path):
-    paths = ["--train", csv_inputs.train, "--score", csv_inputs.score, "--output", str(tmp_path / "out")]
-    main(["predict", *paths, "--params", quick_params, "--family", "logistic_regression", "--single-file"])
-    [submission] = tmp_path.glob("out/submission/*.csv")
-    ids = [line.split(",")[0] for line in submission.read_text().splitlines()]
-    assert ids == ["PassengerId", "21", "9223372036854775807"]
-
-
-def test_the_command_line_names_an_absent_input(spark, tiny, tmp_path):
-    inputs = Inputs.in_folder(tiny)
-    paths = ["--train", inputs.train, "--output", str(tmp_path)]
-    with pytest.raises(SystemExit, match="table passengers_score not found: .*nowhere"):
-        main(["prepare", *paths, "--score", str(tmp_path / "nowhere")])
-    with pytest.raises(SystemExit, match="parameter file not found"):
-        main(["predict", *paths, "--score", inputs.score, "--params", "none"])

@@ -49,11 +49,16 @@ def test_a_split_depends_on_the_seed_but_not_on_storage_or_the_number_of_passes(
     assert set(rows_of(stratified_split_3way(df.repartition(5), "y", "id"))) == first
 
 
-def test_null_labels_and_repeated_ids_are_refused(spark):
+def test_null_labels_are_refused(spark):
     with pytest.raises(ValueError, match="null"):
         stratified_split(spark.range(9).selectExpr("id", "nullif(id % 3, 2) AS y"), "y", "id")
-    with pytest.raises(ValueError, match="not unique"):
-        stratified_split(spark.range(9).selectExpr("1 AS id", "0 AS y"), "y", "id")
+
+
+@pytest.mark.parametrize(("rows", "held"), [(60, 12), (64, 12), (72, 16)])
+def test_copies_stay_together_and_come_as_close_to_the_quota_as_they_can(spark, rows, held):
+    result = stratified_split(spark.range(rows).selectExpr("id DIV 4 AS id", "0 AS y"), "y", "id")
+    assert sizes(result)["holdout", 0] == held
+    assert result.distinct().count() == rows // 4
 
 
 def test_the_stable_split_never_moves_a_row(spark):

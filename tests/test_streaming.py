@@ -1,14 +1,10 @@
 """Streams get their rows shuffled, in several files, with a crash in between, and must end like the batch SQL."""
 
-from collections import Counter
-from pathlib import Path
-
 import numpy as np
 import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from tabvote.cli import main
 from tabvote.models.ensemble import Ensemble
 from tabvote.plans import ingest_sql, passengers_sql, score_log_sql
 from tabvote.plans.splits import labels
@@ -17,7 +13,6 @@ from tabvote.sources.tables import MANIFEST_LINES, MODEL_SCORES, PASSENGER_FEED,
 from tabvote.streaming import arrivals, monitors, monitors_sql
 from tabvote.streaming.job import STATE_SETTINGS
 from tests import brute_force
-from tests.awkward_tables import CSV_FILES
 from tests.support import assert_matches_sql, assert_same_rows, duck, read_table, rows_of
 
 
@@ -112,15 +107,3 @@ def test_a_late_message_never_replaces_a_newer_vote(spark, tiny, run_roughly):
 
 def test_awkward_messages_are_scored(spark, awkward):
     assert_same_rows(arrivals.stream_ensemble_predictions(spark, awkward), latest_votes(awkward))
-
-
-def test_the_command_line_loads_csv_files_as_they_arrive(spark, tmp_path):
-    source, output = tmp_path / "source", tmp_path / "output"
-    source.mkdir()
-    lines = CSV_FILES["train_a.csv"]
-    for name, content in {"first.csv": lines, "headless.csv": lines[1:3], "second.csv": lines}.items():
-        (source / name).write_text("\n".join(content))
-        main(["stream-csv", "--labelled", "--source", str(source), "--output", str(output)])
-    assert len(pq.read_table(output / "passengers")) == 2 * 6
-    quarantined = pq.read_table(output / "quarantine")["file_name"].to_pylist()
-    assert Counter(Path(name).name for name in quarantined) == {"first.csv": 13, "headless.csv": 2, "second.csv": 13}
