@@ -12,13 +12,22 @@ from pyspark.sql import functions as F
 from tabvote.models.base import ModelNotFoundError
 from tabvote.models.ensemble import Ensemble, load_classifier
 from tabvote.operators.frames import ORIGIN
+from tabvote.plans import (
+    encodings,
+    epoch_log,
+    imputation,
+    ingest,
+    preparation,
+    profiling,
+    rescoring,
+    score_log,
+    scoring,
+    training,
+    trial_log,
+    tuning,
+)
 from tabvote.plans.passengers import SPEC, Inputs
-from tabvote.plans.preparation import run_preparation, summarise
-from tabvote.plans.rescoring import run_rescoring
-from tabvote.plans.score_log import run_score_export
-from tabvote.plans.scoring import run_scoring
-from tabvote.plans.training import run_prediction, run_single_model
-from tabvote.plans.tuning import SearchPlan, run_all_stages, run_tuning, winners_by_family
+from tabvote.sources import files
 from tabvote.sources.csv_files import stream_lines
 from tabvote.sources.tables import MODEL_SCORES, PASSENGER_FEED, PASSENGERS_TRAIN, TRIAL_LOG
 from tabvote.spec import DEFAULT_SEED, FAMILIES, LOGISTIC_REGRESSION
@@ -28,6 +37,34 @@ from tabvote.tuning.spaces import COMPACT_SPACES, SEARCH_SPACES, TRIALS
 
 ROWS_SHOWN = 5
 
+REPORTS = {
+    query.__name__: query
+    for query in (
+        ingest.csv_load_report,
+        ingest.csv_infer_types,
+        profiling.null_profile,
+        profiling.title_census,
+        profiling.column_mode,
+        profiling.group_median,
+        profiling.global_median,
+        profiling.approx_fill_medians,
+        profiling.approx_cardinalities,
+        profiling.approx_frequent_values,
+        imputation.imputed_cells,
+        imputation.leakage_report,
+        encodings.category_vocabulary,
+        encodings.unseen_categories,
+        preparation.feed_completeness,
+        training.holdout_model_comparison,
+        scoring.evaluate_saved_models,
+        scoring.gbt_staged_loss,
+        score_log.accuracy_leaderboard,
+        epoch_log.epoch_metrics,
+        epoch_log.early_stop_epoch,
+        trial_log.best_trial,
+    )
+}
+
 OPTIONS = {
     "train": {"required": True, "help": "labelled passengers"},
     "score": {"required": True, "help": "passengers to predict"},
@@ -44,6 +81,8 @@ OPTIONS = {
     "single-file": {"action": "store_true", "help": "write each submission as one sorted file"},
     "models": {"required": True, "help": "folder of saved models"},
     "source": {"required": True, "help": "table or folder of the rows to process"},
+    "name": {"required": True, "choices": REPORTS, "metavar": "NAME", "help": "one of %(choices)s"},
+    "data": {"required": True, "help": "folder that holds each table as NAME.parquet"},
     "labelled": {"action": "store_true", "help": "the CSV files have a label column"},
     "interval": {"help": 'keep running and look for input this often, as in "1 minute" (default: catch up and stop)'},
 }
@@ -66,48 +105,54 @@ def command(*options: str) -> Callable[[Command], Command]:
 @command(*PASSENGERS, "train-only")
 def prepare(spark, args):
     """Turn raw passengers into two tables of complete features."""
-    prepared = run_preparation(spark, _inputs(args), args.output, args.train_only)
-    return summarise(prepared.train, prepared.score)
+    prepared = preparation.run_preparation(spark, _inputs(args), args.output, args.train_only)
+    return preparation.summarise(prepared.train, prepared.score)
 
 
 @command(*PASSENGERS, *SEARCH)
 def tune(spark, args):
     """Search the parameters of all three model families and save the winners."""
-    return winners_by_family(run_tuning(spark, _inputs(args), args.output, _search_plan(args)))
+    return tuning.winners_by_family(tuning.run_tuning(spark, _inputs(args), args.output, _search_plan(args)))
 
 
 @command(*PASSENGERS, "params", "family", "seed", "single-file")
 def predict(spark, args):
     """Fit on all labelled passengers, score the others, vote and write the submissions."""
-    inputs = _inputs(args)
+    paths, options = (_inputs(args), args.params, args.output), {"seed": args.seed, "single_file": args.single_file}
     if args.family:
-        return run_single_model(spark, inputs, args.params, args.output, args.family, args.seed, args.single_file)
-    return run_prediction(spark, inputs, args.params, args.output, args.seed, args.single_file)
+        return training.run_single_model(spark, *paths, args.family, **options)
+    return training.run_prediction(spark, *paths, **options)
 
 
 @command(*PASSENGERS, *SEARCH, "single-file")
 def run(spark, args):
     """Tune, then predict with the winners. A restart carries on where the last start stopped."""
-    return run_all_stages(spark, _inputs(args), args.output, _search_plan(args), args.single_file)
+    return tuning.run_all_stages(spark, _inputs(args), args.output, _search_plan(args), args.single_file)
 
 
 @command(*PASSENGERS, "models", "single-file")
 def score(spark, args):
     """Score with saved models and write the submission of their vote."""
-    return run_scoring(spark, _inputs(args), args.models, args.output, args.single_file)
+    return scoring.run_scoring(spark, _inputs(args), args.models, args.output, args.single_file)
 
 
 @command(*PASSENGERS, "source", "models", "family")
 def rescore(spark, args):
     """Merge new and corrected passengers into a predictions table, by default with the logistic regression."""
     model = load_classifier(spark, args.models, args.family or LOGISTIC_REGRESSION)
-    return run_rescoring(spark, _inputs(args), args.source, model, args.output)
+    return rescoring.run_rescoring(spark, _inputs(args), args.source, model, args.output)
 
 
 @command("source")
 def export_scores(spark, args):
     """Write a submission for every model and vote in a log of scores."""
-    return run_score_export(spark, args.source, args.output)
+    return score_log.run_score_export(spark, args.source, args.output)
+
+
+@command("name", "data")
+def report(spark, args):
+    """Write one of the reports on a data folder as a table."""
+    return files.replace_table(REPORTS[args.name](spark, args.data), args.output, args.name)
 
 
 @command(*STREAM, "labelled")
@@ -165,9 +210,9 @@ def _inputs(args: argparse.Namespace) -> Inputs:
     return Inputs(args.train, args.score, is_csv=args.csv or args.train.endswith(".csv"))
 
 
-def _search_plan(args: argparse.Namespace) -> SearchPlan:
+def _search_plan(args: argparse.Namespace) -> tuning.SearchPlan:
     spaces = COMPACT_SPACES if args.compact else SEARCH_SPACES
-    return SearchPlan(args.queue, args.adaptive, args.trials, args.seed, spaces=spaces)
+    return tuning.SearchPlan(args.queue, args.adaptive, args.trials, args.seed, spaces=spaces)
 
 
 def _parser() -> argparse.ArgumentParser:

@@ -39,7 +39,7 @@ class Layout(NamedTuple):
         return records
 
     def block(self, column: pa.Array, key: tuple[int, ...] = ()) -> Block:
-        # Freeing one large array makes the C allocator keep that much at hand. Otherwise it fetches fresh pages from
+        # After freeing one large array, the C allocator keeps that much at hand. Otherwise it fetches fresh pages from
         # the system for every temporary array, which takes as long as the arithmetic.
         np.empty(HEAP_BYTES, np.uint8)
         records = self.records(column)

@@ -28,7 +28,7 @@ from tabvote.spec import DEFAULT_SEED
 
 PATIENCE = 100
 NUMERIC_BINS = 64
-MAX_LEAVES = 1_024
+MAX_DEPTH = 10
 MIN_PARTITION_CELLS = 16_384
 # The bin edges of a quantile sketch may be off by this share of a bin.
 EDGE_ERROR = 0.05
@@ -36,7 +36,7 @@ EDGE_ERROR = 0.05
 
 @dataclass(frozen=True)
 class BoostingParams:
-    """``max_depth`` of 0 or less means no limit. Rows are sampled only if ``subsample_freq`` is above 0.
+    """``max_depth`` of 0 or less means no limit. Cells are sampled only if ``subsample_freq`` is above 0.
 
     MLlib has no leaf penalties, so ``reg_alpha`` and ``reg_lambda`` are accepted but ignored, with a warning.
     """
@@ -58,7 +58,7 @@ class BoostingParams:
             self,
             n_estimators=self.n_estimators <= MAX_TREES,
             learning_rate=0 < self.learning_rate <= 1,
-            num_leaves=2 <= self.num_leaves <= MAX_LEAVES,
+            num_leaves=self.num_leaves >= 2,
             colsample_bytree=0 < self.colsample_bytree <= 1,
             subsample=0 < self.subsample <= 1,
         )
@@ -66,7 +66,7 @@ class BoostingParams:
     @property
     def depth(self) -> int:
         """Trees grow level by level, so the limit on leaves becomes one on depth."""
-        full_levels = int(math.log2(self.num_leaves))
+        full_levels = min(int(math.log2(self.num_leaves)), MAX_DEPTH)
         return min(self.max_depth, full_levels) if self.max_depth > 0 else full_levels
 
 
@@ -140,7 +140,10 @@ class Booster:
         return rows.groupBy(*inputs, label).count().select(features, label.cast("double").alias("label"), "count")
 
     def _export(self, model: GBTClassificationModel) -> TreeModel:
-        """Reads the trees from MLlib's saved form, the only place where Python can see their nodes."""
+        """Reads the trees from MLlib's saved form, the only place where Python can see their nodes.
+
+        The limits on the number and depth of trees bound how many nodes are fetched.
+        """
         spark = self.train.spark
         folder = files.scratch_path(spark, "boosted")
         model.save(folder)

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import gc
 import math
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
@@ -120,6 +121,9 @@ class Examples:
         chunks = range(0, size, CHUNK_VALUES)
 
         def sum_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            # A worker collects garbage after each of a fit's many tasks. Frozen, its modules aren't searched again.
+            if not gc.get_freeze_count():
+                gc.freeze()
             partition, sums = TaskContext.get().partitionId(), np.zeros(size)
             for number, packs in enumerate(rebatch(batches, block_rows // PACK_ROWS)):
                 sums += measure(layout.block(packs, (partition, number))).ravel()

@@ -21,6 +21,7 @@ FEED, SCORES, MODELS = "--source {0}/passenger_feed.parquet", "--source {0}/mode
         ("prepare", [PASSENGERS, "--train-only"], "train_features.parquet", 11),
         ("score", [PASSENGERS, MODELS], "predictions.parquet", 5),
         ("rescore", [PASSENGERS, MODELS, FEED, "--family boosted_trees"], "quarantine", 3),
+        ("report", ["--name null_profile --data {0}"], "null_profile.parquet", 22),
         ("stream-features", [TRAIN, FEED], "features", 5),
         ("stream-predictions", [TRAIN, FEED, MODELS], "predictions", 3),
         ("stream-null-profile", [FEED], "missing", 30),
