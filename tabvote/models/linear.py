@@ -20,7 +20,7 @@ from pyspark.sql import Column, SparkSession
 from tabvote.functions.columns import constant
 from tabvote.kernels.blocks import loss_and_hits
 from tabvote.kernels.linear import linear_logits, newton_sums
-from tabvote.models.base import Classifier, flatten_tensors, load_tensors, require_valid, save_tensors
+from tabvote.models.base import Classifier, flatten_tensors, load_tensors, require_counts, require_valid, save_tensors
 from tabvote.models.examples import Examples
 from tabvote.operators.encoding import FeatureEncoding
 
@@ -39,7 +39,8 @@ class LogisticParams:
     max_iter: int = 2000
 
     def __post_init__(self):
-        require_valid(self, C=0 < self.C < math.inf, max_iter=self.max_iter >= 1)
+        require_counts(self, "max_iter")
+        require_valid(self, C=0 < self.C < math.inf, solver=isinstance(self.solver, str))
 
 
 class LinearModel(Classifier):

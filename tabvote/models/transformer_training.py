@@ -123,10 +123,14 @@ def ft_fit(
 
 
 def ft_fit_early_stop(
-    split: Split, params: TransformerParams, patience: int = PATIENCE, seed: int = DEFAULT_SEED
+    split: Split,
+    params: TransformerParams,
+    patience: int = PATIENCE,
+    seed: int = DEFAULT_SEED,
+    checkpoints: str | None = None,
 ) -> tuple[TransformerModel, list[Epoch]]:
     """Validates after every epoch, and stops after ``patience`` of them without a lower hold-out loss."""
-    return ft_fit(split.train, params, seed, holdout=split.holdout, patience=patience)
+    return ft_fit(split.train, params, seed, checkpoints, split.holdout, patience)
 
 
 def _run_epoch(

@@ -26,12 +26,13 @@ SAVED_TABLE = "fill_values"
 class MedianRule:
     """Fills with the median of the row's group and, with ``fallback``, of the whole column where that has none.
 
-    A row with a missing key belongs to no group.
+    A row with a missing key belongs to no group. ``many_groups`` saves a pass where most groups have a few rows.
     """
 
     column: str
     keys: tuple[str, ...] = ()
     fallback: bool = False
+    many_groups: bool = False
 
     @property
     def sources(self) -> dict[str, Tally]:
@@ -88,7 +89,9 @@ class Imputer(Model):
     ) -> Imputer:
         def learn(kind: type) -> Lookup:
             names = [tally.name for tally in _tallies(rules, kind)]
-            return select_medians(cells_for, names) if kind is MedianRule else lookup_of(modes_of(cells_for(names)))
+            if kind is ModeRule:
+                return lookup_of(modes_of(cells_for(names)))
+            return select_medians(cells_for, names, any(isinstance(rule, kind) and rule.many_groups for rule in rules))
 
         kinds = [kind for kind in (MedianRule, ModeRule) if _tallies(rules, kind)]
         return cls(rules, reduce(stack_lookups, run_all(spark, learn, kinds)))

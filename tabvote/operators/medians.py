@@ -1,8 +1,8 @@
 """Exact medians by selection: only bucket counts are shuffled, so no task ever holds the values of a large group.
 
 A pass counts each group's values in buckets and finds the bucket with the middle ranks. If its least and greatest
-value don't settle the median, the next pass divides just that bucket more finely. Ages need one pass and prices two,
-and a later pass reads only the columns of the medians that are still open.
+value don't settle the median, the next pass divides just that bucket more finely. Whole years take one pass and
+prices two or three. A later pass reads only the columns of the medians that are still open.
 """
 
 from __future__ import annotations
@@ -10,10 +10,10 @@ from __future__ import annotations
 from collections.abc import Callable, Sequence
 from functools import partial, reduce
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tabvote.operators.lookup import InlineLookup, JoinedLookup, Lookup, lookup_of, stack_lookups
+from tabvote.operators.lookup import InlineLookup, JoinedLookup, Lookup, lookup_of, salts_by_key, stack_lookups
 from tabvote.operators.tallies import Tally, cells_of, count_values, group_columns, with_every_column
 from tabvote.sources.files import checkpoint
 
@@ -39,13 +39,19 @@ def global_median(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     return found.table.select(F.col("tally").alias("column_name"), "observed", "median_value")
 
 
-def select_medians(cells_for: Callable[[Sequence[str]], DataFrame], names: Sequence[str]) -> Lookup:
+def select_medians(
+    cells_for: Callable[[Sequence[str]], DataFrame], names: Sequence[str], many_groups: bool = False
+) -> Lookup:
     """Per group of the named tallies: group_rows, observed and median_value, the mean of the middle pair.
 
-    ``cells_for`` gives the cells of some of the tallies, counted or not.
+    ``cells_for`` gives the cells of some of the tallies, counted or not. ``many_groups`` changes only the cost: a
+    sketch then looks for the large groups first, and all others get a bucket per value, which settles them at once.
     """
-    cells, settled = cells_for(names), []
-    found = lookup_of(checkpoint(_find_middles(cells, group_columns(cells), _FIRST_BUCKET)))
+    cells, bucket, settled = cells_for(names), F.expr(_FIRST_BUCKET), []
+    if many_groups:
+        salts, value = salts_by_key(cells, group_columns(cells)), F.col("number_value")
+        bucket = value if salts is None else F.when(salts > 1, bucket).otherwise(value)
+    found = lookup_of(checkpoint(_find_middles(cells, group_columns(cells), bucket)))
     while unsettled := found.where("is_settled", False):
         settled.append(found.where("is_settled", True))
         by_tally = {name: groups for name in names if (groups := unsettled.where("tally", name))}
@@ -62,13 +68,13 @@ def _refine(cells: DataFrame, unsettled: Lookup) -> Lookup:
     groups, is_joined = group_columns(cells), isinstance(unsettled, JoinedLookup)
     # In a join, equal cells would get the same salt, so they are merged first.
     cells, bounds = unsettled.find(checkpoint(count_values(cells)) if is_joined else cells, groups, "bounds")
-    middles = _find_middles(cells.select("*", F.inline(bounds)), groups, _FINER_BUCKET)
+    middles = _find_middles(cells.select("*", F.inline(bounds)), groups, F.expr(_FINER_BUCKET))
     return lookup_of(checkpoint(middles) if is_joined else middles)
 
 
-def _find_middles(cells: DataFrame, groups: Sequence[str], bucket: str) -> DataFrame:
+def _find_middles(cells: DataFrame, groups: Sequence[str], bucket: Column) -> DataFrame:
     """Per group, its median if the buckets settle it, else the bounds of the bucket that holds it, as a list of one."""
-    buckets = cells.groupBy(*groups, F.expr(f"{bucket} AS bucket")).agg(
+    buckets = cells.groupBy(*groups, bucket.alias("bucket")).agg(
         F.expr("sum(value_rows) AS bucket_rows"),
         F.expr("min(number_value) AS low"),
         F.expr("max(number_value) AS high"),

@@ -40,7 +40,7 @@ def imputed_cells(spark: SparkSession, data_dir: str) -> DataFrame:
 def impute_fare_by_ticket(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fares filled with the median of their ticket, a key with very many groups and one huge one, or of all fares."""
     fares = raw_passengers(spark, data_dir).select(ORIGIN, SPEC.id, "ticket", "fare")
-    imputer = Imputer.fit(fares, [MedianRule("fare", ("ticket",), fallback=True)])
+    imputer = Imputer.fit(fares, [MedianRule("fare", ("ticket",), fallback=True, many_groups=True)])
     return imputer.with_fills(fares).select(
         ORIGIN,
         SPEC.id,

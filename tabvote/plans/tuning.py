@@ -94,7 +94,7 @@ def _tune(labelled: DataFrame, output: str, plan: SearchPlan, max_trials: int |
     spark = labelled.sparkSession
     candidates = [] if plan.adaptive else plan.candidates(spark)
     with split_examples(labelled, SPEC, seed=plan.seed, shuffled=FT_TRANSFORMER in plan.families) as split:
-        search = Search(split, files.join(output, "finished_trials"), plan.seed, plan.parallelism)
+        search = Search(split, files.join(output, "search_state"), plan.seed, plan.parallelism)
         if plan.adaptive:
             candidates = adaptive_search(search, {family: plan.spaces[family] for family in plan.families}, plan.trials)
         else:

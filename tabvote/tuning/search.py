@@ -1,7 +1,7 @@
 """Running trials: each candidate is a distributed fit on the training share, scored by hold-out accuracy.
 
 All trials share one cached split. Logistic candidates also share their passes over it, and tree candidates their
-counted cells. Finished trials are stored as they come in, so a search that is stopped loses only the running ones.
+counted cells. Finished trials and epochs are stored as they come in, so a stopped search loses little.
 """
 
 from __future__ import annotations
@@ -79,6 +79,7 @@ class Search:
         self.seed = seed
         self.parallelism = parallelism
         self.outcomes: dict[Candidate, Outcome] = {}
+        self._checkpoints = store and files.join(store, "checkpoints")
         self._store = None
         if store:
             search_id = f"{split.train.fingerprint}-{split.holdout.fingerprint}-{seed}"
@@ -91,7 +92,10 @@ class Search:
         self._booster_lock = threading.Lock()
 
     def run(self, candidates: Sequence[Candidate], max_trials: int | None = None) -> None:
-        """Tries the candidates that have no outcome yet, or only the first ``max_trials`` of them."""
+        """Tries the candidates that have no outcome yet, or only the first ``max_trials`` of them.
+
+        Candidates with equal parameters share one fit.
+        """
         valid, refused = {}, {}
         for candidate in [candidate for candidate in candidates if candidate not in self.outcomes][:max_trials]:
             try:
@@ -102,15 +106,13 @@ class Search:
                 refused[candidate] = _failure(error)
         self._record(refused)
 
-        linear = [candidate for candidate, params in valid.items() if isinstance(params, LogisticParams)]
+        fits = list(dict.fromkeys(valid.values()))
+        linear = [params for params in fits if isinstance(params, LogisticParams)]
         groups = [linear[start:][:LOGISTIC_FITS_PER_PASS] for start in range(0, len(linear), LOGISTIC_FITS_PER_PASS)]
-        groups += [[candidate] for candidate, params in valid.items() if not isinstance(params, LogisticParams)]
-
-        def try_group(group: list[Candidate]) -> list[Outcome]:
-            return self._try([valid[candidate] for candidate in group])
-
-        for group, outcomes in run_concurrently(self.spark, try_group, groups, self.parallelism):
-            self._record(dict(zip(group, outcomes)))
+        groups += [[params] for params in fits if not isinstance(params, LogisticParams)]
+        for group, outcomes in run_concurrently(self.spark, self._try, groups, self.parallelism):
+            finished = dict(zip(group, outcomes))
+            self._record({candidate: finished[params] for candidate, params in valid.items() if params in finished})
 
     def trials(self, candidates: Sequence[Candidate]) -> DataFrame:
         """The finished trials among ``candidates``, with ``holdout_rows`` and each family's winner as ``is_best``."""
@@ -138,7 +140,7 @@ class Search:
                 self._booster = self._booster or Booster(train)
             model, scores = self._booster.fit_early_stop(holdout, group[0], seed=self.seed)
             return [Outcome(COMPLETE, scores[len(model.trees) - 1].accuracy, len(model.trees))]
-        _, history = ft_fit_early_stop(self.split, group[0], seed=self.seed)
+        _, history = ft_fit_early_stop(self.split, group[0], seed=self.seed, checkpoints=self._checkpoints)
         return [Outcome(COMPLETE, history[-1].val_accuracy, len(history))]
 
     def _record(self, outcomes: dict[Candidate, Outcome]) -> None:

@@ -69,6 +69,15 @@ def test_saved_fill_values_fill_alike_and_a_second_fill_changes_nothing(spark, d
     assert_same_rows(Imputer.fit(filled, rules).transform(filled), filled)
 
 
+def test_expecting_many_groups_changes_no_value(spark, as_if_large):
+    values = "if(id % 7 = 0, NULL, 100 + pmod(hash(id), 1000) / 1e4) AS v"
+    rows = spark.range(3000).selectExpr("id", "if(id % 3 = 0, 0, id % 400) AS g", values)
+    plain, hinted = (Imputer.fit(rows, [MedianRule("v", ("g",), many_groups=hint)]) for hint in (False, True))
+    expected = rows.selectExpr("id", "g", "coalesce(v, median(v) OVER (PARTITION BY g))")
+    assert_same_rows(plain.transform(rows), expected, tolerance=0)
+    assert_same_rows(hinted.transform(rows), expected, tolerance=0)
+
+
 def test_keys_may_be_of_any_simple_type(spark):
     day = date(2025, 3, 1)
     rows = [(1, day, True, 0.1, 4.0), (2, day, True, 0.1, None), (3, day, False, 0.1, None)]

@@ -59,6 +59,22 @@ def test_monitors_end_like_the_batch(tiny, run_roughly, table, make_job, result,
     assert_matches_sql(run_roughly(table, make_job).read(result), tiny, sql)
 
 
+def test_a_running_stream_picks_up_new_files_and_ignores_a_repeated_one(spark, tiny, tmp_path):
+    source, feed = tmp_path / "source", read_table(tiny, PASSENGER_FEED.name)
+    source.mkdir()
+    job = monitors.null_profile_job(PASSENGER_FEED.stream(spark, str(source)), str(tmp_path / "output"))
+    query = job.start(interval="100 milliseconds")
+    try:
+        for number, messages in enumerate([feed[:100], feed, feed[:100]]):
+            # A file has to appear all at once, so it is written elsewhere first.
+            pq.write_table(messages, tmp_path / "next.parquet")
+            (tmp_path / "next.parquet").rename(source / f"{number}.parquet")
+            query.processAllAvailable()
+    finally:
+        query.stop()
+    assert_matches_sql(job.read("missing"), tiny, monitors_sql.DAILY_NULL_PROFILE)
+
+
 def test_search_progress_ends_like_the_batch(tiny, run_roughly):
     job = run_roughly(TRIAL_LOG, monitors.search_progress_job)
     assert_matches_sql(monitors.read_progress(job), tiny, monitors_sql.SEARCH_PROGRESS)

@@ -6,6 +6,7 @@ import pyarrow.compute as pc
 import pyarrow.parquet as pq
 import pytest
 
+from tabvote.models import transformer_training
 from tabvote.models.examples import split_examples
 from tabvote.plans import splits, trial_log, tuning
 from tabvote.plans.passengers import SPEC, Inputs
@@ -107,6 +108,15 @@ def test_a_failing_fit_is_recorded_and_the_search_goes_on(spark, tiny):
     assert_same_rows(winners, [(FT_TRANSFORMER, None, 1), (LOGISTIC_REGRESSION, 2, 3)])
 
 
+def test_equal_candidates_share_a_fit_and_the_earlier_one_wins(spark, tiny, tried):
+    candidates = [Candidate(number, LOGISTIC_REGRESSION, number, '{"C": 1}') for number in (5, 3)]
+    with split_examples(Inputs.in_folder(tiny).features(spark)[0], SPEC) as split:
+        search = Search(split)
+        search.run(candidates)
+    assert len(tried) == 1
+    assert_same_rows(search.trials(candidates).select("trial_no", "is_best"), [(3, True), (5, False)])
+
+
 def test_a_restart_runs_only_unfinished_trials_and_none_of_other_data(spark, tiny, awkward, tmp_path, tried):
     queue = read_table(tiny, "trial_queue").filter(pc.field("model_family") != LOGISTIC_REGRESSION)
     pq.write_table(queue, tmp_path / "queue.parquet")
@@ -133,6 +143,25 @@ def test_a_trial_that_the_cluster_failed_is_tried_again(spark, tiny, tmp_path, m
     assert states() == [("complete",)] * 2
 
 
+def test_a_network_trial_carries_on_from_its_last_epoch(spark, tiny, tmp_path, monkeypatch):
+    candidate = Candidate(1, FT_TRANSFORMER, 0, '{"embed_dim": 4, "num_layers": 1, "epochs": 4}')
+    started, run_epoch = [], transformer_training._run_epoch
+
+    def lose_the_third_epoch(train, architecture, params, progress, seed):
+        started.append(len(progress.history) + 1)
+        if started == [1, 2, 3]:
+            raise ConnectionError("simulated outage")
+        return run_epoch(train, architecture, params, progress, seed)
+
+    monkeypatch.setattr(transformer_training, "_run_epoch", lose_the_third_epoch)
+    with split_examples(Inputs.in_folder(tiny).features(spark)[0], SPEC) as split:
+        for state in ("failed", "complete"):
+            search = Search(split, str(tmp_path))
+            search.run([candidate])
+            assert search.outcomes[candidate].trial_state == state
+    assert started == [1, 2, 3, 3, 4]
+
+
 def test_the_whole_flow_trains_the_winners_and_does_not_tune_twice(spark, tiny, tmp_path, tried):
     def start():
         plan = SearchPlan(f"{tiny}/trial_queue.parquet")
