@@ -48,6 +48,8 @@ class ImpossibleShapeError(ValueError):
 
 @dataclass(frozen=True)
 class TransformerParams:
+    """``embed_dim`` is the width of a token, and the feed-forward layers are ``ff_dim_factor`` times as wide."""
+
     embed_dim: int = 192
     num_heads: int = 4
     ff_dim_factor: int = 4
