@@ -96,9 +96,15 @@ def settle_headers(parsed: DataFrame, strict: bool = False) -> DataFrame:
         rows, is_headless = lookup_of(headless).find(parsed, ["file_name"], "headless")
         outcome = F.when(is_headless, WRONG_HEADER).otherwise(F.col("outcome"))
         parsed = rows.withColumn("outcome", outcome).select(*parsed.columns)
-    is_repeat = F.row_number().over(Window.partitionBy("file_name").orderBy("line_text")) > 1
-    headers = parsed.where(is_header).withColumn("outcome", F.when(is_repeat, BAD_VALUE).otherwise(HEADER))
-    return parsed.where(~is_header).unionByName(headers)
+    # Headers are numbered within each split of a file and then across the splits, so no task gets a whole file's.
+    headers = (
+        parsed.where(is_header)
+        .withColumn("_split", F.spark_partition_id())
+        .withColumn("_within", F.row_number().over(Window.partitionBy("file_name", "_split").orderBy("line_text")))
+        .withColumn("_across", F.row_number().over(Window.partitionBy("file_name", "_within").orderBy("_split")))
+        .withColumn("outcome", F.when(F.greatest("_within", "_across") == 1, HEADER).otherwise(BAD_VALUE))
+    )
+    return parsed.where(~is_header).unionByName(headers.select(*parsed.columns))
 
 
 def accepted_lines(parsed: DataFrame) -> DataFrame:

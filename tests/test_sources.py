@@ -15,7 +15,7 @@ from tabvote.sources.incremental import IncrementalTable
 from tabvote.sources.params import read_params, read_sweep_documents, write_params, write_sweep_documents
 from tabvote.sources.small import TooLargeError
 from tabvote.sources.submissions import read_submissions, write_submissions
-from tests.support import assert_same_rows, frame, rows_of
+from tests.support import assert_same_rows, frame, physical_plan, read_table, rows_of
 
 
 def test_whatever_a_csv_writer_writes_is_read_back(spark, tmp_path):
@@ -40,6 +40,15 @@ def test_types_are_inferred_from_all_values_and_never_as_dates(spark, tmp_path):
     assert_same_rows(rows, [(1, 20.0, "7", "2025-03-01"), (2, None, "T2", "2025-03-02")])
 
 
+def test_a_file_that_is_split_between_tasks_has_one_header(spark, tmp_path, settings):
+    settings({"spark.sql.files.maxPartitionBytes": 1000})
+    (tmp_path / "rows.csv").write_text("Id\n7\n" * 1000)
+    rows = csv_scan(spark, str(tmp_path / "rows.csv"), [Field("Id", "id", "int")], str(tmp_path / "out"))
+    assert rows_of(rows) == [(7,)] * 1000
+    assert "Window" not in physical_plan(rows)
+    assert rows_of(read_table(tmp_path / "out", "rejected_lines").drop("file_name")) == [("Id", "bad_value")] * 999
+
+
 def test_an_absent_file_or_another_header_is_refused(spark, tmp_path):
     path, fields = tmp_path / "rows.csv", [Field("A", "a"), Field("B", "b")]
     with pytest.raises(FileNotFoundError, match="rows.csv"):
