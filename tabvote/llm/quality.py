@@ -1,12 +1,14 @@
 """Judging every document by how much more its n-grams resemble trusted text than the raw corpus.
 
 Unigrams and bigrams are hashed into buckets, and one multinomial over the buckets is fitted to trusted documents and
-one to the whole corpus (Xie et al., "Data Selection for Language Models via Importance Resampling", 2023). A document's
-score is its log-likelihood ratio per n-gram. No text is shuffled: tasks send bucket counts, and scoring is a projection.
+one to the whole corpus (Xie et al., "Data Selection for Language Models via Importance Resampling", 2023). The score
+of a document is its log-likelihood ratio per n-gram. No text is shuffled: tasks send bucket counts, and scoring is a
+projection.
 """
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import partial
@@ -46,11 +48,11 @@ BYTE_CLASS = np.array(
 
 @dataclass(frozen=True)
 class QualityRules:
-    """``min_score`` is in nats per n-gram: at -0.35, n-grams are 70% as likely in trusted text as in the corpus."""
+    """By default, a document's n-grams must on average be half as likely in trusted text as in the corpus."""
 
     min_words: int = 50
     max_repeat_percent: int = 50
-    min_score: float = -0.35
+    min_score: float = math.log(0.5)
 
 
 def trusted_by_labels(docs: DataFrame, labels: DataFrame, max_documents: int = 500_000) -> DataFrame:
