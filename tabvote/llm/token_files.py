@@ -31,7 +31,13 @@ INDEX_SCHEMA = "part long, part_start long"
 
 
 def write_token_files(
-    docs: DataFrame, path: str, vocabulary: str, end_id: int, stripe_bytes: int = 16 << 20, index_stride: int = 1000
+    docs: DataFrame,
+    path: str,
+    vocabulary: str,
+    end_id: int,
+    text_bytes_per_file: int = 160 << 20,
+    stripe_bytes: int = 16 << 20,
+    index_stride: int = 1000,
 ) -> None:
     """Encodes every text with the ``vocabulary`` file, appends ``end_id``, and writes a folder that must be new.
 
@@ -41,8 +47,10 @@ def write_token_files(
     spark = docs.sparkSession
     order = [F.asc_nulls_last("doc_id"), F.xxhash64("text")]
     texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), whole_text())
+    text_bytes = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+    n_files = max(-(-text_bytes // text_bytes_per_file), spark.sparkContext.defaultParallelism)
     # Texts are sorted before they are encoded, because finding the ranges runs everything before the sort twice.
-    ordered = texts.repartitionByRange(*order).sortWithinPartitions(*order)
+    ordered = texts.repartitionByRange(n_files, *order).sortWithinPartitions(*order)
     encoded = ordered.mapInArrow(partial(_encode_part, broadcast_vocabulary(spark, vocabulary), end_id), TOKEN_SCHEMA)
     layout = {
         "compression": "zstd",
@@ -54,7 +62,7 @@ def write_token_files(
     }
     encoded.write.options(**layout).orc(files.join(path, "tokens"))
 
-    # One row for each shuffle partition.
+    # One row for each file.
     parts = sorted(_tokens(spark, path).groupBy("part").agg(F.sum("n_tokens")).collect())
     starts = offsets_of(np.array([size for _, size in parts], np.int64)).tolist()
     index = local_frame(spark, zip((part for part, _ in parts), starts), INDEX_SCHEMA)
@@ -77,7 +85,9 @@ def _tokens(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.schema(TOKEN_SCHEMA).orc(files.join(path, "tokens"))
 
 
-def _encode_part(vocabulary: Broadcast[str], end_id: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _encode_part(
+    vocabulary: Broadcast[str], end_id: int, batches: Iterator[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
     encoder, written = None, 0
     for batch in batches:
         encoder = encoder or Encoder(vocabulary.value)

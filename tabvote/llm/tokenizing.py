@@ -3,7 +3,8 @@
 from __future__ import annotations
 
 import os
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
+from functools import partial
 from itertools import chain
 
 import numpy as np
@@ -16,10 +17,11 @@ from tokenizers import Tokenizer
 from tabvote.llm.text_arrays import chunk_rows, lists_of
 from tabvote.sources import files
 
-ENCODING_CHUNK_BYTES = 1 << 22
-REMEMBERED_WORDS = 400_000
-TEXTS_PER_CALL = 4096
-WORD_BORDER_PROBE = "It's  Ünder 1,234.5 -- a_b, e.g. ΟΔΟΣ. x\n\n\tFoo.\nbar!\n 'll e ́,  日本 ...\r\n end.com "
+ENCODING_CHUNK_BYTES = 6 << 20
+REMEMBERED_WORDS = 600_000
+TEXTS_PER_CALL = 512
+PLAIN_WORD = r"\A [A-Za-z]+\z"
+WORD_BORDER_PROBE = "It's  A camelCase Ünder 1,234.5 -- a_b, e.g. ΟΔΟΣ. x\n\n\tFoo.\nbar!\n 'll e ́,  日本 ...\r\n end.com "
 
 
 def vocabulary_path(name: str, folder: str | None = None) -> str:
@@ -47,6 +49,7 @@ class Encoder:
         self._tokenizer.no_padding()
         self._words = pa.array([], pa.large_string())
         self._word_ids = pa.array([], pa.list_(pa.int32()))
+        self._word_prefix, self._folds_case = self._spelling_of_plain_words()
         added = [token.content for token in self._tokenizer.get_added_tokens_decoder().values()]
         probe = pa.array([" ".join([WORD_BORDER_PROBE, *added, WORD_BORDER_PROBE])])
         self._by_words = self._encode_by_words(probe).equals(self._encode_whole(probe))
@@ -56,24 +59,44 @@ class Encoder:
         for rows in chunk_rows(column, ENCODING_CHUNK_BYTES):
             yield rows, (self._encode_by_words if self._by_words else self._encode_whole)(column[rows])
 
+    def _spelling_of_plain_words(self) -> tuple[str, bool]:
+        """What the space before a word of ASCII letters becomes on its way to the model, and whether case is lost."""
+        normalizer, splitter = self._tokenizer.normalizer, self._tokenizer.pre_tokenizer
+        word = normalizer.normalize_str(" Z") if normalizer else " Z"
+        word = "".join(piece for piece, _ in splitter.pre_tokenize_str(word)) if splitter else word
+        return word[:-1], word.endswith("z")
+
     def _encode_whole(self, column: pa.Array) -> pa.ListArray:
-        parts = [self._word_ids[:0]]
-        for first in range(0, len(column), TEXTS_PER_CALL):
-            texts = column[first : first + TEXTS_PER_CALL].to_pylist()
-            ids = [found.ids for found in self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
-            parts.append(lists_of(np.fromiter(chain.from_iterable(ids), np.int32), np.fromiter(map(len, ids), int)))
-        return pa.concat_arrays(parts)
+        encode = partial(self._tokenizer.encode_batch_fast, add_special_tokens=False)
+        return _id_lists(column, lambda texts: [found.ids for found in encode(texts)])
+
+    def _encode_words(self, words: pa.Array) -> pa.ListArray:
+        """Plain words go straight to the model, since normalising and splitting cost three times as much as it does."""
+        is_plain = pc.match_substring_regex(words, PLAIN_WORD).to_numpy(zero_copy_only=False)
+        plain = pc.ascii_lower(words.filter(is_plain)) if self._folds_case else words.filter(is_plain)
+        spelled, tokenize = pc.binary_replace_slice(plain, 0, 1, self._word_prefix), self._tokenizer.model.tokenize
+        plain_ids = _id_lists(spelled, lambda texts: [[token.id for token in tokenize(text)] for text in texts])
+        places = np.where(is_plain, is_plain.cumsum(), len(plain) + (~is_plain).cumsum()) - 1
+        return pa.concat_arrays([plain_ids, self._encode_whole(words.filter(~is_plain))]).take(places)
 
     def _encode_by_words(self, column: pa.Array) -> pa.ListArray:
         words, first_words = _cut_after_words(column)
         coded = pc.dictionary_encode(pa.concat_arrays([self._words, words]))
         known = len(self._words)
-        word_ids = pa.concat_arrays([self._word_ids, self._encode_whole(coded.dictionary[known:])])
+        word_ids = pa.concat_arrays([self._word_ids, self._encode_words(coded.dictionary[known:])])
         ids = word_ids.take(coded.indices[known:])
         self._words, self._word_ids = coded.dictionary[:REMEMBERED_WORDS], word_ids[:REMEMBERED_WORDS]
         return pa.ListArray.from_arrays(ids.offsets.take(first_words), ids.values)
 
 
+def _id_lists(column: pa.Array, encode: Callable[[list[str]], list[list[int]]]) -> pa.ListArray:
+    parts = [pa.array([], pa.list_(pa.int32()))]
+    for first in range(0, len(column), TEXTS_PER_CALL):
+        ids = encode(column[first : first + TEXTS_PER_CALL].to_pylist())
+        parts.append(lists_of(np.fromiter(chain.from_iterable(ids), np.int32), np.fromiter(map(len, ids), int)))
+    return pa.concat_arrays(parts)
+
+
 def _cut_after_words(column: pa.Array) -> tuple[pa.Array, np.ndarray]:
     """Cuts between visible ASCII and a space or line feed, and between an ASCII letter and a full stop or comma."""
     column = pa.concat_arrays([column]).cast(pa.large_string())

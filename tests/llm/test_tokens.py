@@ -10,6 +10,7 @@ import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark import SparkContext
 from pyspark.errors import AnalysisException
 from tokenizers import Tokenizer
 
@@ -51,6 +52,7 @@ def encoded(by: Encoder, texts: list[str]) -> list[list[int]]:
 @settings(deadline=None, max_examples=400)
 @given(st.lists(st.lists(st.sampled_from(TRICKY)).map("".join)), st.sampled_from([WORDS, BYTES]))
 def test_encoding_by_words_equals_encoding_whole_texts(texts, name):
+    assert encoder(name)._by_words
     assert encoded(encoder(name), texts) == [ids_of(text, name) for text in texts]
 
 
@@ -79,7 +81,8 @@ def test_odd_rows_come_back_from_the_files(spark, tmp_path, as_if_large):
         write_token_files(corpus(spark, []), str(tmp_path), vocabulary_path(WORDS), end_id=1)
 
 
-def test_files_have_stripes_row_indexes_and_bloom_filters(spark, tmp_path):
+def test_files_have_stripes_row_indexes_and_bloom_filters(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(SparkContext, "defaultParallelism", 1)
     docs = corpus(spark, numbered([prose(20, seed) for seed in range(12_000)]))
     write_token_files(docs, str(tmp_path), vocabulary_path(WORDS), 1, stripe_bytes=1 << 16, index_stride=1000)
     orc, largest = spark._jvm.org.apache.orc, max((tmp_path / "tokens").glob("part-*"), key=os.path.getsize)
