@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tabvote.sources.files import count_input_files
+from tabvote.sources.files import is_too_small_to_split
 from tabvote.spec import FeatureSpec
 
 ORIGIN = "is_train"
@@ -55,9 +55,9 @@ def sum_per_key(df: DataFrame, keys: Sequence[str]) -> DataFrame:
 
 
 def use_all_cores(df: DataFrame, key: str) -> DataFrame:
-    """Spreads rows that come from fewer files than there are cores, ahead of heavy per-row work.
+    """Spreads rows that come from fewer input splits than there are cores, ahead of heavy per-row work.
 
-    An input of many files already keeps every core busy and is not shuffled.
+    That is a few megabytes per core at most. A larger input already keeps every core busy and is not shuffled.
     """
     cores = df.sparkSession.sparkContext.defaultParallelism
-    return df.repartition(cores, key) if 0 < count_input_files(df) < cores else df
+    return df.repartition(cores, key) if is_too_small_to_split(df, cores) else df

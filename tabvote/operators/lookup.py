@@ -106,16 +106,23 @@ def lookup_join(rows: DataFrame, table: DataFrame, keys: Sequence[str]) -> DataF
 def salts_by_key(df: DataFrame, keys: Sequence[str]) -> Column | None:
     """Into how many parts each key should be split, in proportion to its rows; None if no key needs splitting.
 
-    One pass with a fixed-size sketch finds the hot keys and shuffles no rows. The sketch has room for a key per
-    shuffle partition, so a key that it misses is no larger than the average partition.
+    Each input partition is summed up in a fixed-size sketch and names only its own heavy keys, whose counts are then
+    added up by key. A sketch has room for a key per shuffle partition, so a key that is missed is no larger than the
+    average partition.
     """
     settings = df.sparkSession.conf
     limit = int(settings.get(KEY_LIMIT_SETTING, str(DEFAULT_KEY_LIMIT)))
     room = min(max(int(settings.get("spark.sql.shuffle.partitions")), MIN_HOT_KEYS), MAX_HOT_KEYS)
     key_hash = F.xxhash64(*keys)
     sketch = F.call_function("approx_top_k", key_hash, F.lit(room), F.lit(room * COUNTERS_PER_HOT_KEY))
-    total, commonest = df.agg(F.count("*"), sketch).first()
-    parts = [{"key": item, "value": 1 + 4 * room * rows // total} for item, rows in commonest if rows > limit]
+    partitions = df.groupBy(F.spark_partition_id()).agg(F.count("*").alias("rows"), sketch.alias("commonest"))
+    heavy = F.filter("commonest", lambda entry: entry["count"] * room >= F.col("rows"))
+    # The entry without a key counts all rows.
+    everything = F.struct(F.lit(None).cast("bigint").alias("item"), F.col("rows").alias("count"))
+    counts = partitions.select(F.inline(F.array_append(heavy, everything))).groupBy("item").sum("count")
+    counts = dict(counts.orderBy(F.desc("sum(count)")).take(room + 1))
+    total = counts.pop(None, 0)
+    parts = [{"key": item, "value": 1 + 4 * room * rows // total} for item, rows in counts.items() if rows > limit]
     if not parts:
         return None
     by_hash = F.map_from_entries(constant(parts, "array<struct<key: bigint, value: int>>"))

@@ -44,9 +44,17 @@ def stream_path(spark: SparkSession, path: str) -> str:
     return join(folder, f"{{{name}}}") if file_system.isFile(location) else path
 
 
-def count_input_files(df: DataFrame) -> int:
-    """Counts in the JVM, because ``inputFiles`` fetches the names into Python one at a time."""
-    return len(df._jdf.inputFiles())
+def is_too_small_to_split(df: DataFrame, tasks: int) -> bool:
+    """Whether ``df`` reads so few files and bytes that Spark cannot cut them into as many splits as ``tasks``."""
+    # Counted in the JVM, because ``inputFiles`` fetches the names into Python one at a time.
+    n_files = len(df._jdf.inputFiles())
+    if not 0 < n_files < tasks:
+        return False
+    settings = df.sparkSession._jsparkSession.sessionState().conf()
+    smallest_split = min(settings.filesOpenCostInBytes(), settings.filesMaxPartitionBytes())
+    scans = df._jdf.queryExecution().optimizedPlan().collectLeaves()
+    size = sum(int(str(scans.apply(index).stats().sizeInBytes())) for index in range(scans.size()))
+    return size // smallest_split + n_files < tasks
 
 
 def require(spark: SparkSession, path: str, what: str) -> str:

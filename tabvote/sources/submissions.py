@@ -26,8 +26,8 @@ def write_submissions(
     """
     rows = df.select(*by, F.col(id).alias(ID_HEADER), F.col(label).cast("int").alias(LABEL_HEADER))
     if single_file:
-        if rows.count() > MAX_SINGLE_FILE_ROWS:
-            raise TooLargeError(f"more than {MAX_SINGLE_FILE_ROWS} rows cannot be written as single files")
+        if not rows.groupBy(*by).count().where(F.col("count") > MAX_SINGLE_FILE_ROWS).isEmpty():
+            raise TooLargeError(f"more than {MAX_SINGLE_FILE_ROWS} rows cannot be written as a single file")
         rows = (rows.repartition(*by) if by else rows.repartition(1)).sortWithinPartitions(*by, ID_HEADER)
     writer = rows.write.partitionBy(list(by)).option("partitionOverwriteMode", "static")
     writer.csv(_path(output, by), "overwrite", header=True)
