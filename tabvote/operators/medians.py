@@ -63,6 +63,33 @@ def select_medians(
     return reduce(stack_lookups, [*settled, found])
 
 
+def count_buckets(cells: DataFrame) -> DataFrame:
+    """A summary of cells whose size is bounded for each group: the rows and the extremes of each first bucket."""
+    value = F.col("number_value")
+    buckets = cells.withColumns({"bucket": F.expr(_FIRST_BUCKET), "low": value, "high": value})
+    return merge_buckets(buckets.drop("number_value").withColumnRenamed("value_rows", "bucket_rows"))
+
+
+def merge_buckets(buckets: DataFrame) -> DataFrame:
+    merged = {"bucket_rows": F.sum, "low": F.min, "high": F.max}
+    keys = [name for name in buckets.columns if name not in merged]
+    return buckets.groupBy(*keys).agg(*(merge(name).alias(name) for name, merge in merged.items()))
+
+
+def open_middle_buckets(buckets: DataFrame, cells: DataFrame) -> DataFrame:
+    """Few cells with the medians of many, given their ``count_buckets``.
+
+    ``cells`` is read only in the ranges of the buckets that hold a middle rank. Every other bucket becomes one cell.
+    """
+    holds_middle = F.expr("low < high AND first_rank <= upper_middle AND lower_middle <= last_rank")
+    spans = _with_ranks(buckets, group_columns(cells)).groupBy("bucket")
+    spans = spans.agg(F.min("low").alias("low"), F.max("high").alias("high"), F.bool_or(holds_middle).alias("is_open"))
+    ranges = (f"number_value BETWEEN {row.low!r}D AND {row.high!r}D" for row in spans.where("is_open").collect())
+    is_open = F.expr(" OR ".join(["false", *ranges]))
+    closed = buckets.withColumnsRenamed({"low": "number_value", "bucket_rows": "value_rows"}).select(*cells.columns)
+    return count_values(cells.where(is_open).union(closed.where(~is_open.eqNullSafe(True))))
+
+
 def _refine(cells: DataFrame, unsettled: Lookup) -> Lookup:
     """One more pass over the cells of the unsettled groups, dividing the bucket that holds each group's middle."""
     groups, is_joined = group_columns(cells), isinstance(unsettled, JoinedLookup)
@@ -79,17 +106,6 @@ def _find_middles(cells: DataFrame, groups: Sequence[str], bucket: Column) -> Da
         F.expr("min(number_value) AS low"),
         F.expr("max(number_value) AS high"),
     )
-    group, values = Window.partitionBy(*groups).orderBy("bucket"), F.expr("sum(if(bucket IS NULL, 0, bucket_rows))")
-    ranked = buckets.select(
-        "*",
-        values.over(group.rowsBetween(Window.unboundedPreceding, Window.currentRow)).alias("last_rank"),
-        values.over(group.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)).alias("ranks"),
-    ).selectExpr(
-        "*",
-        "last_rank - bucket_rows + 1 AS first_rank",
-        "(ranks + 1) DIV 2 AS lower_middle",
-        "ranks DIV 2 + 1 AS upper_middle",
-    )
 
     def in_bucket_of(rank: str, value: str) -> str:
         return f"max({value}) FILTER (WHERE {rank} BETWEEN first_rank AND last_rank)"
@@ -100,10 +116,25 @@ def _find_middles(cells: DataFrame, groups: Sequence[str], bucket: Column) -> Da
 
     median = f"{value_at('lower_middle')} / 2 + {value_at('upper_middle')} / 2"
     least, greatest = in_bucket_of("lower_middle", "low"), in_bucket_of("lower_middle", "high")
-    return ranked.groupBy(*groups).agg(
+    return _with_ranks(buckets, groups).groupBy(*groups).agg(
         F.expr("sum(bucket_rows) AS group_rows"),
         F.expr("max(ranks) AS observed"),
         F.expr(f"{median} AS median_value"),
         F.expr(f"{median} IS NOT NULL OR max(ranks) = 0 AS is_settled"),
         F.expr(f"array(struct({least} AS least, {greatest} AS greatest)) AS bounds"),
     )
+
+
+def _with_ranks(buckets: DataFrame, groups: Sequence[str]) -> DataFrame:
+    """Adds the ranks of each bucket's first and last value, and the two middle ranks of its group."""
+    group, values = Window.partitionBy(*groups).orderBy("bucket"), F.expr("sum(if(bucket IS NULL, 0, bucket_rows))")
+    return buckets.select(
+        "*",
+        values.over(group.rowsBetween(Window.unboundedPreceding, Window.currentRow)).alias("last_rank"),
+        values.over(group.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)).alias("ranks"),
+    ).selectExpr(
+        "*",
+        "last_rank - bucket_rows + 1 AS first_rank",
+        "(ranks + 1) DIV 2 AS lower_middle",
+        "ranks DIV 2 + 1 AS upper_middle",
+    )

@@ -12,6 +12,7 @@ from tabvote.functions.derive import collapse_categories, equals_flag, extract_t
 from tabvote.operators.completeness import missing_columns, require_complete
 from tabvote.operators.frames import ORIGIN, select_features, split_by_origin, union_tagged
 from tabvote.operators.impute import Imputer, MedianRule, ModeRule, impute_mode
+from tabvote.sources import files
 from tabvote.sources.csv_files import Field, load_lines, read_lines
 from tabvote.sources.tables import PASSENGERS_SCORE, PASSENGERS_TRAIN
 from tabvote.spec import FeatureSpec
@@ -34,7 +35,7 @@ FARE_RULE = MedianRule("fare", ("pclass",))
 PORT_RULE = ModeRule("embarked")
 FILL_RULES = (AGE_RULE, FARE_RULE, PORT_RULE)
 
-# The columns of a passenger CSV file, in file order.
+# The columns of a passenger CSV file, in their usual order.
 CSV_FIELDS = (
     Field("PassengerId", "passenger_id", "bigint", required=True),
     Field("Survived", "survived", "int", required=True, allowed=(0, 1), only_if=ORIGIN),
@@ -54,11 +55,16 @@ RAW_COLUMNS = (ORIGIN, *(field.name for field in CSV_FIELDS))
 
 @dataclass(frozen=True)
 class Inputs:
-    """The paths of the labelled and the scoring passengers, as Parquet tables or as CSV files."""
+    """The paths of the labelled and the scoring passengers, as Parquet tables or as CSV files.
+
+    In CSV files, a line break inside quotes belongs to its field. Without ``multi_line`` it ends the record instead,
+    so that a line that was cut short cannot take its neighbours with it.
+    """
 
     train: str
     score: str
     is_csv: bool = False
+    multi_line: bool = True
 
     @classmethod
     def in_folder(cls, data_dir: str) -> Inputs:
@@ -67,17 +73,23 @@ class Inputs:
     def read(self, spark: SparkSession, output: str | None = None) -> DataFrame:
         """Both inputs as one table of raw rows. Rejected CSV lines are quarantined under ``output``."""
         if self.is_csv:
-            return load_csv_lines(union_tagged(read_lines(spark, self.train), read_lines(spark, self.score)), output)
+            lines = union_tagged(read_lines(spark, self.train), read_lines(spark, self.score))
+            return load_csv_lines(lines, output, self.multi_line)
         return union_tagged(PASSENGERS_TRAIN.read(spark, self.train), PASSENGERS_SCORE.read(spark, self.score))
 
     def features(self, spark: SparkSession, output: str | None = None) -> tuple[DataFrame, DataFrame]:
         """The complete features of the labelled and of the scoring passengers."""
         return split_by_origin(build_features(self.read(spark, output)))
 
+    def stored_features(self, spark: SparkSession, output: str | None = None) -> tuple[DataFrame, DataFrame]:
+        """As ``features``, for jobs that make many passes: the raw rows are read once, into a narrow table."""
+        derived = files.materialize(select_features(with_derived(self.read(spark, output)), SPEC), "derived")
+        return split_by_origin(_completed(Imputer.fit(derived, FILL_RULES).transform(derived)))
+
 
-def load_csv_lines(lines: DataFrame, output: str | None) -> DataFrame:
+def load_csv_lines(lines: DataFrame, output: str | None, multi_line: bool = True) -> DataFrame:
     """The raw rows of passenger CSV lines that are tagged with ``is_train``."""
-    return load_lines(lines, CSV_FIELDS, output).select(*RAW_COLUMNS)
+    return load_lines(lines, CSV_FIELDS, output, multi_line).select(*RAW_COLUMNS)
 
 
 def raw_passengers(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -119,10 +131,18 @@ def frozen_fill_values(labelled: DataFrame, output: str) -> Imputer:
         return imputer
 
 
+def with_features(raw: DataFrame, imputer: Imputer | None = None) -> DataFrame:
+    """Raw rows with their nine features; raises if one stays missing. By default, all rows supply the fill values."""
+    return _completed((imputer or learn_fill_values(raw)).transform(with_derived(raw)))
+
+
 def build_features(raw: DataFrame, imputer: Imputer | None = None) -> DataFrame:
-    """The nine features of every raw row; raises if one stays missing. By default, all rows supply the fill values."""
-    filled = (imputer or learn_fill_values(raw)).transform(with_derived(raw))
-    return require_complete(select_features(filled, SPEC), SPEC.features, may_hold_nan=False)
+    """As ``with_features``, without the raw columns."""
+    return select_features(with_features(raw, imputer), SPEC)
+
+
+def _completed(filled: DataFrame) -> DataFrame:
+    return require_complete(filled, SPEC.features, may_hold_nan=False)
 
 
 def message_features(messages: DataFrame, imputer: Imputer) -> DataFrame:

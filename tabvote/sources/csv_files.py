@@ -1,21 +1,27 @@
 """Reading CSV files against a declared layout, with every line accounted for.
 
 Files are read as text and cut into fields with a regular expression. Spark's CSV reader would be shorter, but it skips
-blank lines, trims numbers, knows only one null token and doesn't say why a line is bad. A record is one line.
+blank lines, trims numbers, knows only one null token and doesn't say why a line is bad.
+
+Lines come from files, whose columns are matched by the names in each file's own header, or from a table that numbers
+them in ``line_no`` and has the columns in their declared order.
 """
 
 from __future__ import annotations
 
+import warnings
 from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import reduce
+from itertools import accumulate
 from operator import and_
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tabvote.operators.lookup import lookup_of
+from tabvote.operators.lookup import lookup_join
 from tabvote.sources import files
+from tabvote.sources.csv_records import QUOTED_TEXT, file_columns, records_of
 from tabvote.sources.tables import BYTES_PER_BATCH
 
 # The field texts that mean "missing", quoted or not. They are the defaults of pandas.
@@ -28,9 +34,9 @@ NULL_TOKENS = (
 HEADER, EMPTY, ACCEPTED = "header", "empty", "accepted"
 WRONG_FIELD_COUNT, BAD_VALUE, WRONG_HEADER = "wrong_field_count", "bad_value", "wrong_header"
 
-# Quantifiers are possessive, so matching takes linear time and no stack on lines of any length.
-_QUOTED_TEXT = r'(?:[^"]++|"")*+'
-_FIELD = rf',((?:"{_QUOTED_TEXT})?+[^,]*+)'
+MAX_BROADCAST_HEADERS = 100_000
+
+_FIELD = rf',((?:"{QUOTED_TEXT})?+[^,]*+)'
 _INTEGER = r"\A[+-]?[0-9]++\z"
 _DECIMAL = r"\A[+-]?(?:[0-9]++\.?[0-9]*+|\.[0-9]++)(?:[eE][+-]?[0-9]++)?\z"
 _WIDENING_TYPES = ("bigint", "double", "string")
@@ -52,59 +58,66 @@ class Field:
 
 
 def read_lines(spark: SparkSession, path: str) -> DataFrame:
-    """The (file_name, line_text) of a file, folder or pattern. Large files are split between tasks."""
-    return _named(spark.read.text(files.require(spark, path, "CSV input")))
+    """The (file_name, split_start, line_text) of a file, folder or pattern. Large files are split between tasks."""
+    return _named(spark.read.text(files.require(spark, path, "CSV input"), lineSep="\n"))
 
 
 def stream_lines(spark: SparkSession, path: str, bytes_per_batch: int = BYTES_PER_BATCH) -> DataFrame:
     """As ``read_lines``, for present and future files."""
     reader = spark.readStream.option("maxBytesPerTrigger", bytes_per_batch)
-    return _named(reader.text(files.stream_path(spark, files.require(spark, path, "CSV input"))))
+    return _named(reader.text(files.stream_path(spark, files.require(spark, path, "CSV input")), lineSep="\n"))
 
 
 def _named(text: DataFrame) -> DataFrame:
-    return text.select(F.col("_metadata.file_path").alias("file_name"), F.col("value").alias("line_text"))
+    origin = "_metadata.file_path AS file_name", "_metadata.file_block_start AS split_start"
+    return text.selectExpr(*origin, "value AS line_text")
 
 
-def parse_lines(lines: DataFrame, fields: Sequence[Field]) -> DataFrame:
-    """Adds the typed fields and each line's ``outcome``.
+def match_headers(
+    lines: DataFrame, fields: Sequence[Field], multi_line: bool = True, strict: bool = True
+) -> DataFrame:
+    """The records of whole files, each with the ``_layout`` that its file's first record declares.
 
-    If the lines have a ``line_no``, line 1 is the header. Otherwise any line that spells out the column names is, and
-    ``settle_headers`` has to follow.
+    Columns may come in any order, and unknown ones are ignored. If a header lacks a needed column, this raises, or
+    without ``strict`` has the file's lines rejected. A table of numbered lines is returned as it is.
     """
+    if "line_no" in lines.columns:
+        return lines
+    records, file = records_of(lines, multi_line), file_columns(lines)
+    firsts = records.where(F.col("line_text") != "").groupBy(*file).agg(F.min(F.struct("_position", "line_text")))
+    headers = firsts.toDF(*file, "first").withColumn("names", _unquoted_fields("first.line_text"))
+    places = [F.array_position("names", field.header).cast("int") - 1 for field in fields]
+    lacking = [F.when(~_unless_absent(field, place >= 0), field.header) for field, place in zip(fields, places)]
+    layout = F.struct(
+        F.col("first._position").alias("header_position"),
+        F.size("names").alias("width"),
+        F.array(*places).alias("places"),
+        F.concat_ws(", ", *lacking).alias("lacking"),
+    )
+    layouts = files.materialize(headers.select(*file, layout.alias("_layout")), "csv-headers")
+    complaint = F.concat("file_name", F.lit(" does not have the expected header: it lacks "), "_layout.lacking")
+    n_files, problem = layouts.agg(F.count("*"), F.min(F.when(F.col("_layout.lacking") != "", complaint))).first()
+    if strict and problem:
+        raise ValueError(problem)
+    if n_files <= MAX_BROADCAST_HEADERS:
+        return records.join(F.broadcast(layouts), file, "left")
+    return lookup_join(records, layouts, file)
+
+
+def parse_lines(lines: DataFrame, fields: Sequence[Field]) -> DataFrame:
+    """Adds the typed fields and each line's ``outcome``, to numbered lines or to those of ``match_headers``."""
     texts = _with_texts(lines, fields)
     outcome = (
-        F.when(_is_header(lines, fields), HEADER)
+        F.when(F.col("_layout.lacking") != "" if "_layout" in lines.columns else F.lit(False), WRONG_HEADER)
+        .when(_is_header(lines), HEADER)
         .when(F.col("line_text") == "", EMPTY)
         .when(~F.col("_well_formed"), WRONG_FIELD_COUNT)
         .when(reduce(and_, map(_is_valid, fields)), ACCEPTED)
         .otherwise(BAD_VALUE)
     )
     typed = texts.withColumns({field.name: _typed(_text(field), field.data_type) for field in fields})
-    return typed.select(*lines.columns, *(field.name for field in fields), outcome.alias("outcome"))
-
-
-def settle_headers(parsed: DataFrame, strict: bool = False) -> DataFrame:
-    """For stored lines without numbers: rejects repeats of the header, and all lines of a file that lacks it."""
-    if "line_no" in parsed.columns:
-        return parsed
-    is_header = F.col("outcome") == HEADER
-    headless = parsed.groupBy("file_name").agg((~F.bool_or(is_header)).alias("headless")).where("headless")
-    if example := headless.first():
-        if strict:
-            raise ValueError(f"{example.file_name} does not have the expected header")
-        rows, is_headless = lookup_of(headless).find(parsed, ["file_name"], "headless")
-        outcome = F.when(is_headless, WRONG_HEADER).otherwise(F.col("outcome"))
-        parsed = rows.withColumn("outcome", outcome).select(*parsed.columns)
-    # Headers are numbered within each split of a file and then across the splits, so no task gets a whole file's.
-    headers = (
-        parsed.where(is_header)
-        .withColumn("_split", F.spark_partition_id())
-        .withColumn("_within", F.row_number().over(Window.partitionBy("file_name", "_split").orderBy("line_text")))
-        .withColumn("_across", F.row_number().over(Window.partitionBy("file_name", "_within").orderBy("_split")))
-        .withColumn("outcome", F.when(F.greatest("_within", "_across") == 1, HEADER).otherwise(BAD_VALUE))
-    )
-    return parsed.where(~is_header).unionByName(headers.select(*parsed.columns))
+    own = [name for name in lines.columns if name not in ("_layout", "_position", "_is_torn")]
+    return typed.select(*own, *(field.name for field in fields), outcome.alias("outcome"))
 
 
 def accepted_lines(parsed: DataFrame) -> DataFrame:
@@ -146,7 +159,7 @@ def infer_types(lines: DataFrame, fields: Sequence[Field], by: Sequence[str] = (
     )
     return (
         _with_texts(lines, fields)
-        .where(F.col("_well_formed") & ~_is_header(lines, fields))
+        .where(F.col("_well_formed") & ~_is_header(lines))
         .select(*by, F.inline(F.array(*map(cell, fields))))
         .where(F.col("column_name").isNotNull())
         .groupBy(*by, "column_name")
@@ -158,54 +171,70 @@ def infer_types(lines: DataFrame, fields: Sequence[Field], by: Sequence[str] = (
 
 
 def csv_scan(
-    spark: SparkSession, path: str, fields: Sequence[Field] | None = None, output: str | None = None
+    spark: SparkSession,
+    path: str,
+    fields: Sequence[Field] | None = None,
+    output: str | None = None,
+    multi_line: bool = True,
 ) -> DataFrame:
     """The accepted rows of CSV files with a header. Without ``fields``, names and types come from the files."""
     lines = read_lines(spark, path)
     if fields is None:
         untyped = [Field(name, name) for name in spark.read.csv(path, header=True, escape='"').columns]
-        types = {row.column_name: row.inferred_type for row in infer_types(lines, untyped).collect()}
+        inferred = infer_types(match_headers(lines, untyped, multi_line), untyped)
+        types = {row.column_name: row.inferred_type for row in inferred.collect()}
         fields = [Field(field.name, field.name, types.get(field.name, "string")) for field in untyped]
-    return load_lines(lines, fields, output).select(*(field.name for field in fields))
+    return load_lines(lines, fields, output, multi_line).select(*(field.name for field in fields))
 
 
-def load_lines(lines: DataFrame, fields: Sequence[Field], output: str | None) -> DataFrame:
+def load_lines(lines: DataFrame, fields: Sequence[Field], output: str | None, multi_line: bool = True) -> DataFrame:
     """Parses the lines once, quarantines the rejected ones under ``output`` and returns the accepted ones.
 
-    Raises if a file doesn't have the declared header, since that is most likely the wrong file.
+    Without ``output``, rejected lines go to the shared folder and a warning says where. Raises if a file's header
+    lacks a column, since that is most likely the wrong file.
     """
     text_if_rejected = F.when(F.col("outcome") != ACCEPTED, F.col("line_text"))
-    parsed = files.materialize(parse_lines(lines, fields).withColumn("line_text", text_if_rejected), "csv-lines")
-    parsed = settle_headers(parsed, strict=True)
+    parsed = parse_lines(match_headers(lines, fields, multi_line), fields)
+    parsed = files.materialize(parsed.withColumn("line_text", text_if_rejected), "csv-lines")
+    if output is None and (n_rejected := rejected_lines(parsed).count()):
+        output = files.scratch_path(lines.sparkSession, "quarantine")
+        warnings.warn(f"{n_rejected} CSV lines were rejected; see {output}", stacklevel=2)
     if output:
         files.replace_table(rejected_lines(parsed), output, "rejected_lines")
     return accepted_lines(parsed)
 
 
-def _is_header(lines: DataFrame, fields: Sequence[Field]) -> Column:
+def _is_header(lines: DataFrame) -> Column:
     if "line_no" in lines.columns:
         return F.col("line_no") == 1
-    return reduce(and_, (_unless_absent(field, _text(field).eqNullSafe(field.header)) for field in fields))
-
+    return F.col("_position") == F.col("_layout.header_position")
 
-def _with_texts(lines: DataFrame, fields: Sequence[Field]) -> DataFrame:
-    """Adds ``_well_formed`` and every field's unquoted text, which is null for a null token."""
 
+def _unquoted_fields(line: str) -> Column:
     def unquote(raw: Column) -> Column:
-        inside = F.replace(F.regexp_extract(raw, rf'"({_QUOTED_TEXT})', 1), F.lit('""'), F.lit('"'))
+        inside = F.replace(F.regexp_extract(raw, rf'"({QUOTED_TEXT})', 1), F.lit('""'), F.lit('"'))
         return F.when(raw.startswith('"'), inside).otherwise(raw)
 
     # Looping over the fields keeps the generated code small enough for the JVM to compile; spelled out, it isn't.
-    raw_fields = F.regexp_extract_all(F.concat(F.lit(","), "line_text"), F.lit(_FIELD))
-    cleaned = F.transform(F.transform(raw_fields, unquote), lambda text: F.when(~text.isin(*NULL_TOKENS), text))
+    return F.transform(F.regexp_extract_all(F.concat(F.lit(","), line), F.lit(_FIELD)), unquote)
+
+
+def _with_texts(lines: DataFrame, fields: Sequence[Field]) -> DataFrame:
+    """Adds ``_well_formed`` and every field's unquoted text, which is null for a null token."""
+    cleaned = F.transform(_unquoted_fields("line_text"), lambda text: F.when(~text.isin(*NULL_TOKENS), text))
     # A generator keeps the optimiser from copying all of that into every later filter.
     cut = lines.withColumn("_texts", F.explode(F.array(cleaned)))
-    texts, position = {}, 0
-    for field in fields:
-        text = F.get("_texts", position)
+    if "_layout" in lines.columns:
+        places = [F.col("_layout.places")[index] for index in range(len(fields))]
+        is_well_formed = (F.size("_texts") == F.col("_layout.width")) & ~F.col("_is_torn")
+    else:
+        *places, width = accumulate((F.col(f.only_if).cast("int") if f.only_if else 1 for f in fields), initial=0)
+        is_well_formed = F.size("_texts") == width
+    texts = {}
+    for field, place in zip(fields, places):
+        text = F.get("_texts", place)
         texts[_text_name(field)] = F.when(F.col(field.only_if), text) if field.only_if else text
-        position += F.col(field.only_if).cast("int") if field.only_if else 1
-    return cut.withColumns(texts | {"_well_formed": F.size("_texts") == position})
+    return cut.withColumns(texts | {"_well_formed": is_well_formed})
 
 
 def _text_name(field: Field) -> str:

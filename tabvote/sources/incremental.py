@@ -3,11 +3,14 @@
 Each commit writes its rows to a new folder and then leaves a marker there. Readers see marked folders only, so a
 commit that stops midway changes nothing, and a commit number that is already marked is not applied again. An upsert
 costs as much as its changes, not as much as the table: rows are merged when they are read, and every so often the
-merged rows are committed as a snapshot that stands for everything before it. A table has one writer at a time.
+merged rows are committed as a snapshot that stands for everything before it. An append-only table instead merges
+its newest folders when enough of one size have gathered, so a row is rewritten only a few times in the table's life.
+A table has one writer at a time.
 """
 
 from __future__ import annotations
 
+import math
 import posixpath
 import uuid
 from collections.abc import Callable
@@ -20,11 +23,14 @@ from pyspark.sql import types as T
 from tabvote.sources import files
 
 COMMITS_PER_SNAPSHOT = 32
+_COMMITS_BY_KIND = {"changes": 1, "snapshot": math.inf}
 
 
 class _Part(NamedTuple):
+    """A folder that holds the ``commits`` numbers up to and including ``number``."""
+
     number: int
-    is_snapshot: bool
+    commits: float
     path: str
 
 
@@ -32,7 +38,8 @@ class IncrementalTable:
     """A table that grows by numbered commits.
 
     Without ``merge`` it is append-only. With it, ``merge`` reduces the rows of several commits to one row per key, for
-    example the latest or the sum; a single commit must already have one row per key.
+    example the latest or the sum; a single commit must already have one row per key. Files are sorted by
+    ``sort_by``, so that a filter on it skips most of each.
     """
 
     def __init__(
@@ -42,12 +49,14 @@ class IncrementalTable:
         schema: T.StructType | str,
         merge: Callable[[DataFrame], DataFrame] | None = None,
         commits_per_snapshot: int = COMMITS_PER_SNAPSHOT,
+        sort_by: str | None = None,
     ):
         self.spark = spark
         self.path = path
         self.schema = schema
         self.merge = merge
         self.commits_per_snapshot = commits_per_snapshot
+        self.sort_by = sort_by
 
     def exists(self) -> bool:
         return bool(self._parts())
@@ -64,33 +73,41 @@ class IncrementalTable:
         last = self._written[-1].number if self._written else -1
         if number is not None and number <= last:
             return False
-        self._write(rows, last + 1 if number is None else number, replace)
-        if self.merge and len(self._written) > self.commits_per_snapshot:
+        self._write(rows, last + 1 if number is None else number, math.inf if replace else 1)
+        if not self.merge:
+            self._merge_newest()
+        elif len(self._written) > self.commits_per_snapshot:
             self.compact()
         return True
 
     def compact(self) -> None:
         """Commits the merged rows as a snapshot, after which a read is a plain scan."""
         if len(self._written) > 1:
-            self._write(self._read(self._written), self._written[-1].number, is_snapshot=True)
+            self._write(self._read(self._written), self._written[-1].number, math.inf)
 
     def superseded(self) -> list[str]:
         """The committed folders that new reads no longer use, for a retention job to remove."""
-        live = self._live_parts()
-        return [part.path for part in self._parts() if part < live[0]]
+        live = set(self._live_parts())
+        return [part.path for part in self._parts() if part not in live]
+
+    def _merge_newest(self) -> None:
+        size = self.commits_per_snapshot
+        while len(newest := self._written[-size:]) == size > 1 and newest[0].commits <= newest[-1].commits:
+            self._write(self._read(newest), newest[-1].number, newest[-1].number - newest[0].number + newest[0].commits)
 
     def _read(self, parts: list[_Part]) -> DataFrame:
         rows = self.spark.read.schema(self.schema).parquet(*(part.path for part in parts))
         return self.merge(rows).select(*rows.columns) if self.merge and len(parts) > 1 else rows
 
-    def _write(self, rows: DataFrame, number: int, is_snapshot: bool) -> None:
-        folder = files.join(self.path, f"{number:010d}-{'snapshot' if is_snapshot else 'changes'}-{uuid.uuid4().hex}")
-        earlier = [] if is_snapshot else self._written
+    def _write(self, rows: DataFrame, number: int, commits: float) -> None:
+        kind = next((name for name, covered in _COMMITS_BY_KIND.items() if covered == commits), commits)
+        folder = files.join(self.path, f"{number:010d}-{kind}-{uuid.uuid4().hex}")
+        earlier = [part for part in self._written if part.number <= number - commits]
         # If the write fails, only the folder can tell whether the marker got there.
         del self._written
-        rows.write.parquet(folder)
+        (rows.sortWithinPartitions(self.sort_by) if self.sort_by else rows).write.parquet(folder)
         files.mark_complete(self.spark, folder)
-        self._written = [*earlier, _Part(number, is_snapshot, folder)]
+        self._written = [*earlier, _Part(number, commits, folder)]
 
     @cached_property
     def _written(self) -> list[_Part]:
@@ -101,10 +118,12 @@ class IncrementalTable:
         parts = []
         for folder in map(posixpath.dirname, files.glob(self.spark, files.join(self.path, "*", files.COMPLETE_MARKER))):
             number, kind, _ = posixpath.basename(folder).split("-")
-            parts.append(_Part(int(number), kind == "snapshot", folder))
+            parts.append(_Part(int(number), _COMMITS_BY_KIND.get(kind) or int(kind), folder))
         return sorted(parts)
 
     def _live_parts(self) -> list[_Part]:
-        parts = self._parts()
-        start = max((index for index, part in enumerate(parts) if part.is_snapshot), default=0)
-        return parts[start:]
+        live = []
+        for part in reversed(self._parts()):
+            if not live or part.number <= live[-1].number - live[-1].commits:
+                live.append(part)
+        return live[::-1]

@@ -18,17 +18,21 @@ from tabvote.plans.passengers import (
 from tabvote.plans.rescoring import latest_per_passenger
 from tabvote.plans.scoring import vote
 from tabvote.sources import files
-from tabvote.sources.csv_files import accepted_lines, parse_lines, rejected_lines, settle_headers
+from tabvote.sources.csv_files import accepted_lines, match_headers, parse_lines, rejected_lines
 from tabvote.sources.tables import MANIFEST_LINES, PASSENGER_FEED, PASSENGERS_TRAIN
 from tabvote.streaming.job import StreamJob, first_arrivals
 
 
-def ingest_job(lines: DataFrame, output: str) -> StreamJob:
+def ingest_job(lines: DataFrame, output: str, multi_line: bool = True) -> StreamJob:
     """Appends accepted CSV lines to the table ``passengers`` and rejected ones to ``quarantine``. Keeps no state."""
+
+    def parse(batch: DataFrame) -> DataFrame:
+        return parse_lines(match_headers(batch, CSV_FIELDS, multi_line, strict=False), CSV_FIELDS)
+
     return (
-        StreamJob(parse_lines(lines, CSV_FIELDS), output)
-        .append_to("quarantine", lambda parsed: rejected_lines(settle_headers(parsed)))
-        .append_to("passengers", lambda parsed: accepted_lines(settle_headers(parsed)).select(*RAW_COLUMNS))
+        StreamJob(lines, output, parse)
+        .append_to("quarantine", rejected_lines)
+        .append_to("passengers", lambda parsed: accepted_lines(parsed).select(*RAW_COLUMNS))
     )
 
 
@@ -36,7 +40,7 @@ def feature_job(messages: DataFrame, labelled: DataFrame, output: str) -> Stream
     """Appends each message once: to ``features`` if frozen fill values complete it, else to ``quarantine``."""
     imputer = frozen_fill_values(labelled, output)
     return (
-        StreamJob(first_arrivals(message_features(messages, imputer)), output)
+        StreamJob(first_arrivals(message_features(messages, imputer), "message_id"), output)
         .append_to("quarantine", incomplete_messages)
         .append_to("features", complete_messages)
     )

@@ -32,15 +32,16 @@ STATE_SETTINGS = {
 }
 
 
-def first_arrivals(stream: DataFrame) -> DataFrame:
-    """Each distinct row once, in the batch in which it first arrives. Pass only the columns that are needed.
+def first_arrivals(stream: DataFrame, id: str) -> DataFrame:
+    """One row for each ``id``, in the batch in which it first arrives. Pass only the columns that are needed.
 
     ``dropDuplicates`` would shuffle all copies of a row to one task; an aggregate merges them beforehand. In a stream
     the current time is that of the batch, also in a replay, so a row is new as long as it has been seen at one time.
     """
     is_new = F.min("_batch_time") == F.max("_batch_time")
-    seen = stream.withColumn("_batch_time", F.current_timestamp()).groupBy(*stream.columns).agg(is_new.alias("_is_new"))
-    return seen.where("_is_new").drop("_is_new")
+    row = F.array_min(F.collect_set(F.struct(*stream.columns)))
+    timed = stream.withColumn("_batch_time", F.current_timestamp())
+    return timed.groupBy(id).agg(is_new.alias("_is_new"), row.alias("_row")).where("_is_new").select("_row.*")
 
 
 class _Sink(NamedTuple):
@@ -50,16 +51,22 @@ class _Sink(NamedTuple):
 
 
 class StreamJob:
-    """Tables are written in the order in which they are added; ``derive`` turns a batch into a table's rows."""
+    """Tables are written in the order in which they are added; ``derive`` turns a batch into a table's rows.
 
-    def __init__(self, stream: DataFrame, output: str):
+    ``prepare`` is applied to each batch once, for all tables. With ``reread``, a ``derive`` may read it several times.
+    """
+
+    def __init__(self, stream: DataFrame, output: str, prepare: Transform | None = None, reread: bool = False):
         self.spark = stream.sparkSession
         self.stream = stream
         self.output = output
+        self._prepare = prepare or (lambda batch: batch)
+        self._reread = reread
+        self._empty_batch = self._prepare(local_frame(self.spark, [], stream.schema))
         self._sinks: dict[str, _Sink] = {}
 
-    def append_to(self, name: str, derive: Transform) -> StreamJob:
-        return self._add(name, lambda batch, _: derive(batch))
+    def append_to(self, name: str, derive: Transform, sort_by: str | None = None) -> StreamJob:
+        return self._add(name, lambda batch, _: derive(batch), sort_by=sort_by)
 
     def merge_into(self, name: str, merge: Transform, derive: Transform) -> StreamJob:
         """``merge`` reduces old and new rows to one per key, whichever came first."""
@@ -73,10 +80,10 @@ class StreamJob:
 
         return self._add(name, numbered, partial(latest_per_key, keys=keys, order=[BATCH_NO]))
 
-    def refresh(self, name: str, schema: str, source: str, derive: Transform) -> StreamJob:
-        """After every batch, rebuilds a small table from the table ``source``."""
+    def refresh(self, name: str, schema: str, sources: Sequence[str], derive: Callable[..., DataFrame]) -> StreamJob:
+        """After every batch, rebuilds a small table from the tables ``sources``."""
         table = IncrementalTable(self.spark, files.join(self.output, name), schema)
-        self._sinks[name] = _Sink(table, lambda *_: derive(self.read(source)), replace=True)
+        self._sinks[name] = _Sink(table, lambda *_: derive(*map(self.read, sources)), replace=True)
         return self
 
     def start(self, interval: str | None = None) -> StreamingQuery:
@@ -105,14 +112,16 @@ class StreamJob:
     def read(self, name: str) -> DataFrame:
         return self._sinks[name].table.read().drop(BATCH_NO)
 
-    def _add(self, name: str, derive: BatchTransform, merge: Transform | None = None) -> StreamJob:
-        schema = derive(local_frame(self.spark, [], self.stream.schema), 0).schema
-        self._sinks[name] = _Sink(IncrementalTable(self.spark, files.join(self.output, name), schema, merge), derive)
+    def _add(
+        self, name: str, derive: BatchTransform, merge: Transform | None = None, sort_by: str | None = None
+    ) -> StreamJob:
+        path, schema = files.join(self.output, name), derive(self._empty_batch, 0).schema
+        self._sinks[name] = _Sink(IncrementalTable(self.spark, path, schema, merge, sort_by=sort_by), derive)
         return self
 
     def _write_batch(self, batch: DataFrame, number: int) -> None:
-        sinks = self._sinks.values()
-        is_shared = sum(not sink.replace for sink in sinks) > 1
+        batch, sinks = self._prepare(batch), self._sinks.values()
+        is_shared = self._reread or sum(not sink.replace for sink in sinks) > 1
         if is_shared:
             batch.persist()
         try:

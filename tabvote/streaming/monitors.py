@@ -12,12 +12,14 @@ from tabvote.functions.logits import cross_entropy, logit_to_label
 from tabvote.operators.completeness import null_profile
 from tabvote.operators.frames import sum_per_key
 from tabvote.operators.impute import Imputer, fill_cells
+from tabvote.operators.medians import count_buckets, merge_buckets, open_middle_buckets
 from tabvote.operators.tallies import count_values
 from tabvote.plans.passengers import AGE_RULE, FILL_RULES, PORT_RULE, SPEC, with_derived
 from tabvote.plans.score_log import BALLOT_KEY, current_votes
 from tabvote.plans.splits import labels
 from tabvote.plans.trial_log import SEARCH_KEY, TIE_BREAK
 from tabvote.sources import files
+from tabvote.sources.keyed import KeyedTable
 from tabvote.sources.tables import MODEL_SCORES, PASSENGER_FEED, PASSENGERS_TRAIN, RECORD_COLUMNS, TRIAL_LOG, Table
 from tabvote.spec import LABEL_COLUMNS
 from tabvote.streaming.job import StreamJob, first_arrivals
@@ -33,31 +35,34 @@ def null_profile_job(messages: DataFrame, output: str) -> StreamJob:
     """Keeps the missing values per day and column in the table ``missing``. Each message counts once."""
     # Only whether a value is there matters, and that keeps the state small.
     presence = (F.when(~is_missing(messages, name), True).alias(name) for name in RECORD_COLUMNS)
-    days = first_arrivals(messages.select("message_id", utc_date("sent_at").alias("sent_day"), *presence))
+    days = messages.select("message_id", utc_date("sent_at").alias("sent_day"), *presence)
 
     def profile(batch: DataFrame) -> DataFrame:
         return null_profile(batch, RECORD_COLUMNS, by=["sent_day"]).withColumnRenamed("cells", "messages")
 
     add_up = partial(sum_per_key, keys=["sent_day", "column_name"])
-    return StreamJob(days, output).merge_into("missing", add_up, profile)
+    return StreamJob(first_arrivals(days, "message_id"), output).merge_into("missing", add_up, profile)
 
 
 def fill_values_job(labelled: DataFrame, output: str) -> StreamJob:
     """Keeps exact fill values in the table ``fill_values``.
 
-    Medians cannot be merged, but value counts can: each batch adds its own, and the medians are read off their sum.
+    Medians cannot be merged, but counts can. Each batch adds to a bounded table of counts by bucket, and of the exact
+    value counts that it stores, only those in the buckets that hold a median are ever read again.
     """
 
-    def fill_values(counts: DataFrame) -> DataFrame:
-        imputer = Imputer.from_counts(counts, FILL_RULES)
+    def fill_values(buckets: DataFrame, counts: DataFrame) -> DataFrame:
+        imputer = Imputer.from_counts(files.checkpoint(open_middle_buckets(buckets, counts)), FILL_RULES)
         groups = imputer.groups(AGE_RULE).withColumn(PORT_RULE.column, F.lit(None).cast("string"))
         fills = (F.col(f"{rule.column}_fill").alias(f"fill_{rule.column}") for rule in FILL_RULES)
         return imputer.with_fills(groups).select(*AGE_RULE.keys, "group_rows", *fills)
 
+    rows = with_derived(labelled).select(*AGE_RULE.keys, *(rule.column for rule in FILL_RULES))
     return (
-        StreamJob(with_derived(labelled).select(*AGE_RULE.keys, *(rule.column for rule in FILL_RULES)), output)
-        .merge_into("value_counts", count_values, lambda batch: count_values(fill_cells(batch, FILL_RULES)))
-        .refresh("fill_values", FILL_VALUES_SCHEMA, "value_counts", fill_values)
+        StreamJob(rows, output, prepare=lambda batch: count_values(fill_cells(batch, FILL_RULES)))
+        .append_to("value_counts", lambda counts: counts, sort_by="number_value")
+        .merge_into("bucket_counts", merge_buckets, count_buckets)
+        .refresh("fill_values", FILL_VALUES_SCHEMA, ["bucket_counts", "value_counts"], fill_values)
     )
 
 
@@ -67,19 +72,27 @@ def vote_job(scores: DataFrame, output: str) -> StreamJob:
 
 
 def metrics_job(scores: DataFrame, truth: DataFrame, output: str) -> StreamJob:
-    """Keeps every model's daily accuracy and log loss in the table ``metrics``. Each score counts once."""
+    """Keeps every model's daily accuracy and log loss in the table ``metrics``. Each score counts once.
+
+    The labels are stored by bucket when the job starts, and a batch reads only the buckets of its own passengers.
+    """
     usable = scores.where(null_if_nan("logit").isNotNull()).withColumn("scored_day", utc_date("scored_at"))
-    days = first_arrivals(usable.select("score_id", *METRICS_KEY, SPEC.id, "logit"))
-    return StreamJob(days, output).merge_into("metrics", _pool_metrics, lambda batch: _batch_metrics(batch, truth))
+    days = first_arrivals(usable.select("score_id", *METRICS_KEY, SPEC.id, "logit"), "score_id")
+    stored = KeyedTable(truth, SPEC.id)
+    job = StreamJob(days, output, prepare=_per_passenger, reread=True)
+    return job.merge_into("metrics", _pool_metrics, lambda batch: _batch_metrics(batch, stored.rows_for(batch)))
 
 
-def _batch_metrics(scores: DataFrame, truth: DataFrame) -> DataFrame:
+def _per_passenger(scores: DataFrame) -> DataFrame:
     """A passenger's scores are first averaged under both labels, so an often-scored one can't skew the join."""
-    per_passenger = scores.groupBy(*METRICS_KEY, SPEC.id).agg(
+    return scores.groupBy(*METRICS_KEY, SPEC.id).agg(
         F.count("*").alias("scored_rows"),
         F.avg(logit_to_label("logit")).alias("share_of_1"),
         *(F.avg(cross_entropy(F.lit(label), "logit")).alias(f"loss_if_{label}") for label in (0, 1)),
     )
+
+
+def _batch_metrics(per_passenger: DataFrame, truth: DataFrame) -> DataFrame:
     is_1 = F.col(SPEC.label) == 1
     measures = {
         "accuracy": F.when(is_1, F.col("share_of_1")).otherwise(1 - F.col("share_of_1")),
@@ -107,7 +120,7 @@ def search_progress_job(trials: DataFrame, output: str) -> StreamJob:
         totals = (F.sum(name).alias(name) for name in counts)
         return progress.groupBy(*SEARCH_KEY).agg(*totals, F.min("best").alias("best"))
 
-    once = first_arrivals(trials.drop("error_text", "logged_at"))
+    once = first_arrivals(trials.drop("error_text", "logged_at"), "trial_id")
     return StreamJob(once, output).merge_into("progress", pool, summarise)
 
 

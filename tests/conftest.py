@@ -32,6 +32,8 @@ def spark(tmp_path_factory):
 
 @pytest.fixture(scope="session")
 def data_root() -> Path:
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.exit("set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1", pytest.ExitCode.USAGE_ERROR)
     return Path(os.environ["TEST_DATA_DIR"])
 
 
@@ -67,9 +69,10 @@ def data_dir(request) -> str:
 
 @pytest.fixture
 def csv_inputs(tmp_path) -> Inputs:
+    """Files of one record per line, some of which are cut short inside quotes."""
     for name, lines in CSV_FILES.items():
         (tmp_path / name).write_text("\n".join(lines) + "\n")
-    return Inputs(str(tmp_path / "train_*.csv"), str(tmp_path / "test_a.csv"), is_csv=True)
+    return Inputs(str(tmp_path / "train_*.csv"), str(tmp_path / "test_a.csv"), is_csv=True, multi_line=False)
 
 
 @pytest.fixture

@@ -9,7 +9,7 @@ import pytest
 from pyspark.errors import PySparkException
 
 from tabvote.operators.frames import latest_per_key
-from tabvote.sources import files, submissions
+from tabvote.sources import csv_files, csv_records, files, keyed, submissions
 from tabvote.sources.csv_files import Field, csv_scan
 from tabvote.sources.incremental import IncrementalTable
 from tabvote.sources.params import read_params, read_sweep_documents, write_params, write_sweep_documents
@@ -32,6 +32,51 @@ def test_whatever_a_csv_writer_writes_is_read_back(spark, tmp_path):
     assert_same_rows(csv_scan(spark, str(tmp_path / "rows.csv"), fields), rows)
 
 
+@pytest.mark.parametrize("split_bytes", [1 << 20, 150])
+def test_quoted_line_breaks_are_kept_wherever_files_are_split(spark, tmp_path, settings, split_bytes):
+    settings({"spark.sql.files.maxPartitionBytes": split_bytes})
+    draw = random.Random(3)
+    rows = [(number, "x" + "".join(draw.choices('""\n\n\r,a', k=draw.randrange(12)))) for number in range(300)]
+    rows.append((300, "long\n" * 200))
+    for name, part in {"a.csv": rows[::2], "b.csv": rows[1::2]}.items():
+        with open(tmp_path / name, "w", newline="") as file:
+            csv.writer(file).writerows([("Id", "Two\nlines"), *part])
+    assert_same_rows(csv_scan(spark, str(tmp_path), [Field("Id", "id", "int"), Field("Two\nlines", "text")]), rows)
+
+
+def test_a_quote_that_never_closes_is_rejected_in_bounded_pieces(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(csv_records, "MAX_RECORD_BYTES", 40)
+    (tmp_path / "rows.csv").write_text('A,B\n1,fine\n2,"open\n' + "3,lost\n" * 30)
+    rows = csv_scan(spark, str(tmp_path / "rows.csv"), [Field("A", "a"), Field("B", "b")], str(tmp_path / "out"))
+    pieces = read_table(tmp_path / "out", "rejected_lines")["line_text"].to_pylist()
+    assert rows_of(rows) == [("1", "fine")]
+    assert max(map(len, pieces)) < 50 and sum(piece.count("lost") for piece in pieces) == 30
+
+
+@pytest.mark.parametrize("max_broadcast_headers", [100, 0])
+def test_columns_are_matched_by_name_and_rejections_reported(spark, tmp_path, monkeypatch, max_broadcast_headers):
+    monkeypatch.setattr(csv_files, "MAX_BROADCAST_HEADERS", max_broadcast_headers)
+    (tmp_path / "usual.csv").write_text("A,B\n1,x\nword,y\n")
+    (tmp_path / "other.csv").write_text('\nNote,"B",A\nignored,z,3\n')
+    with pytest.warns(UserWarning, match="1 CSV lines were rejected"):
+        rows = csv_scan(spark, str(tmp_path), [Field("A", "a", "int"), Field("B", "b")])
+    assert_same_rows(rows, [(1, "x"), (3, "z")])
+
+
+def test_only_the_buckets_of_the_wanted_keys_are_read(spark, monkeypatch):
+    monkeypatch.setattr(keyed, "ROWS_PER_BUCKET", 100)
+    found = keyed.KeyedTable(spark.range(2000), "id").rows_for(frame(spark, "id int", 7, 1234))
+    assert {(7,), (1234,)} < set(rows_of(found)) and found.count() < 300
+    assert "PartitionFilters: [key_bucket" in physical_plan(found)
+
+
+def test_only_inputs_that_spark_cannot_split_are_spread(spark, medium, settings):
+    rows = spark.read.parquet(f"{medium}/passengers_train.parquet")
+    assert files.is_too_small_to_split(rows, 8)
+    settings({"spark.sql.files.maxPartitionBytes": 100_000})
+    assert not files.is_too_small_to_split(rows, 8)
+
+
 def test_types_are_inferred_from_all_values_and_never_as_dates(spark, tmp_path):
     (tmp_path / "a.csv").write_text("Id,Age,Ticket,Day\n1,20,7,2025-03-01\n")
     (tmp_path / "b.csv").write_text("Id,Age,Ticket,Day\n2,NA,T2,2025-03-02\n")
@@ -53,8 +98,8 @@ def test_an_absent_file_or_another_header_is_refused(spark, tmp_path):
     path, fields = tmp_path / "rows.csv", [Field("A", "a"), Field("B", "b")]
     with pytest.raises(FileNotFoundError, match="rows.csv"):
         csv_scan(spark, str(path), fields)
-    path.write_text("B,A\n1,2\n")
-    with pytest.raises(ValueError, match="rows.csv does not have the expected header"):
+    path.write_text("B,a\n1,2\n")
+    with pytest.raises(ValueError, match="rows.csv does not have the expected header: it lacks A"):
         csv_scan(spark, str(path), fields)
 
 
@@ -76,6 +121,7 @@ def test_a_single_file_is_sorted_and_of_bounded_size(spark, tmp_path, monkeypatc
     monkeypatch.setattr(submissions, "MAX_SINGLE_FILE_ROWS", 2)
     with pytest.raises(TooLargeError):
         write_submissions(labels, "id", "label", str(tmp_path / "out"), single_file=True)
+    write_submissions(labels.withColumn("model", labels.id % 2), "id", "label", str(tmp_path), ["model"], True)
 
 
 def test_a_parameter_file_can_be_written_edited_and_read(spark, tmp_path):
@@ -136,6 +182,13 @@ class TestIncrementalTable:
         assert not table.commit(frame(spark, self.SCHEMA, (0, 99)), number=2)
         assert len(table.superseded()) == 8
 
+    def test_appends_are_merged_in_tiers(self, spark, tmp_path):
+        for number in range(14):
+            table = IncrementalTable(spark, str(tmp_path), self.SCHEMA, commits_per_snapshot=3)
+            table.commit(frame(spark, self.SCHEMA, (number, 0)))
+        assert_same_rows(table.read(), [(number, 0) for number in range(14)])
+        assert len({path.rsplit("/", 1)[0] for path in table.read().inputFiles()}) == 4
+
 
 def test_intermediate_data_goes_to_the_shared_folder(spark):
     assert files.scratch_path(spark, "a").startswith(spark.sparkContext.getCheckpointDir())

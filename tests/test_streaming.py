@@ -1,11 +1,14 @@
 """Streams get their rows shuffled, in several files, with a crash in between, and must end like the batch SQL."""
 
+import re
+
 import numpy as np
 import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
 from tabvote.models.ensemble import Ensemble
+from tabvote.operators.medians import open_middle_buckets
 from tabvote.plans import ingest_sql, passengers_sql, score_log_sql
 from tabvote.plans.splits import labels
 from tabvote.sources import files
@@ -75,6 +78,20 @@ def test_a_running_stream_picks_up_new_files_and_ignores_a_repeated_one(spark, t
     assert_matches_sql(job.read("missing"), tiny, monitors_sql.DAILY_NULL_PROFILE)
 
 
+def test_a_late_batch_rereads_only_the_counts_near_the_medians(spark, small, tmp_path):
+    source, rows = tmp_path / "source", read_table(small, PASSENGERS_TRAIN.name)
+    source.mkdir()
+    for number, positions in enumerate(np.array_split(np.arange(len(rows)), [2500, 5000, 7500, 9990])):
+        pq.write_table(rows.take(positions), source / f"{number}.parquet")
+    arriving = PASSENGERS_TRAIN.stream(spark, str(source), bytes_per_batch=1)
+    job = monitors.fill_values_job(arriving, str(tmp_path / "output")).catch_up()
+    assert_matches_sql(job.read("fill_values"), small, monitors_sql.FILL_VALUES)
+    reopened = open_middle_buckets(job.read("bucket_counts"), job.read("value_counts"))
+    [pushed] = re.findall(r"Filter \((.*)\)\n.*Relation", reopened._jdf.queryExecution().optimizedPlan().toString())[:1]
+    read_again = job.read("value_counts").where(re.sub(r"#\d+", "", pushed))
+    assert 0 < read_again.count() < job.read("value_counts").count() / 20
+
+
 def test_search_progress_ends_like_the_batch(tiny, run_roughly):
     job = run_roughly(TRIAL_LOG, monitors.search_progress_job)
     assert_matches_sql(monitors.read_progress(job), tiny, monitors_sql.SEARCH_PROGRESS)
