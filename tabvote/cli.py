@@ -19,6 +19,7 @@ from tabvote.plans import (
     ingest,
     preparation,
     profiling,
+    publishing,
     rescoring,
     score_log,
     scoring,
@@ -56,11 +57,14 @@ REPORTS = {
         encodings.unseen_categories,
         preparation.feed_completeness,
         training.holdout_model_comparison,
+        training.gbt_penalised_trees,
         scoring.evaluate_saved_models,
+        scoring.feature_importance,
         scoring.gbt_staged_loss,
         score_log.accuracy_leaderboard,
         epoch_log.epoch_metrics,
         epoch_log.early_stop_epoch,
+        epoch_log.prune_unpromising_fits,
         trial_log.best_trial,
     )
 }
@@ -69,6 +73,7 @@ OPTIONS = {
     "train": {"required": True, "help": "labelled passengers"},
     "score": {"required": True, "help": "passengers to predict"},
     "csv": {"action": "store_true", "help": "the passengers are CSV files (implied by a .csv path)"},
+    "single-line": {"action": "store_true", "help": "a line break ends a CSV record even inside quotes"},
     "output": {"required": True, "help": "folder for everything that the job writes"},
     "train-only": {"action": "store_true", "help": "learn fill values from the labelled passengers alone"},
     "queue": {"help": "table of candidates to try; a family without any gets random draws"},
@@ -86,7 +91,7 @@ OPTIONS = {
     "labelled": {"action": "store_true", "help": "the CSV files have a label column"},
     "interval": {"help": 'keep running and look for input this often, as in "1 minute" (default: catch up and stop)'},
 }
-PASSENGERS = ("train", "score", "csv")
+PASSENGERS = ("train", "score", "csv", "single-line")
 SEARCH = ("queue", "adaptive", "compact", "trials", "seed")
 STREAM = ("source", "interval")
 
@@ -130,6 +135,14 @@ def run(spark, args):
     return tuning.run_all_stages(spark, _inputs(args), args.output, _search_plan(args), args.single_file)
 
 
+@command(*PASSENGERS, "params", "seed")
+def publish(spark, args):
+    """Fit all three models and publish them as a folder to score with, in place of earlier ones."""
+    params = training.load_params(spark, args.params)
+    parts = publishing.run_publishing(spark, _inputs(args), params, args.output, args.seed)
+    return parts.groupBy("model_family").count()
+
+
 @command(*PASSENGERS, "models", "single-file")
 def score(spark, args):
     """Score with saved models and write the submission of their vote."""
@@ -155,10 +168,11 @@ def report(spark, args):
     return files.replace_table(REPORTS[args.name](spark, args.data), args.output, args.name)
 
 
-@command(*STREAM, "labelled")
+@command(*STREAM, "labelled", "single-line")
 def stream_csv(spark, args):
     """Load passenger CSV files into a typed table as they arrive."""
-    return arrivals.ingest_job(stream_lines(spark, args.source).withColumn(ORIGIN, F.lit(args.labelled)), args.output)
+    lines = stream_lines(spark, args.source).withColumn(ORIGIN, F.lit(args.labelled))
+    return arrivals.ingest_job(lines, args.output, multi_line=not args.single_line)
 
 
 @command(*STREAM, "train")
@@ -207,7 +221,7 @@ def stream_search_progress(spark, args):
 
 
 def _inputs(args: argparse.Namespace) -> Inputs:
-    return Inputs(args.train, args.score, is_csv=args.csv or args.train.endswith(".csv"))
+    return Inputs(args.train, args.score, args.csv or args.train.endswith(".csv"), multi_line=not args.single_line)
 
 
 def _search_plan(args: argparse.Namespace) -> tuning.SearchPlan:

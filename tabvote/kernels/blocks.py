@@ -8,8 +8,6 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 
-HEAP_BYTES = 30 << 20
-
 
 class Layout(NamedTuple):
     """What a task has to know about an encoding. Each array has one row per feature."""
@@ -27,7 +25,7 @@ class Layout(NamedTuple):
     def records(self, column: pa.Array) -> np.ndarray:
         """Compact records from lists of numbers, codes and label, or from the bytes of earlier records."""
         numeric, categorical = len(self.centers), len(self.sizes)
-        record = np.dtype([("numbers", "<f8", (numeric,)), ("codes", "<i2", (categorical,)), ("label", "i1")])
+        record = np.dtype([("numbers", "<f8", (numeric,)), ("codes", "<i4", (categorical,)), ("label", "i1")])
         if pa.types.is_binary(column.type) or pa.types.is_large_binary(column.type):
             return np.frombuffer(b"".join(column.to_pylist()), record)
         values = column.flatten().to_numpy(zero_copy_only=False).reshape(-1, numeric + categorical + 1)
@@ -39,9 +37,6 @@ class Layout(NamedTuple):
         return records
 
     def block(self, column: pa.Array, key: tuple[int, ...] = ()) -> Block:
-        # After freeing one large array, the C allocator keeps that much at hand. Otherwise it fetches fresh pages from
-        # the system for every temporary array, which takes as long as the arithmetic.
-        np.empty(HEAP_BYTES, np.uint8)
         records = self.records(column)
         numbers, codes = records["numbers"].T.copy(), records["codes"].T.astype(np.intp, order="C")
         return Block(self, numbers, codes, records["label"].astype(float), key)

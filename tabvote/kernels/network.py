@@ -1,8 +1,7 @@
 """The feature-tokenizer transformer (Gorishniy et al., 2021) with post-norm blocks, for one block of rows.
 
-Activations are [copy, channel, token, row] arrays. A mini-batch of a narrow network is too little work for one NumPy
-call, so several independent copies of the network take their steps side by side. Each layer returns its output and a
-function that takes the output's gradient, stores the gradients of the layer's own weights and returns the input's.
+Activations are [channel, token, row] arrays. Each layer returns its output and a function that takes the output's
+gradient, stores the gradients of the layer's own weights and returns the input's.
 """
 
 from __future__ import annotations
@@ -21,6 +20,9 @@ ADAM_EPSILON = 1e-8
 SCORING_ENTRIES = 8_192
 # NumPy has no error function. GELU expands the normal distribution around these grid points, to within 1e-9.
 GRID_LIMIT, GRID_STEPS_PER_UNIT = 8, 256
+_GRID = np.linspace(-GRID_LIMIT, GRID_LIMIT, 2 * GRID_LIMIT * GRID_STEPS_PER_UNIT + 1)
+_BELOW = np.array([math.erfc(point) / 2 for point in -_GRID / math.sqrt(2)])
+_DENSITY = np.exp(-_GRID * _GRID / 2) / math.sqrt(2 * math.pi)
 
 
 class Architecture(NamedTuple):
@@ -44,54 +46,50 @@ class Architecture(NamedTuple):
         return shapes
 
     def tensors(self, flat: np.ndarray) -> dict[str, np.ndarray]:
-        """Named views of the flat weight vectors along the last axis."""
+        """Named views of a flat weight vector."""
         shapes = self.shapes()
-        pieces = np.split(flat, np.cumsum([math.prod(shape) for shape in shapes.values()]), axis=-1)
-        return {name: piece.reshape(*flat.shape[:-1], *shape) for (name, shape), piece in zip(shapes.items(), pieces)}
+        pieces = np.split(flat, np.cumsum([math.prod(shape) for shape in shapes.values()]))
+        return {name: piece.reshape(shape) for (name, shape), piece in zip(shapes.items(), pieces)}
 
 
 class Network:
-    """Computes with [copy, weight] ``weights`` in place and in their precision."""
+    """Computes with flat ``weights`` in place and in their precision. It only holds views of them until it trains."""
 
     def __init__(self, architecture: Architecture, weights: np.ndarray, dropout: float = 0.0, random=None):
-        self.architecture, self.dropout, self.random = architecture, dropout, random
-        self.weights = np.atleast_2d(weights)
-        self.gradient = np.zeros_like(self.weights)
-        self._w, self._g = architecture.tensors(self.weights), architecture.tensors(self.gradient)
-        grid = np.linspace(-GRID_LIMIT, GRID_LIMIT, 2 * GRID_LIMIT * GRID_STEPS_PER_UNIT + 1)
-        self._below = np.array([math.erfc(point) / 2 for point in -grid / math.sqrt(2)], weights.dtype)
-        self._density = (np.exp(-grid * grid / 2) / math.sqrt(2 * math.pi)).astype(weights.dtype)
+        self.architecture, self.weights, self.dropout, self.random = architecture, weights, dropout, random
+        self._w = architecture.tensors(weights)
+        self._below, self._density = (table.astype(weights.dtype, copy=False) for table in (_BELOW, _DENSITY))
+        if random:
+            self.gradient = np.zeros_like(weights)
+            self._g = architecture.tensors(self.gradient)
 
     def predict(self, block: Block) -> np.ndarray:
-        return np.concatenate([self.logits(*inputs)[0][0] for inputs in self._in_order(block)])
+        return np.concatenate([self.logits(*inputs)[0] for inputs in self._in_order(block)])
 
     def embed(self, block: Block) -> np.ndarray:
         """The [row, channel] summary tokens."""
-        return np.concatenate([self._encode(*inputs)[0][0, :, 0].T for inputs in self._in_order(block)])
+        return np.concatenate([self._encode(*inputs)[0][:, 0].T for inputs in self._in_order(block)])
 
-    def inputs(self, block: Block, rows: np.ndarray) -> list[np.ndarray]:
-        """For [copy, row] positions: the scaled numbers, and each category's place among all the embeddings."""
+    def inputs(self, block: Block) -> tuple[np.ndarray, np.ndarray]:
+        """The scaled numbers, and each category's place among all the embeddings."""
         codes = np.where(block.codes < 0, block.layout.default_codes, block.codes) + block.layout.offsets
-        numbers = block.scaled_numbers().astype(self.weights.dtype)
-        return [values.take(rows, axis=1).swapaxes(0, 1) for values in (numbers, codes)]
+        return block.scaled_numbers().astype(self.weights.dtype), codes
 
     def logits(self, numbers: np.ndarray, categories: np.ndarray):
-        """The [copy, row] logits, and a function that fills ``gradient`` from the logits' gradient."""
+        """The logits, and a function that fills ``gradient`` from the logits' gradient."""
         summary, tape = self._encode(numbers, categories)
         normed, norm = self._norm("head.norm", summary)
         logits, output = self._dense("head.out", np.maximum(normed, 0))
 
         def backward(d_logits):
-            self.gradient[:] = 0
             d = norm(output(d_logits) * (normed > 0))
             for step in reversed(tape):
                 d = step(d)
 
-        return logits[:, 0, 0], backward
+        return logits[0, 0], backward
 
     def _in_order(self, block):
-        parts = block.cut(max(SCORING_ENTRIES // self.architecture.inner_width, 32))
-        return (self.inputs(part, np.arange(part.rows)[None]) for part in parts)
+        return map(self.inputs, block.cut(max(SCORING_ENTRIES // self.architecture.inner_width, 32)))
 
     def _encode(self, numbers, categories):
         """The final state of the summary token, and the backward functions that lead to it."""
@@ -100,7 +98,7 @@ class Network:
         for number in range(self.architecture.blocks):
             name, is_last = f"block{number}", number == self.architecture.blocks - 1
             # Only the summary token is read in the end, so the last block updates no other.
-            x, attend = self._attend(name, x, 1 if is_last else x.shape[2])
+            x, attend = self._attend(name, x, 1 if is_last else x.shape[1])
             x, first_norm = self._norm(f"{name}.norm1", x)
             x, feed_forward = self._feed_forward(name, x)
             x, second_norm = self._norm(f"{name}.norm2", x)
@@ -108,27 +106,27 @@ class Network:
         return x, tape
 
     def _tokenize(self, numbers, categories):
-        w, g, (copies, width), first_category = self._w, self._g, self._w["cls"].shape, 1 + numbers.shape[1]
-        # The embeddings lie at the start of each copy's weights.
-        channels = np.arange(copies)[:, None] * self.weights.shape[1] + np.arange(width)
-        embedded = channels[..., None, None] + categories[:, None] * width
-        x = np.empty((copies, width, first_category + categories.shape[1], numbers.shape[2]), numbers.dtype)
-        x[:, :, 0] = w["cls"][..., None]
-        x[:, :, 1:first_category] = np.einsum("mtc,mtr->mctr", w["num.weight"], numbers) + w["num.bias"].mT[..., None]
-        x[:, :, first_category:] = self.weights.take(embedded)
+        w, width, first_category = self._w, self.architecture.width, 1 + len(numbers)
+        # The embeddings lie at the start of the weights.
+        embedded = np.arange(width)[:, None, None] + categories * width
+        x = np.empty((width, first_category + len(categories), numbers.shape[1]), numbers.dtype)
+        x[:, 0] = w["cls"][:, None]
+        x[:, 1:first_category] = w["num.weight"].T[..., None] * numbers + w["num.bias"].T[..., None]
+        x[:, first_category:] = self.weights.take(embedded)
 
         def backward(d):
-            np.einsum("mcr->mc", d[:, :, 0], out=g["cls"])
-            np.einsum("mctr,mtr->mtc", d[:, :, 1:first_category], numbers, out=g["num.weight"])
-            np.einsum("mctr->mtc", d[:, :, 1:first_category], out=g["num.bias"])
-            np.add.at(self.gradient.ravel(), embedded.ravel(), d[:, :, first_category:].ravel())
+            np.einsum("cr->c", d[:, 0], out=self._g["cls"])
+            np.einsum("ctr,tr->tc", d[:, 1:first_category], numbers, out=self._g["num.weight"])
+            np.einsum("ctr->tc", d[:, 1:first_category], out=self._g["num.bias"])
+            size = width * sum(self.architecture.categories.values())
+            self.gradient[:size] = np.bincount(embedded.ravel(), d[:, first_category:].ravel(), size)
 
         return x, backward
 
     def _attend(self, name, x, updated_tokens):
         """The first tokens plus what they gather by attending to all tokens of their row."""
-        own, heads = x[:, :, :updated_tokens], self.architecture.heads
-        by_head = (len(x) * heads, x.shape[1] // heads, -1, x.shape[3])
+        own, heads = x[:, :updated_tokens], self.architecture.heads
+        by_head = (heads, len(x) // heads, -1, x.shape[2])
         scale = by_head[1] ** -0.5
         q, query = self._dense(f"{name}.q", own)
         k, key = self._dense(f"{name}.k", x)
@@ -148,7 +146,7 @@ class Network:
             d_scores -= shares * d_scores.sum(2, keepdims=True)
             d_x = value(np.einsum("hqkr,hcqr->hckr", kept_shares, d_mixed))
             d_x += key(np.einsum("hqkr,hcqr->hckr", d_scores, q))
-            d_x[:, :, :updated_tokens] += d + query(np.einsum("hqkr,hckr->hcqr", d_scores, k) * scale)
+            d_x[:, :updated_tokens] += d + query(np.einsum("hqkr,hckr->hcqr", d_scores, k) * scale)
             return d_x
 
         return own + gathered, backward
@@ -162,32 +160,31 @@ class Network:
         return x + result, lambda d: d + widen(narrow(d * keep) * keep_inner * (below + inner * density))
 
     def _dense(self, name, x):
-        weight, inputs = self._w[f"{name}.weight"], x.reshape(*x.shape[:2], -1)
+        weight, inputs = self._w[f"{name}.weight"], x.reshape(len(x), -1)
         y = weight @ inputs
-        y += self._w[f"{name}.bias"][..., None]
+        y += self._w[f"{name}.bias"][:, None]
 
         def backward(d):
             d = d.reshape(y.shape)
-            np.matmul(d, inputs.mT, out=self._g[f"{name}.weight"])
-            np.einsum("mcn->mc", d, out=self._g[f"{name}.bias"])
-            return (weight.mT @ d).reshape(x.shape)
+            np.matmul(d, inputs.T, out=self._g[f"{name}.weight"])
+            np.einsum("cn->c", d, out=self._g[f"{name}.bias"])
+            return (weight.T @ d).reshape(x.shape)
 
-        return y.reshape(len(x), -1, *x.shape[2:]), backward
+        return y.reshape(-1, *x.shape[1:]), backward
 
     def _norm(self, name, x):
-        weight, width = self._w[f"{name}.weight"][..., None, None], x.shape[1]
-        centered = x - np.einsum("mctr->mtr", x)[:, None] / width
-        deviation = np.sqrt(np.einsum("mctr,mctr->mtr", centered, centered)[:, None] / width + NORM_EPSILON)
+        weight, width = self._w[f"{name}.weight"][:, None, None], len(x)
+        centered = x - x.sum(0) / width
+        deviation = np.sqrt(np.einsum("ctr,ctr->tr", centered, centered) / width + NORM_EPSILON)
         unit = centered / deviation
 
         def backward(d):
-            np.einsum("mctr,mctr->mc", d, unit, out=self._g[f"{name}.weight"])
-            np.einsum("mctr->mc", d, out=self._g[f"{name}.bias"])
+            np.einsum("ctr,ctr->c", d, unit, out=self._g[f"{name}.weight"])
+            np.einsum("ctr->c", d, out=self._g[f"{name}.bias"])
             d = d * weight
-            shift = np.einsum("mctr->mtr", d)[:, None] + unit * np.einsum("mctr,mctr->mtr", d, unit)[:, None]
-            return (d - shift / width) / deviation
+            return (d - (d.sum(0) + unit * np.einsum("ctr,ctr->tr", d, unit)) / width) / deviation
 
-        return unit * weight + self._w[f"{name}.bias"][..., None, None], backward
+        return unit * weight + self._w[f"{name}.bias"][:, None, None], backward
 
     def _normal(self, x):
         """The standard normal probability below ``x``, and the density at ``x``."""
@@ -209,23 +206,26 @@ class Network:
 def train_block(
     network: Network, moments: np.ndarray, steps: float, block: Block, batch_size: int, rate: float, decay: float
 ) -> tuple[float, float]:
-    """Deals the shuffled rows out to the network's copies, each of which makes one pass of AdamW over its share.
+    """One pass of AdamW over the rows, in shuffled mini-batches.
 
     The weights and their two ``moments`` are updated in place. Returns the mean loss during the pass and the number
     of steps taken so far.
     """
     weights, gradient, (mean, square), (beta1, beta2) = network.weights, network.gradient, moments, ADAM_BETAS
-    # Where the rows don't come out even, the last places are padding that counts for nothing.
-    places = np.arange(block.rows + -block.rows % len(weights)).reshape(-1, len(weights)).T
-    rows, counts = network.random.permutation(block.rows)[places % block.rows], (places < block.rows).astype(mean.dtype)
-    numbers, categories = network.inputs(block, rows)
-    labels, logits = block.labels[rows].astype(mean.dtype), np.empty(rows.shape, mean.dtype)
-    for batch in (np.s_[..., start : start + batch_size] for start in range(0, rows.shape[1], batch_size)):
+    order = network.random.permutation(block.rows)
+    numbers, categories = (values[:, order] for values in network.inputs(block))
+    labels, logits = block.labels[order].astype(mean.dtype), np.empty(block.rows, mean.dtype)
+    spare = np.empty_like(weights)
+    for batch in (np.s_[..., start : start + batch_size] for start in range(0, block.rows, batch_size)):
         logits[batch], backward = network.logits(numbers[batch], categories[batch])
-        backward((sigmoid(logits[batch]) - labels[batch]) * counts[batch] / counts[batch].sum(1, keepdims=True).clip(1))
+        backward((sigmoid(logits[batch]) - labels[batch]) / len(labels[batch]))
         steps += 1
-        mean += (1 - beta1) * (gradient - mean)
-        square += (1 - beta2) * (gradient**2 - square)
+        mean *= beta1
+        mean += np.multiply(gradient, 1 - beta1, out=spare)
+        square *= beta2
+        square += np.multiply(np.square(gradient, out=spare), 1 - beta2, out=spare)
+        correction = math.sqrt(1 - beta2**steps)
+        np.add(np.sqrt(square, out=spare), ADAM_EPSILON * correction, out=spare)
         weights *= 1 - rate * decay
-        weights -= rate / (1 - beta1**steps) * mean / (np.sqrt(square / (1 - beta2**steps)) + ADAM_EPSILON)
-    return float(np.average(cross_entropy(labels, logits), weights=counts)), steps
+        weights -= np.multiply(np.divide(mean, spare, out=spare), rate * correction / (1 - beta1**steps), out=spare)
+    return float(cross_entropy(labels, logits).mean()), steps

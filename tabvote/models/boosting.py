@@ -1,183 +1,166 @@
-"""Gradient boosting with MLlib, on counted cells instead of rows.
+"""Gradient boosting by distributed histograms.
 
-Trees only ever ask which bin a number lies in and which category a row has. So the rows are first grouped by bins,
-categories and label, and MLlib is given one weighted point per group. It makes a pass per level of every tree, and
-those passes then cost as much as there are distinct cells, which stops growing long before the data does.
+Rows are binned once and keep their running margin. In each pass, every task sums gradients per node and bin, and the
+splits are chosen from the totals, whose size depends on the parameters alone. A pass per level of every tree would
+be thousands of jobs, so one pass adds a level to each of several consecutive trees and finishes the oldest.
 """
 
 from __future__ import annotations
 
 import math
-import warnings
-from collections.abc import Mapping
-from dataclasses import dataclass, replace
+from collections.abc import Iterator, Sequence
+from typing import NamedTuple
 
-from pyspark.ml.classification import GBTClassificationModel, GBTClassifier
-from pyspark.ml.feature import Bucketizer
-from pyspark.ml.functions import array_to_vector
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tabvote.kernels.histograms import Binning, Request, Routes, margins_after, survey
 from tabvote.kernels.leaves import Node
-from tabvote.models.base import require_counts, require_valid
-from tabvote.models.examples import Examples, Split, partitions_for
-from tabvote.models.trees import MAX_TREES, RoundScore, TreeModel
+from tabvote.models.examples import Examples, Split, encoded_row, layout_of, sum_of_tasks
+from tabvote.models.tree_growth import BoostingParams, GrowingTree
+from tabvote.models.trees import RoundScore, TreeModel
+from tabvote.operators.frames import use_all_cores
 from tabvote.operators.metrics import early_stop
 from tabvote.sources import files
 from tabvote.spec import DEFAULT_SEED
 
 PATIENCE = 100
-NUMERIC_BINS = 64
-MAX_DEPTH = 10
-MIN_PARTITION_CELLS = 16_384
 # The bin edges of a quantile sketch may be off by this share of a bin.
-EDGE_ERROR = 0.05
-
-
-@dataclass(frozen=True)
-class BoostingParams:
-    """``max_depth`` of 0 or less means no limit. Cells are sampled only if ``subsample_freq`` is above 0.
-
-    MLlib has no leaf penalties, so ``reg_alpha`` and ``reg_lambda`` are accepted but ignored, with a warning.
-    """
-
-    n_estimators: int = 100
-    learning_rate: float = 0.1
-    num_leaves: int = 31
-    max_depth: int = -1
-    min_child_samples: int = 20
-    colsample_bytree: float = 1.0
-    subsample: float = 1.0
-    subsample_freq: int = 0
-    reg_alpha: float = 0.0
-    reg_lambda: float = 0.0
-
-    def __post_init__(self):
-        require_counts(self, "n_estimators", "num_leaves", "min_child_samples")
-        require_valid(
-            self,
-            n_estimators=self.n_estimators <= MAX_TREES,
-            learning_rate=0 < self.learning_rate <= 1,
-            num_leaves=self.num_leaves >= 2,
-            colsample_bytree=0 < self.colsample_bytree <= 1,
-            subsample=0 < self.subsample <= 1,
-        )
-
-    @property
-    def depth(self) -> int:
-        """Trees grow level by level, so the limit on leaves becomes one on depth."""
-        full_levels = min(int(math.log2(self.num_leaves)), MAX_DEPTH)
-        return min(self.max_depth, full_levels) if self.max_depth > 0 else full_levels
+EDGE_ERROR = 0.1
+# Margins are stored anew after so many trees. Until then, each pass applies the newer trees again.
+TREES_PER_CHECKPOINT = 32
+
+
+class Round(NamedTuple):
+    """A tree, and how the trees up to it do. Without a hold-out, ``validation`` is None."""
+
+    tree_no: int
+    nodes: list[Node]
+    train_loss: float
+    validation: RoundScore | None
 
 
 class Booster:
-    """The counted cells of a training set, from which any number of models can be boosted."""
+    """The binned rows of a training set and perhaps a hold-out, from which any number of models can be boosted."""
 
-    def __init__(self, train: Examples, bins: int = NUMERIC_BINS):
+    def __init__(self, train: Examples, max_bin: int, holdout: Examples | None = None):
         train.require_both_labels()
-        self.train = train
+        self.train, self.max_bin, self.holdout = train, max_bin, holdout
         numeric = [scale.column for scale in train.encoding.scales]
-        shares = [edge / bins for edge in range(1, bins)]
-        quantiles = train.source.approxQuantile(numeric, shares, EDGE_ERROR / bins) if numeric else []
-        self.edges = {name: sorted(set(edges)) for name, edges in zip(numeric, quantiles)}
-        cells = files.checkpoint(self._count_cells())
-        partitions = partitions_for(train.spark, cells.count(), MIN_PARTITION_CELLS)
-        # MLlib pairs cells with their residuals by position, so their order is stored and never recomputed.
-        self.cells = files.checkpoint(cells.repartition(partitions, "features"))
+        shares = F.expr(f"array({', '.join(f'{edge / max_bin}D' for edge in range(1, max_bin))})")
+        accuracy = round(max_bin / EDGE_ERROR)
+        sketches = [F.percentile_approx(F.col(name).cast("double"), shares, accuracy) for name in numeric]
+        edges = list(map(np.unique, train.source.agg(*sketches).first())) if numeric else []
+        self.binning = Binning(edges, list(map(len, train.encoding.dictionaries)))
+        self._packs = files.checkpoint(self._bin_rows())
+        self._partitions = self._packs.rdd.getNumPartitions()
 
     def fit(self, params: BoostingParams, seed: int = DEFAULT_SEED) -> TreeModel:
-        if params.reg_alpha or params.reg_lambda:
-            warnings.warn("reg_alpha and reg_lambda are ignored: MLlib's trees have no leaf penalties", stacklevel=2)
-        # Cell weights are row counts. Half a row of slack keeps rounding from rejecting a leaf of exactly the minimum.
-        leaf_share = (params.min_child_samples - 0.5) / self.train.size
-        can_split = leaf_share < 0.5
-        sizes = [len(edges) + 1 for edges in self.edges.values()] + list(map(len, self.train.encoding.dictionaries))
-        classifier = GBTClassifier(
-            weightCol="count",
-            maxIter=params.n_estimators,
-            stepSize=params.learning_rate,
-            maxDepth=params.depth if can_split else 0,
-            minWeightFractionPerNode=leaf_share if can_split else 0.0,
-            featureSubsetStrategy=str(float(params.colsample_bytree)),
-            subsamplingRate=params.subsample if params.subsample_freq > 0 else 1.0,
-            maxBins=max(2, *sizes),
-            seed=seed,
-        )
-        return self._export(classifier.fit(self.cells))
+        return TreeModel(self.train.encoding, {tree.tree_no: tree.nodes for tree in self.rounds(params, seed)})
 
     def fit_early_stop(
-        self, holdout: Examples, params: BoostingParams, patience: int = PATIENCE, seed: int = DEFAULT_SEED
+        self, params: BoostingParams, patience: int = PATIENCE, seed: int = DEFAULT_SEED
     ) -> tuple[TreeModel, list[RoundScore]]:
-        """The model up to its best round, and the hold-out scores of all rounds until patience ran out.
-
-        MLlib cannot carry on from a fitted model, so the budget doubles until the rule stops it: a long schedule
-        that overfits early is never run to its end.
-        """
-        rounds = 2 * patience
+        """The model up to its best round, and the hold-out scores of all rounds until patience ran out."""
+        trees, scores = {}, []
+        for tree in self.rounds(params, seed):
+            trees[tree.tree_no] = tree.nodes
+            scores.append(tree.validation)
+            if (stop := early_stop([score.log_loss for score in scores], patience)).step:
+                break
+        return TreeModel(self.train.encoding, trees).first(stop.best), scores
+
+    def rounds(self, params: BoostingParams, seed: int = DEFAULT_SEED) -> Iterator[Round]:
+        """Boosts for as long as rounds are asked for. Logits start at the labels' log-odds, which tree 1 includes."""
+        if params.max_bin != self.max_bin:
+            raise ValueError(f"the rows are in {self.max_bin} bins, not in {params.max_bin}")
+        prior = math.log(self.train.positives / (self.train.size - self.train.positives))
+        unstarted = (GrowingTree(params, self.binning, seed, number + 1) for number in range(params.n_estimators))
+        packs, unstored, growing, finished = self._packs, [Routes.constant(prior)], [], None
         while True:
-            rounds = params.n_estimators if 2 * rounds > params.n_estimators else rounds
-            model = self.fit(replace(params, n_estimators=rounds), seed)
-            scores = model.round_scores(holdout.packs)
-            stop = early_stop([score.log_loss for score in scores], patience)
-            if stop.step or rounds == params.n_estimators:
-                return model.first(stop.best), scores[: stop.step]
-            rounds *= 2
-
-    def _count_cells(self) -> DataFrame:
-        dictionaries = self.train.encoding.dictionaries
-        rows = self.train.source.withColumns({known.column: known.code() for known in dictionaries})
-        bins = [f"_{name}_bin" for name in self.edges]
-        if bins:
-            # A bucket excludes its upper bound and a split includes it, so bounds lie just above the edges.
-            above = [[math.nextafter(edge, math.inf) for edge in edges] for edges in self.edges.values()]
-            bounds = [[-math.inf, *edges, math.inf] for edges in above]
-            rows = Bucketizer(splitsArray=bounds, inputCols=list(self.edges), outputCols=bins).transform(rows)
-        inputs = [*bins, *(known.column for known in dictionaries)]
-        nominal = [{"idx": index, "num_vals": len(known)} for index, known in enumerate(dictionaries, len(bins))]
-        metadata = {"ml_attr": {"num_attrs": len(inputs), "attrs": {"nominal": nominal} if nominal else {}}}
-        features = array_to_vector(F.array(*inputs).cast("array<double>")).alias("features", metadata=metadata)
-        label = F.col(self.train.spec.label)
-        return rows.groupBy(*inputs, label).count().select(features, label.cast("double").alias("label"), "count")
-
-    def _export(self, model: GBTClassificationModel) -> TreeModel:
-        """Reads the trees from MLlib's saved form, the only place where Python can see their nodes.
-
-        The limits on the number and depth of trees bound how many nodes are fetched.
-        """
-        spark = self.train.spark
-        folder = files.scratch_path(spark, "boosted")
-        model.save(folder)
-        trees = {number: {} for number in range(model.getNumTrees)}
-        for row in spark.read.parquet(files.join(folder, "data")).toArrow().to_pylist():
-            trees[row["treeID"]][row["nodeData"]["id"]] = row["nodeData"]
-        # MLlib's margin is half the log-odds.
-        converted = [self._convert(nodes, 2 * weight) for nodes, weight in zip(trees.values(), model.treeWeights)]
-        return TreeModel(self.train.encoding, dict(enumerate(converted, 1)))
-
-    def _convert(self, nodes: Mapping[int, dict], weight: float) -> list[Node]:
-        numeric = list(self.edges)
-
-        def convert(node: dict) -> Node:
-            left, right = node["leftChild"], node["rightChild"]
-            feature, condition = node["split"]["featureIndex"], node["split"]["leftCategoriesOrThreshold"]
-            if left < 0:
-                return Node(leaf_value=weight * node["prediction"])
-            if feature < len(numeric):
-                return Node(numeric[feature], self.edges[numeric[feature]][int(condition[0])], None, left, right)
-            known = self.train.encoding.dictionaries[feature - len(numeric)]
-            # Unknown categories go right, so the child with more rows is put there.
-            swap = nodes[left]["impurityStats"][0] > nodes[right]["impurityStats"][0]
-            values = [category for code, category in enumerate(known.categories) if (code in condition) != swap]
-            return Node(known.column, None, values, *((right, left) if swap else (left, right)))
-
-        return [convert(nodes[position]) for position in range(len(nodes))]
+            if len(growing) < params.trees_per_pass and (tree := next(unstarted, None)):
+                growing.append(tree)
+            requests = [tree.leaf_request() for tree in growing[:1]] + [tree.split_request() for tree in growing]
+            measures, answers = self._survey(packs, unstored, requests)
+            if finished:
+                yield self._describe(finished, prior * (finished.tree_no == 1), measures)
+            if not growing:
+                return
+            growing[0].update_sums(answers[0])
+            for tree, histograms in zip(growing, answers[1:]):
+                tree.grow(histograms)
+            if finished := None if growing[0].open_nodes() else growing.pop(0):
+                finished.finish()
+                unstored.append(finished.routes())
+            if len(unstored) > TREES_PER_CHECKPOINT:
+                packs, unstored = files.checkpoint(self._advance(packs, unstored)), []
+
+    def _bin_rows(self) -> DataFrame:
+        binning, layout, spec = self.binning, layout_of(self.train.encoding), self.train.spec
+
+        def rows_of(examples: Examples) -> DataFrame:
+            draw, held_out = F.xxhash64(spec.id).alias("draw"), F.lit(examples is self.holdout).alias("held_out")
+            return examples.source.select(encoded_row(self.train.encoding, spec.label), draw, held_out)
+
+        def bin_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for batch in batches:
+                rows, draws, held_out = batch.columns
+                records = binning.records(layout.block(rows), np.array(draws), np.array(held_out))
+                yield pa.record_batch({"records": [records.tobytes()]})
+
+        rows = rows_of(self.train).union(rows_of(self.holdout)) if self.holdout else rows_of(self.train)
+        return use_all_cores(rows, "draw").mapInArrow(bin_partition, "records binary")
+
+    def _survey(
+        self, packs: DataFrame, trees: Sequence[Routes], requests: Sequence[Request]
+    ) -> tuple[np.ndarray, list[np.ndarray]]:
+        record, shapes = self.binning.record, [(2, 2), *(request.shape for request in requests)]
+        ends = np.cumsum(list(map(math.prod, shapes)))
+
+        def survey_packs(batches: Iterator[pa.RecordBatch]) -> Iterator[np.ndarray]:
+            for pack in (pack for batch in batches for pack in batch["records"]):
+                yield survey(np.frombuffer(pack.as_buffer(), record), trees, requests)
+
+        sums = sum_of_tasks(packs, self._partitions, survey_packs, int(ends[-1]))
+        measures, *answers = (part.reshape(shape) for part, shape in zip(np.split(sums, ends), shapes))
+        return measures, answers
+
+    def _advance(self, packs: DataFrame, trees: Sequence[Routes]) -> DataFrame:
+        record = self.binning.record
+
+        def add_trees(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for pack in (pack for batch in batches for pack in batch["records"]):
+                records = np.frombuffer(pack.as_buffer(), record).copy()
+                records["margin"] = margins_after(records, trees)
+                yield pa.record_batch({"records": [records.tobytes()]})
+
+        return packs.mapInArrow(add_trees, packs.schema)
+
+    def _describe(self, tree: GrowingTree, shift: float, measures: np.ndarray) -> Round:
+        scales, dictionaries = self.train.encoding.scales, self.train.encoding.dictionaries
+        places, nodes = {node: place for place, node in enumerate(tree.nodes())}, []
+        for node in places:
+            children = map(places.get, node.children)
+            if not node.children:
+                nodes.append(Node(leaf_value=node.value + shift))
+            elif node.feature < len(scales):
+                threshold = float(self.binning.edges[node.feature][node.goes_left.sum() - 1])
+                nodes.append(Node(scales[node.feature].column, threshold, None, *children))
+            else:
+                known = dictionaries[node.feature - len(scales)]
+                values = [known.categories[code] for code in np.flatnonzero(node.goes_left)]
+                nodes.append(Node(known.column, None, values, *children))
+        validation = self.holdout and RoundScore(tree.tree_no, *(measures[1] / self.holdout.size).tolist())
+        return Round(tree.tree_no, nodes, float(measures[0, 0] / self.train.size), validation)
 
 
 def gbt_fit(train: Examples, params: BoostingParams, seed: int = DEFAULT_SEED) -> TreeModel:
-    return Booster(train).fit(params, seed)
+    return Booster(train, params.max_bin).fit(params, seed)
 
 
 def gbt_fit_early_stop(
     split: Split, params: BoostingParams, patience: int = PATIENCE, seed: int = DEFAULT_SEED
 ) -> tuple[TreeModel, list[RoundScore]]:
-    return Booster(split.train).fit_early_stop(split.holdout, params, patience, seed)
+    return Booster(split.train, params.max_bin, split.holdout).fit_early_stop(params, patience, seed)

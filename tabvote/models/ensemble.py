@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from functools import partial
 
 from pyspark.ml import Model
@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from tabvote.concurrency import run_all
 from tabvote.functions.logits import logit_to_label
-from tabvote.models.base import Classifier
+from tabvote.models.base import Classifier, save_tensors
 from tabvote.models.boosting import BoostingParams, gbt_fit
 from tabvote.models.examples import Examples
 from tabvote.models.linear import LinearModel, LogisticParams, logreg_fit
@@ -93,13 +93,23 @@ class Ensemble(Model):
     def load(cls, spark: SparkSession, folder: str) -> Ensemble:
         return cls(dict(zip(FAMILIES, run_all(spark, partial(load_classifier, spark, folder), FAMILIES))))
 
-    def evaluate(self, dataset: DataFrame, label: str) -> DataFrame:
-        """Rows of (model, scored_rows, correct, accuracy, log_loss) for each member and the vote, which has no loss."""
+    def save(self, spark: SparkSession, folder: str) -> None:
+        """Writes three members that were fitted on the same rows as tables that they share."""
+        network, trees, linear = (self.members[family] for family in FAMILIES)
+        trees.save(spark, folder)
+        save_tensors(spark, folder, network.tensors() | linear.tensors())
+
+    def evaluate(self, dataset: DataFrame, label: str, by: Sequence[str] = ()) -> DataFrame:
+        """Rows of (model, by, scored_rows, correct, accuracy, log_loss) for each member and the vote.
+
+        The vote has no loss.
+        """
         outputs = [(family, LABEL_COLUMNS[family], LOGIT_COLUMNS[family]) for family in self.members]
         outputs.append((ENSEMBLE, "predicted", F.lit(None)))
         values = [value for model, predicted, logit in outputs for value in (F.lit(model), predicted, logit)]
         by_model = F.stack(F.lit(len(outputs)), *values).alias("model", "predicted", "logit")
-        return accuracy(self.transform(dataset).select(label, by_model), label, "predicted", ["model"], logit="logit")
+        scored = self.transform(dataset).select(*by, label, by_model)
+        return accuracy(scored, label, "predicted", ["model", *by], logit="logit")
 
     def _transform(self, dataset: DataFrame) -> DataFrame:
         logits = {LOGIT_COLUMNS[family]: member.logit() for family, member in self.members.items()}

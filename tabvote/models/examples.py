@@ -2,8 +2,8 @@
 
 from __future__ import annotations
 
-import gc
 import math
+import threading
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from functools import cached_property
@@ -12,17 +12,16 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 from pyspark import TaskContext
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tabvote.kernels.blocks import Block, Layout, rebatch
 from tabvote.operators.encoding import FeatureEncoding
 from tabvote.operators.frames import use_all_cores
 from tabvote.operators.split import HOLDOUT, SPLIT, TRAIN, stratified_split
+from tabvote.sources.files import checkpoint
 from tabvote.spec import DEFAULT_SEED, FeatureSpec
 
-MIN_PARTITION_ROWS = 2_048
-MAX_PARTITION_ROWS = 4_000_000
 BLOCK_ROWS = 4_096
 PACK_ROWS = 128
 
@@ -33,12 +32,6 @@ MAX_FETCHED_VALUES = 4_000_000
 _PARTIAL_SUMS = "chunk bigint, slot bigint, sums binary"
 
 
-def partitions_for(spark: SparkSession, rows: int, min_rows: int = MIN_PARTITION_ROWS) -> int:
-    """One partition per core, but fewer if they would be tiny and more if they would be too large."""
-    wanted = max(spark.sparkContext.defaultParallelism, math.ceil(rows / MAX_PARTITION_ROWS))
-    return min(wanted, math.ceil(rows / min_rows))
-
-
 def layout_of(encoding: FeatureEncoding) -> Layout:
     def per_feature(values: list, dtype: type) -> np.ndarray:
         return np.array(values, dtype).reshape(-1, 1)
@@ -57,93 +50,125 @@ def encoded_row(encoding: FeatureEncoding, label: str | None = None) -> Column:
     return F.array(*values, F.col(label).cast("double") if label else F.lit(0.0)).alias("row")
 
 
+def sum_of_tasks(
+    packs: DataFrame, partitions: int, measure: Callable[[Iterator[pa.RecordBatch]], Iterator[np.ndarray]], size: int
+) -> np.ndarray:
+    """The sum of all the arrays of ``size`` numbers that ``measure`` yields for the partitions of ``packs``."""
+    chunks = range(0, size, CHUNK_VALUES)
+
+    def sum_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        partition, sums = TaskContext.get().partitionId(), np.zeros(size)
+        for values in measure(batches):
+            sums += values.ravel()
+        for start in chunks:
+            chunk = sums[start : start + chunks.step].tobytes()
+            yield pa.record_batch({"chunk": [start], "slot": [partition], "sums": [chunk]})
+
+    def sum_group(key, group):
+        sums = sum(np.frombuffer(chunk) for chunk in group.sort_by("slot")["sums"].to_pylist())
+        return pa.table({"chunk": [key[0].as_py()], "slot": [key[1].as_py()], "sums": [sums.tobytes()]})
+
+    partials, slots = packs.mapInArrow(sum_partition, _PARTIAL_SUMS), partitions
+    while slots > 1 and slots * size > MAX_FETCHED_VALUES:
+        slots = math.ceil(slots / CHUNKS_PER_GROUP)
+        groups = partials.withColumn("target", F.col("slot") % slots).groupBy("chunk", "target")
+        partials = groups.applyInArrow(sum_group, _PARTIAL_SUMS)
+    total = np.zeros(size)
+    for start, _, chunk in sorted(partials.collect()):
+        total[start : start + chunks.step] += np.frombuffer(chunk)
+    return total
+
+
 def _pack(rows: DataFrame, layout: Layout) -> DataFrame:
     def pack_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for records in map(layout.records, rebatch(batches, BLOCK_ROWS)):
             packs = np.split(records, range(PACK_ROWS, len(records), PACK_ROWS))
             yield pa.record_batch({"records": [pack.tobytes() for pack in packs]})
 
-    return rows.mapInArrow(pack_partition, "records binary")
+    return rows.select("row").mapInArrow(pack_partition, "records binary")
+
+
+class Shards:
+    """Rows dealt to a fixed number of shards and ordered within them by a hash of their id, then cut into blocks.
+
+    Every block is a fair sample even of a sorted table, and is the same on any cluster and after any loss.
+    """
+
+    def __init__(self, rows: DataFrame, layout: Layout, size: int, shards: int, block_rows: int):
+        self.layout, self.shards = layout, shards
+        self.blocks = math.ceil(size / (shards * max(block_rows, PACK_ROWS)))
+        packs = _pack(rows.repartition(shards, "draw").sortWithinPartitions("draw", "row"), layout)
+        pack_no = F.monotonically_increasing_id() % 2**33
+        block_no = F.least(F.floor(pack_no * (PACK_ROWS * shards * self.blocks / size)), F.lit(self.blocks - 1))
+        self.packs = checkpoint(packs.withColumn("block_no", block_no)).persist()
+
+    def total(self, block_no: int, measure: Callable[[Block], np.ndarray], size: int) -> np.ndarray:
+        """The sum of ``measure`` over one block of each shard."""
+        layout = self.layout
+
+        def measure_block(batches: Iterator[pa.RecordBatch]) -> Iterator[np.ndarray]:
+            if packs := [batch["records"] for batch in batches]:
+                yield measure(layout.block(pa.concat_arrays(packs), (TaskContext.get().partitionId(), block_no)))
+
+        return sum_of_tasks(self.packs.where(F.col("block_no") == block_no), self.shards, measure_block, size)
 
 
 class Examples:
-    """Use as a context manager, which releases the cache.
+    """Use as a context manager, which releases the caches.
 
     Rows are cached as packs of binary records, because handing single rows to Python would cost more than most passes
-    themselves. A network needs them ``shuffled``: dealt to partitions and ordered within them by a hash of their id.
-    Every block is then a fair sample even of a sorted table, and a lost partition is rebuilt exactly as it was.
+    themselves. ``fingerprint`` is a checksum of the rows in any order, so that no progress is resumed on other data.
     """
 
-    def __init__(
-        self, df: DataFrame, spec: FeatureSpec, encoding: FeatureEncoding | None = None, shuffled: bool = True
-    ):
+    def __init__(self, df: DataFrame, spec: FeatureSpec, encoding: FeatureEncoding | None = None):
         label = F.col(spec.label).cast("double")
-        self.size, zeros, self.positives = df.agg(F.count("*"), F.count_if(label == 0), F.count_if(label == 1)).first()
+        checksum = F.hex(F.bit_xor(F.xxhash64(spec.id, spec.label, *spec.features)))
+        totals = df.agg(F.count("*"), F.count_if(label == 0), F.count_if(label == 1), checksum).first()
+        self.size, zeros, self.positives, digest = totals
         if self.size == 0 or zeros + self.positives < self.size:
             raise ValueError(f"there must be labelled rows, and {spec.label} must be 0 or 1 in all of them")
         self.spark = df.sparkSession
         self.source = df
         self.spec = spec
-        self.shuffled = shuffled
+        self.fingerprint = f"{self.size}x{digest}"
         self.encoding = encoding or FeatureEncoding.fit_for_model(df, spec.numeric, spec.categorical)
-        rows = df.select(F.xxhash64(spec.id).alias("draw"), encoded_row(self.encoding, spec.label))
-        if shuffled:
-            rows = rows.repartition(partitions_for(self.spark, self.size), "draw").sortWithinPartitions("draw")
-        else:
-            rows = use_all_cores(rows, "draw")
-        self.packs = _pack(rows.select("row"), layout_of(self.encoding)).persist()
+        self._rows = df.select(F.xxhash64(spec.id).alias("draw"), encoded_row(self.encoding, spec.label))
+        self.packs = _pack(use_all_cores(self._rows, "draw"), layout_of(self.encoding)).persist()
+        self._shardings: dict[tuple[int, int], Shards] = {}
+        self._sharding_lock = threading.Lock()
 
     def __enter__(self) -> Examples:
         return self
 
     def __exit__(self, *error) -> None:
-        self.packs.unpersist()
+        for cached in (self, *self._shardings.values()):
+            cached.packs.unpersist()
 
     @cached_property
     def partitions(self) -> int:
         return self.packs.rdd.getNumPartitions()
 
-    @cached_property
-    def fingerprint(self) -> str:
-        """A checksum of the rows, in any order, so that stored progress is never resumed on other data."""
-        row_hash = F.xxhash64(self.spec.id, self.spec.label, *self.spec.features)
-        return f"{self.size}x{self.source.agg(F.hex(F.bit_xor(row_hash))).first()[0]}"
-
     def require_both_labels(self) -> None:
         if self.positives in (0, self.size):
             raise ValueError(f"cannot fit a classifier: {self.spec.label} has only one value")
 
+    def sharded(self, shards: int, block_rows: int) -> Shards:
+        """The rows in shards with blocks of about ``block_rows`` at most. Fits that ask for the same share them."""
+        with self._sharding_lock:
+            if (key := (shards, block_rows)) not in self._shardings:
+                self._shardings[key] = Shards(self._rows, layout_of(self.encoding), self.size, *key)
+            return self._shardings[key]
+
     def total(
         self, measure: Callable[[Block], np.ndarray], shape: tuple[int, ...], block_rows: int = BLOCK_ROWS
     ) -> np.ndarray:
         """The sum of ``measure`` over all blocks, in one pass. A task holds one block at a time."""
-        layout, size = layout_of(self.encoding), math.prod(shape)
-        chunks = range(0, size, CHUNK_VALUES)
-
-        def sum_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            # A worker collects garbage after each of a fit's many tasks. Frozen, its modules aren't searched again.
-            if not gc.get_freeze_count():
-                gc.freeze()
-            partition, sums = TaskContext.get().partitionId(), np.zeros(size)
-            for number, packs in enumerate(rebatch(batches, block_rows // PACK_ROWS)):
-                sums += measure(layout.block(packs, (partition, number))).ravel()
-            for start in chunks:
-                chunk = sums[start : start + chunks.step].tobytes()
-                yield pa.record_batch({"chunk": [start], "slot": [partition], "sums": [chunk]})
-
-        def sum_group(key, group):
-            sums = sum(np.frombuffer(chunk) for chunk in group.sort_by("slot")["sums"].to_pylist())
-            return pa.table({"chunk": [key[0].as_py()], "slot": [key[1].as_py()], "sums": [sums.tobytes()]})
-
-        partials, slots = self.packs.mapInArrow(sum_partition, _PARTIAL_SUMS), self.partitions
-        while slots > 1 and slots * size > MAX_FETCHED_VALUES:
-            slots = math.ceil(slots / CHUNKS_PER_GROUP)
-            groups = partials.withColumn("target", F.col("slot") % slots).groupBy("chunk", "target")
-            partials = groups.applyInArrow(sum_group, _PARTIAL_SUMS)
-        total = np.zeros(size)
-        for start, _, chunk in sorted(partials.collect()):
-            total[start : start + chunks.step] += np.frombuffer(chunk)
-        return total.reshape(shape)
+        layout = layout_of(self.encoding)
+
+        def measure_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[np.ndarray]:
+            return (measure(layout.block(packs)) for packs in rebatch(batches, block_rows // PACK_ROWS))
+
+        return sum_of_tasks(self.packs, self.partitions, measure_blocks, math.prod(shape)).reshape(shape)
 
 
 class Split(NamedTuple):
@@ -152,13 +177,11 @@ class Split(NamedTuple):
 
 
 @contextmanager
-def split_examples(
-    df: DataFrame, spec: FeatureSpec, holdout: float = 0.2, seed: int = DEFAULT_SEED, shuffled: bool = True
-) -> Iterator[Split]:
+def split_examples(df: DataFrame, spec: FeatureSpec, holdout: float = 0.2, seed: int = DEFAULT_SEED) -> Iterator[Split]:
     """Both shares of one stratified split, encoded with what is learned from the training share alone."""
     rows = stratified_split(df, spec.label, spec.id, holdout, seed)
     with (
-        Examples(rows.where(F.col(SPLIT) == TRAIN), spec, shuffled=shuffled) as train,
-        Examples(rows.where(F.col(SPLIT) == HOLDOUT), spec, train.encoding, shuffled=False) as held_out,
+        Examples(rows.where(F.col(SPLIT) == TRAIN), spec) as train,
+        Examples(rows.where(F.col(SPLIT) == HOLDOUT), spec, train.encoding) as held_out,
     ):
         yield Split(train, held_out)

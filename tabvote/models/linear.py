@@ -59,9 +59,12 @@ class LinearModel(Classifier):
             parts.append(by_code[known.code(unknown=len(known))])
         return sum(parts) + next(weights)
 
+    def tensors(self) -> dict[str, np.ndarray]:
+        return {"logreg.weight": self.weights[None, :-1], "logreg.bias": self.weights[-1:]}
+
     def save(self, spark: SparkSession, folder: str) -> None:
         self.encoding.save(spark, folder)
-        save_tensors(spark, folder, {"logreg.weight": self.weights[None, :-1], "logreg.bias": self.weights[-1:]})
+        save_tensors(spark, folder, self.tensors())
 
     @classmethod
     def load(cls, spark: SparkSession, folder: str) -> LinearModel:

@@ -13,9 +13,14 @@ from tabvote.kernels.network import Architecture, Network
 from tabvote.models.base import Classifier, flatten_tensors, load_tensors, require_tensors, save_tensors
 from tabvote.models.examples import Examples, encoded_row, layout_of
 from tabvote.operators.encoding import FeatureEncoding
+from tabvote.sources import files
+from tabvote.sources.params import read_params
+from tabvote.spec import FT_TRANSFORMER
 
-# The head count cannot be told from the weights. It is saved beside them, and this one applies where it wasn't.
+# The head count cannot be told from the weights. It is saved among them or in the parameters beside them, and this
+# one applies where it wasn't.
 DEFAULT_HEADS = 4
+PARAMS_FILE = "params.json"
 EVALUATION_BLOCK_ROWS = 65_536
 
 
@@ -30,7 +35,7 @@ class TransformerModel(Classifier):
 
     def tokens(self) -> Column:
         """The list of a row's embeddings: the summary token, then one per feature. Computed in the JVM."""
-        tensors = {name: tensor.tolist() for name, tensor in self.architecture.tensors(self.weights).items()}
+        tensors = {name: tensor.tolist() for name, tensor in self.tensors().items()}
 
         def affine(value: Column, weight: list[float], bias: list[float]) -> Column:
             vectors = constant(weight, "array<double>"), constant(bias, "array<double>")
@@ -72,10 +77,12 @@ class TransformerModel(Classifier):
         loss, accuracy = (examples.total(measure, (2,), EVALUATION_BLOCK_ROWS) / examples.size).tolist()
         return loss, accuracy
 
+    def tensors(self) -> dict[str, np.ndarray]:
+        return self.architecture.tensors(self.weights)
+
     def save(self, spark: SparkSession, folder: str) -> None:
         self.encoding.save(spark, folder)
-        heads = {"num_heads": np.array([self.architecture.heads])}
-        save_tensors(spark, folder, self.architecture.tensors(self.weights) | heads)
+        save_tensors(spark, folder, self.tensors() | {"num_heads": np.array([self.architecture.heads])})
 
     @classmethod
     def load(cls, spark: SparkSession, folder: str) -> TransformerModel:
@@ -84,13 +91,19 @@ class TransformerModel(Classifier):
         architecture = architecture_for(
             encoding,
             width=len(tensors["cls"]),
-            heads=int(tensors.get("num_heads", [DEFAULT_HEADS])[0]),
+            heads=int(tensors["num_heads"][0]) if "num_heads" in tensors else _published_heads(spark, folder),
             inner_width=len(tensors["block0.ff1.bias"]),
             blocks=len({name.split(".")[0] for name in tensors if name.startswith("block")}),
         )
         return cls(encoding, architecture, flatten_tensors(tensors, architecture.shapes(), folder))
 
 
+def _published_heads(spark: SparkSession, folder: str) -> int:
+    path = files.join(folder, PARAMS_FILE)
+    params = read_params(spark, path, [FT_TRANSFORMER])[FT_TRANSFORMER] if files.exists(spark, path) else {}
+    return params.get("num_heads", DEFAULT_HEADS)
+
+
 def architecture_for(encoding: FeatureEncoding, width: int, heads: int, inner_width: int, blocks: int) -> Architecture:
     categories = {known.column: len(known) for known in encoding.dictionaries}
     return Architecture(len(encoding.scales), categories, width, heads, inner_width, blocks)

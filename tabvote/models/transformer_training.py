@@ -1,9 +1,9 @@
 """Data-parallel training of the transformer by local steps and averaging (McMahan et al., 2017).
 
-An epoch is one Spark job. Every block of rows takes AdamW steps from the epoch's starting state, in shuffled
-mini-batches, and the resulting weights and moments are averaged by row count. Blocks have a bounded size, which bounds
-both a task's memory and how far the copies drift apart. All randomness derives from the seed, the epoch and the
-block's position, so a retried task or a resumed fit repeats exactly what it did before.
+Rows are dealt to ``shards`` by a hash of their id. In one Spark job, every shard takes up to about ``sync_steps`` AdamW
+steps on its next block of rows; the weights and moments are then averaged, and the next job carries on from there.
+All randomness derives from the seed, the epoch and the block, so the result is the same on any number of cores, and a
+retried task or a resumed fit repeats exactly what it did before.
 """
 
 from __future__ import annotations
@@ -33,11 +33,6 @@ from tabvote.spec import DEFAULT_SEED
 logger = logging.getLogger(__name__)
 
 PATIENCE = 5
-TRAINING_BLOCK_ROWS = 65_536
-# A block is shared between several copies of a narrow network, until a step has about this many activations per token,
-# as long as each copy still takes a fair number of steps.
-ENTRIES_PER_STEP = 8_192
-MIN_STEPS_PER_COPY = 96
 # Every task receives the weights and both of their moments.
 MAX_WEIGHTS = 50_000_000
 
@@ -48,7 +43,11 @@ class ImpossibleShapeError(ValueError):
 
 @dataclass(frozen=True)
 class TransformerParams:
-    """``embed_dim`` is the width of a token, and the feed-forward layers are ``ff_dim_factor`` times as wide."""
+    """``embed_dim`` is the width of a token, and the feed-forward layers are ``ff_dim_factor`` times as wide.
+
+    ``shards`` is the number of tasks that train side by side, so raise it with the data and the cluster; 1 is plain
+    mini-batch training. They are averaged after about ``sync_steps`` steps each, and at the end of every epoch.
+    """
 
     embed_dim: int = 192
     num_heads: int = 4
@@ -59,8 +58,11 @@ class TransformerParams:
     dropout: float = 0.1
     batch_size: int = 32
     epochs: int = 30
+    shards: int = 8
+    sync_steps: int = 1024
 
     def __post_init__(self):
+        require_counts(self, "shards", "sync_steps")
         require_counts(self, "embed_dim", "num_heads", "ff_dim_factor", "num_layers", "batch_size", "epochs")
         if self.embed_dim % self.num_heads:
             raise ImpossibleShapeError(f"a width of {self.embed_dim} cannot be split into {self.num_heads} heads")
@@ -100,8 +102,6 @@ def ft_fit(
     seed carries on from the last complete checkpoint, also towards more epochs than were first asked for.
     """
     train.require_both_labels()
-    if not train.shuffled:
-        raise ValueError("a network has to be trained on shuffled examples")
     inner_width = params.embed_dim * params.ff_dim_factor
     architecture = architecture_for(train.encoding, params.embed_dim, params.num_heads, inner_width, params.num_layers)
     progress = None
@@ -139,22 +139,24 @@ def _run_epoch(
     train: Examples, architecture: Architecture, params: TransformerParams, progress: _Progress, seed: tuple[int, ...]
 ) -> tuple[np.ndarray, float, int, float]:
     """Returns the averaged state and step count, the rows visited and their mean loss."""
-    start, start_steps, dropout, batch_size = progress.state, progress.steps, params.dropout, params.batch_size
-    rate, decay = params.lr, params.weight_decay
-    most_copies = ENTRIES_PER_STEP // (batch_size * architecture.width)
+    shards = train.sharded(params.shards, params.sync_steps * params.batch_size)
+    state, steps, rows, loss = progress.state, progress.steps, 0, 0.0
+    dropout, settings = params.dropout, (params.batch_size, params.lr, params.weight_decay)
 
     def train_locally(block: Block) -> np.ndarray:
-        copies = max(min(most_copies, block.rows // (batch_size * MIN_STEPS_PER_COPY)), 1)
-        state = np.repeat(start[:, None], copies, axis=1)
-        network = Network(architecture, state[0], dropout, np.random.default_rng([*seed, *block.key]))
-        loss, steps = train_block(network, state[1:], start_steps, block, batch_size, rate, decay)
-        return block.rows * np.concatenate([[1, loss, steps], state.mean(axis=1).ravel()])
-
-    sums = train.total(train_locally, (3 + start.size,), TRAINING_BLOCK_ROWS)
-    if not np.isfinite(sums).all():
-        raise FloatingPointError(f"training diverged in epoch {len(progress.history) + 1}")
-    means = sums / sums[0]
-    return means[3:].reshape(start.shape).astype(np.float32), float(means[2]), int(sums[0]), float(means[1])
+        own = state.copy()
+        network = Network(architecture, own[0], dropout, np.random.default_rng([*seed, *block.key]))
+        figures = train_block(network, own[1:], steps, block, *settings)
+        return block.rows * np.concatenate([[1, *figures], own.ravel()])
+
+    for block_no in np.random.default_rng(seed).permutation(shards.blocks).tolist():
+        sums = shards.total(block_no, train_locally, 3 + state.size)
+        if not np.isfinite(sums).all():
+            raise FloatingPointError(f"training diverged in epoch {len(progress.history) + 1}")
+        if block_rows := int(sums[0]):
+            rows, loss, steps = rows + block_rows, loss + float(sums[1]), float(sums[2]) / block_rows
+            state = (sums[3:] / block_rows).reshape(state.shape).astype(np.float32)
+    return state, steps, rows, loss / rows
 
 
 def _initial_state(architecture: Architecture, seed: int) -> np.ndarray:

@@ -2,16 +2,21 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tabvote.functions.columns import null_if_nan
 from tabvote.functions.logits import cross_entropy, logit_to_label
 from tabvote.models.transformer_training import PATIENCE
+from tabvote.operators.lookup import lookup_of
+from tabvote.operators.medians import group_median
 from tabvote.operators.metrics import mark_early_stop
+from tabvote.sources.files import materialize
 from tabvote.sources.tables import EPOCH_BATCHES
 
 EPOCH_KEY = ("fit_id", "epoch_no", "phase")
+FITS_FOR_A_BAR = 5
+BAR_TOLERANCE = 1e-9
 
 
 def epoch_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -59,3 +64,27 @@ def early_stop_epoch(spark: SparkSession, data_dir: str) -> DataFrame:
             F.max_by("accuracy", "epoch_no").alias("reported_accuracy"),
         )
     )
+
+
+def prune_unpromising_fits(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per fit: where median pruning ends it, the epochs that this saves, and its best accuracy then and overall.
+
+    A fit is pruned in the first epoch in which its best accuracy so far is below the median accuracy of all fits in
+    that epoch. An epoch that fewer than five fits have sets no such bar.
+    """
+    validated = epoch_metrics(spark, data_dir).where(F.col("phase") == "val")
+    curves = materialize(validated.select("fit_id", "epoch_no", "accuracy"), "curves")
+    bars = group_median(curves, ["epoch_no"], "accuracy").where(F.col("observed") >= FITS_FOR_A_BAR)
+    curves, bar = lookup_of(bars).find(curves, ["epoch_no"], "median_value")
+
+    fit, epoch = Window.partitionBy("fit_id"), F.col("epoch_no")
+    curves = curves.withColumn("trails", bar - F.max("accuracy").over(fit.orderBy(epoch)) > BAR_TOLERANCE)
+    curves = curves.withColumn("pruned_at", F.min(F.when(F.col("trails"), epoch)).over(fit))
+    is_run = epoch <= F.coalesce("pruned_at", epoch)
+    return curves.groupBy("fit_id").agg(
+        F.isnotnull(F.max("pruned_at")).alias("pruned"),
+        F.max(F.when(is_run, epoch)).alias("stop_epoch"),
+        F.count_if(~is_run).cast("int").alias("epochs_saved"),
+        F.max(F.when(is_run, F.col("accuracy"))).alias("best_at_stop"),
+        F.max("accuracy").alias("best_overall"),
+    )

@@ -24,3 +24,17 @@ SELECT fit_id, epoch_no AS stop_epoch, step - best.step >= 5 AS stopped, best.ep
 FROM tracked
 QUALIFY row_number() OVER (PARTITION BY fit_id ORDER BY stopped DESC, if(stopped, step, -step)) = 1
 """
+
+PRUNED_FITS = f"""
+WITH curves AS (
+    SELECT fit_id, epoch_no, max(accuracy) OVER (PARTITION BY fit_id ORDER BY epoch_no) AS best,
+           if(count(*) OVER epoch >= 5, median(accuracy) OVER epoch, NULL) AS bar,
+           max(accuracy) OVER (PARTITION BY fit_id) AS best_overall,
+           row_number() OVER (PARTITION BY fit_id ORDER BY epoch_no DESC) - 1 AS later
+    FROM ({EPOCH_METRICS}) WHERE phase = 'val' WINDOW epoch AS (PARTITION BY epoch_no)
+)
+SELECT fit_id, coalesce(bar - best > 1e-9, false) AS pruned, epoch_no AS stop_epoch, later::INTEGER AS epochs_saved,
+       best AS best_at_stop, best_overall
+FROM curves
+QUALIFY row_number() OVER (PARTITION BY fit_id ORDER BY pruned DESC, if(pruned, epoch_no, -epoch_no)) = 1
+"""

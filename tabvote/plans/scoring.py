@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tabvote.models.base import Classifier
@@ -14,9 +14,10 @@ from tabvote.models.examples import encoded_row
 from tabvote.models.linear import LinearModel
 from tabvote.models.transformer import TransformerModel
 from tabvote.models.trees import TreeModel
-from tabvote.operators.frames import use_all_cores
+from tabvote.operators.frames import split_by_origin, use_all_cores
+from tabvote.operators.importance import with_swapped_features
 from tabvote.operators.metrics import early_stop
-from tabvote.plans.passengers import SPEC, Inputs
+from tabvote.plans.passengers import SPEC, Inputs, with_features
 from tabvote.sources import files
 from tabvote.sources.small import local_frame
 from tabvote.sources.submissions import write_submissions
@@ -42,11 +43,16 @@ def submit(predictions: DataFrame, output: str, single_file: bool = False) -> Da
     return written
 
 
-def run_scoring(spark: SparkSession, inputs: Inputs, models: str, output: str, single_file: bool = False) -> DataFrame:
-    """The inference job: scores with the three models saved under ``models`` and submits their vote."""
+def run_scoring(
+    spark: SparkSession, inputs: Inputs, models: str, output: str, single_file: bool = False, keep: Sequence[str] = ()
+) -> DataFrame:
+    """The inference job: scores with the three models saved under ``models`` and submits their vote.
+
+    ``keep`` names raw columns and features to show beside the labels in the table of predictions.
+    """
     ensemble = Ensemble.load(spark, models)
-    _, score = inputs.features(spark, output)
-    return submit(vote(ensemble, score), output, single_file)
+    _, score = split_by_origin(with_features(inputs.read(spark, output)))
+    return submit(vote(ensemble, score, [SPEC.id, *keep]), output, single_file)
 
 
 def ensemble_predict(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -88,6 +94,18 @@ def evaluate_saved_models(spark: SparkSession, data_dir: str) -> DataFrame:
     return ensemble.evaluate(use_all_cores(labelled, SPEC.id), SPEC.label)
 
 
+def feature_importance(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Accuracy and log loss of the saved models and their vote with each feature swapped, and with none."""
+    ensemble = Ensemble.load(spark, data_dir)
+    labelled, _ = Inputs.in_folder(data_dir).features(spark)
+    results = ensemble.evaluate(with_swapped_features(labelled, SPEC.id, SPEC.features), SPEC.label, ["feature"])
+    measures = []
+    for name in ("accuracy", "log_loss"):
+        unswapped = F.max(F.when(F.isnull("feature"), F.col(name))).over(Window.partitionBy("model"))
+        measures += [unswapped.alias(f"base_{name}"), name]
+    return results.select("model", "feature", "scored_rows", *measures).where(F.isnotnull("feature"))
+
+
 def gbt_staged_loss(spark: SparkSession, data_dir: str) -> DataFrame:
     """The saved trees' loss and accuracy on the labelled rows after every round, and where early stopping cuts them."""
     model = TreeModel.load(spark, data_dir)

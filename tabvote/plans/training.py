@@ -21,10 +21,11 @@ from tabvote.sources import files
 from tabvote.sources.params import read_params
 from tabvote.sources.small import local_frame
 from tabvote.sources.submissions import write_submissions
-from tabvote.sources.tables import PARAM_FILE, TRAINING_HISTORY
+from tabvote.sources.tables import PARAM_FILE, SAVED_TREES, TRAINING_HISTORY
 from tabvote.spec import BOOSTED_TREES, DEFAULT_SEED, FAMILIES, FT_TRANSFORMER, LOGISTIC_REGRESSION
 
 EPOCHS_BEFORE_STOP = 10
+STRONGEST_PENALTY = 10.0
 
 
 def load_params(spark: SparkSession, path: str, families: Sequence[str] = FAMILIES) -> dict[str, Params]:
@@ -45,7 +46,7 @@ def run_prediction(
     Under ``output`` it writes the models, a table of all labels, and a submission for each model and for the vote.
     """
     params = load_params(spark, params_path)
-    return fit_and_submit(*inputs.features(spark, output), params, output, seed, single_file)
+    return fit_and_submit(*inputs.stored_features(spark, output), params, output, seed, single_file)
 
 
 def fit_and_submit(
@@ -69,7 +70,7 @@ def run_single_model(
 ) -> DataFrame:
     """The prediction job for one model family. Returns each scoring passenger's probability and label."""
     params = load_params(spark, params_path, [family])[family]
-    train, score = inputs.features(spark, output)
+    train, score = inputs.stored_features(spark, output)
     model = _fit(train, params, seed, files.join(output, "models", family))
     scored = model.transform(use_all_cores(score, SPEC.id))
     label = (F.col("probability") > 0.5).cast("int").alias(SPEC.label)
@@ -110,6 +111,15 @@ def gbt_fit(spark: SparkSession, data_dir: str) -> DataFrame:
     return _fitted_values(*_fit_on_labelled(spark, data_dir, BOOSTED_TREES))
 
 
+def gbt_penalised_trees(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every tree, with the training loss after it, under the strongest L1 and L2 leaf penalties that tuning tries."""
+    params = replace(_params(spark, data_dir, BOOSTED_TREES), reg_alpha=STRONGEST_PENALTY, reg_lambda=STRONGEST_PENALTY)
+    with Examples(_labelled(spark, data_dir), SPEC) as train:
+        rounds = boosting.Booster(train, params.max_bin).rounds(params)
+        rows = [(tree.tree_no, tree.nodes, tree.train_loss) for tree in rounds]
+    return local_frame(spark, rows, f"{SAVED_TREES.schema}, train_loss double")
+
+
 def ft_fit(spark: SparkSession, data_dir: str) -> DataFrame:
     """The logit and label that a transformer trained on all labelled rows gives to each of them."""
     return _fitted_values(*_fit_on_labelled(spark, data_dir, FT_TRANSFORMER))
@@ -118,7 +128,7 @@ def ft_fit(spark: SparkSession, data_dir: str) -> DataFrame:
 def gbt_fit_early_stop(spark: SparkSession, data_dir: str) -> DataFrame:
     """Hold-out loss and accuracy after every boosting round, with the round that the model is cut back to."""
     params, labelled = _params(spark, data_dir, BOOSTED_TREES), _labelled(spark, data_dir)
-    with split_examples(labelled, SPEC, shuffled=False) as split:
+    with split_examples(labelled, SPEC) as split:
         model, scores = boosting.gbt_fit_early_stop(split, params)
     rows = [(*score, score.tree_no == len(model.trees)) for score in scores]
     return local_frame(spark, rows, "round_no int, val_loss double, val_accuracy double, is_best boolean")
@@ -162,11 +172,11 @@ def _params(spark: SparkSession, data_dir: str, family: str) -> Params:
 
 
 def _labelled(spark: SparkSession, data_dir: str) -> DataFrame:
-    return Inputs.in_folder(data_dir).features(spark)[0]
+    return Inputs.in_folder(data_dir).stored_features(spark)[0]
 
 
 def _fit(train: DataFrame, params: Params, seed: int, folder: str) -> Classifier:
-    with Examples(train, SPEC, shuffled=isinstance(params, transformer_training.TransformerParams)) as examples:
+    with Examples(train, SPEC) as examples:
         return fit_classifier(examples, params, seed, folder)
 
 

@@ -20,7 +20,7 @@ from tabvote.sources.tables import TRIAL_QUEUE
 from tabvote.spec import BOOSTED_TREES, COLUMN_PREFIXES, DEFAULT_SEED, FAMILIES, FT_TRANSFORMER, LOGISTIC_REGRESSION
 from tabvote.tuning.adaptive import adaptive_search
 from tabvote.tuning.search import Candidate, Search, list_candidates
-from tabvote.tuning.spaces import COMPACT_SPACES, SEARCH_SPACES, TRIALS, Space, draw_candidates
+from tabvote.tuning.spaces import SEARCH_SPACES, TRIALS, Space, draw_candidates
 from tabvote.tuning.winners import winner
 
 PARAMS_FILE = "best_params.json"
@@ -66,9 +66,9 @@ def run_tuning(
 
     Under ``output`` it writes that table and the winners' parameters as one JSON file. Started again with the same
     output, data and seed, it runs only the trials that haven't finished. ``max_trials`` ends a start after so many
-    queued or drawn candidates.
+    queued or drawn candidates. Winners are written only once every candidate has an outcome.
     """
-    labelled, _ = inputs.features(spark, output)
+    labelled, _ = inputs.stored_features(spark, output)
     return _tune(labelled, output, plan or SearchPlan(), max_trials)
 
 
@@ -80,7 +80,7 @@ def run_all_stages(
     A restart finds the finished trials and the network's checkpoints under ``output`` and repeats neither.
     """
     plan = plan or SearchPlan()
-    labelled, unlabelled = inputs.features(spark, output)
+    labelled, unlabelled = inputs.stored_features(spark, output)
     trials = _tune(labelled, output, plan).collect()
     trial_no = {trial.model_family: trial.trial_no for trial in trials if trial.is_best}
     if lost := next((trial for trial in trials if trial.model_family not in trial_no), None):
@@ -93,16 +93,17 @@ def run_all_stages(
 def _tune(labelled: DataFrame, output: str, plan: SearchPlan, max_trials: int | None = None) -> DataFrame:
     spark = labelled.sparkSession
     candidates = [] if plan.adaptive else plan.candidates(spark)
-    with split_examples(labelled, SPEC, seed=plan.seed, shuffled=FT_TRANSFORMER in plan.families) as split:
+    with split_examples(labelled, SPEC, seed=plan.seed) as split:
         search = Search(split, files.join(output, "search_state"), plan.seed, plan.parallelism)
         if plan.adaptive:
             candidates = adaptive_search(search, {family: plan.spaces[family] for family in plan.families}, plan.trials)
         else:
             search.run(candidates, max_trials)
     trials = files.replace_table(search.trials(candidates), output, "trials")
-    best = sorted(trials.where("is_best").collect(), key=lambda trial: FAMILIES.index(trial.model_family))
-    params = {trial.model_family: json.loads(trial.params) for trial in best}
-    write_params(spark, files.join(output, PARAMS_FILE), params)
+    if all(candidate in search.outcomes for candidate in candidates):
+        best = sorted(trials.where("is_best").collect(), key=lambda trial: FAMILIES.index(trial.model_family))
+        params = {trial.model_family: json.loads(trial.params) for trial in best}
+        write_params(spark, files.join(output, PARAMS_FILE), params)
     return trials
 
 
@@ -145,10 +146,9 @@ def tune_resume(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def tune_adaptive(spark: SparkSession, data_dir: str) -> DataFrame:
-    """All trials of a Bayesian search of the compact spaces, 30 for each model family."""
-    plan = SearchPlan(adaptive=True, spaces=COMPACT_SPACES)
-    trials = run_tuning(spark, Inputs.in_folder(data_dir), files.scratch_path(spark, "tuning"), plan)
-    return trials.drop("candidate_id", "is_final", "attempt")
+    """All trials of a Bayesian search of the full spaces, 30 for each model family. It takes hours on a few cores."""
+    inputs, output = Inputs.in_folder(data_dir), files.scratch_path(spark, "tuning")
+    return run_tuning(spark, inputs, output, SearchPlan(adaptive=True)).drop("candidate_id", "attempt")
 
 
 def tune_train_submit(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,7 +1,7 @@
 """Running trials: each candidate is a distributed fit on the training share, scored by hold-out accuracy.
 
 All trials share one cached split. Logistic candidates also share their passes over it, and tree candidates their
-counted cells. Finished trials and epochs are stored as they come in, so a stopped search loses little.
+binned rows. Finished trials and epochs are stored as they come in, so a stopped search loses little.
 """
 
 from __future__ import annotations
@@ -31,6 +31,13 @@ logger = logging.getLogger(__name__)
 
 MAX_TRIALS = 100_000
 LOGISTIC_FITS_PER_PASS = 32
+TRIES_PER_START = 2
+# What a candidate's own parameters can cause. Any other error may be the cluster's fault, and says nothing about it.
+CANDIDATE_ERRORS = (ValueError, TypeError, ArithmeticError)
+
+
+class UnfinishedSearchError(RuntimeError):
+    """Trials were lost for reasons outside them. The others are stored, and a restart runs only the lost ones."""
 
 
 class Candidate(NamedTuple):
@@ -43,22 +50,18 @@ class Candidate(NamedTuple):
 
 
 class Outcome(NamedTuple):
-    """``steps`` is the number of epochs run, or the boosting round kept. ``attempt`` counts the search's starts.
-
-    A failure that may be the cluster's fault and not the candidate's is not final: the next start tries it again.
-    """
+    """``steps`` is the number of epochs run, or the boosting round kept. ``attempt`` counts the search's starts."""
 
     trial_state: str
     score: float | None
     steps: int = 0
     error_text: str | None = None
-    is_final: bool = True
     attempt: int = 1
 
 
 TRIAL_SCHEMA = (
     "candidate_id bigint, model_family string, trial_no int, params string, "
-    "trial_state string, score double, steps int, error_text string, is_final boolean, attempt int"
+    "trial_state string, score double, steps int, error_text string, attempt int"
 )
 
 
@@ -88,13 +91,14 @@ class Search:
             for row in collect_bounded(self._store.read(), MAX_TRIALS, "stored trials"):
                 self.outcomes[Candidate(*row[:fields])] = Outcome(*row[fields:])
         self._attempt = 1 + max((outcome.attempt for outcome in self.outcomes.values()), default=0)
-        self._booster = None
+        self._boosters: dict[int, Booster] = {}
         self._booster_lock = threading.Lock()
 
     def run(self, candidates: Sequence[Candidate], max_trials: int | None = None) -> None:
         """Tries the candidates that have no outcome yet, or only the first ``max_trials`` of them.
 
-        Candidates with equal parameters share one fit.
+        Candidates with equal parameters share one fit. A fit that is lost to an outage is tried again after all the
+        others, and if it is lost again this raises, so that no winner is ever chosen from part of a search.
         """
         valid, refused = {}, {}
         for candidate in [candidate for candidate in candidates if candidate not in self.outcomes][:max_trials]:
@@ -110,9 +114,18 @@ class Search:
         linear = [params for params in fits if isinstance(params, LogisticParams)]
         groups = [linear[start:][:LOGISTIC_FITS_PER_PASS] for start in range(0, len(linear), LOGISTIC_FITS_PER_PASS)]
         groups += [[params] for params in fits if not isinstance(params, LogisticParams)]
-        for group, outcomes in run_concurrently(self.spark, self._try, groups, self.parallelism):
-            finished = dict(zip(group, outcomes))
-            self._record({candidate: finished[params] for candidate, params in valid.items() if params in finished})
+        for _ in range(TRIES_PER_START):
+            lost = []
+            for group, outcomes in run_concurrently(self.spark, self._try_or_lose, groups, self.parallelism):
+                if isinstance(outcomes, Exception):
+                    lost.append(group)
+                    cause = outcomes
+                else:
+                    done = dict(zip(group, outcomes))
+                    self._record({candidate: done[params] for candidate, params in valid.items() if params in done})
+            groups = lost
+        if groups:
+            raise UnfinishedSearchError(f"{sum(map(len, groups))} fits were lost; start the search again") from cause
 
     def trials(self, candidates: Sequence[Candidate]) -> DataFrame:
         """The finished trials among ``candidates``, with ``holdout_rows`` and each family's winner as ``is_best``."""
@@ -121,11 +134,18 @@ class Search:
         sized = trials.withColumn("holdout_rows", F.lit(self.split.holdout.size).cast("bigint"))
         return mark_best(sized, ["model_family"], ["trial_no", "candidate_id"])
 
+    def _try_or_lose(self, group: list[Params]) -> list[Outcome] | Exception:
+        try:
+            return self._try(group)
+        except Exception as error:
+            logger.warning("the trial of %s was lost", group[0], exc_info=True)
+            return error
+
     def _try(self, group: list[Params]) -> list[Outcome]:
-        """A fit that fails doesn't end the search, and doesn't take the rest of its group with it."""
+        """A candidate that fails doesn't end the search, and doesn't take the rest of its group with it."""
         try:
             return self._fit_and_score(group)
-        except Exception as error:
+        except CANDIDATE_ERRORS as error:
             if len(group) > 1:
                 return [outcome for params in group for outcome in self._try([params])]
             logger.warning("the trial of %s failed", group[0], exc_info=True)
@@ -137,20 +157,20 @@ class Search:
             return [Outcome(COMPLETE, score) for score in accuracies(logreg_fit_many(train, group), holdout)]
         if isinstance(group[0], BoostingParams):
             with self._booster_lock:
-                self._booster = self._booster or Booster(train)
-            model, scores = self._booster.fit_early_stop(holdout, group[0], seed=self.seed)
+                if (max_bin := group[0].max_bin) not in self._boosters:
+                    self._boosters[max_bin] = Booster(train, max_bin, holdout)
+            model, scores = self._boosters[max_bin].fit_early_stop(group[0], seed=self.seed)
             return [Outcome(COMPLETE, scores[len(model.trees) - 1].accuracy, len(model.trees))]
         _, history = ft_fit_early_stop(self.split, group[0], seed=self.seed, checkpoints=self._checkpoints)
         return [Outcome(COMPLETE, history[-1].val_accuracy, len(history))]
 
     def _record(self, outcomes: dict[Candidate, Outcome]) -> None:
         outcomes = {candidate: outcome._replace(attempt=self._attempt) for candidate, outcome in outcomes.items()}
-        rows = [(*candidate, *outcome) for candidate, outcome in outcomes.items() if outcome.is_final]
+        rows = [(*candidate, *outcome) for candidate, outcome in outcomes.items()]
         if self._store and rows:
             self._store.commit(local_frame(self.spark, rows, TRIAL_SCHEMA).coalesce(1))
         self.outcomes |= outcomes
 
 
 def _failure(error: Exception) -> Outcome:
-    is_final = isinstance(error, (ValueError, TypeError, ArithmeticError))
-    return Outcome(FAILED, 0.0, error_text=f"{type(error).__name__}: {error}", is_final=is_final)
+    return Outcome(FAILED, 0.0, error_text=f"{type(error).__name__}: {error}")

@@ -1,13 +1,20 @@
+import math
 from collections import Counter
+from dataclasses import replace
 
+import numpy as np
 import pytest
 
 from tabvote import FeatureSpec
+from tabvote.models import boosting
 from tabvote.models.boosting import Booster, BoostingParams, gbt_fit, gbt_fit_early_stop
 from tabvote.models.examples import Examples, split_examples
+from tabvote.models.trees import TreeModel
 from tabvote.operators.metrics import accuracy
 from tabvote.plans import training
 from tabvote.plans.passengers import SPEC, Inputs
+from tabvote.plans.publishing import TUNED_PARAMS
+from tabvote.spec import BOOSTED_TREES
 from tests import brute_force
 from tests.support import saved_params
 
@@ -29,15 +36,51 @@ def test_trees_keep_to_their_limits(spark, tiny, labelled, tmp_path):
         assert min(leaf_rows.values()) >= 45
 
 
-def test_exported_trees_give_the_probabilities_of_mllib(labelled, monkeypatch):
-    fitted, export = [], Booster._export
-    monkeypatch.setattr(Booster, "_export", lambda self, model: fitted.append(model) or export(self, model))
+@pytest.mark.parametrize("trees_per_pass", [1, 6])
+def test_exported_trees_give_the_losses_of_the_stored_margins(labelled, monkeypatch, trees_per_pass):
+    monkeypatch.setattr(boosting, "TREES_PER_CHECKPOINT", 2)
+    params = BoostingParams(n_estimators=5, max_depth=3, trees_per_pass=trees_per_pass)
     with Examples(labelled, SPEC) as train:
-        booster = Booster(train)
-        model = booster.fit(BoostingParams(n_estimators=4))
-    cells = fitted[0].transform(booster.cells).collect()
-    expected = sorted(cell.probability[1] for cell in cells for _ in range(cell["count"]))
-    assert sorted(row.probability for row in model.transform(labelled).collect()) == pytest.approx(expected)
+        rounds = list(Booster(train, params.max_bin).rounds(params))
+        scores = TreeModel(train.encoding, {tree.tree_no: tree.nodes for tree in rounds}).round_scores(train.packs)
+    assert [tree.train_loss for tree in rounds] == pytest.approx([score.log_loss for score in scores])
+
+
+def test_the_first_tree_is_shrunk_by_the_learning_rate(labelled):
+    with Examples(labelled, SPEC) as train:
+        prior = math.log(train.positives / (train.size - train.positives))
+        slow, fast = (gbt_fit(train, BoostingParams(1, rate, max_depth=2)).trees[1] for rate in (0.01, 0.3))
+    steps = [[node.leaf_value - prior for node in tree if node.feature is None] for tree in (slow, fast)]
+    assert steps[1] == pytest.approx([30 * step for step in steps[0]]) and all(steps[0])
+
+
+def test_a_requested_depth_is_reached_with_fewer_leaves_than_it_allows(spark, small):
+    params = replace(TUNED_PARAMS[BOOSTED_TREES], n_estimators=3)
+    with Examples(Inputs.in_folder(small).stored_features(spark)[0], SPEC) as train:
+        trees = gbt_fit(train, params).trees.values()
+
+    def depth(nodes, node) -> int:
+        return 1 + max(depth(nodes, nodes[child]) for child in (node.left_node, node.right_node)) if node.feature else 0
+
+    assert max(depth(nodes, nodes[0]) for nodes in trees) == 6
+    assert max(sum(node.feature is None for node in nodes) for nodes in trees) == 36
+
+
+@pytest.mark.parametrize("max_bin", [4, 255])
+def test_numbers_are_cut_into_as_many_bins_as_asked_for(spark, max_bin):
+    rows = spark.range(1000).selectExpr("id", "double(id div 10) AS x", "id div 10 >= 37 AS y")
+    with Examples(rows, FeatureSpec("id", "y", ("x",), ())) as train:
+        booster = Booster(train, max_bin)
+        [[root, *_]] = booster.fit(BoostingParams(1, max_depth=1, max_bin=max_bin)).trees.values()
+    assert len(booster.binning.edges[0]) == min(max_bin - 1, 100)
+    assert (root.threshold == 36) == (max_bin == 255)
+
+
+def test_rows_are_sampled_only_on_request(labelled):
+    with Examples(labelled, SPEC) as train:
+        booster, params = Booster(train, 255), BoostingParams(1, max_depth=1)
+        assert booster.fit(replace(params, subsample=0.5)).trees == booster.fit(params).trees
+        assert booster.fit(replace(params, subsample=0.5, subsample_freq=1)).trees != booster.fit(params).trees
 
 
 def test_categories_are_split_as_sets(spark):
@@ -47,13 +90,16 @@ def test_categories_are_split_as_sets(spark):
     assert root.left_values in (["0", "3", "5"], ["1", "2", "4"])
 
 
-def test_early_stopping_cuts_a_long_schedule_back_to_its_best_round(labelled):
+def test_early_stopping_cuts_a_long_schedule_back_to_its_best_round(labelled, monkeypatch):
+    passes, survey = [], Booster._survey
+    monkeypatch.setattr(Booster, "_survey", lambda *arguments: passes.append(1) or survey(*arguments))
     params = BoostingParams(n_estimators=2000, learning_rate=1.0, max_depth=3, min_child_samples=2)
     with split_examples(labelled, SPEC) as split:
         model, scores = gbt_fit_early_stop(split, params, patience=3)
     best = min(scores, key=lambda score: score.log_loss)
     assert [score.tree_no for score in scores] == list(range(1, best.tree_no + 4))
     assert len(model.trees) == best.tree_no
+    assert len(passes) <= len(scores) + params.max_depth
     measured = accuracy(model.transform(split.holdout.source), SPEC.label, "predicted", logit="logit").first()
     assert (measured.log_loss, measured.accuracy) == pytest.approx((best.log_loss, best.accuracy))
 
@@ -65,6 +111,37 @@ def test_holdout_curve_has_every_round_and_one_best(spark, small):
     assert curve.val_accuracy[curve.is_best].item() >= 0.70
 
 
-def test_leaf_penalties_are_ignored_aloud(labelled):
-    with Examples(labelled, SPEC) as train, pytest.warns(UserWarning, match="reg_alpha"):
-        gbt_fit(train, BoostingParams(n_estimators=1, max_depth=1, reg_lambda=5.0))
+@pytest.mark.parametrize("data_dir", ["small", "awkward"], indirect=True)
+def test_penalised_leaves_and_splits_follow_from_the_rows(spark, data_dir):
+    rows, rate = brute_force.feature_rows(data_dir, True), saved_params(data_dir)[BOOSTED_TREES]["learning_rate"]
+    labels = brute_force.labels_of(rows)
+    prior = math.log(labels.mean() / (1 - labels.mean()))
+    logits = np.full(len(rows), prior)
+
+    def pull_and_curvature(members: np.ndarray) -> tuple[float, float]:
+        p = 1 / (1 + np.exp(-logits[members]))
+        gradient = (p - labels[members]).sum()
+        return np.sign(gradient) * max(abs(gradient) - 10, 0), (p * (1 - p)).sum() + 10
+
+    def merit(members: np.ndarray) -> float:
+        pull, curvature = pull_and_curvature(members)
+        return pull**2 / curvature
+
+    trees = training.gbt_penalised_trees(spark, data_dir).orderBy("tree_no").toArrow().to_pylist()
+    assert [tree["tree_no"] for tree in trees] == list(range(1, 31))
+    for tree in trees:
+        nodes, shift, members = tree["nodes"], prior * (tree["tree_no"] == 1), {}
+        leaves = [brute_force.leaf_of(nodes, row) for row in rows]
+        for place, node in reversed(list(enumerate(nodes))):
+            if node["feature"] is None:
+                members[place] = np.array([leaf is node for leaf in leaves])
+                pull, curvature = pull_and_curvature(members[place])
+                assert node["leaf_value"] - shift == pytest.approx(-rate * pull / curvature, abs=1e-9)
+            else:
+                left, right = members[node["left_node"]], members[node["right_node"]]
+                members[place] = left | right
+                assert merit(left) + merit(right) > merit(left | right)
+        logits += [leaf["leaf_value"] - shift for leaf in leaves]
+        assert tree["train_loss"] == pytest.approx(brute_force.mean_log_loss(labels, logits))
+    baseline = brute_force.mean_log_loss(labels, brute_force.optimum(data_dir).logits(rows))
+    assert len(rows) < 5000 or trees[-1]["train_loss"] <= 1.05 * baseline

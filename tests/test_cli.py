@@ -55,7 +55,7 @@ def test_the_whole_flow_says_why_no_trial_completed(spark, csv_inputs, tmp_path)
     """These files have one passenger of label 0, who is held out."""
     paths = ["--train", csv_inputs.train, "--score", csv_inputs.score, "--output", str(tmp_path / "out")]
     with pytest.raises(SystemExit, match="no trial of .* completed.*survived has only one value"):
-        main(["run", *paths, "--compact", "--trials", "1"])
+        main(["run", *paths, "--single-line", "--compact", "--trials", "1"])
 
 
 def test_one_model_goes_from_csv_files_to_a_submission(spark, csv_inputs, quick_params, tmp_path):
@@ -81,7 +81,7 @@ def test_csv_files_are_loaded_as_they_arrive(spark, tmp_path):
     lines = CSV_FILES["train_a.csv"]
     for name, content in {"first.csv": lines, "headless.csv": lines[1:3], "second.csv": lines}.items():
         (source / name).write_text("\n".join(content))
-        main(["stream-csv", "--labelled", "--source", str(source), "--output", str(output)])
+        main(["stream-csv", "--labelled", "--single-line", "--source", str(source), "--output", str(output)])
     assert len(pq.read_table(output / "passengers")) == 2 * 6
     quarantined = pq.read_table(output / "quarantine")["file_name"].to_pylist()
     assert Counter(Path(name).name for name in quarantined) == {"first.csv": 13, "headless.csv": 2, "second.csv": 13}

@@ -1,20 +1,28 @@
 """The jobs as a user runs them: with paths, more than once, and with things going wrong."""
 
 import json
+from dataclasses import replace
 from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
 
+from tabvote.models.ensemble import Ensemble
 from tabvote.models.linear import LinearModel
 from tabvote.operators.completeness import IncompleteDataError
 from tabvote.plans import preparation_sql, rescoring_sql
-from tabvote.plans.passengers import SPEC, Inputs
+from tabvote.plans.passengers import CSV_FIELDS, SPEC, Inputs
 from tabvote.plans.preparation import run_preparation
+from tabvote.plans.publishing import TUNED_PARAMS, run_publishing
 from tabvote.plans.rescoring import run_rescoring
 from tabvote.plans.scoring import labels_by_model, run_scoring
 from tabvote.plans.training import run_prediction
+from tabvote.plans.tuning import SearchPlan, run_all_stages
 from tabvote.sources.submissions import read_submissions
+from tabvote.sources.tables import PASSENGERS_TRAIN, Table
+from tabvote.spec import BOOSTED_TREES, FAMILIES, FT_TRANSFORMER
+from tabvote.tuning.spaces import COMPACT_SPACES
+from tests import brute_force
 from tests.awkward_tables import CSV_FILES, SCORE, write_awkward_tables
 from tests.support import assert_matches_sql, assert_same_rows, read_table, rows_of
 
@@ -69,3 +77,54 @@ def test_messages_may_be_merged_in_any_order_and_again(spark, tiny, tmp_path):
         merged = run_rescoring(spark, Inputs.in_folder(tiny), str(tmp_path / f"{number}.parquet"), model, str(tmp_path))
     assert_matches_sql(merged, tiny, rescoring_sql.MERGED_PREDICTIONS)
     assert len(pq.read_table(max((tmp_path / "predictions").iterdir()))) <= 1
+
+
+def test_other_systems_exports_are_scored_like_the_tables(spark, tiny, tmp_path):
+    for table in ("passengers_train", "passengers_score"):
+        rows = read_table(tiny, table).to_pandas().rename(columns={field.name: field.header for field in CSV_FIELDS})
+        rows["Name"] = rows["Name"].str.replace(",", ",\n")
+        (tmp_path / table).mkdir()
+        rows[::2].to_csv(tmp_path / table / "usual.csv", index=False)
+        rows.iloc[1::2, ::-1].to_csv(tmp_path / table / "reversed.csv", index_label="Row", lineterminator="\r\n")
+    exports = Inputs(str(tmp_path / "passengers_train"), str(tmp_path / "passengers_score"), is_csv=True)
+    from_tables = run_scoring(spark, Inputs.in_folder(tiny), tiny, str(tmp_path / "a"), keep=SPEC.features)
+    assert_same_rows(run_scoring(spark, exports, tiny, str(tmp_path / "b"), keep=SPEC.features), from_tables)
+    assert len(read_table(tmp_path / "b", "rejected_lines")) == 0
+
+
+def test_tuning_and_training_scan_the_labelled_table_once(spark, tiny, tmp_path, monkeypatch):
+    scanned, read = spark.sparkContext.accumulator(0), Table.read
+
+    def count_rows(batches):
+        for batch in batches:
+            scanned.add(len(batch))
+            yield batch
+
+    def counted_read(table: Table, *arguments):
+        rows = read(table, *arguments)
+        return rows.mapInArrow(count_rows, rows.schema) if table is PASSENGERS_TRAIN else rows
+
+    monkeypatch.setattr(Table, "read", counted_read)
+    run_all_stages(spark, Inputs.in_folder(tiny), str(tmp_path), SearchPlan(trials=1, spaces=COMPACT_SPACES))
+    assert scanned.value == len(read_table(tiny, "passengers_train"))
+
+
+def test_models_of_the_tuned_shapes_are_published_together_or_not_at_all(spark, tiny, tmp_path):
+    inputs, folder = Inputs.in_folder(tiny), str(tmp_path / "models")
+    network = replace(TUNED_PARAMS[FT_TRANSFORMER], epochs=1, num_heads=8)
+    trees = replace(TUNED_PARAMS[BOOSTED_TREES], n_estimators=3)
+    params = TUNED_PARAMS | {FT_TRANSFORMER: network, BOOSTED_TREES: trees}
+    parts = run_publishing(spark, inputs, params, folder)
+    assert dict(rows_of(parts.groupBy("model_family").count())) == dict(zip(FAMILIES, [60, 3, 2]))
+
+    def published() -> set:
+        return {(path, path.stat().st_mtime_ns) for path in Path(folder).glob("[sp]*")}
+
+    before, diverging = published(), replace(network, embed_dim=8, lr=1e30, weight_decay=1)
+    with pytest.raises(FloatingPointError):
+        run_publishing(spark, inputs, params | {FT_TRANSFORMER: diverging}, folder)
+    assert published() == before
+
+    saved, rows = brute_force.SavedWeights(folder, heads=8), brute_force.feature_rows(tiny, False)[:3]
+    scored = Ensemble.load(spark, folder).transform(inputs.features(spark)[1]).orderBy(SPEC.id).take(3)
+    assert [row.ft_logit for row in scored] == pytest.approx(list(map(saved.network_logit, rows)))

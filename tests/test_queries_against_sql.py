@@ -85,6 +85,7 @@ SQL = {
     score_log.predictions_csv_sink: score_log_sql.SUBMITTED_LABELS,
     epoch_log.epoch_metrics: epoch_log_sql.EPOCH_METRICS,
     epoch_log.early_stop_epoch: epoch_log_sql.EARLY_STOPS,
+    epoch_log.prune_unpromising_fits: epoch_log_sql.PRUNED_FITS,
     trial_log.best_trial: trial_log_sql.BEST_TRIALS,
     trial_log.best_params_json: trial_log_sql.BEST_PARAMETERS,
     arrivals.stream_csv_ingest: ingest_sql.ACCEPTED_ROWS,

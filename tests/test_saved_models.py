@@ -1,8 +1,10 @@
 import numpy as np
+import pyarrow as pa
 import pyarrow.compute as pc
 import pyarrow.parquet as pq
 import pytest
 
+from tabvote.kernels.blocks import Layout
 from tabvote.kernels.leaves import Node
 from tabvote.models.base import ModelNotFoundError
 from tabvote.models.ensemble import Ensemble
@@ -10,7 +12,7 @@ from tabvote.models.trees import TreeModel
 from tabvote.operators.dictionaries import Dictionary
 from tabvote.operators.encoding import FeatureEncoding, Scale
 from tabvote.plans import scoring
-from tabvote.plans.passengers import Inputs
+from tabvote.plans.passengers import SPEC, Inputs
 from tabvote.spec import ENSEMBLE, FAMILIES
 from tests import brute_force
 from tests.awkward_tables import write_awkward_tables
@@ -102,3 +104,26 @@ def test_an_absent_model_is_named(spark, tiny, tmp_path):
     pq.write_table(weights.filter(pc.field("tensor") != "block1.ff2.bias"), tmp_path / "saved_weights.parquet")
     with pytest.raises(ModelNotFoundError, match="block1.ff2.bias"):
         scoring.ensemble_predict(spark, folder)
+
+
+def test_importance_is_measured_with_each_feature_taken_from_half_a_table_away(spark, awkward):
+    rows = brute_force.feature_rows(awkward, True)
+    labels, donors = brute_force.labels_of(rows), rows[len(rows) // 2 :] + rows[: len(rows) // 2]
+
+    def measures(variant: list[dict]) -> list[tuple]:
+        logits = brute_force.saved_logits(awkward, variant).T
+        predicted = [*(logits > 0), (logits > 0).sum(0) >= 2]
+        losses = [brute_force.mean_log_loss(labels, own) for own in logits] + [None]
+        return [(np.mean(own == labels), loss) for own, loss in zip(predicted, losses)]
+
+    expected = []
+    for feature in SPEC.features:
+        swapped = measures([row | {feature: donor[feature]} for row, donor in zip(rows, donors)])
+        for model, base, changed in zip([*FAMILIES, ENSEMBLE], measures(rows), swapped):
+            expected.append((model, feature, len(rows), base[0], changed[0], base[1], changed[1]))
+    assert_same_rows(scoring.feature_importance(spark, awkward), expected, 1e-7)
+
+
+def test_codes_of_large_dictionaries_do_not_wrap_around():
+    layout = Layout(np.zeros((0, 1)), np.ones((0, 1)), np.array([[40_000]]), np.array([[0]]))
+    assert layout.block(pa.array([[39_999.0, 1.0]])).codes.tolist() == [[39_999]]

@@ -1,13 +1,13 @@
 import math
 from dataclasses import replace
-from types import SimpleNamespace
 
 import numpy as np
 import pytest
+from pyspark import SparkContext
 
+from tabvote import FeatureSpec
 from tabvote.kernels.blocks import Block, Layout, cross_entropy, sigmoid
 from tabvote.kernels.network import Architecture, Network, train_block
-from tabvote.models import transformer_training
 from tabvote.models.examples import Examples, split_examples
 from tabvote.models.transformer import TransformerModel
 from tabvote.models.transformer_training import ImpossibleShapeError, TransformerParams, ft_fit, ft_fit_early_stop
@@ -15,7 +15,7 @@ from tabvote.operators.metrics import accuracy
 from tabvote.plans import training
 from tabvote.plans.passengers import SPEC, Inputs
 from tests import brute_force
-from tests.support import assert_same_rows
+from tests.support import assert_same_rows, rows_of
 
 ARCHITECTURE = Architecture(numeric=2, categories={"a": 3, "b": 2}, width=4, heads=2, inner_width=8, blocks=2)
 PARAMS = TransformerParams(embed_dim=8, num_heads=2, ff_dim_factor=2, num_layers=2, lr=0.003)
@@ -40,9 +40,9 @@ def weights():
 
 def loss_and_gradient(weights: np.ndarray, block: Block, dropout: float = 0.0) -> tuple[float, np.ndarray]:
     network = Network(ARCHITECTURE, weights, dropout, np.random.default_rng(2))
-    logits, backward = network.logits(*network.inputs(block, np.arange(block.rows)[None]))
+    logits, backward = network.logits(*network.inputs(block))
     backward((sigmoid(logits) - block.labels) / block.rows)
-    return cross_entropy(block.labels, logits).mean(), network.gradient[0]
+    return cross_entropy(block.labels, logits).mean(), network.gradient
 
 
 @pytest.mark.parametrize("dropout", [0.0, 0.3])
@@ -63,24 +63,29 @@ def test_steps_follow_adamw(weights, block):
         mean, square = 0.9 * mean + 0.1 * gradient, 0.999 * square + 0.001 * gradient**2
         direction = mean / (1 - 0.9**step) / (np.sqrt(square / (1 - 0.999**step)) + 1e-8)
         expected = expected - 0.01 * (direction + 0.5 * expected)
-        reported = train_block(network, state[1:, None], step - 1, block, block.rows, 0.01, 0.5)
+        reported = train_block(network, state[1:], step - 1, block, block.rows, 0.01, 0.5)
         assert reported == pytest.approx((loss, step))
     assert state[0] == pytest.approx(expected, abs=1e-8)
 
 
-def test_copies_train_as_if_each_were_alone_with_its_share(weights, block):
-    def train(rows: Block, copies: int) -> tuple[float, np.ndarray]:
-        state = np.zeros((3, copies, len(weights)))
-        state[0] = weights
-        network = Network(ARCHITECTURE, state[0], 0.0, SimpleNamespace(permutation=np.arange))
-        return train_block(network, state[1:], 0, rows, 3, 0.01, 0.5)[0], state
+def test_the_weights_do_not_depend_on_the_number_of_cores(labelled, monkeypatch):
+    def logits(cores: int) -> list[tuple]:
+        monkeypatch.setattr(SparkContext, "defaultParallelism", cores)
+        with Examples(labelled.repartition(cores), SPEC) as train:
+            model, _ = ft_fit(train, replace(PARAMS, epochs=3))
+        return rows_of(model.transform(labelled).select(SPEC.id, "logit"))
 
-    five_rows = next(block.cut(5))
-    loss, state = train(five_rows, copies=2)
-    shares = [Block(block.layout, *(values[..., copy::2] for values in five_rows[1:4]), ()) for copy in (0, 1)]
-    losses, states = zip(*(train(share, copies=1) for share in shares))
-    assert loss == pytest.approx(np.average(losses, weights=[3, 2]))
-    assert state == pytest.approx(np.concatenate(states, axis=1), abs=1e-8)
+    assert_same_rows(logits(1), logits(4), 1e-4)
+
+
+@pytest.mark.parametrize("rows", [1000, 4000])
+def test_successive_steps_grow_with_the_rows(spark, tmp_path, rows):
+    table = spark.range(rows).selectExpr("id", "double(id) AS x", "id % 3 AS kind", "id % 2 AS y")
+    with Examples(table, FeatureSpec("id", "y", ("x",), ("kind",))) as train:
+        _, [epoch] = ft_fit(train, replace(PARAMS, epochs=1, shards=2, sync_steps=16), checkpoints=str(tmp_path))
+    [stored] = tmp_path.glob("*/epoch-00001.npz")
+    assert epoch.rows_seen == rows
+    assert np.load(stored)["steps"] == pytest.approx(rows / 2 / PARAMS.batch_size, abs=1.5)
 
 
 def test_a_trained_network_is_saved_in_the_documented_layout(spark, tiny, labelled, tmp_path):
@@ -92,15 +97,15 @@ def test_a_trained_network_is_saved_in_the_documented_layout(spark, tiny, labell
     assert_same_rows(scored.select("passenger_id", "logit"), expected, 1e-8)
 
 
-def test_a_fit_repeats_after_losing_its_cache_and_for_any_row_order(labelled, monkeypatch):
-    monkeypatch.setattr(transformer_training, "TRAINING_BLOCK_ROWS", 300)
+def test_a_fit_repeats_after_losing_its_cache_and_for_any_row_order(labelled):
+    params = replace(PARAMS, epochs=2, shards=2, sync_steps=8)
     with Examples(labelled, SPEC) as train:
-        _, history = ft_fit(train, replace(PARAMS, epochs=2))
-        train.packs.unpersist(blocking=True)
-        assert ft_fit(train, replace(PARAMS, epochs=2))[1] == history
-        assert ft_fit(train, replace(PARAMS, epochs=2), seed=7)[1] != history
+        _, history = ft_fit(train, params)
+        train.spark.catalog.clearCache()
+        assert ft_fit(train, params)[1] == history
+        assert ft_fit(train, params, seed=7)[1] != history
     with Examples(labelled.repartition(3).sortWithinPartitions(SPEC.label), SPEC, train.encoding) as reordered:
-        assert ft_fit(reordered, replace(PARAMS, epochs=2))[1] == history
+        assert ft_fit(reordered, params)[1] == history
     assert [epoch.rows_seen for epoch in history] == [train.size] * 2
 
 

@@ -1,5 +1,6 @@
 import json
 import math
+from types import SimpleNamespace
 
 import numpy as np
 import pyarrow.compute as pc
@@ -7,13 +8,15 @@ import pyarrow.parquet as pq
 import pytest
 
 from tabvote.models import transformer_training
+from tabvote.models.boosting import Booster, BoostingParams, gbt_fit
 from tabvote.models.examples import split_examples
+from tabvote.operators.metrics import accuracy
 from tabvote.plans import splits, trial_log, tuning
 from tabvote.plans.passengers import SPEC, Inputs
 from tabvote.plans.tuning import SearchPlan, run_all_stages, run_tuning
 from tabvote.spec import BOOSTED_TREES, FAMILIES, FT_TRANSFORMER, LOGISTIC_REGRESSION
-from tabvote.tuning.adaptive import propose
-from tabvote.tuning.search import Candidate, Search
+from tabvote.tuning.adaptive import adaptive_search, propose
+from tabvote.tuning.search import Candidate, Outcome, Search, UnfinishedSearchError
 from tabvote.tuning.spaces import COMPACT_SPACES, SEARCH_SPACES, Choice, Integers, LogUniform, Uniform, draw_candidates
 from tests import brute_force
 from tests.support import assert_same_rows, read_table, rows_of
@@ -51,6 +54,23 @@ def test_draws_are_in_range_evenly_spread_and_independent(spark):
     assert json.dumps(sorted(depths)) == json.dumps(list(range(3, 13)))
 
 
+def test_draws_span_the_documented_ranges(spark):
+    ranges = {"num_layers": (2, 5), "lr": (1e-5, 1e-3), "weight_decay": (1e-6, 1e-3), "dropout": (0, 0.4)}
+    ranges |= {"n_estimators": (100, 2000), "learning_rate": (0.01, 0.3), "num_leaves": (20, 300), "max_depth": (3, 12)}
+    ranges |= {"reg_alpha": (1e-8, 10), "reg_lambda": (1e-8, 10), "colsample_bytree": (0.4, 1), "subsample": (0.4, 1)}
+    ranges |= {"min_child_samples": (5, 100), "C": (1e-4, 100)}
+    choices = {"embed_dim": {128, 192, 256}, "num_heads": {4, 8}, "ff_dim_factor": {2, 4}}
+    choices |= {"solver": {"liblinear", "lbfgs", "saga"}}
+    sweeps = spark.range(100).selectExpr("id AS sweep_id", "'' AS model_family", "0 AS trial_no")
+    drawn = {name: set() for name in ranges | choices}
+    for row in draw_candidates(sweeps, ["sweep_id"]).collect():
+        for name, value in json.loads(row.params).items():
+            drawn[name].add(value)
+    assert {name: drawn[name] for name in choices} == choices
+    for name, (low, high) in ranges.items():
+        assert low <= min(drawn[name]) <= (1.1 * low or 0.01) and 0.9 * high <= max(drawn[name]) <= high
+
+
 def test_logistic_trials_score_like_the_exact_optimum(spark, small):
     shares = {passenger: share for passenger, _, share in rows_of(splits.stratified_split(spark, small))}
     rows = brute_force.feature_rows(small, True)
@@ -80,6 +100,10 @@ def test_tree_trials_keep_a_round_within_their_budget(spark, tiny):
     trials = sorted(tuning.tune_gbt(spark, tiny).collect(), key=lambda trial: trial.trial_no)
     assert [1 <= trial.best_round <= queue[trial.candidate_id]["n_estimators"] for trial in trials] == [True] * 3
     assert [trial for trial in trials if trial.is_best] == [max(trials, key=lambda trial: trial.score)]
+    params = BoostingParams(**queue[trials[0].candidate_id] | {"n_estimators": trials[0].best_round})
+    with split_examples(Inputs.in_folder(tiny).features(spark)[0], SPEC) as split:
+        scored = gbt_fit(split.train, params).transform(split.holdout.source)
+    assert accuracy(scored, SPEC.label, "predicted").first().accuracy == trials[0].score
 
 
 def test_every_family_gets_a_good_winner(spark, small):
@@ -132,15 +156,19 @@ def test_a_restart_runs_only_unfinished_trials_and_none_of_other_data(spark, tin
     assert (start(awkward), len(tried)) == ([1] * 6, 12)
 
 
-def test_a_trial_that_the_cluster_failed_is_tried_again(spark, tiny, tmp_path, monkeypatch):
-    def states() -> list[tuple]:
-        plan = SearchPlan(trials=2, families=[LOGISTIC_REGRESSION])
-        return rows_of(run_tuning(spark, Inputs.in_folder(tiny), str(tmp_path), plan).select("trial_state"))
+def test_no_winner_is_published_from_an_unfinished_search(spark, tiny, tmp_path, tried, monkeypatch):
+    plan = SearchPlan(trials=2, families=[BOOSTED_TREES, LOGISTIC_REGRESSION], spaces=COMPACT_SPACES)
+    (tmp_path / "best_params.json").write_text("{}")
+    with monkeypatch.context() as patch, pytest.raises(UnfinishedSearchError, match="2 fits were lost"):
+        patch.setattr(Booster, "_survey", lambda *_: spark.sql("SELECT raise_error('executor lost')").collect())
+        run_tuning(spark, Inputs.in_folder(tiny), str(tmp_path), plan)
+    assert (tmp_path / "best_params.json").read_text() == "{}"
 
-    with monkeypatch.context() as patch:
-        patch.setattr(Search, "_fit_and_score", lambda *_: spark.sql("SELECT raise_error('executor lost')").collect())
-        assert states() == [("failed",)] * 2
-    assert states() == [("complete",)] * 2
+    tried.clear()
+    trials = run_tuning(spark, Inputs.in_folder(tiny), str(tmp_path), plan)
+    assert [type(params) for params in tried] == [BoostingParams] * 2
+    assert rows_of(trials.select("trial_state")) == [("complete",)] * 4
+    assert list(json.loads((tmp_path / "best_params.json").read_text())) == plan.families
 
 
 def test_a_network_trial_carries_on_from_its_last_epoch(spark, tiny, tmp_path, monkeypatch):
@@ -155,10 +183,9 @@ def test_a_network_trial_carries_on_from_its_last_epoch(spark, tiny, tmp_path, m
 
     monkeypatch.setattr(transformer_training, "_run_epoch", lose_the_third_epoch)
     with split_examples(Inputs.in_folder(tiny).features(spark)[0], SPEC) as split:
-        for state in ("failed", "complete"):
-            search = Search(split, str(tmp_path))
-            search.run([candidate])
-            assert search.outcomes[candidate].trial_state == state
+        search = Search(split, str(tmp_path))
+        search.run([candidate])
+    assert search.outcomes[candidate].trial_state == "complete"
     assert started == [1, 2, 3, 3, 4]
 
 
@@ -203,6 +230,19 @@ def test_proposals_find_a_peak_sooner_than_random_draws():
     assert sum(best_of_30(seed, True) > best_of_30(seed, False) for seed in range(40)) >= 28
 
 
+def test_proposals_for_the_full_spaces_follow_the_earlier_scores():
+    def proposals(direction: int) -> list[Candidate]:
+        def run(candidates: list[Candidate]) -> None:
+            search.outcomes |= {each: Outcome("complete", 0.5 + direction * each.trial_no / 99) for each in candidates}
+
+        search = SimpleNamespace(seed=42, outcomes={}, run=run)
+        return adaptive_search(search)
+
+    rising, falling = proposals(1), proposals(-1)
+    assert len(rising) == 30 * len(FAMILIES)
+    assert all((one == other) == (one.trial_no < 10) for one, other in zip(rising, falling))
+
+
 def test_an_adaptive_search_repeats_and_resumes(spark, tiny, tmp_path, tried):
     plan = SearchPlan(adaptive=True, trials=2, spaces=COMPACT_SPACES)
     trials = run_tuning(spark, Inputs.in_folder(tiny), str(tmp_path), plan).toArrow()
