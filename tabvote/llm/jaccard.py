@@ -93,16 +93,12 @@ def _prefixes_and_segments(nodes: DataFrame, similarity: Similarity) -> DataFram
         return F.filter("shingles", lambda shingle: fragment_of(shingle) == fragment)
 
     to_spare = F.size("shingles") - F.ceil(F.col("size") * similarity.percent / 100).cast("int")
-    return (
-        nodes.select("node", "size", F.col("shared.shingle").alias("shingles"))
-        .where(to_spare >= 0)
-        .select(
-            "node",
-            "size",
-            F.size("shingles").alias("n_shared"),
-            F.slice("shingles", 1, to_spare + 1).alias("prefix"),
-            F.array(*map(segment, range(similarity.fragments))).alias("segments"),
-        )
+    return nodes.where(to_spare >= 0).select(
+        "node",
+        "size",
+        F.size("shingles").alias("n_shared"),
+        F.slice("shingles", 1, to_spare + 1).alias("prefix"),
+        F.array(*map(segment, range(similarity.fragments))).alias("segments"),
     )
 
 

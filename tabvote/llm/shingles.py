@@ -36,6 +36,8 @@ DEALING_CHUNK_BYTES = 1 << 21
 HOT_TABLE_ENTRIES = 200_000
 HOT_IN_A_CHUNK = 8
 HOT_FREQUENCY = 2**31 - 1
+# What one task sends to another travels as one row: some nodes, and ``sizes`` shingles of each.
+PARCEL_SCHEMA = "address long, nodes array<long>, sizes array<int>, shingles array<long>"
 
 
 def shingle_sets(docs: DataFrame, width: int) -> DataFrame:
@@ -45,7 +47,7 @@ def shingle_sets(docs: DataFrame, width: int) -> DataFrame:
 
 
 def shared_shingles(docs: DataFrame, sets: DataFrame, width: int) -> DataFrame:
-    """For each node, the shingles that other nodes may have too, as ``shared``: (frequency, shingle), rarest first.
+    """For each node, the shingles that other nodes may have too, as ``shingles``, rarest first.
 
     The others cannot be in any overlap, and they are most of a corpus. Two tables of at most ``HOT_TABLE_ENTRIES``
     keep the ranges even: the most copied texts are read only once, and the commonest shingles are dealt out by node
@@ -61,13 +63,12 @@ def shared_shingles(docs: DataFrame, sets: DataFrame, width: int) -> DataFrame:
     is_later_copy = (F.col("text_key") == F.col("copied")) & (F.col("doc_key") > F.col("first"))
     texts = docs.select(*row_key(), whole_text()).join(copied, is_later_copy, "left_anti").select("text")
 
-    segments = texts.mapInArrow(
-        partial(_deal, width, n_ranges, hot),
-        "range long, nodes array<long>, sizes array<int>, shingles array<long>",
-    )
-    shared = segments.groupBy("range").applyInArrow(_keep_shared, "node long, frequency array<int>, shingle array<long>")
-    gathered = F.sort_array(F.flatten(F.collect_list(F.arrays_zip("frequency", "shingle"))))
-    return shared.repartition("node").groupBy("node").agg(gathered.alias("shared"))
+    def count_range(parcels: pa.Table) -> pa.Table:
+        return _keep_shared(parcels, n_ranges)
+
+    by_range = texts.mapInArrow(partial(_deal, width, n_ranges, hot), PARCEL_SCHEMA).groupBy("address")
+    by_node = by_range.applyInArrow(count_range, f"{PARCEL_SCHEMA}, frequency array<int>").groupBy("address")
+    return by_node.applyInArrow(_rarest_first, "node long, shingles array<long>")
 
 
 def _sets_of(texts: Texts, width: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -103,48 +104,57 @@ def _describe(width: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Reco
             yield pa.record_batch(keys | {"node": nodes, "n_shingles": sizes, "hot": noted})
 
 
+def _parcels(addresses: np.ndarray, owners: np.ndarray, **contents: np.ndarray) -> pa.RecordBatch:
+    """Packs entries, in which each owner's lie together, into one row per address."""
+    order = np.argsort(addresses.astype(np.min_scalar_type(addresses.max(initial=0))), kind="stable")
+    addresses, owners = addresses[order], owners[order]
+    segments, sizes = groups(addresses, owners)
+    firsts, n_segments = groups(addresses[segments])
+    columns = {
+        "address": addresses[segments[firsts]],
+        "nodes": lists_of(owners[segments], n_segments),
+        "sizes": lists_of(sizes.astype(np.int32), n_segments),
+    }
+    n_entries = groups(addresses)[1]
+    return pa.record_batch(columns | {name: lists_of(values[order], n_entries) for name, values in contents.items()})
+
+
+def _unpack(parcels: pa.Table) -> Iterator[np.ndarray]:
+    return (column.combine_chunks().flatten().to_numpy() for column in parcels.drop_columns("address").columns)
+
+
 def _deal(width: int, n_ranges: int, hot: np.ndarray, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """One row per chunk and range, with the segment of each node that lies in it. Hot shingles get negative ranges."""
+    """Addresses each shingle to its range, and a hot one to one of as many further addresses, by its node."""
     hot = pa.array(hot)
     for batch in batches:
         for _, texts in chunks(batch["text"], DEALING_CHUNK_BYTES):
-            nodes, sizes, shingles = _sets_of(texts, width)
-            owners = owners_of(sizes)
-            range_of = (((shingles >> 32) + 2**31) * n_ranges) >> 32
-            is_hot = np.flatnonzero(pc.is_in(shingles, hot).to_numpy(zero_copy_only=False))
-            range_of[is_hot] = -1 - nodes[owners[is_hot]] % n_ranges
-            order = np.argsort(range_of.astype(np.min_scalar_type(-n_ranges)), kind="stable")
-            range_of, owners = range_of[order], owners[order]
-            segments, segment_sizes = groups(range_of, owners)
-            firsts, n_segments = groups(range_of[segments])
-            yield pa.record_batch(
-                {
-                    "range": range_of[segments[firsts]],
-                    "nodes": lists_of(nodes[owners[segments]], n_segments),
-                    "sizes": lists_of(segment_sizes.astype(np.int32), n_segments),
-                    "shingles": lists_of(shingles[order], groups(range_of)[1]),
-                }
-            )
-
-
-def _keep_shared(segments: pa.Table) -> pa.Table:
-    nodes, sizes, shingles = (
-        segments[name].combine_chunks().flatten().to_numpy() for name in ("nodes", "sizes", "shingles")
-    )
-    nodes, distinct = np.unique(nodes, return_index=True)
-    shingles = shingles[ranges(offsets_of(sizes)[distinct], sizes[distinct])]
+            owners, shingles = _without_copies(*_sets_of(texts, width))
+            addresses = (((shingles >> 32) + 2**31) * n_ranges) >> 32
+            is_hot = pc.is_in(shingles, hot).to_numpy(zero_copy_only=False)
+            addresses[is_hot] = n_ranges + owners[is_hot] % n_ranges
+            yield _parcels(addresses, owners, shingles=shingles)
+
+
+def _without_copies(nodes: np.ndarray, sizes: np.ndarray, shingles: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The shingles of each node's first occurrence, and the node of each."""
+    nodes, firsts = np.unique(nodes, return_index=True)
+    return np.repeat(nodes, sizes[firsts]), shingles[ranges(offsets_of(sizes)[firsts], sizes[firsts])]
+
+
+def _keep_shared(parcels: pa.Table, n_ranges: int) -> pa.Table:
+    owners, shingles = _without_copies(*_unpack(parcels))
     frequency = np.full(len(shingles), HOT_FREQUENCY, np.int32)
-    if segments["range"][0].as_py() >= 0:
+    if parcels["address"][0].as_py() < n_ranges:
         order = np.argsort(shingles)
         _, counts = groups(shingles[order])
         frequency[order] = np.repeat(counts, counts)
-    is_shared = frequency > 1
-    owners = np.repeat(nodes, sizes[distinct])[is_shared]
-    firsts, counts = groups(owners)
-    return pa.table(
-        {
-            "node": owners[firsts],
-            "frequency": lists_of(frequency[is_shared], counts),
-            "shingle": lists_of(shingles[is_shared], counts),
-        }
-    )
+    owners, shingles, frequency = (values[frequency > 1] for values in (owners, shingles, frequency))
+    return pa.table(_parcels(owners % n_ranges, owners, shingles=shingles, frequency=frequency))
+
+
+def _rarest_first(parcels: pa.Table) -> pa.Table:
+    nodes, sizes, shingles, frequency = _unpack(parcels)
+    nodes, owners = np.unique(nodes, return_inverse=True)
+    owners, order = np.repeat(owners, sizes), np.argsort(shingles)
+    order = order[np.argsort((owners << 32 | frequency)[order], kind="stable")]
+    return pa.table({"node": nodes, "shingles": lists_of(shingles[order], np.bincount(owners))})
