@@ -9,7 +9,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tabvote.llm.documents import staged
+from tabvote.llm.documents import staged, with_summary
 
 LABEL_SCHEMA = "node long, component long"
 
@@ -42,13 +42,14 @@ def _least_neighbours(edges: DataFrame) -> DataFrame:
 
 
 def _link_larger_neighbours(edges: DataFrame) -> DataFrame:
-    onward = edges.join(_least_neighbours(edges).withColumnRenamed("node", "component"), "component", "left")
+    onward = with_summary(edges, _least_neighbours(edges).toDF("component", "least"), "component", "left")
     return onward.select("node", F.coalesce("least", "component").alias("component"))
 
 
 def _link_smaller_neighbours(edges: DataFrame) -> DataFrame:
     moved = F.when(F.col("component") == F.col("least"), F.col("node")).otherwise(F.col("component"))
-    return edges.join(_least_neighbours(edges), "node").select(moved.alias("node"), F.col("least").alias("component"))
+    linked = with_summary(edges, _least_neighbours(edges), "node")
+    return linked.select(moved.alias("node"), F.col("least").alias("component"))
 
 
 def _contract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

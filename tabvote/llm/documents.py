@@ -53,6 +53,15 @@ def copy_number() -> Column:
     return F.row_number().over(Window.partitionBy(*KEY).orderBy(F.xxhash64(F.col("row").cast("string")))) - 1
 
 
+def with_summary(rows: DataFrame, summary: DataFrame, keys: str | list[str], how: str = "inner") -> DataFrame:
+    """Joins an aggregate by ``keys`` to rows of which one key may hold a large share.
+
+    Spark splits a hot key's rows over several tasks only if both sides come straight from a shuffle, so the
+    aggregate gives up its own partitioning first.
+    """
+    return rows.join(summary.hint("rebalance"), keys, how)
+
+
 def staged(df: DataFrame, purpose: str) -> DataFrame:
     """Writes ``df`` to the shared folder and reads it back, so that it outlives executors and has no lineage.
 

@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tabvote.llm.components import LABEL_SCHEMA, connected_components
-from tabvote.llm.documents import KEY, copy_number, doc_id_of, packed, staged
+from tabvote.llm.documents import KEY, copy_number, doc_id_of, packed, staged, with_summary
 from tabvote.llm.shingles import shared_shingles, shingle_sets
 from tabvote.sources.small import local_frame
 
@@ -74,7 +74,7 @@ def _with_leaders(docs: DataFrame, similarity: Similarity) -> DataFrame:
 
     nodes = with_words.groupBy("node").agg(F.min(F.struct(*KEY)).alias("first"))
     nodes = staged(_labelled(nodes, labels), "nodes")
-    leaders = nodes.join(nodes.groupBy("component").agg(F.min("first").alias("leader")), "component")
+    leaders = with_summary(nodes, nodes.groupBy("component").agg(F.min("first").alias("leader")), "component")
     rows = sets.join(leaders.select("node", "leader"), "node", "left")
     return rows.select(*KEY, "n_shingles", F.coalesce("leader", F.struct(*KEY)).alias("leader"))
 
@@ -118,7 +118,8 @@ def _link(nodes: DataFrame, similarity: Similarity) -> DataFrame:
         labels = connected_components(labels.union(_similar(pairs, nodes, similarity.percent)))
         rest = holders.join(pivots, ["shingle", "node"], "left_anti").select("shingle", "node", "size", "reach")
         followers = labels.groupBy("component").agg(F.count("*").alias("followers"))
-        holders = rest.join(_labelled(nodes.select("node"), labels).join(followers, "component", "left"), "node")
+        members = with_summary(_labelled(nodes.select("node"), labels), followers, "component", "left")
+        holders = rest.join(members, "node")
         n_pivots = min(n_pivots * PIVOT_GROWTH, MOST_PIVOTS_PER_PASS)
     return labels
 
@@ -136,7 +137,7 @@ def _unsettled(holders: DataFrame) -> DataFrame:
         F.max("reach").alias("widest_reach"),
     )
     fits = (F.col("least_size") <= F.col("reach")) & (F.col("size") <= F.col("widest_reach"))
-    return holders.join(shingles.where("is_divided"), "shingle").where(fits).select(*holders.columns)
+    return with_summary(holders, shingles.where("is_divided"), "shingle").where(fits).select(*holders.columns)
 
 
 def _pivots(holders: DataFrame, n_pivots: int) -> DataFrame:
@@ -163,8 +164,7 @@ def _similar(pairs: DataFrame, nodes: DataFrame, percent: int) -> DataFrame:
     """Counts each pair's overlap fragment by fragment, sums the parts, and keeps the pairs that reach the threshold."""
 
     def segments(side: str) -> DataFrame:
-        needed = nodes.select(F.col("node").alias(side), "segments").join(pairs.select(side), side, "left_semi")
-        cut = needed.select(side, F.posexplode("segments").alias("fragment", f"{side}_segment"))
+        cut = nodes.select(F.col("node").alias(side), F.posexplode("segments").alias("fragment", f"{side}_segment"))
         return cut.where(F.size(f"{side}_segment") > 0)
 
     met = pairs.join(segments("left"), "left").join(segments("right"), ["right", "fragment"])
