@@ -92,7 +92,7 @@ def margins_after(records: np.ndarray, trees: Sequence[Routes]) -> np.ndarray:
     return sum((tree.values.take(tree.leaves(bins)) for tree in trees), records["margin"])
 
 
-def survey(records: np.ndarray, trees: Sequence[Routes], requests: Sequence[Request]) -> np.ndarray:
+def pass_sums(records: np.ndarray, trees: Sequence[Routes], requests: Sequence[Request]) -> np.ndarray:
     """With ``trees`` added: loss and hits of the training and of the held-out rows, then the answers, all flat."""
     margins, labels, held_out = margins_after(records, trees), records["label"], records["held_out"]
     measures = [loss_and_hits(labels[rows], margins[rows]) for rows in (~held_out, held_out)]

@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tabvote.kernels.histograms import Binning, Request, Routes, margins_after, survey
+from tabvote.kernels.histograms import Binning, Request, Routes, margins_after, pass_sums
 from tabvote.kernels.leaves import Node
 from tabvote.models.examples import Examples, Split, encoded_row, layout_of, sum_of_tasks
 from tabvote.models.tree_growth import BoostingParams, GrowingTree
@@ -83,7 +83,7 @@ class Booster:
             if len(growing) < params.trees_per_pass and (tree := next(unstarted, None)):
                 growing.append(tree)
             requests = [tree.leaf_request() for tree in growing[:1]] + [tree.split_request() for tree in growing]
-            measures, answers = self._survey(packs, unstored, requests)
+            measures, answers = self._run_pass(packs, unstored, requests)
             if finished:
                 yield self._describe(finished, prior * (finished.tree_no == 1), measures)
             if not growing:
@@ -113,17 +113,17 @@ class Booster:
         rows = rows_of(self.train).union(rows_of(self.holdout)) if self.holdout else rows_of(self.train)
         return use_all_cores(rows, "draw").mapInArrow(bin_partition, "records binary")
 
-    def _survey(
+    def _run_pass(
         self, packs: DataFrame, trees: Sequence[Routes], requests: Sequence[Request]
     ) -> tuple[np.ndarray, list[np.ndarray]]:
         record, shapes = self.binning.record, [(2, 2), *(request.shape for request in requests)]
         ends = np.cumsum(list(map(math.prod, shapes)))
 
-        def survey_packs(batches: Iterator[pa.RecordBatch]) -> Iterator[np.ndarray]:
+        def sum_packs(batches: Iterator[pa.RecordBatch]) -> Iterator[np.ndarray]:
             for pack in (pack for batch in batches for pack in batch["records"]):
-                yield survey(np.frombuffer(pack.as_buffer(), record), trees, requests)
+                yield pass_sums(np.frombuffer(pack.as_buffer(), record), trees, requests)
 
-        sums = sum_of_tasks(packs, self._partitions, survey_packs, int(ends[-1]))
+        sums = sum_of_tasks(packs, self._partitions, sum_packs, int(ends[-1]))
         measures, *answers = (part.reshape(shape) for part, shape in zip(np.split(sums, ends), shapes))
         return measures, answers
 

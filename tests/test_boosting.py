@@ -91,8 +91,8 @@ def test_categories_are_split_as_sets(spark):
 
 
 def test_early_stopping_cuts_a_long_schedule_back_to_its_best_round(labelled, monkeypatch):
-    passes, survey = [], Booster._survey
-    monkeypatch.setattr(Booster, "_survey", lambda *arguments: passes.append(1) or survey(*arguments))
+    passes, pass_sums = [], Booster._run_pass
+    monkeypatch.setattr(Booster, "_run_pass", lambda *arguments: passes.append(1) or pass_sums(*arguments))
     params = BoostingParams(n_estimators=2000, learning_rate=1.0, max_depth=3, min_child_samples=2)
     with split_examples(labelled, SPEC) as split:
         model, scores = gbt_fit_early_stop(split, params, patience=3)

@@ -160,7 +160,7 @@ def test_no_winner_is_published_from_an_unfinished_search(spark, tiny, tmp_path,
     plan = SearchPlan(trials=2, families=[BOOSTED_TREES, LOGISTIC_REGRESSION], spaces=COMPACT_SPACES)
     (tmp_path / "best_params.json").write_text("{}")
     with monkeypatch.context() as patch, pytest.raises(UnfinishedSearchError, match="2 fits were lost"):
-        patch.setattr(Booster, "_survey", lambda *_: spark.sql("SELECT raise_error('executor lost')").collect())
+        patch.setattr(Booster, "_run_pass", lambda *_: spark.sql("SELECT raise_error('executor lost')").collect())
         run_tuning(spark, Inputs.in_folder(tiny), str(tmp_path), plan)
     assert (tmp_path / "best_params.json").read_text() == "{}"
 
