@@ -33,12 +33,15 @@ FURNITURE_NAMES = frozenset(
     "footer sidebar widget related share sharing social comment comments replies disqus".split()
 )
 # Class names that describe the layout or the topic, as in "has-sidebar" or "tag-cookies".
-DESCRIPTIVE_NAME = re.compile(r"(?<!\S)(?:has|with|no|tag|category)[-_]\S*")
+DESCRIPTIVE_NAME = re.compile(r"(?<![A-Za-z])(?:has|with|no|tag|category)[-_]\S*")
 ANYWHERE, IN_MAIN, IN_ARTICLE = range(3)
 
 
 class Subtree(NamedTuple):
-    """An element that holds the blocks ``first`` to ``last``. Its hash covers tags and texts, but no attributes."""
+    """An element that holds the blocks ``first`` to ``last``. Its hash covers tags and texts, but no attributes.
+
+    On a page that marks no article, the element whose own paragraphs hold the most text stands in for it.
+    """
 
     hash: int
     first: int
@@ -61,10 +64,16 @@ def outline(html: str) -> Outline:
     places = [0]
     for block_region in reader.regions:
         places.append(places[-1] + (block_region == region))
+    elements = [element for element in reader.closed if places[element.first_block] < places[element.end_block]]
+    body = max(elements, key=lambda element: element.paragraph_chars, default=None)
     subtrees = [
-        Subtree(digest, places[first], places[end] - 1, region == IN_ARTICLE)
-        for digest, first, end in reader.subtrees
-        if places[first] < places[end]
+        Subtree(
+            int.from_bytes(element.digest.digest(), signed=True),
+            places[element.first_block],
+            places[element.end_block] - 1,
+            region == IN_ARTICLE or body.first_block <= element.first_block < element.end_block <= body.end_block,
+        )
+        for element in elements
     ]
     return Outline([block for block, at in zip(reader.blocks, reader.regions) if at == region], subtrees)
 
@@ -79,6 +88,8 @@ class _Element:
     in_heading: bool = False
     in_link: bool = False
     block_tag: str = ""
+    end_block: int = 0
+    paragraph_chars: int = 0
     digest: xxhash.xxh64 = field(default_factory=xxhash.xxh64)
 
 
@@ -87,7 +98,7 @@ class _Reader(HTMLParser):
         super().__init__()
         self.blocks: list[str] = []
         self.regions: list[int] = []
-        self.subtrees: list[tuple[int, int, int]] = []
+        self.closed: list[_Element] = []
         self._open = [_Element("")]
         self._open_tags: Counter[str] = Counter()
         self._pending: list[str] = []
@@ -125,15 +136,18 @@ class _Reader(HTMLParser):
     def _child(self, parent: _Element, tag: str, attrs: dict[str, str | None]) -> _Element:
         role, names = attrs.get("role"), _names(attrs) if tag not in ("html", "body", "main") else set()
         is_article = tag == "article" or attrs.get("itemprop") == "articleBody"
-        region = max(parent.region, IN_ARTICLE if is_article else IN_MAIN if "main" in (tag, role) else ANYWHERE)
+        is_main = "main" in (tag, role)
+        region = max(parent.region, IN_ARTICLE if is_article else IN_MAIN if is_main else ANYWHERE)
         is_header = tag == "header" or "header" in names
         is_hidden = "hidden" in attrs or "display:none" in (attrs.get("style") or "").replace(" ", "")
         is_named = tag in FURNITURE_TAGS or role in FURNITURE_ROLES or not FURNITURE_NAMES.isdisjoint(names)
+        is_site_header = is_header and region == ANYWHERE
+        is_comment = tag == "article" and self._open_tags[tag] > 0
         return _Element(
             tag,
             len(self.blocks),
             region,
-            is_furniture=parent.is_furniture or is_hidden or is_named or (is_header and region == ANYWHERE),
+            is_furniture=(parent.is_furniture and not is_main) or is_hidden or is_named or is_site_header or is_comment,
             in_header=parent.in_header or is_header,
             in_heading=parent.in_heading or tag in HEADINGS,
             in_link=parent.in_link or (tag == "a" and "href" in attrs),
@@ -142,9 +156,9 @@ class _Reader(HTMLParser):
         )
 
     def _end_block(self) -> None:
-        """Outside a marked region, a block of nothing but links is a menu."""
+        """Outside an article, a block of nothing but links is a menu."""
         element, text = self._open[-1], " ".join("".join(self._pending).split())
-        if text and (self._has_plain_text or element.region != ANYWHERE):
+        if text and (self._has_plain_text or element.region == IN_ARTICLE):
             self.blocks.append(text)
             self.regions.append(element.region)
             element.digest.update(text.encode())
@@ -156,14 +170,24 @@ class _Reader(HTMLParser):
         else:
             self._end_block()
             element = self._open.pop()
-            if element.first_block < len(self.blocks):
-                digest = element.digest.digest()
-                self.subtrees.append((int.from_bytes(digest, signed=True), element.first_block, len(self.blocks)))
-                if self._open:
-                    self._open[-1].digest.update(digest)
+            element.end_block = len(self.blocks)
+            if element.first_block < element.end_block:
+                self._hand_up(element)
         self._open_tags[element.tag] -= 1
         return element.tag
 
+    def _hand_up(self, element: _Element) -> None:
+        """Bare text in a ``div`` may be one paragraph of its parent or a whole article, so it counts for both."""
+        is_innermost = not self.closed or self.closed[-1].first_block < element.first_block
+        chars = sum(map(len, self.blocks[element.first_block :])) if is_innermost else 0
+        self.closed.append(element)
+        if element.tag != "p":
+            element.paragraph_chars += chars
+            chars //= 2
+        for parent in self._open[-1:]:
+            parent.digest.update(element.digest.digest())
+            parent.paragraph_chars += chars
+
 
 def _names(attrs: dict[str, str | None]) -> set[str]:
     """The words of an element's class and id."""

@@ -15,16 +15,16 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tabvote.llm.documents import staged
+from tabvote.llm.documents import staged, with_summary
 from tabvote.llm.html_outline import outline
 from tabvote.llm.text_arrays import CHUNK_BYTES, chunk_rows
+from tabvote.operators.lookup import lookup_join
 
 HOST = r"^\s*(?:(?:[A-Za-z][A-Za-z0-9+.-]*:)?//)?(?:[^/?#@]*@)?(\[[^\]]*\]|[^/?#:\s]*)"
 OUTLINE_SCHEMA = (
     "page_id long, url string, blocks array<string>, "
     "subtrees array<struct<hash: long, first: int, last: int, in_article: boolean>>"
 )
-HOST_SALTS = 64
 
 
 @dataclass(frozen=True)
@@ -39,13 +39,13 @@ class Recurrence:
 
 
 def extract_main_text(
-    pages: DataFrame, anywhere: Recurrence = Recurrence(3, 0.5), in_article: Recurrence = Recurrence(5, 0.8)
+    pages: DataFrame, anywhere: Recurrence = Recurrence(3, 0.1), in_article: Recurrence = Recurrence(5, 0.8)
 ) -> DataFrame:
     """For each row of ``page_id``, ``url`` and ``html``: the first two, ``text`` and ``n_template_blocks``.
 
     Character references are decoded, white space in a block becomes one space, and blocks are joined by one space in
-    page order. Inside a marked article, a subtree has to meet the stricter ``in_article`` to be deleted. Pages with
-    the same text count as one, so an article doesn't become a template by being served under many addresses.
+    page order. Inside the article itself, a subtree has to meet the stricter ``in_article`` to be deleted. Pages
+    with the same text count as one, so an article doesn't become a template by being served under many addresses.
 
     A null or empty page has an empty text, and broken markup is read as far as it goes. A page whose URL is null or
     has no host has no template. Repeated rows each get a row, ids may be null or reused, other columns are not read,
@@ -59,11 +59,7 @@ def extract_main_text(
     labels = {"host": F.nullif(F.lower(F.regexp_extract("url", HOST, 1)), F.lit("")), "content": F.xxhash64("blocks")}
     outlines = staged(raw.mapInArrow(_outlines, OUTLINE_SCHEMA).withColumns(labels), "page-outlines")
     templates = staged(_templates(outlines, anywhere, in_article), "site-templates")
-
-    # Every template is offered under each salt, so that the pages of a large host spread over many tasks.
-    templates = templates.withColumn("salt", F.explode(F.sequence(F.lit(0), F.lit(HOST_SALTS - 1))))
-    salted = outlines.withColumn("salt", F.pmod(F.hash("page_id", "url", "content"), F.lit(HOST_SALTS)))
-    rows = salted.join(templates, ["host", "salt"], "left")
+    rows = lookup_join(outlines, templates, ["host"])
 
     recurring = F.filter("subtrees", lambda subtree: F.array_contains("template", subtree["hash"]))
     deleted = F.flatten(F.transform(recurring, lambda subtree: F.sequence(subtree["first"], subtree["last"])))
@@ -79,14 +75,12 @@ def _templates(outlines: DataFrame, anywhere: Recurrence, in_article: Recurrence
     hosts = hosted.groupBy("host").agg(F.count_distinct("content").alias("host_pages"))
     subtrees = hosted.select("host", "content", F.inline("subtrees"))
     counts = subtrees.groupBy("host", "hash").agg(
-        F.count_distinct("content").alias("pages"), F.max("in_article").alias("in_article")
+        F.count_distinct("content").alias("pages"), (2 * F.count_if("in_article") > F.count("*")).alias("in_article")
     )
-    counts = counts.where(F.col("pages") >= min(anywhere.pages, in_article.pages)).join(hosts, "host")
+    counts = with_summary(counts.where(F.col("pages") >= min(anywhere.pages, in_article.pages)), hosts, "host")
     sizes = F.col("pages"), F.col("host_pages")
     recurs = F.when(F.col("in_article"), in_article.holds(*sizes)).otherwise(anywhere.holds(*sizes))
-    # Written before it is grouped by host, or Spark could not split a large host's side of the join above.
-    recurring = staged(counts.where(recurs).select("host", "hash"), "recurring-subtrees")
-    return recurring.groupBy("host").agg(F.collect_list("hash").alias("template"))
+    return counts.where(recurs).groupBy("host").agg(F.collect_list("hash").alias("template"))
 
 
 def _outlines(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

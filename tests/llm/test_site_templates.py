@@ -39,9 +39,10 @@ def unmarked_page(body: str, number: int) -> str:
         ('<ul><li><a href="/">Home</a> | <a href="/b">Blog</a><li>See <a href="/c">this</a></ul>', ["See this"]),
         ('<p class="ad"><b>x<p>a</i></div><li class="ad">y<li>b', ["a", "b"]),
         ("<![bogus[ x ]]><p>a < b</p>tail &am", ["a < b", "tail &am"]),
+        ("<form>f<main><article>a<article>me too</article></article></main></form>", ["a"]),
         ("<div>" * 20_000 + "deep", ["deep"]),
     ],
-    ids=["text", "scripts", "article", "comments", "names", "menus", "unclosed", "broken", "deep"],
+    ids=["text", "scripts", "article", "comments", "names", "menus", "unclosed", "broken", "wrapped", "deep"],
 )
 def test_blocks_of_a_page(page, blocks):
     assert outline(page).blocks == blocks
@@ -69,6 +70,15 @@ def test_articles_keep_shared_quotes_and_survive_being_copied(spark):
     assert [row[2] for row in sorted(extracted(spark, pages))] == [body.replace("<p>", " ") for body in bodies]
 
 
+def test_each_of_a_hosts_layouts_loses_its_template_but_not_its_shared_quotes(spark):
+    bodies = [f"{prose(30, number)}{'<p>A popular quote.' * (number % 2)}" for number in range(20)]
+    pages = [
+        (at, "//a.example", f"<div>Banner of layout {at % 4}</div><div><p>{body}</div><div>Small print</div>")
+        for at, body in enumerate(bodies)
+    ]
+    assert [row[2] for row in sorted(extracted(spark, pages))] == [body.replace("<p>", " ") for body in bodies]
+
+
 def test_odd_rows(spark):
     long = prose(200_000, 1)
     pages = [(1, "u", None), (2, "", ""), (None, None, "plain"), *[(3, "u", "<p>x")] * 5, (3, "::", f"<p>{long}")]
