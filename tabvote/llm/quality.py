@@ -61,7 +61,8 @@ def trusted_by_labels(docs: DataFrame, labels: DataFrame, max_documents: int = 5
     At most ``max_documents`` labels are used, chosen by a hash of the id. That bounds the broadcast of their ids.
     """
     good = labels.where((F.col("quality") == 1) & ~F.col("toxic").eqNullSafe(1)).select("doc_id")
-    return docs.join(F.broadcast(good.orderBy(F.xxhash64("doc_id")).limit(max_documents)), "doc_id", "left_semi")
+    drawn = good.where(F.pmod(F.xxhash64("doc_id"), F.lit(max(good.count(), 1))) < 2 * max_documents)
+    return docs.join(F.broadcast(drawn.orderBy(F.xxhash64("doc_id")).limit(max_documents)), "doc_id", "left_semi")
 
 
 @dataclass(frozen=True)

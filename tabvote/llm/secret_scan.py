@@ -59,7 +59,7 @@ def identifier_dictionary(docs: DataFrame, max_identifiers: int = 4096) -> bytes
     """The words that occur in most documents with a sensitive word, for priming the compressor.
 
     Identifiers are split into runs of small letters, so that no key gets in by being copied often. The commonest
-    come last, where references to them are shortest.
+    come last, where matches with them cost least.
     """
     text = whole_text()
     words = F.array_distinct(F.regexp_extract_all(text, F.lit(IDENTIFIER), 0))

@@ -53,12 +53,14 @@ def shared_shingles(docs: DataFrame, sets: DataFrame, width: int) -> DataFrame:
     keep the ranges even: the most copied texts are read only once, and the commonest shingles are dealt out by node
     and given the highest frequency uncounted. Whatever the tables miss is counted like the rest.
     """
-    n_ranges = (sets.agg(F.sum("n_shingles")).first()[0] or 0) // SHINGLES_PER_RANGE + 1
+    totals = sets.agg(F.count("*"), F.sum("n_shingles"), F.sum(F.size("hot"))).first()
+    n_docs, n_shingles, n_sightings = (total or 0 for total in totals)
+    n_ranges = n_shingles // SHINGLES_PER_RANGE + 1
     sightings = sets.select(F.explode("hot").alias("shingle")).groupBy("shingle").count()
-    hot = sightings.orderBy(F.desc("count"), "shingle").limit(HOT_TABLE_ENTRIES).toArrow()["shingle"].to_numpy()
+    hot = sightings.where(F.col("count") > n_sightings / HOT_TABLE_ENTRIES).toArrow()["shingle"].to_numpy()
 
     copies = sets.groupBy("text_key").agg(F.count("*").alias("n"), F.min("doc_key").alias("first"))
-    copied = copies.where(F.col("n") >= HOT_IN_A_CHUNK).orderBy(F.desc("n"), "text_key").limit(HOT_TABLE_ENTRIES)
+    copied = copies.where(F.col("n") > max(HOT_IN_A_CHUNK, n_docs / HOT_TABLE_ENTRIES))
     copied = F.broadcast(copied.select(F.col("text_key").alias("copied"), "first"))
     is_later_copy = (F.col("text_key") == F.col("copied")) & (F.col("doc_key") > F.col("first"))
     texts = docs.select(*row_key(), whole_text()).join(copied, is_later_copy, "left_anti").select("text")
