@@ -91,7 +91,9 @@ def _unfinished(stretches: DataFrame, task_bytes: int) -> DataFrame:
     """The stretches whose anchor occurs again, with the number of ``parts`` that their bucket is refined in."""
     parts = F.ceil(F.sum(F.col("end") - F.col("start")) / task_bytes)
     buckets = stretches.groupBy("bucket").agg(F.sum("anchors").alias("anchors"), parts.alias("parts"))
-    return stretches.drop("anchors").join(buckets.where(F.col("anchors") > 1).drop("anchors"), "bucket")
+    # Joined from a table and not straight from the aggregate, so that Spark can split a hot bucket's rows.
+    recurring = staged(buckets.where(F.col("anchors") > 1).drop("anchors"), "buckets")
+    return stretches.drop("anchors").join(recurring, "bucket")
 
 
 def _with_bytes(stretches: DataFrame, texts: DataFrame) -> DataFrame:
