@@ -3,26 +3,28 @@
 from __future__ import annotations
 
 from collections.abc import Iterator
+from itertools import islice
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tabvote.llm.documents import staged, with_summary
+from tabvote.llm.documents import sized_for, staged, with_summary
 
 LABEL_SCHEMA = "node long, component long"
+BATCHES_PER_BLOCK = 32
 
 
 def connected_components(links: DataFrame) -> DataFrame:
-    """Labels nodes with the smallest node that they can reach. ``links`` has two non-null columns of node ids.
+    """Labels nodes with the smallest node that they can reach. ``links`` is a stored table of two node ids.
 
     Returns ``node`` and ``component`` for every node but the smallest of its component. The passes grow with the
     logarithm of a component's size. Neighbours are only aggregated and joined, so a hub's are never gathered.
     """
-    edges = links.toDF("node", "component")
+    edges, n_links = links.toDF("node", "component"), links.count()
     while True:
-        edges = staged(edges.mapInArrow(_contract, LABEL_SCHEMA), "components")
+        edges = staged(sized_for(edges, n_links).mapInArrow(_contract, LABEL_SCHEMA), "components")
         if _are_stars(edges):
             return edges
         edges = _link_smaller_neighbours(_link_larger_neighbours(edges)).distinct()
@@ -53,9 +55,10 @@ def _link_smaller_neighbours(edges: DataFrame) -> DataFrame:
 
 
 def _contract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Replaces each batch of edges by stars that connect the same nodes, which saves passes."""
-    for batch in batches:
-        nodes, ends = np.unique([column.to_numpy() for column in batch.columns], return_inverse=True)
+    """Replaces each block of edges by stars that connect the same nodes, which saves passes."""
+    while block := list(islice(batches, BATCHES_PER_BLOCK)):
+        columns = pa.Table.from_batches(block).columns
+        nodes, ends = np.unique([column.to_numpy() for column in columns], return_inverse=True)
         roots = np.arange(len(nodes))
         while (roots[ends[0]] != roots[ends[1]]).any():
             np.minimum.at(roots, roots[ends].max(axis=0), roots[ends].min(axis=0))

@@ -14,6 +14,7 @@ from tabvote.sources.files import materialize
 KEY = ["doc_key", "text_key"]
 KEY_SCHEMA = "doc_key long, text_key long"
 NO_ID = 2**63 - 1
+NARROW_ROWS_PER_TASK = 200_000
 SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
@@ -62,6 +63,15 @@ def with_summary(rows: DataFrame, summary: DataFrame, keys: str | list[str], how
     return rows.join(summary.hint("rebalance"), keys, how)
 
 
+def sized_for(df: DataFrame, n_rows: int) -> DataFrame:
+    """Merges partitions to suit about ``n_rows`` narrow rows.
+
+    A session's partitions are sized for the corpus's text. A graph over it is far smaller, and a loop that wrote it
+    in as many pieces would spend its time on starting tasks and opening files.
+    """
+    return df.coalesce(n_rows // NARROW_ROWS_PER_TASK + 1)
+
+
 def staged(df: DataFrame, purpose: str) -> DataFrame:
     """Writes ``df`` to the shared folder and reads it back, so that it outlives executors and has no lineage.
 

@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tabvote.llm.components import LABEL_SCHEMA, connected_components
-from tabvote.llm.documents import KEY, copy_number, doc_id_of, packed, staged, with_summary
+from tabvote.llm.documents import KEY, copy_number, doc_id_of, packed, sized_for, staged, with_summary
 from tabvote.llm.shingles import shared_shingles, shingle_sets
 from tabvote.sources.small import local_frame
 
@@ -64,17 +64,20 @@ def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity())
     return kept.withColumn("copy", copy_number()).where(F.col("copy") == 0).select("row.*")
 
 
+def _prepare(docs: DataFrame, similarity: Similarity) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """Each row's set, each distinct set's size and ``first`` row, and the segments of the sets that may link."""
+    sets = shingle_sets(docs, similarity.width)
+    described = F.max("n_shingles").alias("size"), F.min(F.struct(*KEY)).alias("first")
+    classes = staged(sets.where(F.col("n_shingles") > 0).groupBy("node").agg(*described), "distinct-sets")
+    shared = shared_shingles(docs, sets, similarity.width).join(classes.drop("first"), "node")
+    return sets, classes, staged(_prefixes_and_segments(shared, similarity), "segments")
+
+
 def _with_leaders(docs: DataFrame, similarity: Similarity) -> DataFrame:
     """Each row's key and set size, and as ``leader`` the least key in its group."""
-    sets = shingle_sets(docs, similarity.width)
-    with_words = sets.where(F.col("n_shingles") > 0)
-    sizes = with_words.groupBy("node").agg(F.max("n_shingles").alias("size"))
-    shared = shared_shingles(docs, sets, similarity.width).join(sizes, "node")
-    labels = _link(staged(_prefixes_and_segments(shared, similarity), "segments"), similarity)
-
-    nodes = with_words.groupBy("node").agg(F.min(F.struct(*KEY)).alias("first"))
-    nodes = staged(_labelled(nodes, labels), "nodes")
-    leaders = with_summary(nodes, nodes.groupBy("component").agg(F.min("first").alias("leader")), "component")
+    sets, classes, nodes = _prepare(docs, similarity)
+    classes = _labelled(classes, _link(nodes, similarity))
+    leaders = with_summary(classes, classes.groupBy("component").agg(F.min("first").alias("leader")), "component")
     rows = sets.join(leaders.select("node", "leader"), "node", "left")
     return rows.select(*KEY, "n_shingles", F.coalesce("leader", F.struct(*KEY)).alias("leader"))
 
@@ -102,24 +105,31 @@ def _prefixes_and_segments(nodes: DataFrame, similarity: Similarity) -> DataFram
     )
 
 
-def _link(nodes: DataFrame, similarity: Similarity) -> DataFrame:
-    """The components of the similarity graph, as ``connected_components`` labels them."""
-    # If this is the first shingle that two sets share, their overlap is at most what follows. That limits the partner.
+def _holders(nodes: DataFrame, similarity: Similarity) -> DataFrame:
+    """A row for each shingle in a node's prefix, with ``reach``: the largest set that it can link with through it.
+
+    If this is the first shingle that two sets share, their overlap is at most the shingles from there on.
+    """
     following = (F.col("n_shared") - F.col("position")).cast("long")
     reach = F.floor(following * (100 + similarity.percent) / similarity.percent) - F.col("size")
     holders = nodes.select("node", "size", "n_shared", F.posexplode("prefix").alias("position", "shingle"))
     holders = holders.select("shingle", "node", "size", reach.alias("reach"))
-    holders = holders.withColumns({"component": F.col("node"), "followers": F.lit(0)})
+    return holders.withColumns({"component": F.col("node"), "followers": F.lit(0)})
+
 
+def _link(nodes: DataFrame, similarity: Similarity) -> DataFrame:
+    """The components of the similarity graph, as ``connected_components`` labels them."""
+    holders, n_holders = _holders(nodes, similarity), nodes.agg(F.sum(F.size("prefix"))).first()[0] or 0
     labels, n_pivots = local_frame(nodes.sparkSession, [], LABEL_SCHEMA), 1
-    while not (holders := staged(_unsettled(holders), "holders")).isEmpty():
-        pivots = staged(_pivots(holders, n_pivots), "pivots")
-        pairs = staged(_candidates(holders, pivots), "candidates")
-        labels = connected_components(labels.union(_similar(pairs, nodes, similarity.percent)))
-        rest = holders.join(pivots, ["shingle", "node"], "left_anti").select("shingle", "node", "size", "reach")
-        followers = labels.groupBy("component").agg(F.count("*").alias("followers"))
-        members = with_summary(_labelled(nodes.select("node"), labels), followers, "component", "left")
-        holders = rest.join(members, "node")
+    while n_holders := (holders := staged(sized_for(_unsettled(holders), n_holders), "holders")).count():
+        pivots = staged(sized_for(_pivots(holders, n_pivots), n_holders), "pivots")
+        pairs = staged(sized_for(_candidates(holders, pivots), n_holders * n_pivots), "candidates")
+        links = _similar(pairs, nodes, similarity.percent).drop("jaccard")
+        labels = connected_components(labels.union(staged(sized_for(links, pairs.count()), "links")))
+
+        followers = sized_for(labels.groupBy("component").agg(F.count("*").alias("followers")), labels.count())
+        rest = holders.join(pivots, ["shingle", "node"], "left_anti").drop("component", "followers")
+        holders = _labelled(rest, labels).join(staged(followers, "followers"), "component", "left")
         n_pivots = min(n_pivots * PIVOT_GROWTH, MOST_PIVOTS_PER_PASS)
     return labels
 
@@ -170,5 +180,5 @@ def _similar(pairs: DataFrame, nodes: DataFrame, percent: int) -> DataFrame:
     met = pairs.join(segments("left"), "left").join(segments("right"), ["right", "fragment"])
     partial_overlap = F.size(F.array_intersect("left_segment", "right_segment"))
     overlaps = met.groupBy("left", "right", "sizes").agg(F.sum(partial_overlap).alias("overlap"))
-    is_similar = 100 * F.col("overlap") >= percent * (F.col("sizes") - F.col("overlap"))
-    return overlaps.where(is_similar).select("left", "right")
+    overlap, union = F.col("overlap"), F.col("sizes") - F.col("overlap")
+    return overlaps.where(100 * overlap >= percent * union).select("left", "right", (overlap / union).alias("jaccard"))
