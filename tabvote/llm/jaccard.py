@@ -64,6 +64,23 @@ def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity())
     return kept.withColumn("copy", copy_number()).where(F.col("copy") == 0).select("row.*")
 
 
+def similar_pairs(docs: DataFrame, similarity: Similarity = Similarity()) -> tuple[DataFrame, DataFrame]:
+    """The whole join, for when the links themselves are wanted. Its size is the square of a group's different sets.
+
+    Returns the links, as ``left_id`` < ``right_id`` and ``jaccard``, and the membership, as ``doc_id`` and ``set_id``.
+    Documents with equal sets are linked with each other, and appear in the links only under their smallest id, the
+    ``set_id``. Rows without words are in neither table; other cases are as in ``near_duplicate_groups``.
+    """
+    sets, classes, nodes = _prepare(docs, similarity)
+    holders = staged(_unsettled(_holders(nodes, similarity)), "holders")
+    links = _similar(staged(_candidates(holders, holders), "candidates"), nodes, similarity.percent)
+    ids = classes.select("node", F.col("first.doc_key").alias("set_key"))
+    links = links.join(ids.toDF("left", "a"), "left").join(ids.toDF("right", "b"), "right")
+    ends = doc_id_of(F.least("a", "b")).alias("left_id"), doc_id_of(F.greatest("a", "b")).alias("right_id")
+    membership = sets.join(ids, "node").select(doc_id_of(), doc_id_of("set_key").alias("set_id"))
+    return links.select(*ends, "jaccard"), membership
+
+
 def _prepare(docs: DataFrame, similarity: Similarity) -> tuple[DataFrame, DataFrame, DataFrame]:
     """Each row's set, each distinct set's size and ``first`` row, and the segments of the sets that may link."""
     sets = shingle_sets(docs, similarity.width)

@@ -4,9 +4,9 @@ from itertools import combinations
 
 import pytest
 
-from tabvote.llm import jaccard, queries, shingles
+from tabvote.llm import components, jaccard, queries, shingles
 from tabvote.llm.components import connected_components
-from tabvote.llm.jaccard import Similarity, drop_near_duplicates, near_duplicate_groups
+from tabvote.llm.jaccard import Similarity, drop_near_duplicates, near_duplicate_groups, similar_pairs
 from tests.llm.corpora import CLASHING, corpus, edited, lower_ascii, numbered, odd_rows, prose, words_of
 from tests.support import frame, read_table, rows_of
 
@@ -77,6 +77,17 @@ def test_a_large_group_is_not_compared_pair_by_pair(spark, monkeypatch):
     assert sum(compared) < 10 * len(texts)
 
 
+def test_the_whole_join_has_every_link_between_different_sets(spark):
+    draw = random.Random(5)
+    texts = [" ".join(draw.choices("abcdefghij", k=draw.randint(0, 14))) for _ in range(150)]
+    sets = [frozenset(text.split()) for text in texts]
+    firsts = sorted({sets.index(words) for words in sets if words})
+    indices = [(a, b, len(sets[a] & sets[b]) / len(sets[a] | sets[b])) for a, b in combinations(firsts, 2)]
+    links, membership = similar_pairs(corpus(spark, numbered(texts)), Similarity(width=1))
+    assert sorted(rows_of(links)) == [link for link in indices if link[2] >= 0.8]
+    assert sorted(rows_of(membership)) == [(at, sets.index(words)) for at, words in enumerate(sets) if words]
+
+
 def test_odd_rows_and_clashing_columns(spark):
     assert_like_brute_force(spark, odd_rows(), clashing=True)
 
@@ -91,7 +102,8 @@ def test_an_empty_table(spark):
     assert near_duplicate_groups(corpus(spark, [])).count() == 0
 
 
-def test_components_of_edges_that_no_batch_sees_together(spark, settings):
+def test_components_of_edges_that_no_batch_sees_together(spark, settings, monkeypatch):
+    monkeypatch.setattr(components, "BATCHES_PER_BLOCK", 1)
     settings({"spark.sql.execution.arrow.maxRecordsPerBatch": 2})
     draw = random.Random(3)
     path = draw.sample(range(-40, 40), 40)
