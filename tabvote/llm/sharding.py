@@ -14,7 +14,18 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tabvote.functions.columns import constant
-from tabvote.llm.documents import KEY, NO_ID, copy_number, doc_id_of, packed, row_key, staged, unpacked, whole_text
+from tabvote.llm.documents import (
+    KEY,
+    NO_ID,
+    copy_number,
+    doc_id_of,
+    packed,
+    row_key,
+    staged,
+    unpacked,
+    whole_text,
+    with_summary,
+)
 from tabvote.llm.ranking import with_offset
 
 
@@ -75,7 +86,7 @@ def _equal_text_links(members: DataFrame) -> DataFrame:
     """A star for each text: every copy is linked to the one with the smallest id."""
     content = ["text_key", "n_bytes", "text_crc32"]
     hubs = members.groupBy(*content).agg(F.min("doc_key").alias("hub"), F.count("*").alias("n"))
-    return members.join(hubs.where(F.col("n") > 1), content).select("doc_key", "hub")
+    return with_summary(members, hubs.where(F.col("n") > 1), content).select("doc_key", "hub")
 
 
 def _known(links: DataFrame, nodes: DataFrame) -> DataFrame:
