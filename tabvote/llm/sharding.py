@@ -21,6 +21,7 @@ from tabvote.llm.documents import (
     doc_id_of,
     packed,
     row_key,
+    sized_for,
     staged,
     unpacked,
     whole_text,
@@ -47,20 +48,12 @@ def plan_shards(
     text = whole_text().cast("binary")
     described = docs.select(*row_key(), F.length(text).cast("long").alias("n_bytes"), F.crc32(text).alias("text_crc32"))
     members = staged(described.groupBy(*described.columns).agg(F.count("*").alias("copies")), "shard-members")
-    even, extra = divmod(members.agg(F.sum("copies")).first()[0] or 0, n_shards)
-    capacity = [even + (shard < extra) for shard in range(n_shards)]
+    n_rows = members.agg(F.sum("copies")).first()[0] or 0
+    capacity = [n_rows // n_shards + (shard < n_rows % n_shards) for shard in range(n_shards)]
 
     named = members.where(F.col("doc_key") != NO_ID)
-    nodes = named.groupBy(F.col("doc_key").alias("node")).agg(F.sum("copies").alias("weight"))
-    edges = staged(_both_ways(_equal_text_links(named) if links is None else _known(links, nodes)), "shard-edges")
-    drawn = F.pmod(F.xxhash64(F.lit(seed), "node"), F.lit(n_shards)).cast("int")
-    labels = staged(nodes.join(edges.select("node").distinct(), "node").withColumn("shard", drawn), "shard-labels")
-    for _ in range(max_passes):
-        moves = _admitted_moves(edges, labels, _room(labels, capacity), seed)
-        if moves.isEmpty():
-            break
-        moved = labels.join(moves.select("node", "target"), "node", "left")
-        labels = staged(moved.select("node", "weight", F.coalesce("target", "shard").alias("shard")), "shard-labels")
+    edges = _both_ways(_equal_text_links(named) if links is None else _known(links, named))
+    labels = _propagate(staged(sized_for(edges, n_rows), "shard-edges"), named, capacity, max_passes, seed)
 
     rows = members.withColumn("copy", F.explode(F.sequence(F.lit(0), F.col("copies") - 1)))
     placed = staged(_fill(rows, labels, capacity, seed), "shard-rows")
@@ -89,9 +82,9 @@ def _equal_text_links(members: DataFrame) -> DataFrame:
     return with_summary(members, hubs.where(F.col("n") > 1), content).select("doc_key", "hub")
 
 
-def _known(links: DataFrame, nodes: DataFrame) -> DataFrame:
-    links = links.toDF("node", "neighbour").join(nodes, "node", "left_semi")
-    return links.join(nodes.select(F.col("node").alias("neighbour")), "neighbour", "left_semi")
+def _known(links: DataFrame, members: DataFrame) -> DataFrame:
+    ids = members.select("doc_key")
+    return links.toDF("a", "b").join(ids.toDF("a"), "a", "left_semi").join(ids.toDF("b"), "b", "left_semi")
 
 
 def _both_ways(links: DataFrame) -> DataFrame:
@@ -104,10 +97,31 @@ def _of_shard(values: list[int], shard: str = "shard") -> Column:
 
 
 def _room(labels: DataFrame, capacity: list[int]) -> list[int]:
-    load = dict(labels.groupBy("shard").agg(F.sum("weight")).collect())
+    load = dict(sized_for(labels.groupBy("shard").agg(F.sum("weight")), len(capacity)).collect())
     return [rows - load.get(shard, 0) for shard, rows in enumerate(capacity)]
 
 
+def _propagate(edges: DataFrame, members: DataFrame, capacity: list[int], max_passes: int, seed: int) -> DataFrame:
+    """The ``shard`` of every linked ``node``, whose ``weight`` is its number of rows."""
+    n_edges = edges.count()
+
+    def stored(df: DataFrame) -> DataFrame:
+        return staged(sized_for(df, n_edges), "shard-pass")
+
+    linked = members.select(F.col("doc_key").alias("node"), "copies").join(edges.select("node").distinct(), "node")
+    drawn = F.pmod(F.xxhash64(F.lit(seed), "node"), F.lit(len(capacity))).cast("int")
+    labels = stored(linked.groupBy("node").agg(F.sum("copies").alias("weight")).withColumn("shard", drawn))
+    for _ in range(max_passes):
+        room = _room(labels, capacity)
+        if (wishes := stored(_wishes(edges, labels, room))).isEmpty():
+            break
+        if (moves := stored(_admitted(stored(_unopposed(wishes, edges)), room, seed))).isEmpty():
+            break
+        moved = labels.join(moves, "node", "left")
+        labels = stored(moved.select("node", "weight", F.coalesce("target", "shard").alias("shard")))
+    return labels
+
+
 def _wishes(edges: DataFrame, labels: DataFrame, room: list[int]) -> DataFrame:
     """The nodes that have more neighbours in a ``target`` shard with room than in their own, with that ``gain``."""
     seen = edges.join(labels.select(F.col("node").alias("neighbour"), F.col("shard").alias("target")), "neighbour")
@@ -124,15 +138,12 @@ def _wishes(edges: DataFrame, labels: DataFrame, room: list[int]) -> DataFrame:
     return tallies.select("node", "weight", "shard", "degree", target, gain).where(F.col("gain") > 0)
 
 
-def _admitted_moves(edges: DataFrame, labels: DataFrame, room: list[int], seed: int) -> DataFrame:
-    """The wishes that are granted in one pass.
+def _unopposed(wishes: DataFrame, edges: DataFrame) -> DataFrame:
+    """The wishes that may be granted in this pass.
 
     Neighbours that move towards each other at once would only swap places. So a node waits if a neighbour with
     fewer links is about to leave the shard that it aims for.
     """
-    wishes = staged(_wishes(edges, labels, room), "shard-wishes")
-    if wishes.isEmpty():
-        return wishes
     leaving = wishes.select(F.col("node").alias("neighbour"), "shard", F.struct("degree", "shard").alias("rank"))
     first_to_leave = (
         edges.join(leaving, "neighbour")
@@ -140,10 +151,14 @@ def _admitted_moves(edges: DataFrame, labels: DataFrame, room: list[int], seed:
         .agg(F.min("rank").alias("rank"))
     )
     free = wishes.join(first_to_leave, ["node", "target"], "left")
-    free = free.where(F.isnull("rank") | (F.struct("degree", "shard") < F.col("rank"))).drop("rank")
+    return free.where(F.isnull("rank") | (F.struct("degree", "shard") < F.col("rank"))).drop("rank")
+
+
+def _admitted(wishes: DataFrame, room: list[int], seed: int) -> DataFrame:
+    """Each shard takes the greatest gains until its room is used up."""
     draw = F.xxhash64(F.lit(seed), "target", "node")
-    queue = with_offset(staged(free, "shard-queue"), "target", draw, ["node"], F.col("weight"), -F.col("gain"))
-    return staged(queue.where(F.col("offset") + F.col("weight") <= _of_shard(room, "target")), "shard-moves")
+    queue = with_offset(wishes, "target", draw, ["node"], F.col("weight"), -F.col("gain"))
+    return queue.where(F.col("offset") + F.col("weight") <= _of_shard(room, "target")).select("node", "target")
 
 
 def _fill(rows: DataFrame, labels: DataFrame, capacity: list[int], seed: int) -> DataFrame:
