@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import string
 from collections.abc import Callable, Iterator
 from functools import partial
 from itertools import chain
@@ -20,8 +21,14 @@ from tabvote.sources import files
 ENCODING_CHUNK_BYTES = 6 << 20
 REMEMBERED_WORDS = 600_000
 TEXTS_PER_CALL = 512
-PLAIN_WORD = r"\A [A-Za-z]+\z"
-WORD_BORDER_PROBE = "It's  A camelCase Ünder 1,234.5 -- a_b, e.g. ΟΔΟΣ. x\n\n\tFoo.\nbar!\n 'll e ́,  日本 ...\r\n end.com "
+LETTERS = string.ascii_letters + "".join(filter(str.isalpha, map(chr, range(0xC0, 0x100))))
+PLAIN_WORD = rf"\A ?[{LETTERS}]+\z"
+PUNCTUATION = '.,:;!?"()*#$%&'
+IS_PUNCTUATION = np.isin(np.arange(256), list(PUNCTUATION.encode()))
+WORD_BORDER_PROBE = (
+    f"It's  A {LETTERS} 1,234.5 -- a_b, e.g. ΟΔΟΣ. ΟΔΟΣ x\n\n\tFoo.\nbar!\n 'll e \u0301, \xa0 日本 ...\r\n "
+    + "".join(f"end{mark}on {mark} " for mark in PUNCTUATION)
+)
 
 
 def vocabulary_path(name: str, folder: str | None = None) -> str:
@@ -49,7 +56,8 @@ class Encoder:
         self._tokenizer.no_padding()
         self._words = pa.array([], pa.large_string())
         self._word_ids = pa.array([], pa.list_(pa.int32()))
-        self._word_prefix, self._folds_case = self._spelling_of_plain_words()
+        self._spelling = {ord(letter): self._spelled(letter) for letter in LETTERS}
+        self._spelling[ord(" ")] = self._spelled(" z").removesuffix("z")
         added = [token.content for token in self._tokenizer.get_added_tokens_decoder().values()]
         probe = pa.array([" ".join([WORD_BORDER_PROBE, *added, WORD_BORDER_PROBE])])
         self._by_words = self._encode_by_words(probe).equals(self._encode_whole(probe))
@@ -59,12 +67,11 @@ class Encoder:
         for rows in chunk_rows(column, ENCODING_CHUNK_BYTES):
             yield rows, (self._encode_by_words if self._by_words else self._encode_whole)(column[rows])
 
-    def _spelling_of_plain_words(self) -> tuple[str, bool]:
-        """What the space before a word of ASCII letters becomes on its way to the model, and whether case is lost."""
+    def _spelled(self, text: str) -> str:
+        """What a text becomes on its way to the model."""
         normalizer, splitter = self._tokenizer.normalizer, self._tokenizer.pre_tokenizer
-        word = normalizer.normalize_str(" Z") if normalizer else " Z"
-        word = "".join(piece for piece, _ in splitter.pre_tokenize_str(word)) if splitter else word
-        return word[:-1], word.endswith("z")
+        text = normalizer.normalize_str(text) if normalizer else text
+        return "".join(piece for piece, _ in splitter.pre_tokenize_str(text)) if splitter else text
 
     def _encode_whole(self, column: pa.Array) -> pa.ListArray:
         encode = partial(self._tokenizer.encode_batch_fast, add_special_tokens=False)
@@ -73,9 +80,8 @@ class Encoder:
     def _encode_words(self, words: pa.Array) -> pa.ListArray:
         """Plain words go straight to the model, since normalising and splitting cost three times as much as it does."""
         is_plain = pc.match_substring_regex(words, PLAIN_WORD).to_numpy(zero_copy_only=False)
-        plain = pc.ascii_lower(words.filter(is_plain)) if self._folds_case else words.filter(is_plain)
-        spelled, tokenize = pc.binary_replace_slice(plain, 0, 1, self._word_prefix), self._tokenizer.model.tokenize
-        plain_ids = _id_lists(spelled, lambda texts: [[token.id for token in tokenize(text)] for text in texts])
+        plain, spelling, tokenize = words.filter(is_plain), self._spelling, self._tokenizer.model.tokenize
+        plain_ids = _id_lists(plain, lambda texts: [[t.id for t in tokenize(x.translate(spelling))] for x in texts])
         places = np.where(is_plain, is_plain.cumsum(), len(plain) + (~is_plain).cumsum()) - 1
         return pa.concat_arrays([plain_ids, self._encode_whole(words.filter(~is_plain))]).take(places)
 
@@ -98,18 +104,26 @@ def _id_lists(column: pa.Array, encode: Callable[[list[str]], list[list[int]]])
 
 
 def _cut_after_words(column: pa.Array) -> tuple[pa.Array, np.ndarray]:
-    """Cuts between visible ASCII and a space or line feed, and between an ASCII letter and a full stop or comma."""
+    """The texts cut at word borders, and the position of each text's first word."""
     column = pa.concat_arrays([column]).cast(pa.large_string())
     text_starts = np.frombuffer(column.buffers()[1], np.int64, len(column) + 1)
     content = column.buffers()[2] or pa.py_buffer(b"")
-    data = np.frombuffer(content, np.uint8, text_starts[-1])
-    before, after = data[:-1], data[1:]
-    is_visible, folded = (before > ord(" ")) & (before <= ord("~")), before | 0x20
-    is_letter = (folded >= ord("a")) & (folded <= ord("z"))
-    is_border = np.zeros(len(data) + 1, bool)
-    is_border[1:-1] = is_visible & ((after == ord(" ")) | (after == ord("\n")))
-    is_border[1:-1] |= is_letter & ((after == ord(".")) | (after == ord(",")))
+    is_border = _word_borders(np.frombuffer(content, np.uint8, text_starts[-1]))
     is_border[text_starts] = True
     borders = np.flatnonzero(is_border)
     words = pa.LargeStringArray.from_buffers(len(borders) - 1, pa.py_buffer(borders), content)
     return words, np.searchsorted(borders, text_starts)
+
+
+def _word_borders(data: np.ndarray) -> np.ndarray:
+    """For each gap between bytes, and both ends, whether a word ends or starts there whatever else is around."""
+    padded = np.pad(data, (2, 1))
+    folded = padded | 0x20
+    is_letter, is_visible = (folded >= ord("a")) & (folded <= ord("z")), (padded > ord(" ")) & (padded <= ord("~"))
+    # The second byte of a character from U+00C0 to U+07FF, none of which is white space.
+    is_visible[1:] |= (padded[:-1] >= 0xC3) & (padded[:-1] <= 0xDF)
+    is_line_feed = padded == ord("\n")
+    before_space = is_visible[1:-1] & (is_line_feed[2:] | (padded[2:] == ord(" ")))
+    before_punctuation = is_letter[1:-1] & IS_PUNCTUATION[padded[2:]]
+    after_lone_line_feed = is_visible[:-2] & is_line_feed[1:-1] & is_letter[2:]
+    return before_space | before_punctuation | after_lone_line_feed
