@@ -31,6 +31,8 @@ PATIENCE = 100
 EDGE_ERROR = 0.1
 # Margins are stored anew after so many trees. Until then, each pass applies the newer trees again.
 TREES_PER_CHECKPOINT = 32
+# With fewer rows, starting a task takes longer than its sums.
+MIN_ROWS_PER_TASK = 50_000
 
 
 class Round(NamedTuple):
@@ -111,7 +113,8 @@ class Booster:
                 yield pa.record_batch({"records": [records.tobytes()]})
 
         rows = rows_of(self.train).union(rows_of(self.holdout)) if self.holdout else rows_of(self.train)
-        return use_all_cores(rows, "draw").mapInArrow(bin_partition, "records binary")
+        spread = use_all_cores(rows, "draw", at_most=math.ceil(self.train.size / MIN_ROWS_PER_TASK))
+        return spread.mapInArrow(bin_partition, "records binary")
 
     def _run_pass(
         self, packs: DataFrame, trees: Sequence[Routes], requests: Sequence[Request]

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
@@ -54,10 +55,10 @@ def sum_per_key(df: DataFrame, keys: Sequence[str]) -> DataFrame:
     return df.groupBy(*keys).agg(*(F.sum(name).alias(name) for name in df.columns if name not in keys))
 
 
-def use_all_cores(df: DataFrame, key: str) -> DataFrame:
+def use_all_cores(df: DataFrame, key: str, at_most: float = math.inf) -> DataFrame:
     """Spreads rows that come from fewer input splits than there are cores, ahead of heavy per-row work.
 
     That is a few megabytes per core at most. A larger input already keeps every core busy and is not shuffled.
     """
-    cores = df.sparkSession.sparkContext.defaultParallelism
+    cores = min(df.sparkSession.sparkContext.defaultParallelism, at_most)
     return df.repartition(cores, key) if is_too_small_to_split(df, cores) else df
