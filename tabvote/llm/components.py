@@ -24,7 +24,7 @@ def connected_components(links: DataFrame) -> DataFrame:
     """
     edges, n_links = links.toDF("node", "component"), links.count()
     while True:
-        edges = staged(sized_for(edges, n_links).mapInArrow(_contract, LABEL_SCHEMA), "components")
+        edges = staged(sized_for(edges, n_links).mapInArrow(_to_stars, LABEL_SCHEMA), "components")
         if _are_stars(edges):
             return edges
         edges = _link_smaller_neighbours(_link_larger_neighbours(edges)).distinct()
@@ -54,7 +54,7 @@ def _link_smaller_neighbours(edges: DataFrame) -> DataFrame:
     return linked.select(moved.alias("node"), F.col("least").alias("component"))
 
 
-def _contract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _to_stars(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Replaces each block of edges by stars that connect the same nodes, which saves passes."""
     while block := list(islice(batches, BATCHES_PER_BLOCK)):
         columns = pa.Table.from_batches(block).columns

@@ -39,7 +39,7 @@ class Mix:
     pieces: DataFrame
 
     def usage(self) -> DataFrame:
-        """For each input row: ``doc_id``, ``size``, ``source_size``, ``target``, ``taken`` (all in words), ``source``."""
+        """Word counts per input row: ``doc_id``, ``size``, ``source_size``, ``target``, ``taken`` and ``source``."""
         rows = self._taken().withColumn("copy", F.explode(F.sequence(F.lit(1), "copies")))
         taken = F.expr("(taken + copies - copy) div copies").alias("taken")
         return rows.select(doc_id_of(), "size", "source_size", "target", taken, "source")

@@ -58,10 +58,10 @@ def remove_repeats(docs: DataFrame, length: int = 200, task_bytes: int = 1 << 20
     """
     rows = packed(docs).join(repeated_spans(docs, length, task_bytes), KEY, "left")
     rows = rows.withColumn("spans", F.coalesce("spans", F.array()))
-    rows = rows.withColumn("bytes", F.coalesce(F.col("row.text").cast("string"), F.lit("")).cast("binary"))
+    text = F.coalesce(F.col("row.text").cast("string"), F.lit(""))
     gap_starts = F.concat(F.array(F.lit(0)), "spans.end")
-    gap_ends = F.concat("spans.start", F.array(F.length("bytes")))
-    gaps = F.zip_with(gap_starts, gap_ends, lambda start, end: _between("bytes", start, end).cast("string"))
+    gap_ends = F.concat("spans.start", F.array(F.octet_length(text)))
+    gaps = _slices(text.cast("binary"), gap_starts, gap_ends).cast("array<string>")
     return unpacked(rows, {"removed_spans": F.col("spans"), "kept_bytes": F.array_join(gaps, "").cast("binary")})
 
 
@@ -83,8 +83,13 @@ def repeated_spans(docs: DataFrame, length: int = 200, task_bytes: int = 1 << 20
     return _merge_spans(reduce(DataFrame.union, found))
 
 
-def _between(data: str, start: Column, end: Column) -> Column:
-    return F.substring(data, (start + 1).cast("int"), (end - start).cast("int"))
+def _slices(data: Column, starts: Column | str, ends: Column | str) -> Column:
+    """The bytes from each start to its end. Spark copies a binary column whenever it is read, so it is read once."""
+
+    def cut(whole: Column) -> Column:
+        return F.zip_with(starts, ends, lambda start, end: F.substring(whole, start + 1, end - start))
+
+    return F.transform(F.array(data), cut)[0]
 
 
 def _unfinished(stretches: DataFrame, task_bytes: int) -> DataFrame:
@@ -98,8 +103,8 @@ def _unfinished(stretches: DataFrame, task_bytes: int) -> DataFrame:
 
 def _with_bytes(stretches: DataFrame, texts: DataFrame) -> DataFrame:
     wanted = stretches.groupBy(*KEY).agg(F.collect_set(F.struct("start", "end", "bucket", "parts")).alias("wanted"))
-    rows = texts.join(wanted, KEY).select(*KEY, "text", F.inline("wanted"))
-    return rows.withColumn("bytes", _between("text", F.col("start"), F.col("end"))).drop("text")
+    cut = F.arrays_zip("wanted", _slices(F.col("text"), "wanted.start", "wanted.end").alias("bytes"))
+    return texts.join(wanted, KEY).select(*KEY, F.inline(cut)).select(*KEY, "wanted.*", "bytes")
 
 
 def _refine(stretches: DataFrame, blocks: int, length: int, next_gram: int) -> DataFrame:

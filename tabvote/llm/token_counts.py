@@ -1,7 +1,7 @@
 """Token totals by source, language and tokenizer version, kept current from a feed of changes.
 
 A feed has the columns ``source``, ``lang``, ``text`` and ``change``, like the change feed of a table: an ``insert``, a
-``delete`` with the row as it was, or a revision as two rows, ``update_preimage`` and ``update_postimage``. Each row then
+``delete`` with the row as it was, or a revision as two rows, ``update_preimage`` and ``update_postimage``. Each row
 only adds to or takes from its group's totals, so a batch costs what it brings and the corpus is never read again.
 """
 
