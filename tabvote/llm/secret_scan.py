@@ -9,7 +9,6 @@ No text is shuffled: Spark counts identifiers for the dictionary, and the scan i
 from __future__ import annotations
 
 import re
-from collections.abc import Iterator
 from dataclasses import dataclass
 from typing import NamedTuple
 
@@ -30,6 +29,8 @@ PATTERNS = {
     "hex": (r"([0-9a-f]{16,})", 16),
 }
 SENSITIVE = r"(?i:passw|passphrase|pwd|secret|token|key|auth|bearer|credential|signature|session|cookie|private)"
+# How widely used services begin their keys, which is context enough.
+KEY_PREFIX = r"(?:gh[pousr]_|github_pat_|glpat-|xox[abprs]-|[sr]k_live_|sk-|AIza|eyJ)"
 IDENTIFIER = r"[A-Z]?[a-z]{3,24}"
 SPAN_TYPE = "array<struct<kind: string, start: long, end: long>>"
 COMPRESSION_LEVEL = 15
@@ -82,7 +83,7 @@ def find_secrets(docs: DataFrame, dictionary: bytes, novelty: Novelty = Novelty(
     def scan(column: pa.Array) -> pa.Array:
         primer = zstandard.ZstdCompressionDict(dictionary, zstandard.DICT_TYPE_RAWCONTENT)
         compressor = zstandard.ZstdCompressor(COMPRESSION_LEVEL, primer, write_content_size=False)
-        anything = "|".join([SENSITIVE, *(pattern for pattern, _ in PATTERNS.values())])
+        anything = "|".join([SENSITIVE, KEY_PREFIX, *(pattern for pattern, _ in PATTERNS.values())])
         spans = [[]] * len(column)
         for row in np.flatnonzero(pc.match_substring_regex(column, anything).to_numpy(zero_copy_only=False)):
             spans[row] = _scan_text(column[row].as_py(), compressor, novelty)
@@ -119,7 +120,8 @@ def _scan_text(text: str, compressor: zstandard.ZstdCompressor, novelty: Novelty
     sensitive = re.compile(SENSITIVE, re.ASCII)
     for candidate in re.finditer(rf"[A-Za-z0-9+/_-]{{{novelty.min_length},}}={{0,2}}", text):
         start, end = candidate.span()
-        if covered[start:end].all() or not sensitive.search(text, max(start - novelty.reach, 0), start):
+        is_sensitive = re.match(KEY_PREFIX, candidate[0]) or sensitive.search(text, start - novelty.reach, start)
+        if covered[start:end].all() or not is_sensitive:
             continue
         around = text[end : end + novelty.context] + text[max(start - novelty.context, 0) : start]
         if _added_bytes(compressor, around, candidate[0]) >= novelty.min_bytes_per_char * (end - start):
