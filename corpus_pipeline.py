@@ -6,6 +6,9 @@ whatever further columns it has, and an empty table passes through all of them.
 
 from __future__ import annotations
 
+import argparse
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 
 from tabvote.llm.decontamination import drop_contaminated
@@ -14,7 +17,7 @@ from tabvote.llm.jaccard import drop_near_duplicates
 from tabvote.llm.mixing import mix_sources
 from tabvote.llm.quality import QualityModel, trusted_by_labels
 from tabvote.llm.queries import N_SHARDS, cycled_weights, read_table
-from tabvote.llm.sharding import plan_shards, with_shards
+from tabvote.llm.sharding import plan_shards, with_shards, write_shards
 from tabvote.operators.frames import use_all_cores
 
 
@@ -58,3 +61,15 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for name, stage in STAGES:
         docs = staged(stage(spark, docs, sf_dir), name)
     return docs
+
+
+def main(argv: Sequence[str] | None = None) -> None:
+    parser = argparse.ArgumentParser(description="Turn raw documents into training shards.")
+    parser.add_argument("--data", required=True, help="folder with the tables documents, labels and benchmark")
+    parser.add_argument("--output", required=True, help="new folder for the shards")
+    args = parser.parse_args(argv)
+    write_shards(run(SparkSession.builder.appName("corpus-pipeline").getOrCreate(), args.data), args.output)
+
+
+if __name__ == "__main__":
+    main()
