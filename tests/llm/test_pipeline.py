@@ -11,7 +11,7 @@ from tests.llm.test_sharding import assert_even_and_gapless
 from tests.support import read_table, rows_of
 
 
-def test_each_stage_acts_on_what_the_last_one_kept(spark, small):
+def test_each_stage_acts_on_what_the_last_one_kept(spark, small, tmp_path):
     docs = spark.read.parquet(f"{small}/documents.parquet")
     columns, kept = docs.columns, []
     for name, stage in corpus_pipeline.STAGES:
@@ -29,7 +29,8 @@ def test_each_stage_acts_on_what_the_last_one_kept(spark, small):
     assert set(mixed) < set(clean) and max(Counter(mixed).values()) == 3
     assert [row[: len(columns)] for row in sharded] == mixed
     assert_even_and_gapless(sharded, 40)
-    assert sorted(corpus_pipeline.run(spark, small).collect()) == sharded
+    corpus_pipeline.main(["--data", small, "--output", str(tmp_path / "shards")])
+    assert sorted(spark.read.parquet(str(tmp_path / "shards")).select(*docs.columns).collect()) == sharded
 
 
 @pytest.mark.parametrize("rows", [odd_rows(), []], ids=["odd", "empty"])
