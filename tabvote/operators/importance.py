@@ -25,7 +25,8 @@ def with_swapped_features(df: DataFrame, id: str, features: Sequence[str]) -> Da
     partitions = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     paired = numbered.repartition(partitions, "_number").join(donors, "_number")
     variants = paired.withColumn("feature", F.explode(F.lit([None, *features])))
-    swapped = {name: F.when(F.col("feature") == name, F.col("_donor")[name]).otherwise(F.col(name)) for name in features}
+    feature, donor = F.col("feature"), F.col("_donor")
+    swapped = {name: F.when(feature == name, donor[name]).otherwise(F.col(name)) for name in features}
     return variants.withColumns(swapped).select(*df.columns, "feature")
 
 
