@@ -40,7 +40,8 @@ def packed(docs: DataFrame, *beside: Column) -> DataFrame:
 def unpacked(rows: DataFrame, results: dict[str, Column]) -> DataFrame:
     """The columns in ``row``, followed by results. A result replaces a column of the same name."""
     own = [name for name in rows.schema["row"].dataType.names if name.lower() not in results]
-    return rows.select(*(F.col("row")[name].alias(name) for name in own), *(v.alias(k) for k, v in results.items()))
+    computed = rows.select("row", F.struct(*(value.alias(name) for name, value in results.items())).alias("results"))
+    return computed.select(*(F.col("row")[name].alias(name) for name in own), "results.*")
 
 
 def with_fields(docs: DataFrame, findings: Column) -> DataFrame:
