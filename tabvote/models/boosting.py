@@ -32,7 +32,7 @@ EDGE_ERROR = 0.1
 # Margins are stored anew after so many trees. Until then, each pass applies the newer trees again.
 TREES_PER_CHECKPOINT = 32
 # With fewer rows, starting a task takes longer than its sums.
-MIN_ROWS_PER_TASK = 50_000
+MIN_ROWS_PER_TASK = 20_000
 
 
 class Round(NamedTuple):

@@ -58,7 +58,7 @@ class TransformerParams:
     dropout: float = 0.1
     batch_size: int = 32
     epochs: int = 30
-    shards: int = 8
+    shards: int = 4
     sync_steps: int = 1024
 
     def __post_init__(self):
