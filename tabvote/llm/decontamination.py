@@ -12,7 +12,7 @@ import string
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tabvote.llm.documents import KEY, packed, row_key, staged, unpacked, whole_text
+from tabvote.llm.documents import KEY, packed, row_key, staged, unpacked, whole_text, with_summary
 
 SEPARATORS = r"\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F"
 WORDS_PER_PIECE = 512
@@ -34,7 +34,7 @@ def find_contamination(
     null or reused. An empty benchmark hits nothing, and an empty corpus stays empty. Windows that would take more
     than ``max_broadcast_bytes`` are joined by a shuffle, with the same result.
     """
-    rows = packed(docs).join(_findings(docs, benchmark, width, max_broadcast_bytes), KEY)
+    rows = with_summary(packed(docs), _findings(docs, benchmark, width, max_broadcast_bytes), KEY)
     return unpacked(rows, {name: F.col(name) for name in ("n_words", "hit_words", "items")})
 
 

@@ -18,7 +18,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tabvote.llm.components import LABEL_SCHEMA, connected_components
-from tabvote.llm.documents import KEY, copy_number, doc_id_of, packed, sized_for, staged, with_summary
+from tabvote.llm.copies import copy_number, hot_keys, without_hot_copies
+from tabvote.llm.documents import KEY, doc_id_of, packed, sized_for, staged, with_summary
 from tabvote.llm.shingles import shared_shingles, shingle_sets
 from tabvote.sources.small import local_frame
 
@@ -49,7 +50,7 @@ def near_duplicate_groups(docs: DataFrame, similarity: Similarity = Similarity()
     Repeated rows each get a row. A row without an id takes part, but names no group: if nothing in its group has an
     id, ``component_id`` is null. Other columns are not read, and an empty table gives an empty result.
     """
-    return _with_leaders(docs, similarity).select(
+    return _with_leaders(*_read_sets(docs, similarity), similarity).select(
         doc_id_of(), "n_shingles", doc_id_of("leader.doc_key").alias("component_id")
     )
 
@@ -59,8 +60,9 @@ def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity())
 
     Ties, as between repeated rows, are broken by a hash of the row. Texts without words are groups of their own.
     """
-    leaders = _with_leaders(docs, similarity).where(F.struct(*KEY) == F.col("leader"))
-    kept = packed(docs).join(leaders, KEY, "left_semi")
+    docs, sets = _read_sets(docs, similarity)
+    leaders = _with_leaders(docs, sets, similarity).where(F.struct(*KEY) == F.col("leader"))
+    kept = packed(docs).join(leaders.select(*KEY).distinct(), KEY, "left_semi")
     return kept.withColumn("copy", copy_number()).where(F.col("copy") == 0).select("row.*")
 
 
@@ -71,7 +73,8 @@ def similar_pairs(docs: DataFrame, similarity: Similarity = Similarity()) -> tup
     Documents with equal sets are linked with each other, and appear in the links only under their smallest id, the
     ``set_id``. Rows without words are in neither table; other cases are as in ``near_duplicate_groups``.
     """
-    sets, classes, nodes = _prepare(docs, similarity)
+    docs, sets = _read_sets(docs, similarity)
+    classes, nodes = _prepare(docs, sets, similarity)
     holders = staged(_unsettled(_holders(nodes, similarity)), "holders")
     links = _similar(staged(_candidates(holders, holders), "candidates"), nodes, similarity.percent)
     ids = classes.select("node", F.col("first.doc_key").alias("set_key"))
@@ -81,18 +84,23 @@ def similar_pairs(docs: DataFrame, similarity: Similarity = Similarity()) -> tup
     return links.select(*ends, "jaccard"), membership
 
 
-def _prepare(docs: DataFrame, similarity: Similarity) -> tuple[DataFrame, DataFrame, DataFrame]:
-    """Each row's set, each distinct set's size and ``first`` row, and the segments of the sets that may link."""
+def _read_sets(docs: DataFrame, similarity: Similarity) -> tuple[DataFrame, DataFrame]:
+    """The rows that are worth reading again, and the set of every row."""
     sets = shingle_sets(docs, similarity.width)
+    return without_hot_copies(docs, hot_keys(sets)), sets
+
+
+def _prepare(docs: DataFrame, sets: DataFrame, similarity: Similarity) -> tuple[DataFrame, DataFrame]:
+    """Each distinct set's size and ``first`` row, and the segments of the sets that may link."""
     described = F.max("n_shingles").alias("size"), F.min(F.struct(*KEY)).alias("first")
     classes = staged(sets.where(F.col("n_shingles") > 0).groupBy("node").agg(*described), "distinct-sets")
     shared = shared_shingles(docs, sets, similarity.width).join(classes.drop("first"), "node")
-    return sets, classes, staged(_prefixes_and_segments(shared, similarity), "segments")
+    return classes, staged(_prefixes_and_segments(shared, similarity), "segments")
 
 
-def _with_leaders(docs: DataFrame, similarity: Similarity) -> DataFrame:
+def _with_leaders(docs: DataFrame, sets: DataFrame, similarity: Similarity) -> DataFrame:
     """Each row's key and set size, and as ``leader`` the least key in its group."""
-    sets, classes, nodes = _prepare(docs, similarity)
+    classes, nodes = _prepare(docs, sets, similarity)
     classes = _labelled(classes, _link(nodes, similarity))
     leaders = with_summary(classes, classes.groupBy("component").agg(F.min("first").alias("leader")), "component")
     rows = sets.join(leaders.select("node", "leader"), "node", "left")

@@ -16,7 +16,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tabvote.llm.documents import KEY, doc_id_of, packed, row_key, staged, whole_text
+from tabvote.llm.copies import each_copy
+from tabvote.llm.documents import KEY, doc_id_of, packed, row_key, staged, whole_text, with_summary
 from tabvote.llm.ranking import with_offset
 from tabvote.llm.text_arrays import chunks, offsets_of, word_spans
 from tabvote.sources.small import collect_bounded, local_frame
@@ -40,9 +41,8 @@ class Mix:
 
     def usage(self) -> DataFrame:
         """Word counts per input row: ``doc_id``, ``size``, ``source_size``, ``target``, ``taken`` and ``source``."""
-        rows = self._taken().withColumn("copy", F.explode(F.sequence(F.lit(1), "copies")))
-        taken = F.expr("(taken + copies - copy) div copies").alias("taken")
-        return rows.select(doc_id_of(), "size", "source_size", "target", taken, "source")
+        taken = F.expr("(taken + copies - 1 - copy) div copies").alias("taken")
+        return each_copy(self._taken()).select(doc_id_of(), "size", "source_size", "target", taken, "source")
 
     def documents(self) -> DataFrame:
         """The input rows, whole and unchanged, each as often as the mix takes it.
@@ -51,7 +51,7 @@ class Mix:
         """
         times = F.round(F.try_divide("taken", F.col("size") * F.col("copies"))).cast("int")
         chosen = self._taken().select(*MEMBER, times.alias("times")).where(F.col("times") > 0)
-        rows = packed(self.docs, _source_key()).join(chosen, MEMBER)
+        rows = with_summary(packed(self.docs, _source_key()), chosen, MEMBER)
         return rows.select("row", F.explode(F.sequence(F.lit(1), "times"))).select("row.*")
 
     def _taken(self) -> DataFrame:
@@ -145,8 +145,8 @@ def _earlier_points_below(index: np.ndarray, point: np.ndarray, bits: int, bound
 def _cut_into_blocks(placed: DataFrame, block_words: int) -> DataFrame:
     """Each document's place in each pass over its stream up to the quota, cut at the borders of blocks."""
     size, start, end = F.col("size"), F.col("start"), F.col("end")
-    firsts = F.sequence("offset", F.col("offset") + (F.col("copies") - 1) * size, size)
-    taken = placed.withColumn("first", F.explode(firsts)).where(F.col("first") < F.col("quota"))
+    first = F.col("offset") + F.col("copy") * size
+    taken = each_copy(placed).withColumn("first", first).where(F.col("first") < F.col("quota"))
     starts = F.sequence("first", F.greatest("first", F.col("quota") - 1), "source_size")
     passes = taken.select("*", F.posexplode(starts).alias("epoch", "start"))
     passes = passes.withColumn("end", F.least(start + size, "quota"))

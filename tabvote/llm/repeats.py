@@ -26,7 +26,8 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tabvote.llm.documents import KEY, KEY_SCHEMA, packed, row_key, staged, unpacked, whole_text
+from tabvote.llm.copies import hot_keys, without_hot_copies
+from tabvote.llm.documents import KEY, KEY_SCHEMA, packed, row_key, staged, unpacked, whole_text, with_summary
 from tabvote.llm.text_arrays import (
     GOLDEN_RATIO,
     Texts,
@@ -56,7 +57,7 @@ def remove_repeats(docs: DataFrame, length: int = 200, task_bytes: int = 1 << 20
     A null text is empty. Repeated rows are copies of each other, and ids may be null or reused. An empty table stays
     empty. ``task_bytes`` is about how much text is refined at a time, and has no effect on the result.
     """
-    rows = packed(docs).join(repeated_spans(docs, length, task_bytes), KEY, "left")
+    rows = with_summary(packed(docs), repeated_spans(docs, length, task_bytes), KEY, "left")
     rows = rows.withColumn("spans", F.coalesce("spans", F.array()))
     text = F.coalesce(F.col("row.text").cast("string"), F.lit(""))
     gap_starts = F.concat(F.array(F.lit(0)), "spans.end")
@@ -70,11 +71,14 @@ def repeated_spans(docs: DataFrame, length: int = 200, task_bytes: int = 1 << 20
     if length < POINTER_GRAM or task_bytes < 8 * length:
         raise ValueError(f"length must be at least {POINTER_GRAM}, and task_bytes at least eight times the length")
     gram = max(POINTER_GRAM, length // 4)
-    texts = docs.select(*row_key(), whole_text().cast("binary").alias("text"))
-    located = staged(texts.mapInArrow(partial(_locate, length, gram), STRETCH_SCHEMA).drop("bytes"), "stretches")
+    keyed_bytes = [*row_key(), whole_text().cast("binary").alias("text")]
+    located = docs.select(*keyed_bytes).mapInArrow(partial(_locate, length, gram), STRETCH_SCHEMA)
+    located = staged(located.drop("bytes"), "stretches")
     unfinished = staged(_unfinished(located, task_bytes), "unfinished-stretches")
-    stretches = _with_bytes(unfinished, texts)
-    found = [unfinished.select(*KEY, "start", "end").limit(0)]
+    # A much repeated row goes whole, and one copy of it is enough to find what other rows share with it.
+    hot = hot_keys(unfinished.where(F.col("start") == 0))
+    found = [(unfinished.limit(0) if hot is None else unfinished.join(hot, KEY)).select(*KEY, "start", "end")]
+    stretches = _with_bytes(unfinished, without_hot_copies(docs.select("doc_id", "text"), hot).select(*keyed_bytes))
     while size := unfinished.agg(F.sum(F.col("end") - F.col("start"))).first()[0]:
         gram = length - (length - gram) // 6
         refined = staged(_refine(stretches, -(-size // task_bytes), length, gram), "refined-stretches")
@@ -121,9 +125,8 @@ def _refine(stretches: DataFrame, blocks: int, length: int, next_gram: int) -> D
 def _merge_spans(spans: DataFrame) -> DataFrame:
     """With starts and ends sorted apart, a gap lies wherever a start comes after the end before it."""
     starts, ends = F.col("starts"), F.col("ends")
-    sorted_apart = spans.groupBy(*KEY).agg(
-        F.sort_array(F.collect_list("start")).alias("starts"), F.sort_array(F.collect_list("end")).alias("ends")
-    )
+    distinct = spans.groupBy(*KEY).agg(F.collect_set(F.struct("start", "end")).alias("found"))
+    sorted_apart = distinct.withColumns({"starts": F.sort_array("found.start"), "ends": F.sort_array("found.end")})
     opening = F.filter(starts, lambda start, i: F.coalesce(start > F.get(ends, i - 1), F.lit(True)))
     closing = F.filter(ends, lambda end, i: F.coalesce(F.get(starts, i + 1) > end, F.lit(True)))
     return sorted_apart.select(*KEY, F.arrays_zip(opening.alias("start"), closing.alias("end")).alias("spans"))

@@ -14,19 +14,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tabvote.functions.columns import constant
-from tabvote.llm.documents import (
-    KEY,
-    NO_ID,
-    copy_number,
-    doc_id_of,
-    packed,
-    row_key,
-    sized_for,
-    staged,
-    unpacked,
-    whole_text,
-    with_summary,
-)
+from tabvote.llm.copies import each_copy, with_own_finding
+from tabvote.llm.documents import KEY, NO_ID, doc_id_of, row_key, sized_for, staged, whole_text, with_summary
 from tabvote.llm.ranking import with_offset
 
 
@@ -36,9 +25,9 @@ def plan_shards(
     """A manifest with a row for each input row. The shards' row counts are at most one apart.
 
     It has ``doc_id``, ``n_bytes`` and ``text_crc32`` of the UTF-8 text, ``shard`` (from 0), ``slot`` (a shuffled
-    place in the shard, gapless from 0) and the row's key. ``links`` has two columns of ids, and links with a null or
-    unknown end are ignored. By default, equal texts are linked. Balance comes first, so a group that doesn't fit in a
-    shard is cut. The result depends on the rows and the seed, but not on their order or partitioning.
+    place in the shard, gapless from 0) and the row's key and ``copy``. ``links`` has two columns of ids, and links with
+    a null or unknown end are ignored. By default, equal texts are linked. Balance comes first, so a group that doesn't
+    fit in a shard is cut. The result depends on the rows and the seed, but not on their order or partitioning.
 
     A null text is empty. Rows that share an id move together and each get a slot, and a row without an id has no
     links. Other columns are not read. With fewer rows than shards, the last shards stay empty.
@@ -55,18 +44,15 @@ def plan_shards(
     edges = _both_ways(_equal_text_links(named) if links is None else _known(links, named))
     labels = _propagate(staged(sized_for(edges, n_rows), "shard-edges"), named, capacity, max_passes, seed)
 
-    rows = members.withColumn("copy", F.explode(F.sequence(F.lit(0), F.col("copies") - 1)))
-    placed = staged(_fill(rows, labels, capacity, seed), "shard-rows")
+    placed = staged(_fill(members, labels, capacity, seed), "shard-rows")
     slotted = with_offset(placed, "shard", F.xxhash64(F.lit(seed), "shard", *KEY, "copy"), [*KEY, "copy"], F.lit(1))
-    return slotted.select(doc_id_of(), "n_bytes", "text_crc32", "shard", F.col("offset").alias("slot"), *KEY)
+    return slotted.select(doc_id_of(), "n_bytes", "text_crc32", "shard", F.col("offset").alias("slot"), *KEY, "copy")
 
 
 def with_shards(docs: DataFrame, manifest: DataFrame) -> DataFrame:
     """Adds ``shard`` and ``slot`` from the manifest of the same rows, in place of any columns of these names."""
-    places = manifest.groupBy(*KEY).agg(F.sort_array(F.collect_list(F.struct("shard", "slot"))).alias("places"))
-    rows = packed(docs).withColumn("copy", copy_number()).join(places, KEY)
-    place = F.get("places", F.col("copy"))
-    return unpacked(rows, {"shard": place["shard"], "slot": place["slot"]})
+    places = staged(manifest.select(*KEY, "copy", F.struct("shard", "slot").alias("finding")), "shard-places")
+    return with_own_finding(docs, places)
 
 
 def write_shards(sharded: DataFrame, path: str) -> None:
@@ -161,14 +147,14 @@ def _admitted(wishes: DataFrame, room: list[int], seed: int) -> DataFrame:
     return queue.where(F.col("offset") + F.col("weight") <= _of_shard(room, "target")).select("node", "target")
 
 
-def _fill(rows: DataFrame, labels: DataFrame, capacity: list[int], seed: int) -> DataFrame:
+def _fill(members: DataFrame, labels: DataFrame, capacity: list[int], seed: int) -> DataFrame:
     """Gives rows their node's shard while it has room. The others form one line that is dealt into what is left."""
     room = _room(labels, capacity)
     line_starts = [0, *accumulate(max(-free, 0) for free in room)]
     line_ends = list(accumulate(max(free, 0) for free in room))
 
-    preferred = rows.join(labels.select(F.col("node").alias("doc_key"), "shard"), "doc_key", "left")
-    preferred = preferred.fillna({"shard": len(capacity)})
+    preferred = members.join(labels.select(F.col("node").alias("doc_key"), "shard"), "doc_key", "left")
+    preferred = each_copy(preferred.fillna({"shard": len(capacity)}))
     ranked = with_offset(preferred, "shard", F.xxhash64(F.lit(seed), *KEY, "copy"), [*KEY, "copy"], F.lit(1))
     excess = F.col("offset") - _of_shard([*capacity, 0])
     in_line = ranked.withColumn("in_line", _of_shard(line_starts) + excess)
