@@ -82,6 +82,17 @@ def _of_shard(values: list[int], shard: str = "shard") -> Column:
     return F.get(constant(values, "array<long>"), F.col(shard))
 
 
+def _stretch_of(place: Column, ends: list[int]) -> Column:
+    """How many of the ascending ``ends`` a place has reached. A binary search, since shards can be very many."""
+    borders = constant(ends, "array<long>")
+    steps = [1 << bit for bit in reversed(range(len(ends).bit_length()))]
+
+    def advance(reached: Column, step: Column) -> Column:
+        return F.when(F.get(borders, reached + step - 1) <= place, reached + step).otherwise(reached)
+
+    return F.aggregate(F.lit(steps), F.lit(0), advance)
+
+
 def _room(labels: DataFrame, capacity: list[int]) -> list[int]:
     load = dict(sized_for(labels.groupBy("shard").agg(F.sum("weight")), len(capacity)).collect())
     return [rows - load.get(shard, 0) for shard, rows in enumerate(capacity)]
@@ -158,6 +169,5 @@ def _fill(members: DataFrame, labels: DataFrame, capacity: list[int], seed: int)
     ranked = with_offset(preferred, "shard", F.xxhash64(F.lit(seed), *KEY, "copy"), [*KEY, "copy"], F.lit(1))
     excess = F.col("offset") - _of_shard([*capacity, 0])
     in_line = ranked.withColumn("in_line", _of_shard(line_starts) + excess)
-    dealt = F.size(F.filter(constant(line_ends, "array<long>"), lambda end: end <= F.col("in_line")))
-    shard = F.when(excess < 0, F.col("shard")).otherwise(dealt)
+    shard = F.when(excess < 0, F.col("shard")).otherwise(_stretch_of(F.col("in_line"), line_ends))
     return in_line.select(*KEY, "copy", "n_bytes", "text_crc32", shard.alias("shard"))

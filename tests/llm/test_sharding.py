@@ -3,6 +3,7 @@ from collections import Counter, defaultdict
 from itertools import combinations
 
 import pyarrow.parquet as pq
+import pytest
 
 from tabvote.llm import queries
 from tabvote.llm.sharding import plan_shards, with_shards, write_shards
@@ -60,6 +61,13 @@ def test_fewer_rows_than_shards(spark):
     assert plan_shards(corpus(spark, []), 40).count() == 0
 
 
+@pytest.mark.parametrize("n_shards", [1, 1024])
+def test_one_shard_and_very_many(spark, n_shards):
+    rows = plan_shards(corpus(spark, numbered([str(i % 2400) for i in range(2500)])), n_shards).collect()
+    assert len(rows) == 2500
+    assert_even_and_gapless(rows, n_shards)
+
+
 def test_the_report(spark, small):
     texts = {row[0]: row[1].encode() for row in rows_of(read_table(small, "documents"))}
     rows = queries.shard_manifest(spark, small).collect()
