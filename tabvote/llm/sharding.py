@@ -1,9 +1,9 @@
 """Equal shards that keep linked documents together, by balanced label propagation, with DataFrame functions only.
 
-Linked documents start in a shard drawn by hash. In each pass they ask to move to the shard that holds most of their
-neighbours, and every shard admits the greatest gains while it has room (Ugander and Backstrom, "Balanced Label
-Propagation for Partitioning Massive Graphs", 2013). Documents without links have no preference, so they stay out of
-the passes and then fill the room that is left.
+Linked and repeated documents start beside their smallest neighbour, in groups that are spread evenly over the shards.
+In each pass they ask to move to the shard that holds most of their neighbours, and every shard admits the greatest
+gains while it has room (Ugander and Backstrom, "Balanced Label Propagation for Partitioning Massive Graphs", 2013).
+Other documents have no preference, so they stay out of the passes and then fill the room that is left.
 """
 
 from __future__ import annotations
@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tabvote.functions.columns import constant
-from tabvote.llm.copies import each_copy, with_own_finding
+from tabvote.llm.copies import COPIES_PER_RUN, each_copy, with_own_finding
 from tabvote.llm.documents import KEY, NO_ID, doc_id_of, row_key, sized_for, staged, whole_text, with_summary
 from tabvote.llm.ranking import with_offset
 
@@ -27,10 +27,11 @@ def plan_shards(
     It has ``doc_id``, ``n_bytes`` and ``text_crc32`` of the UTF-8 text, ``shard`` (from 0), ``slot`` (a shuffled
     place in the shard, gapless from 0) and the row's key and ``copy``. ``links`` has two columns of ids, and links with
     a null or unknown end are ignored. By default, equal texts are linked. Balance comes first, so a group that doesn't
-    fit in a shard is cut. The result depends on the rows and the seed, but not on their order or partitioning.
+    fit in what is left of a shard is cut. The result depends on the rows and the seed, but not on their order or
+    partitioning.
 
-    A null text is empty. Rows that share an id move together and each get a slot, and a row without an id has no
-    links. Other columns are not read. With fewer rows than shards, the last shards stay empty.
+    A null text is empty. Rows that share an id move together and each get a slot, as do equal texts without an id.
+    Other columns are not read. With fewer rows than shards, the last shards stay empty.
     """
     if n_shards < 1:
         raise ValueError("n_shards must be positive")
@@ -40,9 +41,11 @@ def plan_shards(
     n_rows = members.agg(F.sum("copies")).first()[0] or 0
     capacity = [n_rows // n_shards + (shard < n_rows % n_shards) for shard in range(n_shards)]
 
+    members = members.withColumn("node", F.coalesce(doc_id_of(), "text_key"))
     named = members.where(F.col("doc_key") != NO_ID)
-    edges = _both_ways(_equal_text_links(named) if links is None else _known(links, named))
-    labels = _propagate(staged(sized_for(edges, n_rows), "shard-edges"), named, capacity, max_passes, seed)
+    edges = _both_ways(_equal_text_links(members) if links is None else _known(links, named))
+    edges = staged(sized_for(edges, n_rows), "shard-edges")
+    labels = _propagate(edges, _starting_labels(edges, members, capacity, seed), capacity, max_passes, seed)
 
     placed = staged(_fill(members, labels, capacity, seed), "shard-rows")
     slotted = with_offset(placed, "shard", F.xxhash64(F.lit(seed), "shard", *KEY, "copy"), [*KEY, "copy"], F.lit(1))
@@ -64,8 +67,8 @@ def write_shards(sharded: DataFrame, path: str) -> None:
 def _equal_text_links(members: DataFrame) -> DataFrame:
     """A star for each text: every copy is linked to the one with the smallest id."""
     content = ["text_key", "n_bytes", "text_crc32"]
-    hubs = members.groupBy(*content).agg(F.min("doc_key").alias("hub"), F.count("*").alias("n"))
-    return with_summary(members, hubs.where(F.col("n") > 1), content).select("doc_key", "hub")
+    hubs = members.groupBy(*content).agg(F.min("node").alias("hub"), F.count("*").alias("n"))
+    return with_summary(members, hubs.where(F.col("n") > 1), content).select("node", "hub")
 
 
 def _known(links: DataFrame, members: DataFrame) -> DataFrame:
@@ -98,16 +101,43 @@ def _room(labels: DataFrame, capacity: list[int]) -> list[int]:
     return [rows - load.get(shard, 0) for shard, rows in enumerate(capacity)]
 
 
-def _propagate(edges: DataFrame, members: DataFrame, capacity: list[int], max_passes: int, seed: int) -> DataFrame:
-    """The ``shard`` of every linked ``node``, whose ``weight`` is its number of rows."""
-    n_edges = edges.count()
+def _starting_labels(edges: DataFrame, members: DataFrame, capacity: list[int], seed: int) -> DataFrame:
+    """A first ``shard`` for every ``node`` that has links or several rows. Its ``weight`` is its number of rows.
+
+    The places of all shards form one line. Each group gets a stretch of it in proportion to its rows, so at most one
+    group lies across each border, however full the shards are.
+    """
+    n_rows, ends = sum(capacity), list(accumulate(capacity))
+    weights = members.groupBy("node").agg(F.sum("copies").alias("weight"))
+    nodes = weights.join(edges.groupBy("node").agg(F.min("neighbour").alias("least")), "node", "left")
+    nodes = nodes.where(F.isnotnull("least") | (F.col("weight") > 1))
+    nodes = nodes.select("node", "weight", F.least("node", "least").alias("leader"))
+    nodes = staged(sized_for(nodes, n_rows), "shard-nodes")
+    n_grouped = nodes.agg(F.sum("weight")).first()[0] or 0
+
+    def spread(offset: Column) -> Column:
+        return offset + F.floor(offset * ((n_rows - n_grouped) / max(n_grouped, 1)))
+
+    groups = nodes.groupBy("leader").agg(F.sum("weight").alias("size")).withColumn("line", F.lit(0))
+    size, start, border = F.col("size"), F.col("start"), F.col("border")
+    groups = with_offset(groups, "line", F.xxhash64(F.lit(seed), "leader"), ["leader"], size)
+    groups = groups.withColumn("start", spread(F.col("offset"))).withColumn("shard", _stretch_of(start, ends))
+    fits_only_beyond = (start + size > border) & (border + size <= spread(F.col("offset") + size))
+    groups = groups.withColumn("border", _of_shard(ends))
+    starts = groups.select("leader", F.when(fits_only_beyond, border).otherwise(start).alias("start"))
+
+    ranked = with_offset(nodes, "leader", F.xxhash64(F.lit(seed), "node"), ["node"], F.col("weight"))
+    placed = with_summary(ranked, starts, "leader").withColumn("place", start + F.col("offset"))
+    return staged(placed.select("node", "weight", _stretch_of(F.col("place"), ends).alias("shard")), "shard-starts")
+
+
+def _propagate(edges: DataFrame, labels: DataFrame, capacity: list[int], max_passes: int, seed: int) -> DataFrame:
+    """The labels after nodes have moved towards their neighbours."""
+    n_rows = max(edges.count(), labels.count())
 
     def stored(df: DataFrame) -> DataFrame:
-        return staged(sized_for(df, n_edges), "shard-pass")
+        return staged(sized_for(df, n_rows), "shard-pass")
 
-    linked = members.select(F.col("doc_key").alias("node"), "copies").join(edges.select("node").distinct(), "node")
-    drawn = F.pmod(F.xxhash64(F.lit(seed), "node"), F.lit(len(capacity))).cast("int")
-    labels = stored(linked.groupBy("node").agg(F.sum("copies").alias("weight")).withColumn("shard", drawn))
     for _ in range(max_passes):
         room = _room(labels, capacity)
         if (wishes := stored(_wishes(edges, labels, room))).isEmpty():
@@ -159,14 +189,19 @@ def _admitted(wishes: DataFrame, room: list[int], seed: int) -> DataFrame:
 
 
 def _fill(members: DataFrame, labels: DataFrame, capacity: list[int], seed: int) -> DataFrame:
-    """Gives rows their node's shard while it has room. The others form one line that is dealt into what is left."""
+    """Gives rows their node's shard while it has room. The others form one line that is dealt into what is left.
+
+    A shard takes its nodes one by one and the heaviest last, so that an overfull shard cuts few of them.
+    """
     room = _room(labels, capacity)
     line_starts = [0, *accumulate(max(-free, 0) for free in room)]
     line_ends = list(accumulate(max(free, 0) for free in room))
 
-    preferred = members.join(labels.select(F.col("node").alias("doc_key"), "shard"), "doc_key", "left")
-    preferred = each_copy(preferred.fillna({"shard": len(capacity)}))
-    ranked = with_offset(preferred, "shard", F.xxhash64(F.lit(seed), *KEY, "copy"), [*KEY, "copy"], F.lit(1))
+    preferred = each_copy(members.join(labels, "node", "left").fillna({"shard": len(capacity), "weight": 1}))
+    # The rows of a very heavy node are ranked on many tasks.
+    salt = F.when(F.col("weight") > COPIES_PER_RUN, F.xxhash64("text_key", "copy"))
+    draw = F.xxhash64(F.lit(seed), "shard", "node", salt)
+    ranked = with_offset(preferred, "shard", draw, [*KEY, "copy"], F.lit(1), F.col("weight"))
     excess = F.col("offset") - _of_shard([*capacity, 0])
     in_line = ranked.withColumn("in_line", _of_shard(line_starts) + excess)
     shard = F.when(excess < 0, F.col("shard")).otherwise(_stretch_of(F.col("in_line"), line_ends))

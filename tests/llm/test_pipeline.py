@@ -29,6 +29,7 @@ def test_each_stage_acts_on_what_the_last_one_kept(spark, small, tmp_path):
     assert set(mixed) < set(clean) and max(Counter(mixed).values()) == 3
     assert [row[: len(columns)] for row in sharded] == mixed
     assert_even_and_gapless(sharded, 40)
+    assert len({(row.text, row.shard) for row in sharded}) == len({row.text for row in mixed})
     corpus_pipeline.main(["--data", small, "--output", str(tmp_path / "shards")])
     assert sorted(spark.read.parquet(str(tmp_path / "shards")).select(*docs.columns).collect()) == sharded
 

@@ -45,6 +45,15 @@ def test_shards_stay_even_when_every_row_is_linked(spark):
     assert_even_and_gapless(rows, 7)
 
 
+def test_repeated_rows_share_a_shard_even_beside_one_that_overflows(spark):
+    docs = [row for row in numbered([str(i) for i in range(150)]) for _ in range(1 + row[0] % 3)]
+    docs += [(None, "no id", "en", "a")] * 3 + [(-1, "stuck", "en", "a")] * 200
+    rows = plan_shards(corpus(spark, docs), 6).collect()
+    assert_even_and_gapless(rows, 6)
+    n_shards = Counter(doc_id for doc_id, _ in {(row.doc_id, row.shard) for row in rows})
+    assert [doc_id for doc_id, n in n_shards.items() if n > 1] == [-1]
+
+
 def test_odd_rows_are_written_once_each_in_slot_order(spark, tmp_path):
     docs = corpus(spark, odd_rows(), clashing=True)
     write_shards(with_shards(docs, plan_shards(docs, 3)), str(tmp_path / "shards"))
