@@ -1,14 +1,15 @@
 """Equal shards that keep linked documents together, by balanced label propagation, with DataFrame functions only.
 
 Linked and repeated documents start beside their smallest neighbour, in groups that are spread evenly over the shards.
-In each pass they ask to move to the shard that holds most of their neighbours, and every shard admits the greatest
-gains while it has room (Ugander and Backstrom, "Balanced Label Propagation for Partitioning Massive Graphs", 2013).
-Other documents have no preference, so they stay out of the passes and then fill the room that is left.
+In each pass they ask to move to the shard that holds most of their neighbours. A shard admits as many rows as it has
+room for once its own leavers are gone, so full shards trade rows (Ugander and Backstrom, "Balanced Label Propagation
+for Partitioning Massive Graphs", 2013). Other documents have no preference, so they stay out of the passes and then
+fill the room that is left.
 """
 
 from __future__ import annotations
 
-from itertools import accumulate
+from itertools import accumulate, count
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -16,12 +17,11 @@ from pyspark.sql import functions as F
 from tabvote.functions.columns import constant
 from tabvote.llm.copies import COPIES_PER_RUN, each_copy, with_own_finding
 from tabvote.llm.documents import KEY, NO_ID, doc_id_of, row_key, sized_for, staged, whole_text, with_summary
+from tabvote.llm.quotas import Route, quotas
 from tabvote.llm.ranking import with_offset
 
 
-def plan_shards(
-    docs: DataFrame, n_shards: int, links: DataFrame | None = None, max_passes: int = 8, seed: int = 42
-) -> DataFrame:
+def plan_shards(docs: DataFrame, n_shards: int, links: DataFrame | None = None, *, seed: int = 42) -> DataFrame:
     """A manifest with a row for each input row. The shards' row counts are at most one apart.
 
     It has ``doc_id``, ``n_bytes`` and ``text_crc32`` of the UTF-8 text, ``shard`` (from 0), ``slot`` (a shuffled
@@ -45,7 +45,7 @@ def plan_shards(
     named = members.where(F.col("doc_key") != NO_ID)
     edges = _both_ways(_equal_text_links(members) if links is None else _known(links, named))
     edges = staged(sized_for(edges, n_rows), "shard-edges")
-    labels = _propagate(edges, _starting_labels(edges, members, capacity, seed), capacity, max_passes, seed)
+    labels = _propagate(edges, _starting_labels(edges, members, capacity, seed), capacity, seed)
 
     placed = staged(_fill(members, labels, capacity, seed), "shard-rows")
     slotted = with_offset(placed, "shard", F.xxhash64(F.lit(seed), "shard", *KEY, "copy"), [*KEY, "copy"], F.lit(1))
@@ -131,22 +131,26 @@ def _starting_labels(edges: DataFrame, members: DataFrame, capacity: list[int],
     return staged(placed.select("node", "weight", _stretch_of(F.col("place"), ends).alias("shard")), "shard-starts")
 
 
-def _propagate(edges: DataFrame, labels: DataFrame, capacity: list[int], max_passes: int, seed: int) -> DataFrame:
-    """The labels after nodes have moved towards their neighbours."""
+def _propagate(edges: DataFrame, labels: DataFrame, capacity: list[int], seed: int) -> DataFrame:
+    """Moves nodes until a pass can grant no wish. Every pass leaves fewer links cut, so the passes come to an end."""
     n_rows = max(edges.count(), labels.count())
 
     def stored(df: DataFrame) -> DataFrame:
         return staged(sized_for(df, n_rows), "shard-pass")
 
-    for _ in range(max_passes):
+    for pass_seed in count(seed):
         room = _room(labels, capacity)
-        if (wishes := stored(_wishes(edges, labels, room))).isEmpty():
-            break
-        if (moves := stored(_admitted(stored(_unopposed(wishes, edges)), room, seed))).isEmpty():
-            break
-        moved = labels.join(moves, "node", "left")
+        # If no first choice can be granted, nodes settle for the best shard that has room already.
+        for space in (capacity, room):
+            if (wishes := stored(_wishes(edges, labels, space))).isEmpty():
+                return labels
+            wishes = stored(_unopposed(wishes, edges, pass_seed))
+            if granted := quotas(_demand(wishes), room):
+                break
+        else:
+            return labels
+        moved = labels.join(_admitted(wishes, granted, pass_seed), "node", "left")
         labels = stored(moved.select("node", "weight", F.coalesce("target", "shard").alias("shard")))
-    return labels
 
 
 def _wishes(edges: DataFrame, labels: DataFrame, room: list[int]) -> DataFrame:
@@ -165,27 +169,35 @@ def _wishes(edges: DataFrame, labels: DataFrame, room: list[int]) -> DataFrame:
     return tallies.select("node", "weight", "shard", "degree", target, gain).where(F.col("gain") > 0)
 
 
-def _unopposed(wishes: DataFrame, edges: DataFrame) -> DataFrame:
-    """The wishes that may be granted in this pass.
+def _unopposed(wishes: DataFrame, edges: DataFrame, seed: int) -> DataFrame:
+    """The wishes that keep their gain whichever of them are granted.
 
-    Neighbours that move towards each other at once would only swap places. So a node waits if a neighbour with
-    fewer links is about to leave the shard that it aims for.
+    A node gains nothing from a neighbour that leaves as it arrives, so the one of the two with more links waits.
+    Ties are drawn by lot, which leaves wishes in both directions for shards to trade.
     """
-    leaving = wishes.select(F.col("node").alias("neighbour"), "shard", F.struct("degree", "shard").alias("rank"))
-    first_to_leave = (
-        edges.join(leaving, "neighbour")
-        .groupBy("node", F.col("shard").alias("target"))
-        .agg(F.min("rank").alias("rank"))
-    )
-    free = wishes.join(first_to_leave, ["node", "target"], "left")
-    return free.where(F.isnull("rank") | (F.struct("degree", "shard") < F.col("rank"))).drop("rank")
-
-
-def _admitted(wishes: DataFrame, room: list[int], seed: int) -> DataFrame:
-    """Each shard takes the greatest gains until its room is used up."""
-    draw = F.xxhash64(F.lit(seed), "target", "node")
-    queue = with_offset(wishes, "target", draw, ["node"], F.col("weight"), -F.col("gain"))
-    return queue.where(F.col("offset") + F.col("weight") <= _of_shard(room, "target")).select("node", "target")
+    rank = F.struct("degree", F.xxhash64(F.lit(seed), "node").alias("lot"), "node")
+    movers = wishes.select("node", F.struct("shard", "target", rank.alias("rank")))
+    pairs = edges.join(movers.toDF("node", "coming"), "node").join(movers.toDF("neighbour", "going"), "neighbour")
+    clashes = pairs.where(F.col("coming.target") == F.col("going.shard"))
+    waiting = clashes.select(F.greatest("coming.rank", "going.rank")["node"].alias("node")).distinct()
+    return wishes.join(waiting, "node", "left_anti")
+
+
+def _demand(wishes: DataFrame) -> dict[Route, int]:
+    """How many nodes ask for each route, with the routes that gain most for a row first."""
+    gain = (F.sum("gain") / F.sum("weight")).alias("gain")
+    routes = wishes.groupBy(*Route._fields).agg(F.count("*").alias("nodes"), gain).collect()
+    return {Route(*row[:3]): row.nodes for row in sorted(routes, key=lambda row: (-row.gain, row))}
+
+
+def _admitted(wishes: DataFrame, granted: dict[Route, int], seed: int) -> DataFrame:
+    """Each route takes the greatest gains until its quota is used up."""
+    columns = [constant(list(values), "array<long>") for values in (*zip(*granted), granted.values())]
+    limits = wishes.sparkSession.range(1, numPartitions=1).select(F.inline(F.arrays_zip(*columns)))
+    routed = wishes.join(limits.toDF(*Route._fields, "quota"), list(Route._fields))
+    routed = routed.withColumn("route", F.struct(*Route._fields))
+    queue = with_offset(routed, "route", F.xxhash64(F.lit(seed), "target", "node"), ["node"], F.lit(1), -F.col("gain"))
+    return queue.where(F.col("offset") < F.col("quota")).select("node", "target")
 
 
 def _fill(members: DataFrame, labels: DataFrame, capacity: list[int], seed: int) -> DataFrame:

@@ -4,8 +4,11 @@ from itertools import combinations
 
 import pyarrow.parquet as pq
 import pytest
+from hypothesis import given
+from hypothesis import strategies as st
 
 from tabvote.llm import queries
+from tabvote.llm.quotas import Route, quotas
 from tabvote.llm.sharding import plan_shards, with_shards, write_shards
 from tests.llm.corpora import corpus, numbered, odd_rows
 from tests.support import frame, read_table, rows_of
@@ -54,6 +57,41 @@ def test_repeated_rows_share_a_shard_even_beside_one_that_overflows(spark):
     assert [doc_id for doc_id, n in n_shards.items() if n > 1] == [-1]
 
 
+def test_a_corpus_that_was_loaded_twice_keeps_its_pairs(spark):
+    rows = plan_shards(corpus(spark, numbered([str(i % 1000) for i in range(2000)])), 40).collect()
+    assert_even_and_gapless(rows, 40)
+    assert len({(row.doc_id % 1000, row.shard) for row in rows}) == 1000
+
+
+def test_full_shards_trade_rows(spark):
+    chains = [(first + step, first + step + 1) for first in range(0, 600, 3) for step in range(2)]
+    links = frame(spark, "a long, b long", *chains)
+    rows = plan_shards(corpus(spark, numbered([str(i) for i in range(600)])), 4, links).collect()
+    assert_even_and_gapless(rows, 4)
+    shard = {row.doc_id: row.shard for row in rows}
+    assert sum(shard[a] != shard[b] for a, b in chains) < 0.1 * len(chains)
+
+
+def test_a_ring_of_moves_needs_no_room():
+    ring = {Route(0, 1, 1): 2, Route(1, 2, 1): 5, Route(2, 0, 1): 3}
+    assert quotas({Route(3, 0, 1): 9} | ring, [0] * 4) == dict.fromkeys(ring, 2)
+    two_for_one = {Route(0, 1, 2): 1, Route(1, 0, 1): 2}
+    assert quotas(two_for_one, [0, 0]) == two_for_one
+
+
+@given(
+    st.dictionaries(st.builds(Route, st.integers(0, 4), st.integers(0, 4), st.integers(1, 3)), st.integers(1, 50)),
+    st.lists(st.integers(-3, 9), min_size=5, max_size=5),
+)
+def test_quotas_overfill_no_shard(demand, room):
+    growth = Counter()
+    for route, nodes in quotas(demand, room).items():
+        assert 0 < nodes <= demand[route]
+        growth[route.target] += nodes * route.weight
+        growth[route.shard] -= nodes * route.weight
+    assert all(growth[shard] <= max(rows, 0) for shard, rows in enumerate(room))
+
+
 def test_odd_rows_are_written_once_each_in_slot_order(spark, tmp_path):
     docs = corpus(spark, odd_rows(), clashing=True)
     write_shards(with_shards(docs, plan_shards(docs, 3)), str(tmp_path / "shards"))
