@@ -8,6 +8,7 @@ No text is shuffled: Spark counts identifiers for the dictionary, and the scan i
 
 from __future__ import annotations
 
+import math
 import re
 from dataclasses import dataclass
 from typing import NamedTuple
@@ -32,8 +33,25 @@ SENSITIVE = r"(?i:passw|passphrase|pwd|secret|token|key|auth|bearer|credential|s
 # How widely used services begin their keys, which is context enough.
 KEY_PREFIX = r"(?:gh[pousr]_|github_pat_|glpat-|xox[abprs]-|[sr]k_live_|sk-|AIza|eyJ)"
 IDENTIFIER = r"[A-Z]?[a-z]{3,24}"
+# A piece of a string between its separators, and the pieces that read as words: "bucket2", "BUCKET", "getHTTPBucketId".
+PIECE = re.compile(r"[A-Za-z0-9]+")
+WORDS = re.compile(
+    r"(?:[A-Z]{1,15}|[A-Z]?[a-z]{1,15}+(?:(?:[A-Z][a-z])?[A-Z]{1,5}[a-z]{2,15}+)*+(?:[A-Z][a-z])?)[0-9]{0,3}"
+)
+# The alphabets that keys are written in, by their size. Any other string counts as base 64.
+ALPHABETS = {
+    10: r"[0-9]+",
+    16: r"[0-9A-F-]+|[0-9a-f-]+",
+    32: r"[A-Z2-7]+=*|[a-z2-7]+=*",
+    36: r"[A-Z0-9]+|[a-z0-9]+",
+    62: r"[A-Za-z0-9]+",
+}
 SPAN_TYPE = "array<struct<kind: string, start: long, end: long>>"
 COMPRESSION_LEVEL = 15
+# Two random keys hardly ever have so many characters in a row in common.
+SHARED_RUN = 8
+# Zstandard finds no matches in an input's last bytes, which would make a context look dearer without its candidate.
+TRAILER = bytes(16)
 
 
 @dataclass(frozen=True)
@@ -41,7 +59,8 @@ class Novelty:
     """When a string counts as a secret for being incompressible.
 
     It has ``min_length`` characters or more, starts at most ``reach`` characters after a sensitive word, and adds
-    ``min_bytes_per_char`` to the compressed size of the ``context`` characters on either side of it.
+    ``min_bytes_per_char`` to the compressed size of the ``context`` characters on either side of it. That figure is
+    for base 64, and shrinks with the bits that a character of a smaller alphabet can carry.
     """
 
     min_length: int = 16
@@ -49,6 +68,10 @@ class Novelty:
     context: int = 512
     min_bytes_per_char: float = 0.75
 
+    @property
+    def candidate(self) -> str:
+        return rf"[A-Za-z0-9+/_-]{{{self.min_length},}}={{0,2}}"
+
 
 class _Span(NamedTuple):
     kind: str
@@ -59,11 +82,12 @@ class _Span(NamedTuple):
 def identifier_dictionary(docs: DataFrame, max_identifiers: int = 4096) -> bytes:
     """The words that occur in most documents with a sensitive word, for priming the compressor.
 
-    Identifiers are split into runs of small letters, so that no key gets in by being copied often. The commonest
-    come last, where matches with them cost least.
+    Only identifiers that read as words count, split into runs of small letters, so that no key or part of one gets in
+    by being copied often. The commonest come last, where matches with them cost least.
     """
     text = whole_text()
-    words = F.array_distinct(F.regexp_extract_all(text, F.lit(IDENTIFIER), 0))
+    scrambled = rf"(?<![A-Za-z0-9])(?!{WORDS.pattern}(?![A-Za-z0-9]))(?!{IDENTIFIER}(?![A-Za-z0-9])){PIECE.pattern}"
+    words = F.array_distinct(F.regexp_extract_all(F.regexp_replace(text, scrambled, ""), F.lit(IDENTIFIER), 0))
     sensitive = docs.select(text).where(F.arrow_udf(_has_sensitive_word, "boolean")("text"))
     counts = sensitive.select(F.explode(words).alias("word")).groupBy("word").count().where(F.col("count") > 1)
     commonest = counts.orderBy(F.desc("count"), "word").take(max_identifiers)
@@ -118,18 +142,49 @@ def _scan_text(text: str, compressor: zstandard.ZstdCompressor, novelty: Novelty
     for span in spans:
         covered[span.start : span.end] = True
     sensitive = re.compile(SENSITIVE, re.ASCII)
-    for candidate in re.finditer(rf"[A-Za-z0-9+/_-]{{{novelty.min_length},}}={{0,2}}", text):
+    for candidate in re.finditer(novelty.candidate, text):
         start, end = candidate.span()
         is_sensitive = re.match(KEY_PREFIX, candidate[0]) or sensitive.search(text, start - novelty.reach, start)
         if covered[start:end].all() or not is_sensitive:
             continue
-        around = text[end : end + novelty.context] + text[max(start - novelty.context, 0) : start]
-        if _added_bytes(compressor, around, candidate[0]) >= novelty.min_bytes_per_char * (end - start):
+        if _is_novel(text, start, end, compressor, novelty):
             spans.append(_Span(NOVEL, start, end))
     return sorted(spans, key=lambda span: span.start)
 
 
-def _added_bytes(compressor: zstandard.ZstdCompressor, around: str, candidate: str) -> int:
-    """A key that is quoted twice is still a key, so its other occurrences are no part of its context."""
-    context = around.replace(candidate, "").encode()
-    return len(compressor.compress(context + candidate.encode())) - len(compressor.compress(context))
+def _is_novel(text: str, start: int, end: int, compressor: zstandard.ZstdCompressor, novelty: Novelty) -> bool:
+    """Whether a string costs about as much as a random one of its alphabet.
+
+    A short key can match its context's letter frequencies by luck. So a string that is mostly not words, and repeats
+    nothing of its context, is also measured against the dictionary alone.
+    """
+    candidate, context = text[start:end], _context(text, start, end, novelty)
+    alphabet = next((size for size, pattern in ALPHABETS.items() if re.fullmatch(pattern, candidate)), 64)
+
+    def adds_enough(known: str) -> bool:
+        before, after = (len(compressor.compress(part.encode() + TRAILER)) for part in (known, known + candidate))
+        return after - before >= novelty.min_bytes_per_char * math.log(alphabet, 64) * len(candidate)
+
+    if adds_enough(context):
+        return True
+    scrambled = sum(len(piece) for piece in PIECE.findall(candidate) if not WORDS.fullmatch(piece))
+    return 2 * scrambled > len(candidate) and not _shares_run(candidate, context) and adds_enough("")
+
+
+def _shares_run(string: str, other: str) -> bool:
+    return any(string[at : at + SHARED_RUN] in other for at in range(len(string) - SHARED_RUN + 1))
+
+
+def _context(text: str, start: int, end: int, novelty: Novelty) -> str:
+    """The text around a candidate, without what would make a key look ordinary.
+
+    A key that is quoted twice is still a key, so its other occurrences go. Other keys would teach the compressor its
+    alphabet, so long strings keep only their words and the pieces that the candidate partly repeats.
+    """
+    candidate = text[start:end]
+
+    def telling(piece: re.Match) -> str:
+        return piece[0] if WORDS.fullmatch(piece[0]) or _shares_run(piece[0], candidate) else ""
+
+    around = text[end : end + novelty.context] + text[max(start - novelty.context, 0) : start]
+    return re.sub(novelty.candidate, lambda other: PIECE.sub(telling, other[0]), around.replace(candidate, ""))
