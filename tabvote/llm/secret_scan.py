@@ -1,8 +1,9 @@
 """Finding credentials in text, by their shape and by how badly they compress.
 
-Three patterns find secrets of well-known shapes. Beyond those, every long string that follows a word such as "key" or
-"bearer" is a candidate. Zstandard is primed with the corpus's identifiers and given the text around the candidate,
-once without it and once with it. Names and paths repeat what it has seen and add few bytes; a random key does not.
+Three patterns find secrets of well-known shapes. Beyond those, every long string near a word such as "key" or "bearer"
+is a candidate, and so are the long strings that adjoin it. Zstandard is primed with the corpus's identifiers and given
+the text around the candidate, once without it and once with it. Names and paths repeat what it has seen and add few
+bytes; a random key does not.
 No text is shuffled: Spark counts identifiers for the dictionary, and the scan is a projection.
 """
 
@@ -10,7 +11,9 @@ from __future__ import annotations
 
 import math
 import re
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
+from itertools import pairwise
 from typing import NamedTuple
 
 import numpy as np
@@ -46,6 +49,13 @@ ALPHABETS = {
     36: r"[A-Z0-9]+|[a-z0-9]+",
     62: r"[A-Za-z0-9]+",
 }
+# A line break, also an escaped one, with the quotes, indentation and comment marks around it.
+BREAK = r"""[ \t"'+]*+(?:\\?[\r\n]|\\[rn])(?:[\s"'>#*]|\\[rn]|(?:\+|//) )*+"""
+# What lies between the parts of one secret, and between the strings of a list.
+JOINT = re.compile(rf"\.(?:([A-Za-z0-9_-]*)\.)?|{BREAK}")
+PUNCTUATION = re.compile(r"(?:\\[rnt]|[\W_])*+")
+# The short last line of a wrapped secret.
+LAST_LINE = re.compile(rf"""{BREAK}(?!---)([A-Za-z0-9+/_-]++=*+)(?=[ \t]*(?:[\r\n"']|\\[rn]|\Z))({BREAK}-----END)?""")
 SPAN_TYPE = "array<struct<kind: string, start: long, end: long>>"
 COMPRESSION_LEVEL = 15
 # Two random keys hardly ever have so many characters in a row in common.
@@ -58,9 +68,10 @@ TRAILER = bytes(16)
 class Novelty:
     """When a string counts as a secret for being incompressible.
 
-    It has ``min_length`` characters or more, starts at most ``reach`` characters after a sensitive word, and adds
-    ``min_bytes_per_char`` to the compressed size of the ``context`` characters on either side of it. That figure is
-    for base 64, and shrinks with the bits that a character of a smaller alphabet can carry.
+    It has ``min_length`` characters or more, and a sensitive word lies in it or at most ``reach`` characters before
+    or after it. Strings with only punctuation between them share such a word. It adds ``min_bytes_per_char`` to the
+    compressed size of the ``context`` characters on either side of it. That figure is for base 64, and shrinks with
+    the bits that a character of a smaller alphabet can carry.
     """
 
     min_length: int = 16
@@ -70,7 +81,8 @@ class Novelty:
 
     @property
     def candidate(self) -> str:
-        return rf"[A-Za-z0-9+/_-]{{{self.min_length},}}={{0,2}}"
+        """The pattern of a string that is long enough. The letter of an escaped line break doesn't start one."""
+        return rf"(?!(?<=\\)[rn])[A-Za-z0-9+/_-]{{{self.min_length},}}={{0,2}}"
 
 
 class _Span(NamedTuple):
@@ -100,8 +112,9 @@ def find_secrets(docs: DataFrame, dictionary: bytes, novelty: Novelty = Novelty(
     Positions are code points from 0, with the end excluded. The kinds are ``assign`` (the value that is assigned to
     a password, secret, token or API key), ``access`` (a cloud access key id), ``hex`` (a long hexadecimal string) and
     ``novel``. Spans of different kinds may overlap, and ties are in this order; a string that a pattern covers whole
-    is not also ``novel``. A null or empty text has no secrets. Only the text is read, so repeated rows get the same
-    spans and nulls elsewhere pass through. An empty table stays empty.
+    is not also ``novel``. A secret that runs over line breaks or dots has a span for each part. A null or empty text
+    has no secrets. Only the text is read, so repeated rows get the same spans and nulls elsewhere pass through. An
+    empty table stays empty.
     """
 
     def scan(column: pa.Array) -> pa.Array:
@@ -141,17 +154,88 @@ def _scan_text(text: str, compressor: zstandard.ZstdCompressor, novelty: Novelty
     covered = np.zeros(len(text), bool)
     for span in spans:
         covered[span.start : span.end] = True
-    sensitive = re.compile(SENSITIVE, re.ASCII)
-    for candidate in re.finditer(novelty.candidate, text):
-        start, end = candidate.span()
-        is_sensitive = re.match(KEY_PREFIX, candidate[0]) or sensitive.search(text, start - novelty.reach, start)
-        if covered[start:end].all() or not is_sensitive:
+    for adjoining in _runs(text, re.finditer(novelty.candidate, text), JOINT, PUNCTUATION):
+        if not _is_sensitive(text, adjoining, novelty):
             continue
-        if _is_novel(text, start, end, compressor, novelty):
-            spans.append(_Span(NOVEL, start, end))
+        for parts in _runs(text, adjoining, JOINT):
+            found = _secret_parts(text, parts, compressor, novelty)
+            spans += [_Span(NOVEL, start, end) for start, end in found if not covered[start:end].all()]
     return sorted(spans, key=lambda span: span.start)
 
 
+def _runs(text: str, candidates: Iterable[re.Match], *gaps: re.Pattern) -> Iterator[list[re.Match]]:
+    """Groups the candidates that have nothing but one of the ``gaps`` between them."""
+    run = []
+    for candidate in candidates:
+        if run and not any(gap.fullmatch(text, run[-1].end(), candidate.start()) for gap in gaps):
+            yield run
+            run = []
+        run.append(candidate)
+    if run:
+        yield run
+
+
+def _mentions_secret(text: str, start: int, end: int) -> bool:
+    return bool(re.compile(SENSITIVE, re.ASCII).search(text, start, end))
+
+
+def _is_announced(text: str, candidate: re.Match, novelty: Novelty) -> bool:
+    start = candidate.start()
+    return bool(re.match(KEY_PREFIX, candidate[0])) or _mentions_secret(text, start - novelty.reach, start)
+
+
+def _is_sensitive(text: str, run: list[re.Match], novelty: Novelty) -> bool:
+    """Long encoded data spells "key" somewhere by chance, so far from a run's ends only words count."""
+    _, end = _last_line(text, run[-1].end(), novelty) or run[-1].span()
+    if any(_mentions_secret(text, edge - novelty.reach, edge + novelty.reach) for edge in (run[0].start(), end)):
+        return True
+    words = " ".join(filter(WORDS.fullmatch, PIECE.findall(text, run[0].start(), end)))
+    return _mentions_secret(words, 0, len(words)) or any(re.match(KEY_PREFIX, part[0]) for part in run)
+
+
+def _secret_parts(
+    text: str, parts: list[re.Match], compressor: zstandard.ZstdCompressor, novelty: Novelty
+) -> Iterator[tuple[int, int]]:
+    """The secrets among joined candidates. One novel part gives the others away, even a header that compresses well.
+
+    A part that consists of words is judged by itself, and only where it is announced as a secret.
+    """
+
+    def is_novel(start: int, end: int) -> bool:
+        return end - start >= novelty.min_length and _is_novel(text, start, end, compressor, novelty)
+
+    cores = {part.span(): core for part in parts if (core := _core(text, *part.span()))}
+    is_secret = any(is_novel(*span) for whole, core in cores.items() for span in {whole, core})
+    for part in parts:
+        if part.span() in cores:
+            if is_secret:
+                yield part.span()
+        elif (is_secret or _is_announced(text, part, novelty)) and is_novel(*part.span()):
+            yield part.span()
+    if is_secret:
+        joints = (JOINT.fullmatch(text, left.end(), right.start()) for left, right in pairwise(parts))
+        yield from (joint.span(1) for joint in joints if joint[1])
+        if last_line := _last_line(text, parts[-1].end(), novelty):
+            yield last_line
+
+
+def _core(text: str, start: int, end: int) -> tuple[int, int] | None:
+    """A candidate without the words at its ends, which would water a key down. None if it is all words."""
+    pieces = [piece for piece in PIECE.finditer(text, start, end) if not WORDS.fullmatch(piece[0])]
+    return (pieces[0].start(), pieces[-1].end()) if pieces else None
+
+
+def _last_line(text: str, end: int, novelty: Novelty) -> tuple[int, int] | None:
+    """The rest of a wrapped string that is too short to be a candidate, unless it is just a word on the next line."""
+    line = LAST_LINE.match(text, end)
+    if line and not re.match(novelty.candidate, line[1]):
+        is_padded = line[1].endswith("=") and len(line[1]) % 4 == 0
+        is_assignment = line[1].endswith("=") and re.match(r"""["'][A-Za-z0-9]""", text[line.end(1) : line.end(1) + 2])
+        if line[2] or not is_assignment and (is_padded or _core(text, *line.span(1))):
+            return line.span(1)
+    return None
+
+
 def _is_novel(text: str, start: int, end: int, compressor: zstandard.ZstdCompressor, novelty: Novelty) -> bool:
     """Whether a string costs about as much as a random one of its alphabet.
 
