@@ -8,6 +8,7 @@ so what the markup itself declares as such is left out as well.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -29,17 +30,21 @@ OUTLINE_SCHEMA = (
 
 @dataclass(frozen=True)
 class Recurrence:
-    """A subtree recurs if it is on at least ``pages`` different pages of a host, and on that ``share`` of them."""
+    """A subtree recurs if it is on at least ``pages`` different pages of a host, and on that ``share`` of them.
+
+    From ``enough_pages`` on the share doesn't matter, since a large host has many sections with their own furniture.
+    """
 
     pages: int
     share: float
+    enough_pages: float = math.inf
 
     def holds(self, pages: Column, host_pages: Column) -> Column:
-        return (pages >= self.pages) & (pages >= self.share * host_pages)
+        return (pages >= self.pages) & ((pages >= self.share * host_pages) | (pages >= self.enough_pages))
 
 
 def extract_main_text(
-    pages: DataFrame, anywhere: Recurrence = Recurrence(3, 0.1), in_article: Recurrence = Recurrence(5, 0.8)
+    pages: DataFrame, anywhere: Recurrence = Recurrence(3, 0.1, 30), in_article: Recurrence = Recurrence(5, 0.8)
 ) -> DataFrame:
     """For each row of ``page_id``, ``url`` and ``html``: the first two, ``text`` and ``n_template_blocks``.
 
@@ -59,7 +64,8 @@ def extract_main_text(
     labels = {"host": F.nullif(F.lower(F.regexp_extract("url", HOST, 1)), F.lit("")), "content": F.xxhash64("blocks")}
     outlines = staged(raw.mapInArrow(_outlines, OUTLINE_SCHEMA).withColumns(labels), "page-outlines")
     templates = staged(_templates(outlines, anywhere, in_article), "site-templates")
-    rows = lookup_join(outlines, templates, ["host"])
+    outlines = outlines.withColumn("outline", F.xxhash64("host", "subtrees.hash"))
+    rows = lookup_join(outlines, staged(_templates_by_outline(outlines, templates), "page-templates"), ["outline"])
 
     recurring = F.filter("subtrees", lambda subtree: F.array_contains("template", subtree["hash"]))
     deleted = F.flatten(F.transform(recurring, lambda subtree: F.sequence(subtree["first"], subtree["last"])))
@@ -70,7 +76,7 @@ def extract_main_text(
 
 
 def _templates(outlines: DataFrame, anywhere: Recurrence, in_article: Recurrence) -> DataFrame:
-    """The hashes of each host's ``template``. There are at most an average page's subtrees divided by the share."""
+    """The ``host`` and ``hash`` of every subtree that recurs. A host may have any number of them."""
     hosted = outlines.where(F.isnotnull("host") & (F.size("subtrees") > 0))
     hosts = hosted.groupBy("host").agg(F.count_distinct("content").alias("host_pages"))
     subtrees = hosted.select("host", "content", F.inline("subtrees"))
@@ -80,7 +86,14 @@ def _templates(outlines: DataFrame, anywhere: Recurrence, in_article: Recurrence
     counts = with_summary(counts.where(F.col("pages") >= min(anywhere.pages, in_article.pages)), hosts, "host")
     sizes = F.col("pages"), F.col("host_pages")
     recurs = F.when(F.col("in_article"), in_article.holds(*sizes)).otherwise(anywhere.holds(*sizes))
-    return counts.where(recurs).groupBy("host").agg(F.collect_list("hash").alias("template"))
+    return counts.where(recurs).select("host", "hash")
+
+
+def _templates_by_outline(outlines: DataFrame, templates: DataFrame) -> DataFrame:
+    """The hashes of the ``template`` in each ``outline`` that has one, so no list is longer than a page's subtrees."""
+    subtrees = outlines.select("outline", "host", F.explode("subtrees.hash").alias("hash"))
+    recurring = subtrees.join(templates, ["host", "hash"], "left_semi")
+    return recurring.groupBy("outline").agg(F.collect_set("hash").alias("template"))
 
 
 def _outlines(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -79,6 +79,15 @@ def test_each_of_a_hosts_layouts_loses_its_template_but_not_its_shared_quotes(sp
     assert [row[2] for row in sorted(extracted(spark, pages))] == [body.replace("<p>", " ") for body in bodies]
 
 
+def test_a_host_with_many_sections_loses_each_sections_banner(spark, as_if_large):
+    bodies = [f"{prose(30, number)}{'<p>A popular quote.' * (number % 2)}" for number in range(1200)]
+    pages = [
+        (at, "//a.example", f"<div>Banner of section {at % 12}</div><div><p>{body}</div><div>Small print</div>")
+        for at, body in enumerate(bodies)
+    ]
+    assert [row[2] for row in sorted(extracted(spark, pages))] == [body.replace("<p>", " ") for body in bodies]
+
+
 def test_odd_rows(spark):
     long = prose(200_000, 1)
     pages = [(1, "u", None), (2, "", ""), (None, None, "plain"), *[(3, "u", "<p>x")] * 5, (3, "::", f"<p>{long}")]
