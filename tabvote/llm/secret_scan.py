@@ -106,7 +106,9 @@ def identifier_dictionary(docs: DataFrame, max_identifiers: int = 4096) -> bytes
     return "_".join(row.word for row in reversed(commonest)).encode()
 
 
-def find_secrets(docs: DataFrame, dictionary: bytes, novelty: Novelty = Novelty()) -> DataFrame:
+def find_secrets(
+    docs: DataFrame, dictionary: bytes, novelty: Novelty = Novelty(), whole_matches: bool = False
+) -> DataFrame:
     """Adds ``secrets`` to every row, in place of a column of that name: (``kind``, ``start``, ``end``) by start.
 
     Positions are code points from 0, with the end excluded. The kinds are ``assign`` (the value that is assigned to
@@ -115,6 +117,9 @@ def find_secrets(docs: DataFrame, dictionary: bytes, novelty: Novelty = Novelty(
     is not also ``novel``. A secret that runs over line breaks or dots has a span for each part. A null or empty text
     has no secrets. Only the text is read, so repeated rows get the same spans and nulls elsewhere pass through. An
     empty table stays empty.
+
+    With ``whole_matches``, an ``assign`` span starts at the name that is assigned to, as a report wants it. The value
+    alone is what masking wants.
     """
 
     def scan(column: pa.Array) -> pa.Array:
@@ -123,7 +128,7 @@ def find_secrets(docs: DataFrame, dictionary: bytes, novelty: Novelty = Novelty(
         anything = "|".join([SENSITIVE, KEY_PREFIX, *(pattern for pattern, _ in PATTERNS.values())])
         spans = [[]] * len(column)
         for row in np.flatnonzero(pc.match_substring_regex(column, anything).to_numpy(zero_copy_only=False)):
-            spans[row] = _scan_text(column[row].as_py(), compressor, novelty)
+            spans[row] = _scan_text(column[row].as_py(), compressor, novelty, whole_matches)
         return pa.array(spans, pa.list_(pa.struct({"kind": pa.string(), "start": pa.int64(), "end": pa.int64()})))
 
     return docs.withColumn("secrets", F.arrow_udf(scan, SPAN_TYPE)(whole_text()))
@@ -144,9 +149,9 @@ def _has_sensitive_word(column: pa.Array) -> pa.Array:
     return pc.match_substring_regex(column, SENSITIVE)
 
 
-def _scan_text(text: str, compressor: zstandard.ZstdCompressor, novelty: Novelty) -> list[_Span]:
+def _scan_text(text: str, compressor: zstandard.ZstdCompressor, novelty: Novelty, whole_matches: bool) -> list[_Span]:
     spans = [
-        _Span(kind, *match.span(match.lastindex))
+        _Span(kind, *match.span(0 if whole_matches else match.lastindex))
         for kind, (pattern, min_length) in PATTERNS.items()
         for match in re.finditer(pattern, text, re.ASCII)
         if len(match[match.lastindex]) >= min_length
