@@ -2,6 +2,7 @@
 
 Rows are dealt to ``shards`` by a hash of their id. In one Spark job, every shard takes up to about ``sync_steps`` AdamW
 steps on its next block of rows; the weights and moments are then averaged, and the next job carries on from there.
+On a large table, each shard trains several replicas of a narrow network at once, each on batches of its own.
 All randomness derives from the seed, the epoch and the block, so the result is the same on any number of cores, and a
 retried task or a resumed fit repeats exactly what it did before.
 """
@@ -35,6 +36,13 @@ logger = logging.getLogger(__name__)
 PATIENCE = 5
 # Every task receives the weights and both of their moments.
 MAX_WEIGHTS = 50_000_000
+MIN_SHARDS = 4
+# Every job waits for its last task, and this many tasks divide evenly over most numbers of cores.
+SHARD_MULTIPLE = 12
+# The number of replicas grows as this power of the rows. It is below 1, so that successive steps grow with them too.
+REPLICA_GROWTH = 0.85
+# A task's replicas have about this many rows in a step, and weights, at most. More would not stay in the cache.
+STEP_ROWS, STEP_WEIGHTS = 768, 100_000
 
 
 class ImpossibleShapeError(ValueError):
@@ -45,8 +53,9 @@ class ImpossibleShapeError(ValueError):
 class TransformerParams:
     """``embed_dim`` is the width of a token, and the feed-forward layers are ``ff_dim_factor`` times as wide.
 
-    ``shards`` is the number of tasks that train side by side, so raise it with the data and the cluster; 1 is plain
-    mini-batch training. They are averaged after about ``sync_steps`` steps each, and at the end of every epoch.
+    ``shards`` is the number of tasks that each train one replica side by side; 1 is plain mini-batch training. Left
+    out, tasks and replicas follow the number of rows, as ``spread_for`` says. The replicas are averaged after about
+    ``sync_steps`` steps each, and at the end of every epoch.
     """
 
     embed_dim: int = 192
@@ -58,11 +67,13 @@ class TransformerParams:
     dropout: float = 0.1
     batch_size: int = 32
     epochs: int = 30
-    shards: int = 4
+    shards: int | None = None
     sync_steps: int = 1024
 
     def __post_init__(self):
-        require_counts(self, "shards", "sync_steps")
+        if self.shards is not None:
+            require_counts(self, "shards")
+        require_counts(self, "sync_steps")
         require_counts(self, "embed_dim", "num_heads", "ff_dim_factor", "num_layers", "batch_size", "epochs")
         if self.embed_dim % self.num_heads:
             raise ImpossibleShapeError(f"a width of {self.embed_dim} cannot be split into {self.num_heads} heads")
@@ -80,6 +91,13 @@ class Epoch(NamedTuple):
     val_accuracy: float | None = None
 
 
+class Spread(NamedTuple):
+    """How many tasks train side by side, and how many replicas of the network each of them trains."""
+
+    shards: int
+    replicas: int
+
+
 class _Progress(NamedTuple):
     """Everything that an epoch hands to the next. ``state`` holds the weights and their two AdamW moments."""
 
@@ -135,13 +153,29 @@ def ft_fit_early_stop(
     return ft_fit(split.train, params, seed, checkpoints, split.holdout, patience)
 
 
+def spread_for(params: TransformerParams, rows: int, weights: int) -> Spread:
+    """Spreads a fit as far as its rows allow, whatever the cluster.
+
+    There are more than ``MIN_SHARDS`` replicas only where each still gets over ``sync_steps`` batches in an epoch.
+    """
+    if params.shards:
+        return Spread(params.shards, 1)
+    wanted = int((rows / (params.sync_steps * params.batch_size)) ** REPLICA_GROWTH)
+    if wanted < SHARD_MULTIPLE:
+        return Spread(max(wanted, MIN_SHARDS), 1)
+    room = max(min(STEP_ROWS // params.batch_size, STEP_WEIGHTS // weights), 1)
+    shards = SHARD_MULTIPLE * math.ceil(wanted // SHARD_MULTIPLE / room)
+    return Spread(shards, min(round(wanted / shards), room))
+
+
 def _run_epoch(
     train: Examples, architecture: Architecture, params: TransformerParams, progress: _Progress, seed: tuple[int, ...]
 ) -> tuple[np.ndarray, float, int, float]:
     """Returns the averaged state and step count, the rows visited and their mean loss."""
-    shards = train.sharded(params.shards, params.sync_steps * params.batch_size)
+    n_shards, replicas = spread_for(params, train.size, progress.state.shape[1])
+    shards = train.sharded(n_shards, replicas * params.sync_steps * params.batch_size)
     state, steps, rows, loss = progress.state, progress.steps, 0, 0.0
-    dropout, settings = params.dropout, (params.batch_size, params.lr, params.weight_decay)
+    dropout, settings = params.dropout, (params.batch_size, params.lr, params.weight_decay, replicas)
 
     def train_locally(block: Block) -> np.ndarray:
         own = state.copy()

@@ -10,7 +10,13 @@ from tabvote.kernels.blocks import Block, Layout, cross_entropy, sigmoid
 from tabvote.kernels.network import Architecture, Network, train_block
 from tabvote.models.examples import Examples, split_examples
 from tabvote.models.transformer import TransformerModel
-from tabvote.models.transformer_training import ImpossibleShapeError, TransformerParams, ft_fit, ft_fit_early_stop
+from tabvote.models.transformer_training import (
+    ImpossibleShapeError,
+    TransformerParams,
+    ft_fit,
+    ft_fit_early_stop,
+    spread_for,
+)
 from tabvote.operators.metrics import accuracy
 from tabvote.plans import training
 from tabvote.plans.passengers import SPEC, Inputs
@@ -68,6 +74,38 @@ def test_steps_follow_adamw(weights, block):
     assert state[0] == pytest.approx(expected, abs=1e-8)
 
 
+def repeated(block: Block, times: int) -> Block:
+    numbers = np.random.default_rng(4).normal(size=(len(block.numbers), times * block.rows))
+    return block._replace(numbers=numbers, codes=np.tile(block.codes, times), labels=np.tile(block.labels, times))
+
+
+def test_replicas_step_as_separate_networks_and_their_average_takes_the_rest(weights, block):
+    block = repeated(block, 3)
+
+    def step(start: np.ndarray, steps: int, rows: np.ndarray) -> tuple[np.ndarray, float]:
+        state, part = start.copy(), Block(block.layout, *(values[..., rows] for values in block[1:4]), ())
+        network = Network(ARCHITECTURE, state[0], 0.0, np.random.default_rng(0))
+        return state, len(rows) * train_block(network, state[1:], steps, part, 5, 0.01, 0.5)[0]
+
+    state, order = np.stack([weights, 0 * weights, 0 * weights]), np.random.default_rng(3).permutation(18)
+    states, losses = zip(*(step(state, 0, rows) for rows in np.split(order[:15], 3)))
+    expected, last_loss = step(np.mean(states, axis=0), 1, order[15:])
+    network = Network(ARCHITECTURE, state[0], 0.0, np.random.default_rng(3))
+    reported = train_block(network, state[1:], 0, block, 5, 0.01, 0.5, replicas=3)
+    assert reported == pytest.approx(((sum(losses) + last_loss) / 18, 2))
+    assert state == pytest.approx(expected, abs=1e-8)
+
+
+def test_tasks_replicas_and_steps_all_grow_with_a_large_table():
+    sizes = [10**power for power in range(5, 10)]
+    spreads = [spread_for(PARAMS, rows, 3000) for rows in sizes]
+    assert spreads[:3] == [(4, 1), (12, 2), (12, 11)]
+    assert 12 < spreads[3].shards < spreads[4].shards
+    assert (np.diff([rows / math.prod(spread) for rows, spread in zip(sizes, spreads)]) > 0).all()
+    assert spread_for(PARAMS, 10**7, 1_000_000) == (120, 1)
+    assert spread_for(replace(PARAMS, shards=2), 10**7, 3000) == (2, 1)
+
+
 def test_the_weights_do_not_depend_on_the_number_of_cores(labelled, monkeypatch):
     def logits(cores: int) -> list[tuple]:
         monkeypatch.setattr(SparkContext, "defaultParallelism", cores)
