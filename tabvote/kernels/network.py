@@ -21,6 +21,8 @@ ADAM_BETAS = (0.9, 0.999)
 ADAM_EPSILON = 1e-8
 # Rows are scored in parts of about this many inner activations per token, which stay in the cache.
 SCORING_ENTRIES = 8_192
+# A network of one block with at most this many embeddings attends to them directly, given at least as many rows.
+FEW_EMBEDDINGS = 64
 # The C allocator gives freed memory back to the system beyond twice the largest array that it has seen freed, so each
 # batch would fault its activations' pages in anew. Freeing one untouched array of this size makes it keep them.
 RETAINED_BYTES = 30 << 20
@@ -39,6 +41,12 @@ class Architecture(NamedTuple):
     inner_width: int
     blocks: int
 
+    def token_of_embeddings(self) -> np.ndarray:
+        """The token that each leading vector of the weights goes into: categories, summary, and two per number."""
+        numbers = list(range(1, 1 + self.numeric))
+        sizes = enumerate(self.categories.values(), 1 + self.numeric)
+        return np.array([*(token for token, size in sizes for _ in range(size)), 0, *numbers, *numbers])
+
     def shapes(self) -> dict[str, tuple[int, ...]]:
         """Every tensor's shape, in the order in which the tensors lie in a flat weight vector."""
         width, inner = self.width, self.inner_width
@@ -66,6 +74,7 @@ class Network:
         np.empty(RETAINED_BYTES, np.uint8)
         self._w = architecture.tensors(weights)
         self._below, self._density = (table.astype(weights.dtype, copy=False) for table in (_BELOW, _DENSITY))
+        self._token_of = architecture.token_of_embeddings()
         if random:
             self.gradient = np.zeros_like(weights)
             self._g = architecture.tensors(self.gradient)
@@ -100,18 +109,24 @@ class Network:
 
     def _encode(self, numbers, categories):
         """The final state of the summary token, and the backward functions that lead to it."""
+        rows = math.prod(self.weights.shape[:-1]) * numbers.shape[-1]
+        if self.architecture.blocks == 1 and len(self._token_of) <= FEW_EMBEDDINGS <= rows:
+            return self._finish_block("block0", *self._attend_to_embeddings("block0", numbers, categories))
         x, backward = self._tokenize(numbers, categories)
         tape = [backward]
         for number in range(self.architecture.blocks):
             name, is_last = f"block{number}", number == self.architecture.blocks - 1
             # Only the summary token is read in the end, so the last block updates no other.
-            x, attend = self._attend(name, x, 1 if is_last else x.shape[-2])
-            x, first_norm = self._norm(f"{name}.norm1", x)
-            x, feed_forward = self._feed_forward(name, x)
-            x, second_norm = self._norm(f"{name}.norm2", x)
-            tape += [attend, first_norm, feed_forward, second_norm]
+            x, steps = self._finish_block(name, *self._attend(name, x, 1 if is_last else x.shape[-2]))
+            tape += steps
         return x, tape
 
+    def _finish_block(self, name, x, attend):
+        x, first_norm = self._norm(f"{name}.norm1", x)
+        x, feed_forward = self._feed_forward(name, x)
+        x, second_norm = self._norm(f"{name}.norm2", x)
+        return x, [attend, first_norm, feed_forward, second_norm]
+
     def _tokenize(self, numbers, categories):
         w, width, first_category = self._w, self.architecture.width, 1 + numbers.shape[-2]
         replicas, size = self.weights.shape[:-1], width * sum(self.architecture.categories.values())
@@ -143,19 +158,14 @@ class Network:
         v, value = self._dense(f"{name}.v", x)
         q *= scale
         q, k, v = q.reshape(by_head), k.reshape(by_head), v.reshape(by_head)
-        shares = np.einsum("...cqr,...ckr->...qkr", q, k)
-        shares -= shares.max(-2, keepdims=True)
-        np.exp(shares, out=shares)
-        shares /= shares.sum(-2, keepdims=True)
-        kept_shares, _ = self._drop(shares)
+        kept_shares, share_out = self._share_out(np.einsum("...cqr,...ckr->...qkr", q, k))
         mixed = np.einsum("...qkr,...ckr->...cqr", kept_shares, v).reshape(own.shape)
         gathered, output = self._dense(f"{name}.out", mixed)
         gathered, keep = self._drop(gathered)
 
         def backward(d):
             d_mixed = output(d * keep).reshape(by_head)
-            d_scores = np.einsum("...cqr,...ckr->...qkr", d_mixed, v) * kept_shares
-            d_scores -= shares * d_scores.sum(-2, keepdims=True)
+            d_scores = share_out(np.einsum("...cqr,...ckr->...qkr", d_mixed, v))
             d_x = value(np.einsum("...qkr,...cqr->...ckr", kept_shares, d_mixed))
             d_x += key(np.einsum("...qkr,...cqr->...ckr", d_scores, q))
             d_x[..., :updated_tokens, :] += d + query(np.einsum("...qkr,...ckr->...cqr", d_scores, k) * scale)
@@ -163,6 +173,62 @@ class Network:
 
         return own + gathered, backward
 
+    def _attend_to_embeddings(self, name, numbers, categories):
+        """What ``_tokenize`` and ``_attend`` make of the summary token, without building any row's tokens.
+
+        A token is a blend of embeddings whose portions add up to 1; a number blends its tokens for 1 and for 0. Its key
+        and value are the same blend of theirs, so those are worked out once for all rows.
+        """
+        (*replicas, numeric, rows), width, size = numbers.shape, self.architecture.width, len(self._token_of)
+        heads, summary = self.architecture.heads, size - 2 * numeric - 1
+        at_one, at_zero = np.s_[..., summary + 1 : size - numeric, :], np.s_[..., size - numeric :, :]
+        table = self.weights[..., : size * width].reshape(*replicas, size, width).copy()
+        table[at_one] += table[at_zero]
+        blend = np.zeros((*replicas, size, rows), numbers.dtype)
+        np.put_along_axis(blend, categories, 1, axis=-2)
+        blend[..., summary, :], blend[at_one], blend[at_zero] = 1, numbers, 1 - numbers
+        members = np.eye(1 + numeric + categories.shape[-2], dtype=numbers.dtype).take(self._token_of, -1)
+
+        x, by_head = table.mT[..., None, :], (*replicas, heads, width // heads, -1)
+        own, scale = x[..., summary : summary + 1], (width // heads) ** -0.5
+        q, query = self._dense(f"{name}.q", own)
+        k, key = self._dense(f"{name}.k", x)
+        v, value = self._dense(f"{name}.v", x)
+        q, k, v = q.reshape(by_head) * scale, k.reshape(by_head), v.reshape(by_head)
+        scores = ((q.mT @ k * members).reshape(*replicas, -1, size) @ blend).reshape(*replicas, heads, -1, rows)
+        shares, share_out = self._share_out(scores)
+        portions = shares.take(self._token_of, -2)
+        portions *= blend[..., None, :, :]
+        gathered, output = self._dense(f"{name}.out", (v @ portions).reshape(*replicas, width, 1, rows))
+        gathered, keep = self._drop(gathered)
+
+        def backward(d):
+            d_mixed = output(d * keep).reshape(by_head)
+            d_scores = share_out(members @ (v.mT @ d_mixed * blend[..., None, :, :]))
+            d_scores = (d_scores.reshape(*replicas, -1, rows) @ blend.mT).reshape(*replicas, heads, -1, size)
+            d_scores = np.einsum("...te,te->...e", d_scores, members)[..., None, :]
+            d_x = value(d_mixed @ portions.mT) + key(q * d_scores)
+            d_x[..., summary] += np.einsum("...r->...", d) + query(k @ d_scores.mT * scale)[..., 0]
+            d_table = d_x[..., 0, :].mT
+            d_table[at_zero] += d_table[at_one]
+            self.gradient[..., : size * width] = d_table.reshape(*replicas, -1)
+
+        return own + gathered, backward
+
+    def _share_out(self, scores):
+        """The softmax over the tokens, with dropout. It is worked out in the place of ``scores``."""
+        scores -= scores.max(-2, keepdims=True)
+        shares = np.exp(scores, out=scores)
+        shares /= shares.sum(-2, keepdims=True)
+        kept, _ = self._drop(shares)
+
+        def backward(d):
+            d *= kept
+            d -= shares * d.sum(-2, keepdims=True)
+            return d
+
+        return kept, backward
+
     def _feed_forward(self, name, x):
         inner, widen = self._dense(f"{name}.ff1", x)
         below, density = self._normal(inner)

@@ -96,6 +96,27 @@ def test_replicas_step_as_separate_networks_and_their_average_takes_the_rest(wei
     assert state == pytest.approx(expected, abs=1e-8)
 
 
+@pytest.mark.parametrize("replicas", [(), (3,)])
+@pytest.mark.parametrize("features", [{}, {"numeric": 0}, {"categories": {}}])
+def test_a_single_block_gives_the_same_logits_and_gradients_without_building_tokens(monkeypatch, features, replicas):
+    architecture, random = ARCHITECTURE._replace(blocks=1, **features), np.random.default_rng(5)
+    weights = random.normal(0, 0.7, (*replicas, sum(map(math.prod, architecture.shapes().values()))))
+    numbers, d_logits = random.normal(size=(*replicas, architecture.numeric, 70)), random.normal(size=(*replicas, 70))
+    categories = (random.integers(0, 2, (*replicas, 2, 70)) + [[0], [3]])[..., : len(architecture.categories), :]
+
+    def logits_and_gradient() -> np.ndarray:
+        network = Network(architecture, weights, 0.3, np.random.default_rng(2))
+        logits, backward = network.logits(numbers, categories)
+        backward(d_logits)
+        return np.concatenate([logits, network.gradient], axis=-1)
+
+    with monkeypatch.context() as patch:
+        patch.setattr("tabvote.kernels.network.FEW_EMBEDDINGS", 0)
+        expected = logits_and_gradient()
+    monkeypatch.delattr(Network, "_tokenize")
+    assert logits_and_gradient() == pytest.approx(expected, abs=1e-10)
+
+
 def test_tasks_replicas_and_steps_all_grow_with_a_large_table():
     sizes = [10**power for power in range(5, 10)]
     spreads = [spread_for(PARAMS, rows, 3000) for rows in sizes]
