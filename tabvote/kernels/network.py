@@ -20,7 +20,7 @@ NORM_EPSILON = 1e-5
 ADAM_BETAS = (0.9, 0.999)
 ADAM_EPSILON = 1e-8
 # Rows are scored in parts of about this many inner activations per token, which stay in the cache.
-SCORING_ENTRIES = 8_192
+SCORING_ENTRIES = 24_576
 # A network of one block with at most this many embeddings attends to them directly, given at least as many rows.
 FEW_EMBEDDINGS = 64
 # The C allocator gives freed memory back to the system beyond twice the largest array that it has seen freed, so each
@@ -235,7 +235,7 @@ class Network:
         activated, keep_inner = self._drop(inner * below)
         result, narrow = self._dense(f"{name}.ff2", activated)
         result, keep = self._drop(result)
-        return x + result, lambda d: d + widen(narrow(d * keep) * keep_inner * (below + inner * density))
+        return x + result, lambda d: d + widen(narrow(d * keep) * keep_inner * (below + inner * density()))
 
     def _dense(self, name, x):
         weight, inputs = self._w[f"{name}.weight"], x.reshape(*x.shape[:-2], -1)
@@ -267,13 +267,22 @@ class Network:
         return y, backward
 
     def _normal(self, x):
-        """The standard normal probability below ``x``, and the density at ``x``."""
-        x = x.clip(-GRID_LIMIT, GRID_LIMIT)
-        steps = np.rint(x * GRID_STEPS_PER_UNIT)
-        point, index = steps / GRID_STEPS_PER_UNIT, (steps + GRID_LIMIT * GRID_STEPS_PER_UNIT).astype(np.intp)
-        gap, density = x - point, self._density.take(index, mode="clip")
-        fall = density * point * gap
-        return self._below.take(index, mode="clip") + gap * (density - 0.5 * fall), density - fall
+        """The standard normal probability below ``x``, and a function that gives the density at ``x``."""
+        gap = x.clip(-GRID_LIMIT, GRID_LIMIT)
+        # Beside this number, a float's last bit is one grid step. Adding it rounds to the grid and shows the index.
+        rounder = x.dtype.type(1.5 * 2 ** np.finfo(x.dtype).nmant / GRID_STEPS_PER_UNIT)
+        point, bits = gap + rounder, f"i{x.itemsize}"
+        index = (point.view(bits) - (rounder - GRID_LIMIT).view(bits)).astype(np.intp, copy=False)
+        point -= rounder
+        gap -= point
+        density = self._density.take(index, mode="clip")
+        fall = np.multiply(density, point, out=point)
+        fall *= gap
+        below = fall * -0.5
+        below += density
+        below *= gap
+        below += self._below.take(index, mode="clip", out=gap)
+        return below, lambda: density - fall
 
     def _drop(self, x):
         """Dropout's result and its factors, which are 0 or the inverse of the share that is kept."""

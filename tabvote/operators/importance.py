@@ -11,23 +11,45 @@ from pyspark.sql import functions as F
 from tabvote.sources.files import materialize
 from tabvote.sources.small import local_frame
 
+ROWS_PER_TASK = 100_000
+
 
 def with_swapped_features(df: DataFrame, id: str, features: Sequence[str]) -> DataFrame:
-    """Every row once as it is, and once for each feature with that value taken from another row.
+    """Every row once as it is, and once for each feature that changes when its value is taken from another row.
 
-    ``feature`` names what was swapped, or is null. The other row lies half the table further on in the order of
-    ``id``, counting round at the end, so every value is used once and nothing is left to chance.
+    ``swaps`` lists the swaps that give such a row. A row as it is stands for null, which is no swap, and for all the
+    features in which the other row equals it, so it has to be scored only once. The other row lies half the table
+    further on in the order of ``id``, counting round at the end, so every value is used once and nothing is left to
+    chance.
     """
     numbered, size = _numbered(df, id)
     taker = F.pmod(F.col("_number") - size // 2, F.lit(max(size, 1)))
     donors = numbered.select(taker.alias("_number"), F.struct(*features).alias("_donor"))
     # Each row is about to be multiplied and scored, so the join's partitions must not be merged for being small.
-    partitions = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    partitions = max(int(df.sparkSession.conf.get("spark.sql.shuffle.partitions")), size // ROWS_PER_TASK)
     paired = numbered.repartition(partitions, "_number").join(donors, "_number")
-    variants = paired.withColumn("feature", F.explode(F.lit([None, *features])))
-    feature, donor = F.col("feature"), F.col("_donor")
-    swapped = {name: F.when(feature == name, donor[name]).otherwise(F.col(name)) for name in features}
-    return variants.withColumns(swapped).select(*df.columns, "feature")
+    donor, swapped_name = F.col("_donor"), F.col("swaps")[0]
+    changes = {name: ~donor[name].eqNullSafe(F.col(name)) for name in features}
+    unchanged = F.array_compact(F.array(*(F.when(~change, name) for name, change in changes.items())))
+    as_it_is = F.concat(F.array(F.lit(None).cast("string")), unchanged)
+    swaps = F.array(as_it_is, *(F.when(change, F.lit([name])) for name, change in changes.items()))
+    variants = paired.withColumn("swaps", F.explode(F.array_compact(swaps)))
+    swapped = {name: F.when(swapped_name == name, donor[name]).otherwise(F.col(name)) for name in features}
+    return variants.withColumns(swapped).select(*df.columns, "swaps")
+
+
+def totals_by_feature(measures: DataFrame, by: Sequence[str]) -> DataFrame:
+    """Turns accuracy and log loss per ``swaps`` into those per ``feature``, which is null for no swap."""
+    rows = F.sum("scored_rows")
+    return (
+        measures.withColumn("feature", F.explode("swaps"))
+        .groupBy(*by, "feature")
+        .agg(
+            rows.alias("scored_rows"),
+            (F.sum("correct") / rows).alias("accuracy"),
+            (F.sum(F.col("log_loss") * F.col("scored_rows")) / rows).alias("log_loss"),
+        )
+    )
 
 
 def _numbered(df: DataFrame, id: str) -> tuple[DataFrame, int]:

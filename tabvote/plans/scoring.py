@@ -15,7 +15,7 @@ from tabvote.models.linear import LinearModel
 from tabvote.models.transformer import TransformerModel
 from tabvote.models.trees import TreeModel
 from tabvote.operators.frames import split_by_origin, use_all_cores
-from tabvote.operators.importance import with_swapped_features
+from tabvote.operators.importance import totals_by_feature, with_swapped_features
 from tabvote.operators.metrics import early_stop
 from tabvote.plans.passengers import SPEC, Inputs, with_features
 from tabvote.sources import files
@@ -98,7 +98,8 @@ def feature_importance(spark: SparkSession, data_dir: str) -> DataFrame:
     """Accuracy and log loss of the saved models and their vote with each feature swapped, and with none."""
     ensemble = Ensemble.load(spark, data_dir)
     labelled, _ = Inputs.in_folder(data_dir).features(spark)
-    results = ensemble.evaluate(with_swapped_features(labelled, SPEC.id, SPEC.features), SPEC.label, ["feature"])
+    by_swaps = ensemble.evaluate(with_swapped_features(labelled, SPEC.id, SPEC.features), SPEC.label, ["swaps"])
+    results = totals_by_feature(by_swaps, ["model"])
     measures = []
     for name in ("accuracy", "log_loss"):
         unswapped = F.max(F.when(F.isnull("feature"), F.col(name))).over(Window.partitionBy("model"))

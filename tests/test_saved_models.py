@@ -11,12 +11,13 @@ from tabvote.models.ensemble import Ensemble
 from tabvote.models.trees import TreeModel
 from tabvote.operators.dictionaries import Dictionary
 from tabvote.operators.encoding import FeatureEncoding, Scale
+from tabvote.operators.importance import with_swapped_features
 from tabvote.plans import scoring
 from tabvote.plans.passengers import SPEC, Inputs
 from tabvote.spec import ENSEMBLE, FAMILIES
 from tests import brute_force
 from tests.awkward_tables import write_awkward_tables
-from tests.support import assert_same_rows, read_table
+from tests.support import assert_same_rows, frame, read_table
 
 both_folders = pytest.mark.parametrize("data_dir", ["tiny", "awkward"], indirect=True)
 
@@ -124,6 +125,18 @@ def test_importance_is_measured_with_each_feature_taken_from_half_a_table_away(s
     assert_same_rows(scoring.feature_importance(spark, awkward), expected, 1e-7)
 
 
+def test_a_swap_that_changes_nothing_adds_no_row_to_score(spark):
+    rows = frame(spark, "id int, a int, b string", (1, 5, "x"), (2, None, "x"), (3, 5, "y"), (4, None, "x"))
+    assert sorted(map(tuple, with_swapped_features(rows, "id", ["a", "b"]).collect())) == [
+        (1, 5, "x", [None, "a"]),
+        (1, 5, "y", ["b"]),
+        (2, None, "x", [None, "a", "b"]),
+        (3, 5, "x", ["b"]),
+        (3, 5, "y", [None, "a"]),
+        (4, None, "x", [None, "a", "b"]),
+    ]
+
+
 def test_codes_of_large_dictionaries_do_not_wrap_around():
     layout = Layout(np.zeros((0, 1)), np.ones((0, 1)), np.array([[40_000]]), np.array([[0]]))
     assert layout.block(pa.array([[39_999.0, 1.0]])).codes.tolist() == [[39_999]]
