@@ -84,7 +84,18 @@ def match_headers(
     if "line_no" in lines.columns:
         return lines
     records, file = records_of(lines, multi_line), file_columns(lines)
-    firsts = records.where(F.col("line_text") != "").groupBy(*file).agg(F.min(F.struct("_position", "line_text")))
+    filled, start = records.where(F.col("line_text") != ""), F.col("_position.start")
+    starts = files.materialize(filled.groupBy(*file).agg(F.min(start).alias("_first_start")), "csv-starts")
+    n_files = starts.count()
+
+    def join_by_file(rows: DataFrame, per_file: DataFrame) -> DataFrame:
+        if n_files <= MAX_BROADCAST_HEADERS:
+            return rows.join(F.broadcast(per_file), file, "left")
+        return lookup_join(rows, per_file, file)
+
+    # Spark sorts its input to find the least of some structs, so only the records at a file's start are given to it.
+    leading = join_by_file(filled, starts).where(start <= F.col("_first_start"))
+    firsts = leading.groupBy(*file).agg(F.min(F.struct("_position", "line_text")))
     headers = firsts.toDF(*file, "first").withColumn("names", _unquoted_fields("first.line_text"))
     places = [F.array_position("names", field.header).cast("int") - 1 for field in fields]
     lacking = [F.when(~_unless_absent(field, place >= 0), field.header) for field, place in zip(fields, places)]
@@ -96,12 +107,9 @@ def match_headers(
     )
     layouts = files.materialize(headers.select(*file, layout.alias("_layout")), "csv-headers")
     complaint = F.concat("file_name", F.lit(" does not have the expected header: it lacks "), "_layout.lacking")
-    n_files, problem = layouts.agg(F.count("*"), F.min(F.when(F.col("_layout.lacking") != "", complaint))).first()
-    if strict and problem:
+    if strict and (problem := layouts.agg(F.min(F.when(F.col("_layout.lacking") != "", complaint))).first()[0]):
         raise ValueError(problem)
-    if n_files <= MAX_BROADCAST_HEADERS:
-        return records.join(F.broadcast(layouts), file, "left")
-    return lookup_join(records, layouts, file)
+    return join_by_file(records, layouts)
 
 
 def parse_lines(lines: DataFrame, fields: Sequence[Field]) -> DataFrame:

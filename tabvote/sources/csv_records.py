@@ -1,8 +1,8 @@
 """Putting the lines of CSV files together into records, where quoted fields hold line breaks.
 
 Spark's own reader can only do that by giving each file to one task. Here files stay split. A line either sets, keeps
-or flips the state "inside quotes", so each split can work out what it does to that state without knowing how it
-starts, and a pass over one row per split then tells each how it does start.
+or flips the state "inside quotes", so each short run of lines can work out what it does to that state without knowing
+how it starts, and a pass over one row per run then tells each how it does start.
 """
 
 from __future__ import annotations
@@ -19,6 +19,11 @@ _ENDS_IN_QUOTES = rf'\A(?:(?:"{QUOTED_TEXT}"|(?!"))[^,]*+,)*+"{QUOTED_TEXT}\z'
 # A quote that is never closed would make the rest of its file one record.
 MAX_RECORD_BYTES = 16 << 20
 
+LINES_PER_RUN = 4_096
+# A task sorts about this much, however large the files are. Beside its text, a line carries its file's name and state.
+BYTES_PER_TASK = 64 << 20
+BYTES_BESIDE_TEXT = 256
+
 
 def file_columns(lines: DataFrame) -> list[str]:
     """The columns that tell files apart: the name, and whatever the caller has tagged their lines with."""
@@ -31,7 +36,8 @@ def records_of(lines: DataFrame, multi_line: bool) -> DataFrame:
     Without ``multi_line``, every line is a record. A record of several lines and over ``MAX_RECORD_BYTES`` comes in
     pieces that have ``_is_torn``.
     """
-    numbered = lines.withColumn("_position", F.struct("split_start", F.monotonically_increasing_id()))
+    position = F.struct(F.col("split_start").alias("start"), F.monotonically_increasing_id().alias("step"))
+    numbered = lines.withColumn("_position", position)
     if multi_line and not lines.where(F.col("line_text").rlike(_ENDS_IN_QUOTES)).isEmpty():
         records = _join_lines(numbered, file_columns(lines))
     else:
@@ -43,36 +49,57 @@ def records_of(lines: DataFrame, multi_line: bool) -> DataFrame:
 
 
 def _join_lines(lines: DataFrame, file: list[str]) -> DataFrame:
-    split, text = [*file, "split_start"], F.col("line_text")
-    earlier_lines, earlier_splits = _rows_before(split, "_position"), _rows_before(file, "split_start")
-    # A later split skips at least one byte before its first line, so offsets ascend through the whole file.
-    first_byte = F.col("split_start") + F.sign("split_start").cast("bigint")
-    offset = first_byte + F.coalesce(F.sum(F.octet_length(text) + 1).over(earlier_lines), F.lit(0))
-    ends = [line.rlike(_ENDS_IN_QUOTES).cast("int") for line in (text, F.concat(F.lit('"'), text))]
-    lines = _with_starting_state(lines.withColumns({"ends": F.array(*ends), "offset": offset}), earlier_lines)
+    run, text = [*file, "split_start", "run_no"], F.col("line_text")
+    earlier_lines, earlier_runs = _rows_before(run, "step"), _rows_before(file, "split_start", "run_no")
+    lines, tasks = _stored_in_runs(lines, file)
+    lines = lines.repartition(tasks, *run).withColumn("offset", _bytes_before(earlier_lines))
+    lines = _with_starting_state(lines, earlier_lines)
 
     def record_start(state: Column | int) -> Column:
         return F.when(F.col("starts")[state] == 0, F.col("offset"))
 
-    splits = lines.groupBy(*split).agg(
+    runs = lines.groupBy(*run).agg(
         F.array(*(F.max_by(F.col("ends")[F.col("starts")[state]], "offset") for state in (0, 1))).alias("ends"),
         F.array(*(F.max(record_start(state)) for state in (0, 1))).alias("last_starts"),
+        F.sum("bytes").alias("bytes"),
     )
-    splits = _with_starting_state(splits, earlier_splits).withColumn("state", F.col("starts")[0])
-    carried = F.max(F.col("last_starts")[F.col("state")]).over(earlier_splits).alias("carried")
-    lines = lines.join(splits.select(*split, "state", carried), split)
+    runs = _with_starting_state(runs.withColumn("run_offset", _bytes_before(earlier_runs)), earlier_runs)
+    runs = runs.withColumn("state", F.col("starts")[0])
+    carried = F.max(F.col("run_offset") + F.col("last_starts")[F.col("state")]).over(earlier_runs).alias("carried")
+    lines = lines.join(runs.select(*run, "run_offset", "state", carried).hint("shuffle_hash"), run)
+    lines = lines.withColumn("offset", F.col("run_offset") + F.col("offset"))
 
     own_start = record_start(F.col("state"))
     lines = lines.withColumn("record", F.coalesce(own_start, F.max(own_start).over(earlier_lines), "carried"))
+    lines = lines.repartition(tasks, *file, "record")
     piece = F.floor((F.col("offset") - F.col("record")) / MAX_RECORD_BYTES).alias("piece")
     whole = F.array_join(F.sort_array(F.collect_list(F.struct("offset", text)))["line_text"], "\n")
     records = lines.groupBy(*file, "record", piece).agg(whole.alias("line_text"))
     is_torn = (F.col("piece") > 0) | (F.octet_length(text) + 1 >= MAX_RECORD_BYTES) & text.rlike(_ENDS_IN_QUOTES)
-    return records.select(*file, text, F.struct("record", "piece").alias("_position"), is_torn.alias("_is_torn"))
+    position = F.struct(F.col("record").alias("start"), F.col("piece").alias("step"))
+    return records.select(*file, text, position.alias("_position"), is_torn.alias("_is_torn"))
+
+
+def _stored_in_runs(lines: DataFrame, file: list[str]) -> tuple[DataFrame, int]:
+    """The lines with their ``run_no``, ``bytes`` and ``ends``, and the number of tasks that suits their size.
+
+    They are stored, so that every later scan finds a line in the same run.
+    """
+    text, step = F.col("line_text"), F.col("_position.step")
+    ends = [line.rlike(_ENDS_IN_QUOTES).cast("int") for line in (text, F.concat(F.lit('"'), text))]
+    places = "split_start", F.floor(step / LINES_PER_RUN).alias("run_no"), step.alias("step")
+    described = lines.select(*file, *places, text, (F.octet_length(text) + 1).alias("bytes"))
+    stored = files.materialize(described.withColumn("ends", F.array(*ends)), "csv-runs")
+    size = stored.agg(F.sum(F.col("bytes") + BYTES_BESIDE_TEXT)).first()[0]
+    return stored, max(int(lines.sparkSession.conf.get("spark.sql.shuffle.partitions")), size // BYTES_PER_TASK + 1)
+
+
+def _rows_before(keys: list[str], *order: str) -> WindowSpec:
+    return Window.partitionBy(*keys).orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
 
 
-def _rows_before(keys: list[str], order: str) -> WindowSpec:
-    return Window.partitionBy(*keys).orderBy(order).rowsBetween(Window.unboundedPreceding, -1)
+def _bytes_before(earlier: WindowSpec) -> Column:
+    return F.coalesce(F.sum("bytes").over(earlier), F.lit(0))
 
 
 def _with_starting_state(rows: DataFrame, earlier: WindowSpec) -> DataFrame:

@@ -44,6 +44,18 @@ def test_quoted_line_breaks_are_kept_wherever_files_are_split(spark, tmp_path, s
     assert_same_rows(csv_scan(spark, str(tmp_path), [Field("Id", "id", "int"), Field("Two\nlines", "text")]), rows)
 
 
+def test_the_lines_of_one_split_are_joined_by_as_many_tasks_as_their_size_needs(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(csv_records, "LINES_PER_RUN", 7)
+    monkeypatch.setattr(csv_records, "BYTES_PER_TASK", 10_000)
+    draw, path = random.Random(4), str(tmp_path / "rows.csv")
+    rows = [(number, "x" + "".join(draw.choices('""\n\n\r,é', k=draw.randrange(12)))) for number in range(300)]
+    rows.insert(100, (300, "long\n" * 50))
+    with open(path, "w", newline="", encoding="utf-8") as file:
+        csv.writer(file).writerows([*[()] * 20, ("Id", "Text"), *rows])
+    assert len(csv_records.records_of(csv_files.read_lines(spark, path), multi_line=True).inputFiles()) > 16
+    assert_same_rows(csv_scan(spark, path, [Field("Id", "id", "int"), Field("Text", "text")]), rows)
+
+
 def test_a_quote_that_never_closes_is_rejected_in_bounded_pieces(spark, tmp_path, monkeypatch):
     monkeypatch.setattr(csv_records, "MAX_RECORD_BYTES", 40)
     (tmp_path / "rows.csv").write_text('A,B\n1,fine\n2,"open\n' + "3,lost\n" * 30)
