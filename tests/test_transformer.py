@@ -181,6 +181,18 @@ def test_a_restart_ignores_a_half_written_checkpoint(labelled, tmp_path):
     assert np.array_equal(resumed.weights, unbroken.weights)
 
 
+def test_a_fit_in_replicas_visits_every_row_and_resumes_exactly(labelled, tmp_path):
+    params = replace(PARAMS, num_layers=1, epochs=2, batch_size=4, sync_steps=4)
+    with Examples(labelled, SPEC) as train:
+        unbroken, _ = ft_fit(train, params)
+        ft_fit(train, replace(params, epochs=1), checkpoints=str(tmp_path))
+        resumed, history = ft_fit(train, params, checkpoints=str(tmp_path))
+    assert spread_for(params, train.size, len(resumed.weights)) == (12, 3)
+    assert [(epoch.attempt, epoch.rows_seen) for epoch in history] == [(1, train.size), (2, train.size)]
+    assert history[1].train_loss < history[0].train_loss
+    assert np.array_equal(resumed.weights, unbroken.weights)
+
+
 def test_checkpoints_of_other_rows_are_not_resumed(labelled, tmp_path):
     with Examples(labelled, SPEC) as train, Examples(labelled.where("pclass > 1"), SPEC) as other:
         ft_fit(train, replace(PARAMS, epochs=1), checkpoints=str(tmp_path))
