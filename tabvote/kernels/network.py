@@ -15,6 +15,7 @@ from typing import NamedTuple
 import numpy as np
 
 from tabvote.kernels.blocks import Block, cross_entropy, sigmoid
+from tabvote.kernels.replicas import OneBlockReplicas, aligned
 
 NORM_EPSILON = 1e-5
 ADAM_BETAS = (0.9, 0.999)
@@ -104,6 +105,14 @@ class Network:
 
         return logits[..., 0, 0, :], backward
 
+    def replicated(self, replicas: int, batch_size: int):
+        """Copies to train side by side, and the place of each of their weights among this network's."""
+        if self.architecture.blocks == 1 and len(self._token_of) <= FEW_EMBEDDINGS:
+            copies = OneBlockReplicas(self, replicas, batch_size, NORM_EPSILON)
+            return copies, copies.places
+        places = np.tile(np.arange(len(self.weights)), (replicas, 1))
+        return Network(self.architecture, self.weights[places], self.dropout, self.random), places
+
     def _in_order(self, block):
         return map(self.inputs, block.cut(max(SCORING_ENTRIES // self.architecture.inner_width, 32)))
 
@@ -231,7 +240,7 @@ class Network:
 
     def _feed_forward(self, name, x):
         inner, widen = self._dense(f"{name}.ff1", x)
-        below, density = self._normal(inner)
+        below, density = self.normal(inner)
         activated, keep_inner = self._drop(inner * below)
         result, narrow = self._dense(f"{name}.ff2", activated)
         result, keep = self._drop(result)
@@ -266,7 +275,7 @@ class Network:
 
         return y, backward
 
-    def _normal(self, x):
+    def normal(self, x):
         """The standard normal probability below ``x``, and a function that gives the density at ``x``."""
         gap = x.clip(-GRID_LIMIT, GRID_LIMIT)
         # Beside this number, a float's last bit is one grid step. Adding it rounds to the grid and shows the index.
@@ -319,11 +328,12 @@ def train_block(
     n_dealt = block.rows - block.rows % (replicas * batch_size) if replicas > 1 else 0
     logits = np.empty(block.rows, moments.dtype)
     if n_dealt:
-        state = np.stack([network.weights, *moments])[:, None].repeat(replicas, axis=1)
-        copies = Network(network.architecture, state[0], network.dropout, network.random)
+        copies, places = network.replicated(replicas, batch_size)
+        own_moments = [aligned(moment[places]) for moment in moments]
         dealt = [np.stack([values.take(own, -1) for own in np.split(order[:n_dealt], replicas)]) for values in columns]
-        steps = _take_steps(copies, state[1:], steps, *dealt, logits[:n_dealt].reshape(replicas, -1), *settings)
-        network.weights[:], moments[0], moments[1] = state.mean(axis=1, dtype=float)
+        steps = _take_steps(copies, own_moments, steps, *dealt, logits[:n_dealt].reshape(replicas, -1), *settings)
+        for average, own in zip((network.weights, *moments), (copies.weights, *own_moments)):
+            average[:] = np.bincount(places.ravel(), own.ravel()) / replicas
     rest = [values[..., order[n_dealt:]] for values in columns]
     steps = _take_steps(network, moments, steps, *rest, logits[n_dealt:], *settings)
     return float(cross_entropy(columns[-1][order], logits).mean()), steps
@@ -332,7 +342,7 @@ def train_block(
 def _take_steps(network, moments, steps, numbers, categories, labels, logits, batch_size, rate, decay):
     """An AdamW step for each batch, in order. Fills ``logits`` with what each row got before its step."""
     weights, gradient, (mean, square), (beta1, beta2) = network.weights, network.gradient, moments, ADAM_BETAS
-    spare = np.empty_like(weights)
+    spare = aligned(weights)
     for batch in (np.s_[..., start : start + batch_size] for start in range(0, labels.shape[-1], batch_size)):
         logits[batch], backward = network.logits(numbers[batch], categories[batch])
         backward((sigmoid(logits[batch]) - labels[batch]) / labels[batch].shape[-1])

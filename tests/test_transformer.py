@@ -117,6 +117,30 @@ def test_a_single_block_gives_the_same_logits_and_gradients_without_building_tok
     assert logits_and_gradient() == pytest.approx(expected, abs=1e-10)
 
 
+@pytest.mark.parametrize("dropout", [0.0, 0.3])
+@pytest.mark.parametrize("replicas, batch_size", [(3, 5), (2, 1)])
+@pytest.mark.parametrize("shape", [{}, {"numeric": 0}, {"categories": {}}, {"heads": 1}, {"heads": 4}])
+def test_one_block_replicas_train_side_by_side_to_the_same_weights(
+    monkeypatch, block, shape, replicas, batch_size, dropout
+):
+    architecture, block = ARCHITECTURE._replace(blocks=1, **shape), repeated(block, 10)
+    numeric, categorical = slice(architecture.numeric), slice(len(architecture.categories))
+    layout = Layout(*(values[own] for values, own in zip(block.layout, (numeric, numeric, categorical, categorical))))
+    block = Block(layout, block.numbers[numeric], block.codes[categorical], block.labels, ())
+    weights = np.random.default_rng(5).normal(0, 0.7, sum(map(math.prod, architecture.shapes().values())))
+
+    def figures_and_state() -> list[float]:
+        state = np.stack([weights, weights / 10, weights**2])
+        network = Network(architecture, state[0], dropout, np.random.default_rng(2))
+        return [*train_block(network, state[1:], 7, block, batch_size, 0.1, 0.5, replicas), *state.ravel()]
+
+    with monkeypatch.context() as patch:
+        patch.setattr("tabvote.kernels.network.FEW_EMBEDDINGS", 0)
+        expected = figures_and_state()
+    monkeypatch.delattr(Network, "logits")
+    assert figures_and_state() == pytest.approx(expected, abs=1e-9)
+
+
 def test_tasks_replicas_and_steps_all_grow_with_a_large_table():
     sizes = [10**power for power in range(5, 10)]
     spreads = [spread_for(PARAMS, rows, 3000) for rows in sizes]
