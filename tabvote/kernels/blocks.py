@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterable, Iterator
 from typing import NamedTuple
 
@@ -79,6 +80,18 @@ def sigmoid(logits: np.ndarray) -> np.ndarray:
     return 0.5 + 0.5 * np.tanh(0.5 * logits)
 
 
+def softmax(scores: np.ndarray) -> np.ndarray:
+    """Turns [..., choice, row] scores into shares, in place.
+
+    A share that is far too small to show in any sum sinks no further, since arithmetic on subnormal numbers is slow.
+    """
+    scores -= scores.max(-2, keepdims=True)
+    scores.clip(2 * math.log(np.finfo(scores.dtype).eps), 0, out=scores)
+    shares = np.exp(scores, out=scores)
+    shares /= shares.sum(-2, keepdims=True)
+    return shares
+
+
 def cross_entropy(labels: np.ndarray, logits: np.ndarray) -> np.ndarray:
     return np.maximum(logits, 0) - logits * labels + np.log1p(np.exp(-np.abs(logits)))
 

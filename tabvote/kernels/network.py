@@ -14,7 +14,7 @@ from typing import NamedTuple
 
 import numpy as np
 
-from tabvote.kernels.blocks import Block, cross_entropy, sigmoid
+from tabvote.kernels.blocks import Block, cross_entropy, sigmoid, softmax
 from tabvote.kernels.replicas import OneBlockReplicas, aligned
 
 NORM_EPSILON = 1e-5
@@ -226,9 +226,7 @@ class Network:
 
     def _share_out(self, scores):
         """The softmax over the tokens, with dropout. It is worked out in the place of ``scores``."""
-        scores -= scores.max(-2, keepdims=True)
-        shares = np.exp(scores, out=scores)
-        shares /= shares.sum(-2, keepdims=True)
+        shares = softmax(scores)
         kept, _ = self._drop(shares)
 
         def backward(d):

@@ -13,6 +13,8 @@ import math
 
 import numpy as np
 
+from tabvote.kernels.blocks import softmax
+
 CACHE_LINE_BYTES = 64
 
 
@@ -106,11 +108,8 @@ class OneBlockReplicas:
             np.matmul(weight, table, out=qkv)
             scoring.put(spots, q.mT @ k * scale)
             np.matmul(scoring, own_blend, out=own_shares)
-            shares -= shares.max(1, keepdims=True)
-            np.exp(shares, out=shares)
-            shares /= shares.sum(1, keepdims=True)
             next(draw_kept)
-            kept *= shares
+            kept *= softmax(shares)
             kept.take(token_of, 1, portions, "clip")
             portions *= blend
             np.matmul(v, own_portions, out=own_mixed)

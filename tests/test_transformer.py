@@ -141,6 +141,19 @@ def test_one_block_replicas_train_side_by_side_to_the_same_weights(
     assert figures_and_state() == pytest.approx(expected, abs=1e-9)
 
 
+@pytest.mark.parametrize("blocks", [1, 2])
+def test_sharp_attention_does_not_underflow_into_slow_subnormal_numbers(blocks):
+    architecture, random = ARCHITECTURE._replace(blocks=blocks), np.random.default_rng(5)
+    weights = random.normal(0, 0.7, sum(map(math.prod, architecture.shapes().values()))).astype(np.float32)
+    architecture.tensors(weights)["block0.k.weight"] *= 100
+    numbers, categories = random.standard_normal((3, 2, 8), np.float32), random.integers(0, 2, (3, 2, 8)) + [[0], [3]]
+    copies, _ = Network(architecture, weights, 0.0, random).replicated(3, 8)
+    with np.errstate(under="raise"):
+        logits, backward = copies.logits(numbers, categories)
+        backward(sigmoid(logits))
+    assert np.isfinite(copies.gradient).all() and copies.gradient.any()
+
+
 def test_tasks_replicas_and_steps_all_grow_with_a_large_table():
     sizes = [10**power for power in range(5, 10)]
     spreads = [spread_for(PARAMS, rows, 3000) for rows in sizes]
