@@ -51,11 +51,23 @@ class Routes(NamedTuple):
 
     def leaves(self, bins: np.ndarray) -> np.ndarray:
         """The node at which each row ends, for [feature, row] bins."""
-        rows, nodes = np.arange(bins.shape[1]), np.zeros(bins.shape[1], np.intp)
-        feature_starts = self.features % len(bins) * len(rows)
-        for _ in range(self.depth):
-            nodes = self.children.take(self.starts.take(nodes) + bins.take(feature_starts.take(nodes) + rows))
-        return nodes
+        return self.children.take(self._last_routes(bins))
+
+    def outputs(self, bins: np.ndarray) -> np.ndarray:
+        """The value of the node at which each row ends."""
+        return self.values.take(self.children).take(self._last_routes(bins))
+
+    def _last_routes(self, bins: np.ndarray) -> np.ndarray:
+        """Each row's last place in ``children``. Rows go straight from place to place, and all start at the root."""
+        rows, places = np.arange(bins.shape[1]), bins[self.features[0]].astype(np.intp)
+        starts = self.starts.take(self.children)
+        feature_starts = (self.features % len(bins) * len(rows)).take(self.children)
+        for _ in range(self.depth - 1):
+            cells = feature_starts.take(places, mode="clip")
+            cells += rows
+            places = starts.take(places, mode="clip")
+            places += bins.take(cells, mode="clip")
+        return places
 
 
 class Request(NamedTuple):
@@ -89,14 +101,14 @@ class Request(NamedTuple):
 
 def margins_after(records: np.ndarray, trees: Sequence[Routes]) -> np.ndarray:
     bins = records["bins"].T.copy()
-    return sum((tree.values.take(tree.leaves(bins)) for tree in trees), records["margin"])
+    return sum((tree.outputs(bins) for tree in trees), records["margin"])
 
 
 def pass_sums(records: np.ndarray, trees: Sequence[Routes], requests: Sequence[Request]) -> np.ndarray:
     """With ``trees`` added: loss and hits of the training and of the held-out rows, then the answers, all flat."""
     margins, labels, held_out = margins_after(records, trees), records["label"], records["held_out"]
     measures = [loss_and_hits(labels[rows], margins[rows]) for rows in (~held_out, held_out)]
-    training, probabilities = records[~held_out], sigmoid(margins[~held_out])
+    training, probabilities = records.compress(~held_out), sigmoid(margins[~held_out])
     derivatives = probabilities - training["label"], probabilities * (1 - probabilities)
     bins = training["bins"].T.copy()
     answers = [request.answer(bins, training["draw"], derivatives).ravel() for request in requests if request.nodes]

@@ -6,6 +6,7 @@ import numpy as np
 import pytest
 
 from tabvote import FeatureSpec
+from tabvote.kernels.histograms import WHOLE, Routes
 from tabvote.models import boosting
 from tabvote.models.boosting import Booster, BoostingParams, gbt_fit, gbt_fit_early_stop
 from tabvote.models.examples import Examples, split_examples
@@ -24,6 +25,18 @@ def labelled(spark, tiny):
     return Inputs.in_folder(tiny).features(spark)[0]
 
 
+def test_rows_are_routed_straight_to_the_values_of_leaves_at_any_depth():
+    # The root sends bin 2 of feature 1 to a leaf, and the other bins to a node that splits feature 0.
+    features, starts = np.array([1, 0, WHOLE, WHOLE, WHOLE]), np.array([0, 3, 5, 6, 7])
+    tree = Routes(features, starts, np.array([1, 1, 2, 3, 4, 2, 3, 4], np.uint8), np.array([0, 0, 0.5, -1, 2]), 2)
+    bins = np.array([[0, 1, 0, 1, 0, 1], [0, 0, 1, 1, 2, 2], [0] * 6], np.uint16)
+    assert tree.leaves(bins).tolist() == [3, 4, 3, 4, 2, 2]
+    assert tree.outputs(bins).tolist() == [-1, 2, -1, 2, 0.5, 0.5]
+    assert Routes.constant(0.25).leaves(bins).tolist() == [0] * 6
+    assert Routes.constant(0.25).outputs(bins).tolist() == [0.25] * 6
+    assert tree.outputs(bins[:, :0]).tolist() == []
+
+
 def test_trees_keep_to_their_limits(spark, tiny, labelled, tmp_path):
     params = BoostingParams(n_estimators=4, num_leaves=12, max_depth=6, min_child_samples=45, colsample_bytree=0.6)
     with Examples(labelled, SPEC) as train:
