@@ -7,6 +7,7 @@ from pyspark import SparkContext
 
 from tabvote import FeatureSpec
 from tabvote.kernels.blocks import Block, Layout, cross_entropy, sigmoid
+from tabvote.kernels.dropout import Survivors
 from tabvote.kernels.network import Architecture, Network, train_block
 from tabvote.models.examples import Examples, split_examples
 from tabvote.models.transformer import TransformerModel
@@ -74,6 +75,28 @@ def test_steps_follow_adamw(weights, block):
     assert state[0] == pytest.approx(expected, abs=1e-8)
 
 
+def test_weights_that_are_updated_in_parts_end_up_identical(monkeypatch, weights, block):
+    def trained() -> np.ndarray:
+        state = np.stack([weights, weights / 10, weights**2])
+        train_block(Network(ARCHITECTURE, state[0], 0.3, np.random.default_rng(3)), state[1:], 7, block, 2, 0.1, 0.5, 2)
+        return state
+
+    expected = trained()
+    monkeypatch.setattr("tabvote.kernels.network.ADAM_ENTRIES", 50)
+    assert np.array_equal(trained(), expected)
+
+
+@pytest.mark.parametrize("earlier_draws", [0, 1])
+@pytest.mark.parametrize("dropout", [0.05, 0.2357, 1 - 1e-12])
+def test_random_words_keep_the_activations_that_random_floats_would(dropout, earlier_draws):
+    floats, words = np.random.default_rng(6), np.random.default_rng(6)
+    survivors = Survivors(dropout, words)
+    for random in (floats, words):
+        random.random(earlier_draws, np.float32)
+    for shape in [(3, 5), (0,), (7, 100_001), (2, 3, 4), (131_072,)]:
+        assert np.array_equal(survivors.draw(shape), floats.random(shape, np.float32) >= dropout)
+
+
 def repeated(block: Block, times: int) -> Block:
     numbers = np.random.default_rng(4).normal(size=(len(block.numbers), times * block.rows))
     return block._replace(numbers=numbers, codes=np.tile(block.codes, times), labels=np.tile(block.labels, times))
