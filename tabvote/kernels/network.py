@@ -78,6 +78,9 @@ class Network:
         np.empty(RETAINED_BYTES, np.uint8)
         self._w = architecture.tensors(weights)
         self._below, self._density = (table.astype(weights.dtype, copy=False) for table in (_BELOW, _DENSITY))
+        # Beside this number, a float's last bit is one grid step. Adding it rounds to the grid and shows the index.
+        self._rounder = np.array(1.5 * 2 ** np.finfo(weights.dtype).nmant / GRID_STEPS_PER_UNIT, weights.dtype)
+        self._first_point = np.array(self._rounder - GRID_LIMIT).view(f"i{weights.itemsize}")
         self._token_of = architecture.token_of_embeddings()
         if random:
             self.survivors = Survivors(dropout, random)
@@ -282,11 +285,9 @@ class Network:
     def normal(self, x):
         """The standard normal probability below ``x``, and a function that gives the density at ``x``."""
         gap = x.clip(-GRID_LIMIT, GRID_LIMIT)
-        # Beside this number, a float's last bit is one grid step. Adding it rounds to the grid and shows the index.
-        rounder = x.dtype.type(1.5 * 2 ** np.finfo(x.dtype).nmant / GRID_STEPS_PER_UNIT)
-        point, bits = gap + rounder, f"i{x.itemsize}"
-        index = (point.view(bits) - (rounder - GRID_LIMIT).view(bits)).astype(np.intp, copy=False)
-        point -= rounder
+        point = gap + self._rounder
+        index = (point.view(self._first_point.dtype) - self._first_point).astype(np.intp, copy=False)
+        point -= self._rounder
         gap -= point
         density = self._density.take(index, mode="clip")
         fall = np.multiply(density, point, out=point)
@@ -334,7 +335,7 @@ def train_block(
     if n_dealt:
         copies, places = network.replicated(replicas, batch_size)
         own_moments = [aligned(moment[places]) for moment in moments]
-        dealt = [np.stack([values.take(own, -1) for own in np.split(order[:n_dealt], replicas)]) for values in columns]
+        dealt = [_deal(values, order[:n_dealt].reshape(replicas, -1)) for values in columns]
         steps = _take_steps(copies, own_moments, steps, *dealt, logits[:n_dealt].reshape(replicas, -1), *settings)
         for average, own in zip((network.weights, *moments), (copies.weights, *own_moments)):
             average[:] = np.bincount(places.ravel(), own.ravel()) / replicas
@@ -343,6 +344,11 @@ def train_block(
     return float(cross_entropy(columns[-1][order], logits).mean()), steps
 
 
+def _deal(values: np.ndarray, rows: np.ndarray) -> np.ndarray:
+    """The [replica, ..., row] values of [replica, row] places. A row's values lie together, and are fetched at once."""
+    return np.moveaxis(np.ascontiguousarray(values.T).take(rows, 0), 1, -1)
+
+
 def _take_steps(network, moments, steps, numbers, categories, labels, logits, batch_size, rate, decay):
     """An AdamW step for each batch, in order. Fills ``logits`` with what each row got before its step."""
     (beta1, beta2), state, room = ADAM_BETAS, (network.weights, network.gradient, *moments), aligned(network.weights)

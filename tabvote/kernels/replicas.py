@@ -31,7 +31,6 @@ def _layer_places(architecture, replicas: int) -> dict[str, np.ndarray]:
     places = architecture.tensors(np.arange(sum(map(math.prod, architecture.shapes().values()))))
     names = dict.fromkeys(name.rpartition(".")[0] for name in places if name.startswith(("block0.", "head.")))
     layers = {name: np.column_stack([places[f"{name}.weight"], places[f"{name}.bias"]]) for name in names}
-    layers["block0.qkv"] = np.concatenate([layers.pop(f"block0.{name}") for name in "qkv"])
     embeddings = len(architecture.token_of_embeddings())
     layers["embeddings"] = np.arange(embeddings * architecture.width).reshape(embeddings, -1).T
     stacks = {name: np.stack([layer] * replicas) for name, layer in layers.items()}
@@ -56,24 +55,27 @@ class OneBlockReplicas:
         width, size = network.architecture.width, len(network.architecture.token_of_embeddings())
         self._summary, self._ones = sum(network.architecture.categories.values()), np.ones(rows, self.weights.dtype)
         self._slopes = slice(self._summary + 1, self._summary + 1 + network.architecture.numeric)
-        self._columns = np.arange(replicas * rows).reshape(replicas, 1, rows)
-        self._blend, self._logits, self._spare, x = map(self._activations, (size, 1, width, width))
-        # The input of a dense layer ends with a channel of ones, which its bias multiplies.
-        attended, normed = self._activations(width + 1), self._activations(width + 1)
+        features = len(network.architecture.categories)
+        self._columns = np.arange(replicas * rows).reshape(replicas, rows, 1).repeat(features, -1)
+        self._blend, self._logits, self._spare = map(self._activations, (size, 1, width))
+        self._numbers = self._by_replica(self._blend[self._slopes])
+        # A norm works in the channels ahead of its output. A channel of ones follows, for the bias of a dense layer.
+        first, later = self._activations(2 * width + 1), self._activations(2 * width + 1)
+        x = later[width:-1]
         self._layers = [
             self._attend(self._blend, x),
-            self._norm("block0.norm1", x, attended[:-1]),
-            self._feed_forward(attended, x),
-            self._norm("block0.norm2", x, x),
-            self._norm("head.norm", x, normed[:-1]),
-            self._head(normed, self._logits),
+            self._norm("block0.norm1", x, first[:-1]),
+            self._feed_forward(first[width:], x),
+            self._norm("block0.norm2", x, later[:-1]),
+            self._norm("head.norm", x, later[:-1]),
+            self._head(later[width:], self._logits),
         ]
 
     def logits(self, numbers: np.ndarray, categories: np.ndarray):
         """The [replica, row] logits, and a function that fills ``gradient``. It must run before the next batch."""
         self._blend[: self._summary] = 0
-        self._blend.put(categories * self._columns.size + self._columns, 1)
-        self._by_replica(self._blend)[:, self._slopes] = numbers
+        self._blend.ravel()[(categories.mT * self._logits.size + self._columns).ravel()] = 1
+        self._numbers[:] = numbers
         for layer in self._layers:
             next(layer)
         return self._logits.reshape(self.replicas, self.rows).copy(), self._backward
@@ -83,56 +85,84 @@ class OneBlockReplicas:
         for layer in reversed(self._layers):
             next(layer)
 
+    def _project(self, y, own):
+        """Fills ``y`` with each embedding's value and then its score in each head, and ``own`` with the summary token.
+
+        Only the summary token asks, so its query is folded into the weights of the keys, and no key is ever built.
+        """
+        heads, width, dtype = self.network.architecture.heads, self.network.architecture.width, y.dtype
+        (w_q, w_k, w_v), (d_w_q, d_w_k, d_w_v) = ([of[f"block0.{name}"] for name in "qkv"] for of in (self._w, self._g))
+        # A number's token gets the biases once, through the embedding that isn't multiplied by the number.
+        table, d_table = np.ones((self.replicas, width + 1, y.shape[-1]), dtype), self._g["embeddings"]
+        table[:, -1, self._slopes] = 0
+        embeddings, summary, d_summary = table[:, :-1], table[..., self._summary, None], d_table[..., self._summary]
+        in_head = np.eye(heads, dtype=dtype).repeat(width // heads, 0) * (width // heads) ** -0.5
+        q, queries, d_own = (np.empty((self.replicas, width, columns), dtype) for columns in (1, heads, 1))
+        weight, d_weight = np.empty((2, self.replicas, width + heads, width + 1), dtype)
+        (valuing, scoring), (d_valuing, d_scoring) = (np.split(a, [width], 1) for a in (weight, d_weight))
+        transposed, transposed_q, ones = weight[..., :-1].mT, w_q[..., :-1].mT, np.ones(heads, dtype)
+        while True:
+            embeddings[:], valuing[:] = self._w["embeddings"], w_v
+            own[:] = summary[:, :-1, 0]
+            np.multiply(np.matmul(w_q, summary, q), in_head, queries)
+            np.matmul(queries.mT, w_k, scoring)
+            np.matmul(weight, table, y)
+            yield
+            np.matmul(y, table.mT.copy(), d_weight)
+            np.matmul(transposed, y, d_table)
+            d_w_v[:] = d_valuing
+            np.matmul(queries, d_scoring, d_w_k)
+            np.multiply(np.matmul(w_k, d_scoring.mT.copy(), queries), in_head, queries)
+            np.dot(queries.reshape(-1, heads), ones, q.ravel())
+            np.multiply(q, summary.mT.copy(), d_w_q)
+            own += np.matmul(transposed_q, q, d_own)[..., 0]
+            d_summary += own
+            yield
+
     def _attend(self, blend, y):
         """The summary token plus what it gathers. ``blend`` holds the portion of each embedding in its token."""
-        architecture, summary, dtype = self.network.architecture, self._summary, y.dtype
+        architecture, spare, dtype = self.network.architecture, self._spare, y.dtype
         heads, width, token_of = architecture.heads, architecture.width, architecture.token_of_embeddings()
-        members, scale = np.eye(token_of.max() + 1, dtype=dtype).take(token_of, -1), (width // heads) ** -0.5
-        (tokens, size), weight, d_table = members.shape, self._w["block0.qkv"], self._g["embeddings"]
-        # A number's token gets the biases once, through the embedding that isn't multiplied by the number.
-        table = np.ones((self.replicas, width + 1, size), dtype)
-        table[:, -1, self._slopes] = 0
-        qkv, d_qkv = np.zeros((2, self.replicas, 3 * width, size), dtype)
-        (q, k, v), (d_q, d_k, d_v) = (a.reshape(self.replicas, 3, heads, -1, size).swapaxes(0, 1) for a in (qkv, d_qkv))
-        q, d_q = q[..., summary, None], d_q[..., summary, None]
+        members = np.eye(token_of.max() + 1, dtype=dtype).take(token_of, -1)
+        tokens, size = members.shape
+        projected, own = np.empty((self.replicas, width + heads, size), dtype), np.empty(width * self.replicas, dtype)
+        v, scores = projected[:, :width].reshape(self.replicas, heads, -1, size), projected[:, width:]
         # The matrix that turns a blend into scores has each embedding's score in the row of its token.
         scoring, spots = np.zeros((self.replicas, heads * tokens, size), dtype), token_of * size + np.arange(size)
-        spots = spots + members.size * np.arange(self.replicas * heads).reshape(-1, heads, 1, 1)
+        spots = (spots + members.size * np.arange(self.replicas * heads)[:, None]).ravel()
         shares, kept, portions = (self._activations(heads, channels) for channels in (tokens, tokens, size))
-        mixed, keep = self._activations(width + 1), self._activations(width)
+        mixed, keep, ones = self._activations(width + 1), self._activations(width), np.ones((1, tokens), dtype)
         own_blend, own_shares, own_kept = map(self._by_replica, (blend, shares, kept))
         own_portions, own_mixed = self._by_replica(portions, heads), self._by_replica(mixed[:-1], heads)
-        output, draw_kept, draw_keep = self._dense("block0.out", mixed, y), self._drop(kept), self._drop(keep)
+        spare_batches, y_batches = spare.reshape(-1, self.rows), y.reshape(-1, self.rows)
+        project, output = self._project(projected, own.reshape(width, -1).T), self._dense("block0.out", mixed, y)
+        draw_kept, draw_keep = self._drop(kept), self._drop(keep)
         while True:
-            table[:, :-1] = self._w["embeddings"]
-            np.matmul(weight, table, out=qkv)
-            scoring.put(spots, q.mT @ k * scale)
-            np.matmul(scoring, own_blend, out=own_shares)
-            next(draw_kept)
-            kept *= softmax(shares)
+            next(project)
+            scoring.ravel()[spots] = scores.ravel()
+            np.matmul(scoring, own_blend, own_shares)
+            softmax(shares)
+            np.multiply(next(draw_kept), shares, kept)
             kept.take(token_of, 1, portions, "clip")
             portions *= blend
-            np.matmul(v, own_portions, out=own_mixed)
+            np.matmul(v, own_portions, own_mixed)
             next(output)
             y *= next(draw_keep)
-            self._by_replica(self._spare)[:] = table[:, :-1, summary, None]
-            y += self._spare
+            spare_batches[:] = own[:, None]
+            y += spare
             yield
-            d_summary = y.reshape(-1, self.rows) @ self._ones
+            np.dot(y_batches, self._ones, own)
             y *= keep
             next(output)
-            np.matmul(own_mixed, own_portions.mT, out=d_v)
-            np.matmul(v.mT, own_mixed, out=own_portions)
+            d_v = own_mixed @ own_portions.mT
+            np.matmul(v.mT, own_mixed, own_portions)
             portions *= blend
             kept *= members @ portions
-            shares *= kept.sum(1, keepdims=True)
+            shares *= ones @ kept
             kept -= shares
-            d_scores = (own_kept @ own_blend.mT.copy()).take(spots) * scale
-            np.multiply(q, d_scores, out=d_k)
-            np.matmul(k, d_scores.mT, out=d_q)
-            np.matmul(d_qkv, table.mT.copy(), out=self._g["block0.qkv"])
-            np.matmul(weight[..., :-1].mT, d_qkv, out=d_table)
-            d_table[..., summary] += d_summary.reshape(width, -1).T
+            v[:], scores[:] = d_v, (own_kept @ own_blend.mT.copy()).take(spots).reshape(scores.shape)
+            del d_v
+            next(project)
             yield
 
     def _feed_forward(self, x, y):
@@ -147,71 +177,78 @@ class OneBlockReplicas:
             slope = density()
             slope *= inner
             slope += below
-            slope *= next(draw_activated)
-            activated *= np.multiply(below, inner, out=below)
-            del below, density
+            below *= inner
+            # From here on, ``inner`` holds the slope of the activation.
+            np.multiply(slope, next(draw_activated), inner)
+            activated *= below
+            del below, density, slope
             next(narrow)
             result *= next(draw_keep)
-            np.add(x, result, out=y)
+            np.add(x, result, y)
             yield
-            np.multiply(y, keep, out=result)
+            np.multiply(y, keep, result)
             next(narrow)
-            np.multiply(activated, slope, out=inner)
+            inner *= activated
             next(widen)
             x += y
             yield
 
     def _head(self, x, y):
         weight, x, own_x, own_y = self._w["head.out"], x[:-1], self._by_replica(x), self._by_replica(y)
+        active, batches, factors = self._spare, x.reshape(len(x), -1, self.rows), weight[..., :-1].transpose(2, 0, 1)
         while True:
-            active = x > 0
+            active[:] = x > 0
             x *= active
-            np.matmul(weight, own_x, out=own_y)
+            np.matmul(weight, own_x, own_y)
             yield
-            np.matmul(own_y, own_x.mT, out=self._g["head.out"])
-            own_x[:, :-1] = weight.mT[:, :-1]
+            np.matmul(own_y, own_x.mT, self._g["head.out"])
+            batches[:] = factors
             x *= y
             x *= active
             yield
 
     def _dense(self, name, x, y):
         weight, gradient, x, y = self._w[name], self._g[name], self._by_replica(x), self._by_replica(y)
-        transposed, d_x = weight[..., :-1].mT, x[:, :-1]
+        transposed, rows, d_x = weight[..., :-1].mT, x.mT, x[:, :-1]
         while True:
-            np.matmul(weight, x, out=y)
+            np.matmul(weight, x, y)
             yield
-            np.matmul(y, x.mT, out=gradient)
-            np.matmul(transposed, y, out=d_x)
+            np.matmul(y, rows, gradient)
+            np.matmul(transposed, y, d_x)
             yield
 
-    def _norm(self, name, x, y):
-        (weight, bias), (d_weight, d_bias) = self._w[name].reshape(2, -1, 1), self._g[name].reshape(2, -1)
-        unit, factors, spare = self._activations(len(x)), self._activations(len(x)), self._spare
-        factor_batches, spare_batches, y_batches = (a.reshape(-1, self.rows) for a in (factors, spare, y))
-        mean = np.full(len(x), 1 / len(x), x.dtype)
+    def _norm(self, name, x, pair):
+        """``pair`` holds room for products and then ``y``, so that one call serves the weights and the biases."""
+        (product, y), unit, factors = np.split(pair, 2), self._activations(len(x)), self._spare
+        both, weight, gradient = self._w[name].reshape(-1, 1), self._w[name][0].reshape(-1, 1), self._g[name].ravel()
+        pair_batches, factor_batches = pair.reshape(-1, self.rows), factors.reshape(-1, self.rows)
+        mean, epsilon = np.full(len(x), 1 / len(x), x.dtype), np.array(self._epsilon, x.dtype)
         centre = np.eye(len(x), dtype=x.dtype) - mean
         while True:
-            np.matmul(centre, x, out=unit)
-            shrink = 1 / np.sqrt(mean @ np.square(unit, out=spare) + self._epsilon)
-            unit *= shrink
-            factor_batches[:], y_batches[:] = weight, bias
-            y += np.multiply(unit, factors, out=spare)
+            centre.dot(x, unit)
+            deviation = np.sqrt(mean.dot(np.square(unit, product)) + epsilon)
+            unit /= deviation
+            pair_batches[:] = both
+            product *= unit
+            y += product
             yield
-            np.multiply(y, unit, out=spare)
-            np.matmul(spare_batches, self._ones, out=d_weight)
-            np.matmul(y_batches, self._ones, out=d_bias)
-            unit *= mean @ np.multiply(spare, factors, out=spare)
-            np.matmul(centre, np.multiply(y, factors, out=spare), out=x)
+            np.multiply(y, unit, product)
+            pair_batches.dot(self._ones, gradient)
+            factor_batches[:] = weight
+            product *= factors
+            unit *= mean.dot(product)
+            centre.dot(np.multiply(y, factors, product), x)
             x -= unit
-            x *= shrink
+            x /= deviation
             yield
 
     def _drop(self, keep):
         """Refills ``keep`` with dropout's factors, drawn replica by replica as ``Network`` draws them."""
-        dropout, own_keep = self.network.dropout, self._by_replica(keep)
+        dropout, draw, own_keep = self.network.dropout, self.network.survivors.draw, self._by_replica(keep)
+        factor = np.array(1 / (1 - dropout), keep.dtype)
         while True:
-            own_keep[:] = self.network.survivors.draw(own_keep.shape) if dropout else 1
-            keep *= 1 / (1 - dropout)
+            own_keep[:] = draw(own_keep.shape).view(np.uint8) if dropout else 1
+            keep *= factor
             yield keep
 
     def _activations(self, *channels):

@@ -164,6 +164,24 @@ def test_one_block_replicas_train_side_by_side_to_the_same_weights(
     assert figures_and_state() == pytest.approx(expected, abs=1e-9)
 
 
+def test_replicas_build_no_query_or_key_for_each_embedding(monkeypatch):
+    architecture, random = ARCHITECTURE._replace(blocks=1), np.random.default_rng(5)
+    weights = random.normal(0, 0.7, sum(map(math.prod, architecture.shapes().values())))
+    numbers, categories = random.normal(size=(3, 2, 7)), random.integers(0, 2, (3, 2, 7)) + [[0], [3]]
+    expected = np.stack([Network(architecture, weights).logits(*inputs)[0] for inputs in zip(numbers, categories)])
+    shapes, matmul = [], np.matmul
+
+    def recorded(*arguments, **options) -> np.ndarray:
+        shapes.append((product := matmul(*arguments, **options)).shape)
+        return product
+
+    monkeypatch.setattr(np, "matmul", recorded)
+    copies, _ = Network(architecture, weights, 0.0, random).replicated(3, 7)
+    assert copies.logits(numbers, categories)[0] == pytest.approx(expected, abs=1e-12)
+    per_embedding = [shape[-2] for shape in shapes if shape[-1] == len(architecture.token_of_embeddings())]
+    assert sum(per_embedding) == architecture.width + architecture.heads
+
+
 @pytest.mark.parametrize("blocks", [1, 2])
 def test_sharp_attention_does_not_underflow_into_slow_subnormal_numbers(blocks):
     architecture, random = ARCHITECTURE._replace(blocks=blocks), np.random.default_rng(5)
