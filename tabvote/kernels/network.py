@@ -16,6 +16,7 @@ import numpy as np
 
 from tabvote.kernels.blocks import Block, cross_entropy, sigmoid, softmax
 from tabvote.kernels.dropout import Survivors
+from tabvote.kernels.frozen import FrozenOneBlock
 from tabvote.kernels.replicas import OneBlockReplicas, aligned
 
 NORM_EPSILON = 1e-5
@@ -27,6 +28,8 @@ ADAM_ENTRIES = 32_768
 SCORING_ENTRIES = 24_576
 # A network of one block with at most this many embeddings attends to them directly, given at least as many rows.
 FEW_EMBEDDINGS = 64
+# Such a network multiplies its linear layers out before it scores at least this many parts.
+MANY_PARTS = 4
 # The C allocator gives freed memory back to the system beyond twice the largest array that it has seen freed, so each
 # batch would fault its activations' pages in anew. Freeing one untouched array of this size makes it keep them.
 RETAINED_BYTES = 30 << 20
@@ -82,13 +85,23 @@ class Network:
         self._rounder = np.array(1.5 * 2 ** np.finfo(weights.dtype).nmant / GRID_STEPS_PER_UNIT, weights.dtype)
         self._first_point = np.array(self._rounder - GRID_LIMIT).view(f"i{weights.itemsize}")
         self._token_of = architecture.token_of_embeddings()
+        self._attends_directly = architecture.blocks == 1 and len(self._token_of) <= FEW_EMBEDDINGS
+        self._part_rows = max(SCORING_ENTRIES // architecture.inner_width, 32)
         if random:
             self.survivors = Survivors(dropout, random)
             self.gradient = np.zeros_like(weights)
             self._g = architecture.tensors(self.gradient)
 
     def predict(self, block: Block) -> np.ndarray:
-        return np.concatenate([self.logits(*inputs)[0] for inputs in self._in_order(block)])
+        if not self._attends_directly or block.rows < MANY_PARTS * self._part_rows:
+            return np.concatenate([self.logits(*inputs)[0] for inputs in self._in_order(block)])
+        frozen, inputs = FrozenOneBlock(self, self._part_rows, NORM_EPSILON), self.inputs(block)
+        logits = np.empty(block.rows, self.weights.dtype)
+        # The last part overlaps the one before it, so that all parts are of one size.
+        for end in (*range(self._part_rows, block.rows, self._part_rows), block.rows):
+            part = np.s_[..., end - self._part_rows : end]
+            logits[part] = frozen.logits(*(values[part] for values in inputs))
+        return logits
 
     def embed(self, block: Block) -> np.ndarray:
         """The [row, channel] summary tokens."""
@@ -114,7 +127,7 @@ class Network:
 
     def replicated(self, replicas: int, batch_size: int):
         """Copies to train side by side, and the place of each of their weights among this network's."""
-        if self.architecture.blocks == 1 and len(self._token_of) <= FEW_EMBEDDINGS:
+        if self._attends_directly:
             copies = OneBlockReplicas(self, replicas, batch_size, NORM_EPSILON)
             return copies, copies.places
         places = np.tile(np.arange(len(self.weights)), (replicas, 1))
@@ -123,12 +136,12 @@ class Network:
         return copies, places
 
     def _in_order(self, block):
-        return map(self.inputs, block.cut(max(SCORING_ENTRIES // self.architecture.inner_width, 32)))
+        return map(self.inputs, block.cut(self._part_rows))
 
     def _encode(self, numbers, categories):
         """The final state of the summary token, and the backward functions that lead to it."""
         rows = math.prod(self.weights.shape[:-1]) * numbers.shape[-1]
-        if self.architecture.blocks == 1 and len(self._token_of) <= FEW_EMBEDDINGS <= rows:
+        if self._attends_directly and rows >= FEW_EMBEDDINGS:
             return self._finish_block("block0", *self._attend_to_embeddings("block0", numbers, categories))
         x, backward = self._tokenize(numbers, categories)
         tape = [backward]

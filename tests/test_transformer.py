@@ -182,6 +182,21 @@ def test_replicas_build_no_query_or_key_for_each_embedding(monkeypatch):
     assert sum(per_embedding) == architecture.width + architecture.heads
 
 
+@pytest.mark.parametrize("times", [32, 35])
+@pytest.mark.parametrize("shape", [{}, {"numeric": 0}, {"categories": {}}, {"heads": 1}, {"heads": 4}])
+def test_many_rows_get_the_same_logits_from_layers_that_are_multiplied_out(monkeypatch, block, shape, times):
+    monkeypatch.setattr("tabvote.kernels.network.SCORING_ENTRIES", 0)
+    architecture, block = ARCHITECTURE._replace(blocks=1, **shape), repeated(block, times)
+    numeric, categorical = slice(architecture.numeric), slice(len(architecture.categories))
+    layout = Layout(*(values[own] for values, own in zip(block.layout, (numeric, numeric, categorical, categorical))))
+    block = Block(layout, block.numbers[numeric], block.codes[categorical], block.labels, ())
+    weights = np.random.default_rng(5).normal(0, 0.7, sum(map(math.prod, architecture.shapes().values())))
+    network = Network(architecture, weights)
+    expected, _ = network.logits(*network.inputs(block))
+    monkeypatch.delattr(Network, "logits")
+    assert network.predict(block) == pytest.approx(expected, abs=1e-12)
+
+
 @pytest.mark.parametrize("blocks", [1, 2])
 def test_sharp_attention_does_not_underflow_into_slow_subnormal_numbers(blocks):
     architecture, random = ARCHITECTURE._replace(blocks=blocks), np.random.default_rng(5)
