@@ -2,10 +2,15 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 import numpy as np
 
 from tabvote.kernels.blocks import Block, cross_entropy, sigmoid
 
+# So many models share the products of their terms, in parts of rows that stay in the cache.
+MANY_MODELS, PART_ROWS = 8, 1_024
+
 
 def linear_logits(block: Block, weights: np.ndarray) -> np.ndarray:
     """[model, row] logits for [model, term] weights, whose last term is the intercept."""
@@ -18,6 +23,12 @@ def linear_logits(block: Block, weights: np.ndarray) -> np.ndarray:
 
 def newton_sums(block: Block, weights: np.ndarray) -> np.ndarray:
     """Per model, one square matrix: the Hessian, bordered by the gradient, with the loss in the corner."""
+    if len(weights) < MANY_MODELS:
+        return _bordered(block, weights, _hessians_one_by_one)
+    return sum(_bordered(part, weights, _hessians_at_once) for part in block.cut(PART_ROWS))
+
+
+def _bordered(block: Block, weights: np.ndarray, hessians: Callable[..., np.ndarray]) -> np.ndarray:
     models, terms = weights.shape
     design = _design(block, terms)
     logits = weights @ design
@@ -25,12 +36,22 @@ def newton_sums(block: Block, weights: np.ndarray) -> np.ndarray:
     sums = np.zeros((models, terms + 1, terms + 1))
     sums[:, -1, -1] = cross_entropy(block.labels, logits).sum(-1)
     sums[:, -1, :-1] = (probabilities - block.labels) @ design.T
-    for model, deviations in enumerate(np.sqrt(probabilities * (1 - probabilities))):
-        weighted = design * deviations
-        sums[model, :-1, :-1] = weighted @ weighted.T
+    sums[:, :-1, :-1] = hessians(design, probabilities * (1 - probabilities))
     return sums
 
 
+def _hessians_one_by_one(design: np.ndarray, curvatures: np.ndarray) -> np.ndarray:
+    return np.stack([weighted @ weighted.T for weighted in (design * deviations for deviations in np.sqrt(curvatures))])
+
+
+def _hessians_at_once(design: np.ndarray, curvatures: np.ndarray) -> np.ndarray:
+    """Multiplies each pair of terms once, and weighs the products for all models in one matrix product."""
+    hessians, by_row = np.empty((len(design), len(design), len(curvatures))), curvatures.T.copy()
+    for term, values in enumerate(design):
+        hessians[term, term:] = hessians[term:, term] = (design[term:] * values) @ by_row
+    return hessians.T
+
+
 def _design(block: Block, terms: int) -> np.ndarray:
     numeric = len(block.numbers)
     design = np.zeros((terms, block.rows))

@@ -3,6 +3,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from tabvote import FeatureSpec
+from tabvote.kernels.blocks import Block, Layout
+from tabvote.kernels.linear import newton_sums
 from tabvote.models import examples, linear
 from tabvote.models.examples import Examples
 from tabvote.models.linear import LinearModel, LogisticParams, logreg_fit
@@ -39,6 +41,16 @@ def test_submission_has_the_probabilities_of_the_optimum(spark, data_dir):
     assert_same_rows(training.logreg_submission(spark, data_dir), expected, 1e-6)
 
 
+def test_many_models_share_the_products_of_their_terms(monkeypatch):
+    random = np.random.default_rng(0)
+    layout = Layout(np.ones((2, 1)), np.full((2, 1), 2.0), np.array([[3], [2]]), np.array([[1], [0]]))
+    codes, labels = random.integers(-1, 2, (2, 2500)), random.integers(0, 2, 2500) * 1.0
+    block, weights = Block(layout, random.normal(size=(2, 2500)), codes, labels, ()), random.normal(size=(30, 8))
+    expected = np.concatenate([newton_sums(block, own[None]) for own in weights])
+    monkeypatch.delattr("tabvote.kernels.linear._hessians_one_by_one")
+    assert newton_sums(block, weights) == pytest.approx(expected, abs=1e-9)
+
+
 def test_wide_dictionaries_reach_the_same_optimum_through_mllib(rows, monkeypatch):
     with Examples(rows, SPEC) as train:
         by_newton = logreg_fit(train, LogisticParams(C=0.5))
