@@ -9,6 +9,8 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 
+RETAINED_BYTES = 30 << 20
+
 
 class Layout(NamedTuple):
     """What a task has to know about an encoding. Each array has one row per feature."""
@@ -76,6 +78,14 @@ def rebatch(batches: Iterable[pa.RecordBatch], size: int) -> Iterator[pa.Array]:
     yield from held
 
 
+def retain_freed_memory() -> None:
+    """Keeps each block from faulting the pages of its arrays in anew, by freeing one large untouched array.
+
+    The C allocator gives freed memory back to the system beyond twice the largest array that it has seen freed.
+    """
+    np.empty(RETAINED_BYTES, np.uint8)
+
+
 def sigmoid(logits: np.ndarray) -> np.ndarray:
     return 0.5 + 0.5 * np.tanh(0.5 * logits)
 

@@ -2,15 +2,18 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+import math
+from collections.abc import Iterator, Sequence
 from typing import NamedTuple
 
 import numpy as np
 
-from tabvote.kernels.blocks import Block, loss_and_hits, sigmoid
+from tabvote.kernels.blocks import Block, loss_and_hits, retain_freed_memory, sigmoid
 
 # Every row is in bin 0 of an extra last feature. Its histogram is a node's total, and it keeps a row at its leaf.
 WHOLE = -1
+# Features share one joint histogram as long as it has this many rows per cell.
+ROWS_PER_CELL = 4
 
 
 class Binning(NamedTuple):
@@ -86,17 +89,36 @@ class Request(NamedTuple):
 
     def answer(self, bins: np.ndarray, draws: np.ndarray, derivatives: Sequence[np.ndarray]) -> np.ndarray:
         unwanted = len(self.nodes)
-        places = np.full(len(self.routes.features), unwanted)
+        places = np.full(len(self.routes.features), unwanted, np.min_scalar_type(unwanted))
         places[self.nodes] = np.arange(unwanted)
         places = places.take(self.routes.leaves(bins))
         if self.share < 1:
             places[draws * np.uint64(self.salt | 1) >= self.share * 2.0**64] = unwanted
         parts = []
+        for features, sizes in self._groups(len(places) / (ROWS_PER_CELL * (unwanted + 1))):
+            joint = bins[features[0]].astype(np.min_scalar_type(math.prod(sizes) * (unwanted + 1)))
+            for values, size in zip([*bins[features[1:]], places], [*sizes[1:], unwanted + 1]):
+                joint *= size
+                joint += values
+            cells, shape = joint.astype(np.intp), (*sizes, unwanted + 1)
+            sums = np.stack([np.bincount(cells, weights, math.prod(shape)) for weights in (*derivatives, None)])
+            for size in sizes[:-1]:
+                sums = sums.reshape(3, size, -1, unwanted + 1)
+                parts.append(np.ones(sums.shape[2]) @ sums)
+                sums = sums.sum(1)
+            parts.append(sums.reshape(3, -1, unwanted + 1))
+        return np.concatenate(parts, axis=1).mT[:, :unwanted]
+
+    def _groups(self, most_bins: float) -> Iterator[tuple[list[int], list[int]]]:
+        """Runs of features, with their sizes, that have at most ``most_bins`` combinations of bins or stand alone."""
+        features, sizes = [], []
         for feature, size in zip(self.features, self.sizes):
-            cells = places * size + bins[feature]
-            sums = [np.bincount(cells, weights, (unwanted + 1) * size) for weights in (*derivatives, None)]
-            parts.append(np.reshape(sums, (3, -1, size))[:, :unwanted])
-        return np.concatenate(parts, axis=2)
+            if features and math.prod(sizes) * size > most_bins:
+                yield features, sizes
+                features, sizes = [], []
+            features.append(feature)
+            sizes.append(size)
+        yield features, sizes
 
 
 def margins_after(records: np.ndarray, trees: Sequence[Routes]) -> np.ndarray:
@@ -106,6 +128,7 @@ def margins_after(records: np.ndarray, trees: Sequence[Routes]) -> np.ndarray:
 
 def pass_sums(records: np.ndarray, trees: Sequence[Routes], requests: Sequence[Request]) -> np.ndarray:
     """With ``trees`` added: loss and hits of the training and of the held-out rows, then the answers, all flat."""
+    retain_freed_memory()
     margins, labels, held_out = margins_after(records, trees), records["label"], records["held_out"]
     measures = [loss_and_hits(labels[rows], margins[rows]) for rows in (~held_out, held_out)]
     training, probabilities = records.compress(~held_out), sigmoid(margins[~held_out])

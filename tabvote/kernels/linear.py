@@ -6,7 +6,7 @@ from collections.abc import Callable
 
 import numpy as np
 
-from tabvote.kernels.blocks import Block, cross_entropy, sigmoid
+from tabvote.kernels.blocks import Block, cross_entropy, retain_freed_memory, sigmoid
 
 # So many models share the products of their terms, in parts of rows that stay in the cache.
 MANY_MODELS, PART_ROWS = 8, 1_024
@@ -23,6 +23,7 @@ def linear_logits(block: Block, weights: np.ndarray) -> np.ndarray:
 
 def newton_sums(block: Block, weights: np.ndarray) -> np.ndarray:
     """Per model, one square matrix: the Hessian, bordered by the gradient, with the loss in the corner."""
+    retain_freed_memory()
     if len(weights) < MANY_MODELS:
         return _bordered(block, weights, _hessians_one_by_one)
     return sum(_bordered(part, weights, _hessians_at_once) for part in block.cut(PART_ROWS))

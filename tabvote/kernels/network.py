@@ -14,7 +14,7 @@ from typing import NamedTuple
 
 import numpy as np
 
-from tabvote.kernels.blocks import Block, cross_entropy, sigmoid, softmax
+from tabvote.kernels.blocks import Block, cross_entropy, retain_freed_memory, sigmoid, softmax
 from tabvote.kernels.dropout import Survivors
 from tabvote.kernels.frozen import FrozenOneBlock
 from tabvote.kernels.replicas import OneBlockReplicas, aligned
@@ -30,9 +30,6 @@ SCORING_ENTRIES = 24_576
 FEW_EMBEDDINGS = 64
 # Such a network multiplies its linear layers out before it scores at least this many parts.
 MANY_PARTS = 4
-# The C allocator gives freed memory back to the system beyond twice the largest array that it has seen freed, so each
-# batch would fault its activations' pages in anew. Freeing one untouched array of this size makes it keep them.
-RETAINED_BYTES = 30 << 20
 # NumPy has no error function. GELU expands the normal distribution around these grid points, to within 1e-9.
 GRID_LIMIT, GRID_STEPS_PER_UNIT = 8, 256
 _GRID = np.linspace(-GRID_LIMIT, GRID_LIMIT, 2 * GRID_LIMIT * GRID_STEPS_PER_UNIT + 1)
@@ -78,7 +75,7 @@ class Network:
 
     def __init__(self, architecture: Architecture, weights: np.ndarray, dropout: float = 0.0, random=None):
         self.architecture, self.weights, self.dropout, self.random = architecture, weights, dropout, random
-        np.empty(RETAINED_BYTES, np.uint8)
+        retain_freed_memory()
         self._w = architecture.tensors(weights)
         self._below, self._density = (table.astype(weights.dtype, copy=False) for table in (_BELOW, _DENSITY))
         # Beside this number, a float's last bit is one grid step. Adding it rounds to the grid and shows the index.

@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import math
 from collections.abc import Iterator, Sequence
+from itertools import islice
 from typing import NamedTuple
 
 import numpy as np
@@ -33,6 +34,8 @@ EDGE_ERROR = 0.1
 TREES_PER_CHECKPOINT = 32
 # With fewer rows, starting a task takes longer than its sums.
 MIN_ROWS_PER_TASK = 20_000
+# Every pack of rows gets histograms of its own, so a pack holds several of Arrow's batches.
+BATCHES_PER_PACK = 3
 
 
 class Round(NamedTuple):
@@ -106,11 +109,14 @@ class Booster:
             draw, held_out = F.xxhash64(spec.id).alias("draw"), F.lit(examples is self.holdout).alias("held_out")
             return examples.source.select(encoded_row(self.train.encoding, spec.label), draw, held_out)
 
+        def bin_batch(batch: pa.RecordBatch) -> bytes:
+            rows, draws, held_out = batch.columns
+            return binning.records(layout.block(rows), np.array(draws), np.array(held_out)).tobytes()
+
         def bin_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for batch in batches:
-                rows, draws, held_out = batch.columns
-                records = binning.records(layout.block(rows), np.array(draws), np.array(held_out))
-                yield pa.record_batch({"records": [records.tobytes()]})
+            binned = map(bin_batch, batches)
+            while pack := list(islice(binned, BATCHES_PER_PACK)):
+                yield pa.record_batch({"records": [b"".join(pack)]})
 
         rows = rows_of(self.train).union(rows_of(self.holdout)) if self.holdout else rows_of(self.train)
         spread = use_all_cores(rows, "draw", at_most=math.ceil(self.train.size / MIN_ROWS_PER_TASK))

@@ -6,7 +6,7 @@ import numpy as np
 import pytest
 
 from tabvote import FeatureSpec
-from tabvote.kernels.histograms import WHOLE, Routes
+from tabvote.kernels.histograms import WHOLE, Request, Routes
 from tabvote.models import boosting
 from tabvote.models.boosting import Booster, BoostingParams, gbt_fit, gbt_fit_early_stop
 from tabvote.models.examples import Examples, split_examples
@@ -37,6 +37,24 @@ def test_rows_are_routed_straight_to_the_values_of_leaves_at_any_depth():
     assert tree.outputs(bins[:, :0]).tolist() == []
 
 
+@pytest.mark.parametrize("rows, histograms", [(0, 5), (50, 5), (1000, 3), (1_000_000, 1)])
+def test_features_with_few_bins_share_a_histogram_and_keep_their_own_sums(monkeypatch, rows, histograms):
+    random, sizes = np.random.default_rng(0), [2, 300, 3, 4, 5]
+    bins = np.array([random.integers(0, size, rows) for size in (*sizes, 1)], np.uint16)
+    derivatives = random.normal(size=(2, rows))
+    stump = Routes(np.array([0, WHOLE, WHOLE]), np.array([0, 2, 3]), np.array([1, 2, 1, 2]), np.zeros(3), 1)
+    right = bins[0] == 1
+    expected = [
+        np.concatenate([np.bincount(values[right], weights[right], size) for values, size in zip(bins, sizes)])
+        for weights in (*derivatives, np.ones(rows))
+    ]
+    passes, bincount = [], np.bincount
+    monkeypatch.setattr(np, "bincount", lambda *arguments: passes.append(1) or bincount(*arguments))
+    sums = Request(stump, [2], range(5), sizes, 1.0, 0).answer(bins, np.zeros(rows, np.uint64), derivatives)
+    assert sums == pytest.approx(np.array(expected)[:, None], abs=1e-8)
+    assert len(passes) == 3 * histograms
+
+
 def test_trees_keep_to_their_limits(spark, tiny, labelled, tmp_path):
     params = BoostingParams(n_estimators=4, num_leaves=12, max_depth=6, min_child_samples=45, colsample_bytree=0.6)
     with Examples(labelled, SPEC) as train:
