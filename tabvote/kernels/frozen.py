feature_importance: score deep networks without training's extras

Symptom: Scoring the swapped rows took about four times as much CPU in Python as the whole query took in the JVM.
Evidence: One stage held 139 task seconds, and the network was about nine tenths of its Python time. A network of several blocks was scored by the training code, which keeps every activation for gradients and applies each bias, residual and norm in a pass of its own.
Fix: Multiply the linear steps out once per batch, as for one-block networks, and take tokens through a block one by one in shared arrays. Scoring stays in double precision, and logits differ only by rounding.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 2508 -> 1287 s, shuffle 0.93 -> 0.91 GB, spill 0.00 -> 0.00 GB, read 1.20 -> 1.20 GB, longest task 20 -> 11 s, peak JVM execution memory of a task 168 -> 168 MB; at 6 GB of input CPU 12858 -> 6745 s, shuffle 5.53 -> 5.42 GB, spill 0.00 -> 0.00 GB, read 7.21 -> 7.21 GB, longest task 32 -> 17 s, peak JVM execution memory of a task 772 -> 738 MB; with hot keys, at 1 GB of input CPU 2189 -> 1681 s, shuffle 0.93 -> 0.91 GB, spill 0.00 -> 0.00 GB, read 1.20 -> 1.20 GB, longest task 16 -> 14 s, peak JVM execution memory of a task 168 -> 168 MB.

@@ -1,4 +1,4 @@
-"""The logits of a one-block ``Network`` whose weights stay as they are, as in validation and scoring.
+"""The logits of a ``Network`` whose weights stay as they are, as in validation and scoring.
 
 Without dropout, all that lies between two non-linear steps is one matrix, and it is multiplied out once for all rows.
 Activations are [channel, row] arrays that end with a channel of ones, which the biases multiply.
@@ -6,6 +6,9 @@ Activations are [channel, row] arrays that end with a channel of ones, which the
 
 from __future__ import annotations
 
+from functools import partial
+from typing import NamedTuple
+
 import numpy as np
 
 from tabvote.kernels.blocks import softmax
@@ -18,14 +21,10 @@ class FrozenOneBlock:
     def __init__(self, network, rows: int, norm_epsilon: float):
         architecture, dtype = network.architecture, network.weights.dtype
         w, heads, width = architecture.tensors(network.weights), architecture.heads, architecture.width
-        self._normal, self._epsilon, self._token_of = network.normal, norm_epsilon, architecture.token_of_embeddings()
+        self._normal, self._token_of = network.normal, architecture.token_of_embeddings()
         size, self._summary = len(self._token_of), sum(architecture.categories.values())
         self._slopes = slice(self._summary + 1, self._summary + 1 + architecture.numeric)
-
-        def affine(name: str, inputs: np.ndarray, ones: np.ndarray | None = None) -> np.ndarray:
-            """The matrix ``inputs`` followed by a layer. ``ones`` marks its columns of biases, by default the last."""
-            weight, ones = w[f"{name}.weight"], np.eye(inputs.shape[1])[-1] if ones is None else ones
-            return (np.diag(weight) if weight.ndim == 1 else weight) @ inputs + np.outer(w[f"{name}.bias"], ones)
+        affine = partial(_affine, w)
 
         # A number's token gets the biases once, through the embedding that isn't multiplied by the number.
         table, is_biased = network.weights[: size * width].reshape(size, width).T, np.ones(size)
@@ -40,7 +39,7 @@ class FrozenOneBlock:
         matrices = scoring.reshape(-1, size), v, affine("block0.ff1", normed), affine("head.norm", unit), *centred
         self._scoring, self._values, self._widen, self._head, *self._centred = (m.astype(dtype) for m in matrices)
         self._weight, self._bias = w["head.out.weight"][0], w["head.out.bias"]
-        self._mean, self._columns = np.full(width, 1 / width, dtype), np.arange(rows)
+        self._scale, self._columns = partial(_scale, np.full(width, 1 / width, dtype), norm_epsilon), np.arange(rows)
         shapes = (size,), (heads, len(members)), (heads, size), (architecture.inner_width + width + 1,), (width,)
         self._arrays = [aligned(np.ones((*shape, rows), dtype)) for shape in shapes]
 
@@ -59,5 +58,99 @@ class FrozenOneBlock:
         self._scale(np.matmul(self._centred[2], x, spare), x[:-1])
         return self._weight @ np.maximum(np.matmul(self._head, x, spare), 0, out=spare) + self._bias
 
-    def _scale(self, centred: np.ndarray, unit: np.ndarray) -> None:
-        np.multiply(centred, 1 / np.sqrt(self._mean.dot(np.square(centred, unit)) + self._epsilon), unit)
+
+class _BlockMatrices(NamedTuple):
+    """``output`` and ``narrow`` also add the residual and centre the sum for the norm that follows them."""
+
+    query: np.ndarray
+    key: np.ndarray
+    value: np.ndarray
+    output: np.ndarray
+    widen: np.ndarray
+    narrow: np.ndarray
+
+
+class FrozenBlocks:
+    """Scores exactly ``rows`` rows at a time with any number of blocks.
+
+    Tokens go through a block one by one and share their working arrays, which therefore stay in the cache.
+    """
+
+    def __init__(self, network, rows: int, norm_epsilon: float):
+        architecture, dtype = network.architecture, network.weights.dtype
+        w, heads, width = architecture.tensors(network.weights), architecture.heads, architecture.width
+        self._activate, self._scale = network.activate, partial(_scale, np.full(width, 1 / width, dtype), norm_epsilon)
+        affine, unit = partial(_affine, w), np.eye(width, width + 1)
+        # With their channels interleaved, the heads attend like a single head with that many times the rows.
+        interleaved = np.arange(width).reshape(heads, -1).T.ravel()
+
+        def with_residual(weight: np.ndarray, bias: np.ndarray, residual: np.ndarray) -> np.ndarray:
+            matrix = np.column_stack([weight, residual[:, :-1], residual[:, -1] + bias])
+            return matrix - matrix.mean(0)
+
+        self._blocks, entering = [], unit
+        for name in (f"block{number}" for number in range(architecture.blocks)):
+            q, k, v = (affine(f"{name}.{layer}", entering)[interleaved] for layer in "qkv")
+            output = with_residual(w[f"{name}.out.weight"][:, interleaved], w[f"{name}.out.bias"], entering)
+            normed = affine(f"{name}.norm1", unit)
+            narrow = with_residual(w[f"{name}.ff2.weight"], w[f"{name}.ff2.bias"], normed)
+            matrices = q * (width // heads) ** -0.5, k, v, output, affine(f"{name}.ff1", normed), narrow
+            self._blocks.append(_BlockMatrices(*(matrix.astype(dtype) for matrix in matrices)))
+            entering = affine(f"{name}.norm2", unit)
+        self._centred, self._head = (m.astype(dtype) for m in (entering - entering.mean(0), affine("head.norm", unit)))
+        self._w, tokens = w, 1 + architecture.numeric + len(architecture.categories)
+        self._embeddings = network.weights[: width * sum(architecture.categories.values())].reshape(-1, width).T.copy()
+
+        def ones(*shape: int) -> np.ndarray:
+            return aligned(np.ones((*shape, rows), dtype))
+
+        self._tokens, self._mixed, self._spare = ones(tokens, width + 1), ones(2 * width + 1), ones(width)
+        self._keys, self._values, self._scores = ones(tokens, width), ones(tokens, width), ones(tokens, heads)
+        self._inner, self._inner_spares = ones(architecture.inner_width + width + 1), ones(3, architecture.inner_width)
+        self._by_head = tokens, width // heads, heads * rows
+
+    def logits(self, numbers: np.ndarray, categories: np.ndarray) -> np.ndarray:
+        w, tokens, spare = self._w, self._tokens, self._spare
+        summary, numeric, categorical = np.split(tokens[:, :-1], [1, 1 + len(numbers)])
+        summary[:] = w["cls"][:, None]
+        np.add(w["num.weight"][..., None] * numbers[:, None], w["num.bias"][..., None], numeric)
+        for token, codes in zip(categorical, categories):
+            self._embeddings.take(codes, 1, token, "clip")
+        for block in self._blocks:
+            np.matmul(block.key, tokens, self._keys)
+            np.matmul(block.value, tokens, self._values)
+            # Only the summary token is read in the end, so the last block updates no other.
+            updated = tokens[:1] if block is self._blocks[-1] else tokens
+            for token in updated:
+                self._attend(block, token)
+            for token in updated:
+                self._feed_forward(block, token)
+        self._scale(np.matmul(self._centred, tokens[0], spare), summary[0])
+        normed = np.matmul(self._head, tokens[0], spare)
+        return w["head.out.weight"][0] @ np.maximum(normed, 0, out=normed) + w["head.out.bias"]
+
+    def _attend(self, block: _BlockMatrices, token: np.ndarray) -> None:
+        keys, values = self._keys.reshape(self._by_head), self._values.reshape(self._by_head)
+        query = np.matmul(block.query, token, self._spare).reshape(keys.shape[1:])
+        shares = softmax(np.einsum("cr,kcr->kr", query, keys, out=self._scores.reshape(len(keys), -1)))
+        np.einsum("kr,kcr->cr", shares, values, out=self._mixed[: -len(token)].reshape(query.shape))
+        self._add_and_norm(block.output, self._mixed, token)
+
+    def _feed_forward(self, block: _BlockMatrices, token: np.ndarray) -> None:
+        self._activate(np.matmul(block.widen, token, self._inner[: -len(token)]), self._inner_spares)
+        self._add_and_norm(block.narrow, self._inner, token)
+
+    def _add_and_norm(self, matrix: np.ndarray, inputs: np.ndarray, token: np.ndarray) -> None:
+        """Ends a layer. Its ``inputs`` leave room for the token, so that the residual takes no product of its own."""
+        inputs[-len(token) :] = token
+        self._scale(np.matmul(matrix, inputs, self._spare), token[:-1])
+
+
+def _affine(w: dict[str, np.ndarray], name: str, inputs: np.ndarray, ones: np.ndarray | None = None) -> np.ndarray:
+    """The matrix ``inputs`` followed by a layer. ``ones`` marks its columns of biases, by default the last."""
+    weight, ones = w[f"{name}.weight"], np.eye(inputs.shape[1])[-1] if ones is None else ones
+    return (np.diag(weight) if weight.ndim == 1 else weight) @ inputs + np.outer(w[f"{name}.bias"], ones)
+
+
+def _scale(mean: np.ndarray, epsilon: float, centred: np.ndarray, unit: np.ndarray) -> None:
+    np.multiply(centred, 1 / np.sqrt(mean.dot(np.square(centred, unit)) + epsilon), unit)

@@ -16,7 +16,7 @@ import numpy as np
 
 from tabvote.kernels.blocks import Block, cross_entropy, retain_freed_memory, sigmoid, softmax
 from tabvote.kernels.dropout import Survivors
-from tabvote.kernels.frozen import FrozenOneBlock
+from tabvote.kernels.frozen import FrozenBlocks, FrozenOneBlock
 from tabvote.kernels.replicas import OneBlockReplicas, aligned
 
 NORM_EPSILON = 1e-5
@@ -28,13 +28,18 @@ ADAM_ENTRIES = 32_768
 SCORING_ENTRIES = 24_576
 # A network of one block with at most this many embeddings attends to them directly, given at least as many rows.
 FEW_EMBEDDINGS = 64
-# Such a network multiplies its linear layers out before it scores at least this many parts.
+# A network multiplies its linear layers out before it scores at least this many parts.
 MANY_PARTS = 4
+# Where tokens are scored one by one, a part has enough rows to be worth fetching the weights of a wide network for.
+MIN_TOKEN_ROWS = 256
 # NumPy has no error function. GELU expands the normal distribution around these grid points, to within 1e-9.
 GRID_LIMIT, GRID_STEPS_PER_UNIT = 8, 256
 _GRID = np.linspace(-GRID_LIMIT, GRID_LIMIT, 2 * GRID_LIMIT * GRID_STEPS_PER_UNIT + 1)
 _BELOW = np.array([math.erfc(point) / 2 for point in -_GRID / math.sqrt(2)])
 _DENSITY = np.exp(-_GRID * _GRID / 2) / math.sqrt(2 * math.pi)
+# The same expansions as factors of 1, x and its square. Those at the grid's ends are flat, and hold for all beyond.
+_SLOPE = np.where(np.abs(_GRID) < GRID_LIMIT, _DENSITY, 0)
+_FACTORS = np.stack([_BELOW - _SLOPE * _GRID * (1 + _GRID**2 / 2), _SLOPE * (1 + _GRID**2), -_SLOPE * _GRID / 2])
 
 
 class Architecture(NamedTuple):
@@ -78,6 +83,7 @@ class Network:
         retain_freed_memory()
         self._w = architecture.tensors(weights)
         self._below, self._density = (table.astype(weights.dtype, copy=False) for table in (_BELOW, _DENSITY))
+        self._factors = _FACTORS.astype(weights.dtype, copy=False)
         # Beside this number, a float's last bit is one grid step. Adding it rounds to the grid and shows the index.
         self._rounder = np.array(1.5 * 2 ** np.finfo(weights.dtype).nmant / GRID_STEPS_PER_UNIT, weights.dtype)
         self._first_point = np.array(self._rounder - GRID_LIMIT).view(f"i{weights.itemsize}")
@@ -90,13 +96,17 @@ class Network:
             self._g = architecture.tensors(self.gradient)
 
     def predict(self, block: Block) -> np.ndarray:
-        if not self._attends_directly or block.rows < MANY_PARTS * self._part_rows:
+        if self._attends_directly:
+            freeze, rows = FrozenOneBlock, self._part_rows
+        else:
+            freeze, rows = FrozenBlocks, max(self._part_rows, MIN_TOKEN_ROWS)
+        if block.rows < MANY_PARTS * rows:
             return np.concatenate([self.logits(*inputs)[0] for inputs in self._in_order(block)])
-        frozen, inputs = FrozenOneBlock(self, self._part_rows, NORM_EPSILON), self.inputs(block)
+        frozen, inputs = freeze(self, rows, NORM_EPSILON), self.inputs(block)
         logits = np.empty(block.rows, self.weights.dtype)
         # The last part overlaps the one before it, so that all parts are of one size.
-        for end in (*range(self._part_rows, block.rows, self._part_rows), block.rows):
-            part = np.s_[..., end - self._part_rows : end]
+        for end in (*range(rows, block.rows, rows), block.rows):
+            part = np.s_[..., end - rows : end]
             logits[part] = frozen.logits(*(values[part] for values in inputs))
         return logits
 
@@ -308,6 +318,17 @@ class Network:
         below += self._below.take(index, mode="clip", out=gap)
         return below, lambda: density - fall
 
+    def activate(self, x, spares):
+        """GELU in place, for when no gradient is needed. ``spares`` are three arrays like ``x`` to work in."""
+        (point, total, factor), (constant, linear, square) = spares, self._factors
+        index = np.add(x.clip(-GRID_LIMIT, GRID_LIMIT, point), self._rounder, point).view(self._first_point.dtype)
+        index -= self._first_point
+        square.take(index, mode="clip", out=total)
+        for factors in (linear, constant):
+            total *= x
+            total += factors.take(index, mode="clip", out=factor)
+        x *= total
+
     def _drop(self, x):
         """Dropout's result and its factors, which are 0 or the inverse of the share that is kept."""
         if not self.dropout:

@@ -197,6 +197,32 @@ def test_many_rows_get_the_same_logits_from_layers_that_are_multiplied_out(monke
     assert network.predict(block) == pytest.approx(expected, abs=1e-12)
 
 
+@pytest.mark.parametrize("blocks", [1, 2, 3])
+@pytest.mark.parametrize(
+    "shape", [{}, {"numeric": 0}, {"categories": {}}, {"heads": 1}, {"heads": 4}, {"inner_width": 2}]
+)
+def test_a_deep_network_scores_many_rows_without_preparing_for_gradients(monkeypatch, block, shape, blocks):
+    monkeypatch.setattr("tabvote.kernels.network.SCORING_ENTRIES", 0)
+    monkeypatch.setattr("tabvote.kernels.network.FEW_EMBEDDINGS", 0)
+    architecture, block = ARCHITECTURE._replace(blocks=blocks, **shape), repeated(block, 200)
+    numeric, categorical = slice(architecture.numeric), slice(len(architecture.categories))
+    layout = Layout(*(values[own] for values, own in zip(block.layout, (numeric, numeric, categorical, categorical))))
+    block = Block(layout, block.numbers[numeric], block.codes[categorical], block.labels, ())
+    block.numbers[:, :3] = 0, 1e6, -1e6
+    weights = np.random.default_rng(5).normal(0, 0.7, sum(map(math.prod, architecture.shapes().values())))
+    network = Network(architecture, weights)
+    expected, _ = network.logits(*network.inputs(block))
+    monkeypatch.delattr(Network, "logits")
+    assert network.predict(block) == pytest.approx(expected, abs=1e-12)
+
+
+def test_scoring_and_training_activate_alike_on_the_grid_and_beyond(weights):
+    network, x = Network(ARCHITECTURE, weights), np.append(np.arange(-9, 9, 1 / 1024), [1e300, -1e300, np.nan])
+    expected = x * network.normal(x)[0]
+    network.activate(x, np.empty((3, len(x))))
+    assert x == pytest.approx(expected, rel=1e-14, abs=1e-14, nan_ok=True)
+
+
 @pytest.mark.parametrize("blocks", [1, 2])
 def test_sharp_attention_does_not_underflow_into_slow_subnormal_numbers(blocks):
     architecture, random = ARCHITECTURE._replace(blocks=blocks), np.random.default_rng(5)
