feature_importance: stop matching names for every swapped row

Symptom: The JVM spent most of its CPU on the query in the stage that builds and sums the swapped rows.
Evidence: Copying, comparing and hashing text led its profile. Each variant compared its swap's name nine times, and each scored row was split into four, one per model, that each looked up their group by model name and list of swaps.
Fix: Pick swapped values by number, and let accuracy() sum all models in one row per group before it gives each model a row of its own.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 2508 -> 1287 s, shuffle 0.93 -> 0.91 GB, spill 0.00 -> 0.00 GB, read 1.20 -> 1.20 GB, longest task 20 -> 11 s, peak JVM execution memory of a task 168 -> 168 MB; at 6 GB of input CPU 12858 -> 6745 s, shuffle 5.53 -> 5.42 GB, spill 0.00 -> 0.00 GB, read 7.21 -> 7.21 GB, longest task 32 -> 17 s, peak JVM execution memory of a task 772 -> 738 MB; with hot keys, at 1 GB of input CPU 2189 -> 1681 s, shuffle 0.93 -> 0.91 GB, spill 0.00 -> 0.00 GB, read 1.20 -> 1.20 GB, longest task 16 -> 14 s, peak JVM execution memory of a task 168 -> 168 MB.

@@ -7,7 +7,6 @@ from functools import partial
 
 from pyspark.ml import Model
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from tabvote.concurrency import run_all
 from tabvote.functions.logits import logit_to_label
@@ -104,12 +103,8 @@ class Ensemble(Model):
 
         The vote has no loss.
         """
-        outputs = [(family, LABEL_COLUMNS[family], LOGIT_COLUMNS[family]) for family in self.members]
-        outputs.append((ENSEMBLE, "predicted", F.lit(None)))
-        values = [value for model, predicted, logit in outputs for value in (F.lit(model), predicted, logit)]
-        by_model = F.stack(F.lit(len(outputs)), *values).alias("model", "predicted", "logit")
-        scored = self.transform(dataset).select(*by, label, by_model)
-        return accuracy(scored, label, "predicted", ["model", *by], logit="logit")
+        predicted = {family: LABEL_COLUMNS[family] for family in self.members} | {ENSEMBLE: "predicted"}
+        return accuracy(self.transform(dataset), label, predicted, by, logit=LOGIT_COLUMNS)
 
     def _transform(self, dataset: DataFrame) -> DataFrame:
         logits = {LOGIT_COLUMNS[family]: member.logit() for family, member in self.members.items()}

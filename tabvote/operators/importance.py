@@ -24,18 +24,21 @@ def with_swapped_features(df: DataFrame, id: str, features: Sequence[str]) -> Da
     """
     numbered, size = _numbered(df, id)
     taker = F.pmod(F.col("_number") - size // 2, F.lit(max(size, 1)))
-    donors = numbered.select(taker.alias("_number"), F.struct(*features).alias("_donor"))
+    donor = {name: f"_donor_{number}" for number, name in enumerate(features)}
+    donors = numbered.select(taker.alias("_number"), *(F.col(name).alias(donor[name]) for name in donor))
     # Each row is about to be multiplied and scored, so the join's partitions must not be merged for being small.
     partitions = max(int(df.sparkSession.conf.get("spark.sql.shuffle.partitions")), size // ROWS_PER_TASK)
     paired = numbered.repartition(partitions, "_number").join(donors, "_number")
-    donor, swapped_name = F.col("_donor"), F.col("swaps")[0]
-    changes = {name: ~donor[name].eqNullSafe(F.col(name)) for name in features}
-    unchanged = F.array_compact(F.array(*(F.when(~change, name) for name, change in changes.items())))
-    as_it_is = F.concat(F.array(F.lit(None).cast("string")), unchanged)
-    swaps = F.array(as_it_is, *(F.when(change, F.lit([name])) for name, change in changes.items()))
-    variants = paired.withColumn("swaps", F.explode(F.array_compact(swaps)))
-    swapped = {name: F.when(swapped_name == name, donor[name]).otherwise(F.col(name)) for name in features}
-    return variants.withColumns(swapped).select(*df.columns, "swaps")
+    changes = {name: ~F.col(donor[name]).eqNullSafe(F.col(name)) for name in features}
+    # Swaps go by number, 0 being none, so that no name has to be compared for each feature of each variant.
+    swap, numbers = F.col("_swap"), {name: number for number, name in enumerate(changes, 1)}
+    needed = F.array(F.lit(0), *(F.when(changes[name], number) for name, number in numbers.items()))
+    variants = paired.withColumn("_swap", F.explode(needed)).where(swap.isNotNull())
+    unchanged = (F.when(change, "").otherwise(name) for name, change in changes.items())
+    as_it_is = F.array_remove(F.array(F.lit(None).cast("string"), *unchanged), "")
+    swaps = F.when(swap == 0, as_it_is).otherwise(F.array(F.get(F.lit(list(numbers)), swap - 1)))
+    swapped = {name: F.when(swap == numbers[name], F.col(donor[name])).otherwise(F.col(name)) for name in features}
+    return variants.withColumns(swapped | {"swaps": swaps}).select(*df.columns, "swaps")
 
 
 def totals_by_feature(measures: DataFrame, by: Sequence[str]) -> DataFrame:

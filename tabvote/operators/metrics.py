@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import math
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, Window
@@ -16,17 +16,38 @@ from tabvote.functions.logits import cross_entropy
 SUMMATION_NOISE = 1e-13
 
 
-def accuracy(df: DataFrame, label: str, predicted: str, by: Sequence[str] = (), logit: str | None = None) -> DataFrame:
+def accuracy(
+    df: DataFrame,
+    label: str,
+    predicted: str | Mapping[str, str],
+    by: Sequence[str] = (),
+    logit: str | Mapping[str, str] | None = None,
+) -> DataFrame:
     """Rows of (by, scored_rows, correct, accuracy), over the rows that have a label and a prediction.
 
-    Given a ``logit`` column, the same pass also gives their ``log_loss``.
+    Given a ``logit`` column, the same pass also gives their ``log_loss``. To measure several models in that pass, map
+    their names to their columns. Rows then start with ``model``, and a model without a logit has a null loss.
     """
+    if isinstance(predicted, str):
+        return _measure(df, by, _hits_and_loss(label, predicted, logit))
+
+    def result(model: str) -> Column:
+        measures = {"model": F.lit(model)} | _hits_and_loss(label, predicted[model], (logit or {}).get(model))
+        measures.setdefault("log_loss", F.lit(None).cast("double"))
+        return F.struct(*(value.alias(name) for name, value in measures.items()))
+
+    # The models get their own rows only after the sums, so that an input row looks up its group once for all of them.
+    results = df.groupBy(*by).agg(F.inline(F.array(*map(result, predicted))))
+    return results.select("model", *results.drop("model").columns).where("scored_rows > 0")
+
+
+def _hits_and_loss(label: str, predicted: str, logit: str | None) -> dict[str, Column]:
     is_correct = F.col(label) == F.col(predicted)
     measures = {"scored_rows": F.count(is_correct), "correct": F.count_if(is_correct)}
     measures["accuracy"] = F.try_divide(measures["correct"], measures["scored_rows"])
     if logit:
         measures["log_loss"] = F.avg(cross_entropy(label, null_if_nan(logit)))
-    return _measure(df, by, measures)
+    return measures
 
 
 def log_loss(df: DataFrame, label: str, logit: str, by: Sequence[str] = ()) -> DataFrame:

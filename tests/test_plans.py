@@ -66,3 +66,10 @@ def test_training_batches_are_filtered_out_at_the_scan(spark, tiny):
 def test_three_models_share_one_hand_over_to_python(spark, tiny):
     plan = physical_plan(scoring.evaluate_saved_models(spark, tiny))
     assert (plan.count("EvalPython"), plan.count("sum_of_trees"), plan.count("network_logit")) == (1, 1, 1)
+
+
+def test_swapped_rows_are_summed_before_they_are_split_by_model(spark, tiny):
+    plan = physical_plan(scoring.feature_importance(spark, tiny))
+    from_scores_to_sums = plan.partition("ArrowEvalPython")[0].rpartition("HashAggregate")[2]
+    assert "Generate" not in from_scores_to_sums
+    assert "lambdafunction" not in plan

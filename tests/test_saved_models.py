@@ -137,6 +137,32 @@ def test_a_swap_that_changes_nothing_adds_no_row_to_score(spark):
     ]
 
 
+def test_rows_with_a_missing_or_repeated_id_and_missing_or_empty_values_are_swapped_too(spark):
+    rows = frame(spark, "id int, a double, b string", (None, None, ""), (1, 2.0, None), (1, 2.0, None))
+    expected = [
+        (None, None, "", [None]),
+        (None, 2.0, "", ["a"]),
+        (None, None, None, ["b"]),
+        (1, 2.0, None, [None, "a", "b"]),
+        (1, 2.0, None, [None]),
+        (1, None, None, ["a"]),
+        (1, 2.0, "", ["b"]),
+    ]
+    assert_same_rows(with_swapped_features(rows, "id", ["a", "b"]), expected)
+    assert with_swapped_features(rows.limit(0), "id", ["a", "b"]).isEmpty()
+
+
+def test_evaluation_leaves_out_unlabelled_rows_and_keeps_a_null_group(spark, tiny):
+    ensemble, features = Ensemble.load(spark, tiny), Inputs.in_folder(tiny).features(spark)[0].drop(SPEC.label)
+    labels = frame(spark, "part string, truth int", (None, 0), (None, 1), (None, None), ("unlabelled", None))
+    rows = features.limit(1).crossJoin(labels)
+    results = ensemble.evaluate(rows, "truth", ["part"])
+    assert results.columns == ["model", "part", "scored_rows", "correct", "accuracy", "log_loss"]
+    expected = [(model, None, 2, 1, 0.5, model == ENSEMBLE) for model in (*FAMILIES, ENSEMBLE)]
+    assert_same_rows(results.withColumn("log_loss", results.log_loss.isNull()), expected)
+    assert ensemble.evaluate(rows.limit(0), "truth").isEmpty()
+
+
 def test_codes_of_large_dictionaries_do_not_wrap_around():
     layout = Layout(np.zeros((0, 1)), np.ones((0, 1)), np.array([[40_000]]), np.array([[0]]))
     assert layout.block(pa.array([[39_999.0, 1.0]])).codes.tolist() == [[39_999]]
