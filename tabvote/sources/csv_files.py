@@ -84,7 +84,7 @@ def match_headers(
     if "line_no" in lines.columns:
         return lines
     records, file = records_of(lines, multi_line), file_columns(lines)
-    filled, start = records.where(F.col("line_text") != ""), F.col("_position.start")
+    filled, start = records.where(F.isnotnull("_position") & (F.col("line_text") != "")), F.col("_position.start")
     starts = files.materialize(filled.groupBy(*file).agg(F.min(start).alias("_first_start")), "csv-starts")
     n_files = starts.count()
 
@@ -215,7 +215,7 @@ def load_lines(lines: DataFrame, fields: Sequence[Field], output: str | None, mu
 def _is_header(lines: DataFrame) -> Column:
     if "line_no" in lines.columns:
         return F.col("line_no") == 1
-    return F.col("_position") == F.col("_layout.header_position")
+    return F.col("_position").eqNullSafe(F.col("_layout.header_position"))
 
 
 def _unquoted_fields(line: str) -> Column:

@@ -2,7 +2,8 @@
 
 Spark's own reader can only do that by giving each file to one task. Here files stay split. A line either sets, keeps
 or flips the state "inside quotes", so each short run of lines can work out what it does to that state without knowing
-how it starts, and a pass over one row per run then tells each how it does start.
+how it starts. Past its first line that sets the state, a run can also put its records together by itself. Only the
+lines at its edges wait for a pass over one row per run, which tells each run how it does start.
 """
 
 from __future__ import annotations
@@ -19,10 +20,15 @@ _ENDS_IN_QUOTES = rf'\A(?:(?:"{QUOTED_TEXT}"|(?!"))[^,]*+,)*+"{QUOTED_TEXT}\z'
 # A quote that is never closed would make the rest of its file one record.
 MAX_RECORD_BYTES = 16 << 20
 
+_RUN = ("split_start", "run_no")
 LINES_PER_RUN = 4_096
 # A task sorts about this much, however large the files are. Beside its text, a line carries its file's name and state.
 BYTES_PER_TASK = 64 << 20
 BYTES_BESIDE_TEXT = 256
+# A task that joins lines within runs sorts them by run, by record and by stored part, so it is given fewer.
+SORTS_WITHIN_RUNS = 3
+# Only a line with a quote can set the state. With fewer of those, most lines may lie at an edge and be joined twice.
+MIN_QUOTED_SHARE = 0.5
 
 
 def file_columns(lines: DataFrame) -> list[str]:
@@ -34,64 +40,104 @@ def records_of(lines: DataFrame, multi_line: bool) -> DataFrame:
     """One row per record, with its ``_position`` in its file and its text, less a closing carriage return.
 
     Without ``multi_line``, every line is a record. A record of several lines and over ``MAX_RECORD_BYTES`` comes in
-    pieces that have ``_is_torn``.
+    pieces that have ``_is_torn``. A record that cannot be the first with text in its file may have no position.
     """
-    position = F.struct(F.col("split_start").alias("start"), F.monotonically_increasing_id().alias("step"))
-    numbered = lines.withColumn("_position", position)
     if multi_line and not lines.where(F.col("line_text").rlike(_ENDS_IN_QUOTES)).isEmpty():
-        records = _join_lines(numbered, file_columns(lines))
-    else:
-        records = numbered.drop("split_start").withColumn("_is_torn", F.lit(False))
-    text = F.col("line_text")
-    trimmed = F.when(text.endswith("\r"), F.left(text, F.length(text) - 1)).otherwise(text)
+        return _trimmed(_join_lines(lines, file_columns(lines)))
+    position = F.struct(F.col("split_start").alias("start"), F.monotonically_increasing_id().alias("step"))
+    records = lines.withColumns({"_position": position, "_is_torn": F.lit(False)}).drop("split_start")
     # Positions depend on how splits are packed into tasks, so they are stored before several jobs compare them.
-    return files.materialize(records.withColumn("line_text", trimmed), "csv-records")
+    return files.materialize(_trimmed(records), "csv-records")
 
 
 def _join_lines(lines: DataFrame, file: list[str]) -> DataFrame:
-    run, text = [*file, "split_start", "run_no"], F.col("line_text")
-    earlier_lines, earlier_runs = _rows_before(run, "step"), _rows_before(file, "split_start", "run_no")
-    lines, tasks = _stored_in_runs(lines, file)
-    lines = lines.repartition(tasks, *run).withColumn("offset", _bytes_before(earlier_lines))
-    lines = _with_starting_state(lines, earlier_lines)
+    has_quote = F.col("line_text").contains('"').cast("int")
+    size, quoted_share = lines.agg(F.sum(_line_bytes() + BYTES_BESIDE_TEXT), F.avg(has_quote)).first()
+    tasks = max(int(lines.sparkSession.conf.get("spark.sql.shuffle.partitions")), size // BYTES_PER_TASK + 1)
+    lines, run = lines.withColumn("step", F.monotonically_increasing_id()), [*file, *_RUN]
+    lines = lines.withColumn("run_no", F.floor(F.col("step") / LINES_PER_RUN))
+    if quoted_share < MIN_QUOTED_SHARE:
+        # The lines are stored, so that every later scan finds a line in the same run.
+        stored = files.materialize(_described(lines), "csv-runs")
+        return _join_across_runs(_traced(stored.repartition(tasks, *run), run), file, tasks)
+    traced = _traced(_described(lines.repartition(SORTS_WITHIN_RUNS * tasks, *run)), run)
+    inner, edges = _join_within_runs(traced, file)
+    return _join_across_runs(edges, file, tasks).unionByName(inner, allowMissingColumns=True)
+
+
+def _described(lines: DataFrame) -> DataFrame:
+    """Adds ``bytes`` and ``ends``: whether a line ends inside quotes (1) or not (0), by how it starts."""
+    text = F.col("line_text")
+    ends = F.array(*(line.rlike(_ENDS_IN_QUOTES).cast("int") for line in (text, F.concat(F.lit('"'), text))))
+    ends = F.when(text.contains('"'), ends).otherwise(F.lit([0, 1]))
+    return lines.withColumns({"bytes": _line_bytes(), "ends": ends})
+
+
+def _traced(lines: DataFrame, run: list[str]) -> DataFrame:
+    """Adds each line's ``offset`` in its run and ``records``: that of its record, or null if in an earlier run.
+
+    ``records``, and from here on ``ends``, go by how the run starts.
+    """
+    earlier = _rows_before(run, "step")
+    lines = _with_starting_state(lines.withColumn("offset", _bytes_before(earlier)), earlier)
+    own_starts = [F.when(F.col("starts")[state] == 0, F.col("offset")) for state in (0, 1)]
+    records = F.array(*(F.coalesce(start, F.max(start).over(earlier)) for start in own_starts))
+    ends = F.array(*(F.col("ends")[F.col("starts")[state]] for state in (0, 1)))
+    last_record = F.max(own_starts[0]).over(earlier.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing))
+    return lines.withColumns({"records": records, "ends": ends, "last_record": last_record})
 
-    def record_start(state: Column | int) -> Column:
-        return F.when(F.col("starts")[state] == 0, F.col("offset"))
 
+def _join_within_runs(lines: DataFrame, file: list[str]) -> tuple[DataFrame, DataFrame]:
+    """The records that lie inside one run however that starts, and the lines that are left at the runs' edges.
+
+    Both come from one pass and are stored apart, so that the passes over the edges read nothing else. A file's first
+    record with text is always at an edge, since no line before it sets the state.
+    """
+    run, record = [*file, *_RUN], F.col("records")[0]
+    is_inner = (record == F.col("records")[1]) & (record < F.col("last_record"))
+    edge = F.when(is_inner, None).otherwise(F.struct("offset", "bytes", "records", "ends"))
+    joined = _join_pieces(lines.withColumns({"record": record, "edge": edge}), [*run, "edge"]).drop("_position")
+    stored = files.materialize_in_parts(joined.withColumn("is_edge", F.isnotnull("edge")), "csv-runs", "is_edge")
+    inner, edges = stored.where(~F.col("is_edge")), stored.where("is_edge")
+    return inner.select(*file, "line_text", "_is_torn"), edges.select(*run, "line_text", "edge.*")
+
+
+def _join_across_runs(lines: DataFrame, file: list[str], tasks: int) -> DataFrame:
+    """The records of traced lines, among which must be the last one of every run."""
+    run, earlier_runs = [*file, *_RUN], _rows_before(file, *_RUN)
     runs = lines.groupBy(*run).agg(
-        F.array(*(F.max_by(F.col("ends")[F.col("starts")[state]], "offset") for state in (0, 1))).alias("ends"),
-        F.array(*(F.max(record_start(state)) for state in (0, 1))).alias("last_starts"),
-        F.sum("bytes").alias("bytes"),
+        F.array(*(F.max_by(F.col("ends")[state], "offset") for state in (0, 1))).alias("ends"),
+        F.array(*(F.max(F.col("records")[state]) for state in (0, 1))).alias("last_starts"),
+        F.max(F.col("offset") + F.col("bytes")).alias("bytes"),
     )
     runs = _with_starting_state(runs.withColumn("run_offset", _bytes_before(earlier_runs)), earlier_runs)
     runs = runs.withColumn("state", F.col("starts")[0])
     carried = F.max(F.col("run_offset") + F.col("last_starts")[F.col("state")]).over(earlier_runs).alias("carried")
     lines = lines.join(runs.select(*run, "run_offset", "state", carried).hint("shuffle_hash"), run)
-    lines = lines.withColumn("offset", F.col("run_offset") + F.col("offset"))
+    record = F.coalesce(F.col("run_offset") + F.col("records")[F.col("state")], "carried")
+    lines = lines.withColumns({"offset": F.col("run_offset") + F.col("offset"), "record": record})
+    return files.materialize(_join_pieces(lines.repartition(tasks, *file, "record"), file), "csv-records")
 
-    own_start = record_start(F.col("state"))
-    lines = lines.withColumn("record", F.coalesce(own_start, F.max(own_start).over(earlier_lines), "carried"))
-    lines = lines.repartition(tasks, *file, "record")
+
+def _join_pieces(lines: DataFrame, keys: list[str]) -> DataFrame:
+    """Joins the lines that share ``keys`` and ``record``, which is the ``offset`` of their record's first line."""
+    text = F.col("line_text")
     piece = F.floor((F.col("offset") - F.col("record")) / MAX_RECORD_BYTES).alias("piece")
     whole = F.array_join(F.sort_array(F.collect_list(F.struct("offset", text)))["line_text"], "\n")
-    records = lines.groupBy(*file, "record", piece).agg(whole.alias("line_text"))
-    is_torn = (F.col("piece") > 0) | (F.octet_length(text) + 1 >= MAX_RECORD_BYTES) & text.rlike(_ENDS_IN_QUOTES)
+    records = lines.groupBy(*keys, "record", piece).agg(whole.alias("line_text"))
+    is_torn = (F.col("piece") > 0) | (_line_bytes() >= MAX_RECORD_BYTES) & text.rlike(_ENDS_IN_QUOTES)
     position = F.struct(F.col("record").alias("start"), F.col("piece").alias("step"))
-    return records.select(*file, text, position.alias("_position"), is_torn.alias("_is_torn"))
+    return records.select(*keys, text, position.alias("_position"), is_torn.alias("_is_torn"))
 
 
-def _stored_in_runs(lines: DataFrame, file: list[str]) -> tuple[DataFrame, int]:
-    """The lines with their ``run_no``, ``bytes`` and ``ends``, and the number of tasks that suits their size.
+def _trimmed(records: DataFrame) -> DataFrame:
+    text = F.col("line_text")
+    trimmed = F.when(text.endswith("\r"), F.left(text, F.length(text) - 1)).otherwise(text)
+    return records.withColumn("line_text", trimmed)
 
-    They are stored, so that every later scan finds a line in the same run.
-    """
-    text, step = F.col("line_text"), F.col("_position.step")
-    ends = [line.rlike(_ENDS_IN_QUOTES).cast("int") for line in (text, F.concat(F.lit('"'), text))]
-    places = "split_start", F.floor(step / LINES_PER_RUN).alias("run_no"), step.alias("step")
-    described = lines.select(*file, *places, text, (F.octet_length(text) + 1).alias("bytes"))
-    stored = files.materialize(described.withColumn("ends", F.array(*ends)), "csv-runs")
-    size = stored.agg(F.sum(F.col("bytes") + BYTES_BESIDE_TEXT)).first()[0]
-    return stored, max(int(lines.sparkSession.conf.get("spark.sql.shuffle.partitions")), size // BYTES_PER_TASK + 1)
+
+def _line_bytes() -> Column:
+    return F.octet_length("line_text") + 1
 
 
 def _rows_before(keys: list[str], *order: str) -> WindowSpec:

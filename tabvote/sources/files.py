@@ -120,6 +120,13 @@ def materialize(df: DataFrame, purpose: str) -> DataFrame:
     return replace_table(df, scratch_path(df.sparkSession, purpose), "rows")
 
 
+def materialize_in_parts(df: DataFrame, purpose: str, by: str) -> DataFrame:
+    """As ``materialize``, with a part for each value of ``by``, so that a pass over one part reads no other."""
+    path = scratch_path(df.sparkSession, purpose)
+    df.write.parquet(path, partitionBy=by)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def table_path(folder: str, name: str) -> str:
     return join(folder, f"{name}.parquet")
 

@@ -56,6 +56,39 @@ def test_the_lines_of_one_split_are_joined_by_as_many_tasks_as_their_size_needs(
     assert_same_rows(csv_scan(spark, path, [Field("Id", "id", "int"), Field("Text", "text")]), rows)
 
 
+def test_headers_are_found_without_reading_all_records_again(spark, tmp_path, monkeypatch):
+    rows, path = [(number, "two\nlines") for number in range(5000)], str(tmp_path / "rows.csv")
+    with open(path, "w", newline="") as file:
+        csv.writer(file).writerows([("Id", "Text"), *rows])
+    stored, materialize = {}, files.materialize
+    monkeypatch.setattr(files, "materialize", lambda df, purpose: materialize(stored.setdefault(purpose, df), purpose))
+    assert_same_rows(csv_scan(spark, path, [Field("Id", "id", "int"), Field("Text", "text")]), rows)
+    for purpose in ("csv-starts", "csv-headers"):
+        assert spark.read.parquet(*stored[purpose].inputFiles()).count() < 20
+
+
+def test_types_are_also_inferred_from_records_between_quoted_line_breaks(spark, tmp_path):
+    (tmp_path / "rows.csv").write_text('Id,Text\n1,"a\nb"\n2.5,"c\nd"\n3,"e\nf"\n')
+    assert_same_rows(csv_scan(spark, str(tmp_path)), [(1.0, "a\nb"), (2.5, "c\nd"), (3.0, "e\nf")])
+
+
+@pytest.mark.parametrize("min_quoted_share", [0, 1])
+def test_odd_records_fare_alike_inside_a_run_and_at_its_edges(spark, tmp_path, monkeypatch, min_quoted_share):
+    monkeypatch.setattr(csv_records, "MIN_QUOTED_SHARE", min_quoted_share)
+    monkeypatch.setattr(csv_records, "LINES_PER_RUN", 13)
+    monkeypatch.setattr(csv_records, "MAX_RECORD_BYTES", 40)
+    # Made up for the test: a repeated, an all-null, a blank, a short, a corrupt and an overlong record.
+    opening = '4,"' + "x" * 40
+    odd = f'1,"a\n\nb"\r\n1,"a\n\nb"\n,\n\n2\nthree,"c"\n{opening}\n5,y"\n'
+    (tmp_path / "rows.csv").write_text("\r\n\nA,B\n" + odd * 13)
+    (tmp_path / "blank.csv").write_text("\n\n")
+    (tmp_path / "empty.csv").write_text("")
+    rows = csv_scan(spark, str(tmp_path / "*.csv"), [Field("A", "a", "int"), Field("B", "b")], str(tmp_path / "out"))
+    assert_same_rows(rows, [(1, "a\n\nb"), (1, "a\n\nb"), (None, None)] * 13)
+    rejected = [(text, "wrong_field_count") for text in ("2", opening, '5,y"')] + [('three,"c"', "bad_value")]
+    assert_same_rows(read_table(tmp_path / "out", "rejected_lines").drop("file_name"), rejected * 13)
+
+
 def test_a_quote_that_never_closes_is_rejected_in_bounded_pieces(spark, tmp_path, monkeypatch):
     monkeypatch.setattr(csv_records, "MAX_RECORD_BYTES", 40)
     (tmp_path / "rows.csv").write_text('A,B\n1,fine\n2,"open\n' + "3,lost\n" * 30)
